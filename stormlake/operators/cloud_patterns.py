@@ -1,0 +1,256 @@
+"""Reading the pattern of infrared cloud: where a storm's centre is, and how the cloud moves.
+
+Spark gathers and pairs the scenes. NumPy then works on many tiles of a task at once.
+"""
+
+import functools
+from collections.abc import Iterator
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stormlake.functions.geo import KM_PER_DEGREE, distance_km, wrap_longitude
+from stormlake.functions.times import hours_between
+from stormlake.operators.fixes import FIX_KEY
+from stormlake.operators.storm_imagery import (
+    MATCH_TOLERANCE,
+    SCAN_KEY,
+    infrared_scenes,
+    successive_scans,
+)
+from stormlake.operators.tiles import (
+    CELL_DEGREES,
+    TILE_SIDE,
+    TileStack,
+    column_longitude,
+    gather_scenes,
+    in_chunks,
+    row_latitude,
+)
+from stormlake.operators.timeline import flanking_in_time
+
+CLOUD_KELVIN = 275
+
+_CELL_METRES = CELL_DEGREES * KM_PER_DEGREE * 1000
+_SQUARE = 3 * TILE_SIDE
+_TILE_MIDDLE = (TILE_SIDE - 1) / 2
+
+# Gaussian widths in cells: of a storm's whole cloud shield, and of the core that fixes its centre.
+_SHIELD_WIDTH, _CORE_WIDTH = 4, 2
+_FEWEST_CLOUD_CELLS, _LEAST_OVERLAP = 32, 0.75
+
+
+def centre_fixes(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Per infrared scene with cloud, the storm's centre from the image alone, beside its track.
+
+    The first guess is the densest mass of cold cloud. It moves to the point that the temperature
+    gradients around it point at, which is the eye if there is one (Parthasarathy 2012, radial
+    symmetry). ``symmetry`` is near 1 if they all do, and near 0 for a shapeless pattern.
+
+    ``track_lat`` and ``track_lon`` are the reported track at the time of the scan, and ``offset_km``
+    is the distance between the two. All three are null without a fix nearby.
+    """
+    scenes = infrared_scenes(scenes)
+    found = (
+        gather_scenes(tiles)
+        .join(scenes.select("scene_id"), "scene_id")
+        .mapInArrow(_locate_centres, "scene_id bigint, grid_row double, grid_col double, symmetry double")
+    )
+    located = scenes.join(found, "scene_id").join(_track_at_scans(scenes, fixes), list(SCAN_KEY))
+    return located.selectExpr(
+        "scene_id",
+        *SCAN_KEY,
+        f"least(greatest({row_latitude('grid_row')}, -90), 90) AS lat",
+        f"{wrap_longitude(column_longitude('grid_col'))} AS lon",
+        "symmetry",
+        "track_lat",
+        "track_lon",
+    ).selectExpr("*", f"{distance_km('lat', 'lon', 'track_lat', 'track_lon')} AS offset_km")
+
+
+def motion_vectors(
+    scenes: DataFrame,
+    tiles: DataFrame,
+    longest_gap: timedelta = timedelta(hours=7),
+    fastest_ms: float = 75,
+    least_correlation: float = 0.8,
+) -> DataFrame:
+    """The wind at cloud top, per cloudy tile of a storm's infrared scan that recurs in the next one.
+
+    The tile is slid over the next scan, up to one tile in each direction and no faster than
+    ``fastest_ms``. The peak of the normalised cross-correlation, refined to a fraction of a cell,
+    gives its shift. A tile without a clear peak inside that range gives no vector.
+
+    ``lat`` and ``lon`` are the middle of the tile, and ``u_ms`` and ``v_ms`` point east and north.
+    As is usual for winds, ``direction_deg`` is where the wind comes from. ``cloud_top_kelvin``, the
+    tile's coldest cell, stands for the height.
+    """
+    pairs = successive_scans(scenes, longest_gap).selectExpr(
+        "scene_id", "previous_id", *SCAN_KEY, f"{hours_between('previous_at', 'scanned_at')} * 3600 AS seconds"
+    )
+    gathered = gather_scenes(tiles)
+    earlier = gathered.selectExpr("scene_id AS previous_id", "tiles AS earlier_tiles")
+    shifts = (
+        pairs.select("scene_id", "previous_id", "seconds")
+        .join(earlier, "previous_id")
+        .join(gathered, "scene_id")
+        .mapInArrow(
+            functools.partial(_follow_tiles, fastest_ms),
+            "scene_id bigint, tile_row int, tile_col int, down double, across double, "
+            "correlation double, cloud_top_kelvin double",
+        )
+    )
+    lat = row_latitude(f"tile_row * {TILE_SIDE} + {_TILE_MIDDLE}D")
+    winds = shifts.where(f"correlation >= {least_correlation}").join(pairs, "scene_id").selectExpr(
+        "*",
+        f"{lat} AS lat",
+        f"{column_longitude(f'tile_col * {TILE_SIDE} + {_TILE_MIDDLE}D')} AS lon",
+        f"across * {_CELL_METRES}D * cos(radians({lat})) / seconds AS u_ms",
+        f"-down * {_CELL_METRES}D / seconds AS v_ms",
+    )
+    return winds.selectExpr(
+        "scene_id",
+        "previous_id",
+        *SCAN_KEY,
+        "seconds / 60 AS gap_minutes",
+        "lat",
+        "lon",
+        "u_ms",
+        "v_ms",
+        "hypot(u_ms, v_ms) AS speed_ms",
+        "(degrees(atan2(u_ms, v_ms)) + 180) % 360 AS direction_deg",
+        "cloud_top_kelvin",
+        "correlation",
+    )
+
+
+def _track_at_scans(scenes: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The track at each scan time: between the fixes around it, or else at a single one nearby."""
+    placed = fixes.where("lat IS NOT NULL").select(*FIX_KEY, "lat", "lon")
+    flanked = flanking_in_time(scenes, "scanned_at", placed, "observed_at", ["storm_id"], 2 * MATCH_TOLERANCE)
+    elapsed = hours_between("start.observed_at", "scanned_at")
+    progress = f"coalesce(try_divide({elapsed}, {hours_between('start.observed_at', 'end.observed_at')}), 0)"
+    near_enough = f"start != end OR abs({elapsed}) <= {MATCH_TOLERANCE / timedelta(hours=1)}"
+    lon = wrap_longitude(f"start.lon + progress * {wrap_longitude('end.lon - start.lon')}")
+    return (
+        flanked.selectExpr(*SCAN_KEY, "coalesce(earlier, later) AS start", "coalesce(later, earlier) AS end")
+        .selectExpr("*", f"if({near_enough}, {progress}, NULL) AS progress")
+        .selectExpr(*SCAN_KEY, "start.lat + progress * (end.lat - start.lat) AS track_lat", f"{lon} AS track_lon")
+    )
+
+
+def _locate_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = np.arange(_SQUARE)
+    blur = np.exp(-0.5 * ((cells[TILE_SIDE:-TILE_SIDE, None] - cells) / _SHIELD_WIDTH) ** 2)
+    for chunk in in_chunks(batches):
+        stack = TileStack.of(chunk["tiles"])
+        squares = stack.surroundings(stack.scene, stack.tile_row, stack.tile_col)
+        mass = (blur @ np.fmax(CLOUD_KELVIN - squares, 0) @ blur.T).reshape(len(squares), -1)
+        by_mass = np.lexsort((-mass.max(axis=1), stack.scene))
+        best = by_mass[np.unique(stack.scene[by_mass], return_index=True)[1]]
+        best = best[mass[best].max(axis=1) > 0]
+        guess = np.stack(np.divmod(mass[best].argmax(axis=1), TILE_SIDE), axis=1) + TILE_SIDE
+        centre, symmetry = _centre_of_symmetry(squares[best].astype(np.float64), guess)
+        yield pa.record_batch(
+            {
+                "scene_id": chunk["scene_id"].take(stack.scene[best]),
+                "grid_row": (stack.tile_row[best] - 1) * TILE_SIDE + centre[:, 0],
+                "grid_col": (stack.tile_col[best] - 1) * TILE_SIDE + centre[:, 1],
+                "symmetry": symmetry,
+            }
+        )
+
+
+def _centre_of_symmetry(squares: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The point nearest, by least squares, to the gradient lines of the cells around a guess."""
+    down, across = np.gradient(squares, axis=(1, 2))
+    isotherm = np.stack([across, -down], axis=-1).reshape(len(squares), _SQUARE**2, 2)
+    isotherm[np.isnan(isotherm).any(axis=-1)] = 0
+    steepness = np.linalg.norm(isotherm, axis=-1) + 1e-9
+    places = np.indices((_SQUARE, _SQUARE)).reshape(2, -1).T
+    centre = guess.astype(np.float64)
+    for _ in range(2):
+        offset = places - centre[:, None]
+        weight = np.exp(-0.5 * (offset**2).sum(axis=-1) / _CORE_WIDTH**2) / steepness
+        miss = (isotherm * offset).sum(axis=-1)
+        weighted = (isotherm * weight[..., None]).transpose(0, 2, 1)
+        step = np.linalg.solve(weighted @ isotherm + 1e-3 * np.eye(2), weighted @ miss[..., None])
+        centre += np.clip(step[..., 0], -_CORE_WIDTH, _CORE_WIDTH)
+    # Gradients of random direction miss by half of the most they could.
+    worst = (weight * steepness**2 * (offset**2).sum(axis=-1)).sum(axis=1)
+    missed = np.where(worst > 1e-6, (weight * miss**2).sum(axis=1) / np.maximum(worst, 1e-6), 0.5)
+    return centre, np.clip(1 - 2 * missed, 0, 1)
+
+
+def _follow_tiles(fastest_ms: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = np.abs(np.arange(-TILE_SIDE, TILE_SIDE + 1))
+    for chunk in in_chunks(batches, "earlier_tiles", tiles_per_chunk=256):
+        earlier, later = TileStack.of(chunk["earlier_tiles"]), TileStack.of(chunk["tiles"])
+        cloudy = (earlier.values < CLOUD_KELVIN).sum(axis=(1, 2)) >= _FEWEST_CLOUD_CELLS
+        pair, row, col, targets = (column[cloudy] for column in earlier)
+        correlation = _correlate(targets, later.surroundings(pair, row, col))
+
+        # Cells narrow toward the poles, so the same speed crosses more of them east to west.
+        reach = (fastest_ms * chunk["seconds"].to_numpy()[pair] / _CELL_METRES)[:, None, None]
+        narrowing = np.sin(np.radians((row + 0.5) * TILE_SIDE * CELL_DEGREES))[:, None, None]
+        allowed = np.hypot(steps[:, None], steps * narrowing) <= reach + 0.5
+        peak, down, across, clear = _peaks(correlation, allowed)
+        yield pa.record_batch(
+            {
+                "scene_id": chunk["scene_id"].take(pair),
+                "tile_row": row.astype(np.int32),
+                "tile_col": col.astype(np.int32),
+                "down": down - TILE_SIDE,
+                "across": across - TILE_SIDE,
+                "correlation": np.minimum(peak, 1),
+                "cloud_top_kelvin": np.fmin.reduce(targets, axis=(1, 2)).astype(np.float64),
+            }
+        ).filter(clear)
+
+
+def _correlate(targets: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Pearson correlation of each target with every window of its square, over the cells both have.
+
+    The sums come from Fourier transforms (Padfield 2012). Too little overlap gives NaN.
+    """
+
+    def spectra(values: np.ndarray) -> list[np.ndarray]:
+        centred = np.nan_to_num(values.astype(np.float64) - CLOUD_KELVIN)
+        return [np.fft.rfft2(p, (_SQUARE, _SQUARE)) for p in (~np.isnan(values), centred, centred**2)]
+
+    target, square, shifts = spectra(targets), spectra(squares), 2 * TILE_SIDE + 1
+
+    def summed(target_power: int, square_power: int) -> np.ndarray:
+        product = target[target_power].conj() * square[square_power]
+        return np.fft.irfft2(product, (_SQUARE, _SQUARE))[:, :shifts, :shifts]
+
+    count, target_sum, square_sum = np.rint(summed(0, 0)), summed(1, 0), summed(0, 1)
+    covariance = count * summed(1, 1) - target_sum * square_sum
+    variances = count * summed(2, 0) - target_sum**2, count * summed(0, 2) - square_sum**2
+    # A window that varies by less than a kelvin has no pattern to follow.
+    usable = (count >= _LEAST_OVERLAP * TILE_SIDE**2) & (np.minimum(*variances) > count**2)
+    return covariance / np.sqrt(np.where(usable, variances[0] * variances[1], np.nan))
+
+
+def _peaks(surfaces: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per surface, its highest allowed value, the place of that, and whether it is a true summit.
+
+    The place is the top of the quadratic that fits the summit and its eight neighbours.
+    """
+    side = surfaces.shape[1]
+    candidates = np.where(allowed & ~np.isnan(surfaces), surfaces, -1).reshape(-1, side * side)
+    row, col = np.divmod(candidates.argmax(axis=1), side)
+    padded = np.pad(surfaces, ((0, 0), (1, 1), (1, 1)), constant_values=np.nan)
+    around = np.arange(3)
+    z = padded[np.arange(len(row))[:, None, None], row[:, None, None] + around[:, None], col[:, None, None] + around]
+    slope_down, slope_across = (z[:, 2, 1] - z[:, 0, 1]) / 2, (z[:, 1, 2] - z[:, 1, 0]) / 2
+    bend_down, bend_across = z[:, 2, 1] - 2 * z[:, 1, 1] + z[:, 0, 1], z[:, 1, 2] - 2 * z[:, 1, 1] + z[:, 1, 0]
+    twist = (z[:, 2, 2] - z[:, 2, 0] - z[:, 0, 2] + z[:, 0, 0]) / 4
+    determinant = bend_down * bend_across - twist**2
+    is_summit = (z[:, 1, 1] >= z.max(axis=(1, 2))) & (determinant > 0)
+    determinant = np.where(is_summit, determinant, 1)
+    down = (twist * slope_across - bend_across * slope_down) / determinant
+    across = (twist * slope_down - bend_down * slope_across) / determinant
+    return z[:, 1, 1], row + down, col + across, is_summit & (np.maximum(abs(down), abs(across)) <= 1)

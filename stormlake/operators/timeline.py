@@ -71,7 +71,7 @@ def with_lookups(rows: DataFrame, keys: Sequence[str], time: str, **lookups: Loo
     )
 
 
-def nearest_in_time(
+def flanking_in_time(
     probes: DataFrame,
     probe_time: str,
     targets: DataFrame,
@@ -79,11 +79,12 @@ def nearest_in_time(
     keys: Sequence[str],
     tolerance: timedelta,
 ) -> DataFrame:
-    """For each distinct key and time of ``probes``, the target nearest in time.
+    """For each distinct key and time of ``probes``, the targets just before and just after it.
 
-    The result has ``keys``, ``probe_time`` and a struct ``nearest`` with the target's other
-    columns, null if none lies within ``tolerance``. Ties go to the earlier target, and then to the
-    one that sorts first by its columns. Rows at one time are pooled before they are shuffled.
+    The result has ``keys``, ``probe_time`` and the structs ``earlier`` and ``later`` with the other
+    columns of those targets, null beyond ``tolerance``. A target at the very time is both, and of
+    several at one time the one that sorts first counts. Rows at one time are pooled before the
+    shuffle, so any number of them may share it.
     """
     payload = [target_time, *(c for c in targets.columns if c not in (*keys, target_time))]
     asked = probes.selectExpr(*keys, probe_time, "true AS asked")
@@ -99,15 +100,30 @@ def nearest_in_time(
         instants,
         keys,
         probe_time,
-        earlier=value_before("target", tolerance),
-        later=value_after("target", tolerance),
+        before=value_before("target", tolerance),
+        after=value_after("target", tolerance),
+    )
+    return flanked.where("asked").selectExpr(
+        *keys, probe_time, "coalesce(target, before) AS earlier", "coalesce(target, after) AS later"
     )
+
+
+def nearest_in_time(
+    probes: DataFrame,
+    probe_time: str,
+    targets: DataFrame,
+    target_time: str,
+    keys: Sequence[str],
+    tolerance: timedelta,
+) -> DataFrame:
+    """Like ``flanking_in_time``, with only the ``nearest`` of the two; on a tie the earlier."""
+    flanked = flanking_in_time(probes, probe_time, targets, target_time, keys, tolerance)
     later_wins = (
         f"unix_micros(later.{target_time}) + unix_micros(earlier.{target_time}) "
         f"< 2 * unix_micros({probe_time})"
     )
-    nearest = f"coalesce(target, if({later_wins}, later, earlier), later)"
-    return flanked.where("asked").selectExpr(*keys, probe_time, f"{nearest} AS nearest")
+    nearest = f"if({later_wins} OR earlier IS NULL, later, earlier)"
+    return flanked.selectExpr(*keys, probe_time, f"{nearest} AS nearest")
 
 
 def _neighbour(function: str, value: str, reach: timedelta, window: str) -> str:

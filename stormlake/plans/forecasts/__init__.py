@@ -1,0 +1,39 @@
+"""Queries that learn from the storm record. Forecasts train before 2014 and cover the years since."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stormlake.models import forecasting
+from stormlake.models import major_hurricane_odds as odds
+from stormlake.models.track_families import track_families
+from stormlake.plans.clouds import read_scenes
+from stormlake.plans.storms import read_fixes
+
+
+def intensity_forecast_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storm's wind forecast 24 hours ahead, beside the wind that came."""
+    return forecasting.wind_forecast(read_fixes(spark, data_dir))
+
+
+def rapid_intensification_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a storm gains 30 knots in the next 24 hours, beside whether it did."""
+    return forecasting.rapid_intensification_odds(read_fixes(spark, data_dir))
+
+
+def track_forecast_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storm's position forecast 24 hours ahead, beside where it went."""
+    return forecasting.position_forecast(read_fixes(spark, data_dir))
+
+
+def satellite_intensity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A storm's wind estimated from its infrared scene alone, beside the reported wind."""
+    return forecasting.wind_from_imagery(*read_scenes(spark, data_dir), read_fixes(spark, data_dir))
+
+
+def major_hurricane_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a storm of a given wind and latitude goes on to be a major hurricane."""
+    return odds.major_hurricane_odds(read_fixes(spark, data_dir))
+
+
+def track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms grouped into eight families by where they start and end."""
+    return track_families(read_fixes(spark, data_dir))
