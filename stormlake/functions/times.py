@@ -49,9 +49,9 @@ def hours_between(earlier: str, later: str) -> str:
     return f"((unix_micros({later}) - unix_micros({earlier})) / 3.6e9)"
 
 
-def interval(length: timedelta) -> str:
-    """A literal for a fixed length of time, which daylight saving does not stretch."""
-    return f"INTERVAL {int(length.total_seconds())} SECONDS"
+def shifted(instant: str, length: timedelta) -> str:
+    """The instant a fixed length of time later. Adding an interval would follow daylight saving."""
+    return f"timestamp_micros(unix_micros({instant}) + {length // timedelta(microseconds=1)}L)"
 
 
 def timestamp(instant: datetime) -> str:

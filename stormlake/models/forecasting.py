@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.functions.geo import wrap_longitude
-from stormlake.functions.times import interval, is_synoptic, timestamp
+from stormlake.functions.times import is_synoptic, timestamp
 from stormlake.models.learning import clamp, fit_linear, fit_logistic
 from stormlake.operators.fixes import FIX_KEY, along_track
 from stormlake.operators.storm_history import RAPID_GAIN_KNOTS
@@ -106,7 +106,7 @@ def _split(cases: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The cases whose outcome was known before the cutoff, and those that start at or after it."""
     cases = materialize(cases, "cases")
     return (
-        cases.where(f"observed_at + {interval(LEAD)} < {timestamp(cutoff)}"),
+        cases.where(f"observed_at < {timestamp(cutoff - LEAD)}"),
         cases.where(f"observed_at >= {timestamp(cutoff)}"),
     )
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stormlake.functions import named
-from stormlake.functions.times import interval
+from stormlake.functions.times import shifted
 from stormlake.operators.components import STEPS_PER_BUCKET, chain_components, smallest_connected
 from stormlake.operators.storm_imagery import infrared_scans
 from stormlake.operators.tiles import (
@@ -70,7 +70,7 @@ def cloud_systems(
     later = cells.selectExpr("storm_id", "step - 1 AS step", "cell", "scanned_at AS next_at", "node AS right")
     links = (
         cells.join(later, ["storm_id", "step", "cell"])
-        .where(f"next_at <= scanned_at + {interval(longest_gap)}")
+        .where(f"next_at <= {shifted('scanned_at', longest_gap)}")
         .selectExpr("storm_id", "step", "node AS left", "right")
         .distinct()
     )

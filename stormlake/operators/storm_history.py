@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.functions.geo import distance_km, heading_degrees, wrap_longitude
-from stormlake.functions.times import hours_between, interval
+from stormlake.functions.times import hours_between, shifted
 from stormlake.functions.wind import wind_category
 from stormlake.operators.fixes import FIX_KEY, STORM_TIMELINE, along_track
 from stormlake.operators.timeline import aggregate_between, value_after, value_at
@@ -121,14 +121,14 @@ def rapid_intensification(
         .selectExpr("*", "bigint(later_wind) - max_wind_knots AS gain")
         .where(f"gain >= {gain_knots}")
     )
-    opens = f"int(coalesce(observed_at > window_before + {interval(window)}, true))"
+    opens = f"int(coalesce(observed_at > {shifted('window_before', window)}, true))"
     numbered = STORM_TIMELINE.with_running_total(
         STORM_TIMELINE.with_previous(rapid, window_before="observed_at"), episode=opens
     )
     episodes = numbered.groupBy("storm_id", "episode").agg(
         *named(
             start_at="min(observed_at)",
-            end_at=f"max(observed_at) + {interval(window)}",
+            end_at=shifted("max(observed_at)", window),
             start_wind="min_by(max_wind_knots, observed_at)",
             end_wind="max_by(later_wind, observed_at)",
             window_count="count(*)",

@@ -14,17 +14,15 @@ from stormlake.sources.raw_zone import RawZone
 from stormlake.sources.storage import scratch_folder
 from stormlake.sources.stored import Table
 
-PREVIEW_ROWS = 20
-
 
 def imagery_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each readable scene file to its mean and peak, store the table, and read it back."""
-    return _stored_imagery(spark, data_dir, Lake(spark, scratch_folder(spark, "lake")))
+    return _with_imagery(Lake(spark, scratch_folder(spark, "lake")), data_dir).imagery.read()
 
 
-def imagery_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of the stored imagery table by file name; none if there is no table."""
-    return imagery_etl(spark, data_dir).orderBy("filename").limit(rows)
+def imagery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the stored imagery table by file name; none if there is no table."""
+    return workflows.imagery_preview(_with_imagery(Lake(spark, scratch_folder(spark, "lake")), data_dir))
 
 
 def imagery_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +63,13 @@ def approx_band_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_scene_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two lake tables: each track observation with the infrared scene nearest in time."""
-    lake = lake_with_tracks(spark, data_dir)
-    imagery = _stored_imagery(spark, data_dir, lake)
-    return scene_statistics.match_tracks_to_scenes(lake.tracks.read(), imagery)
+    lake = _with_imagery(lake_with_tracks(spark, data_dir), data_dir)
+    return scene_statistics.match_tracks_to_scenes(lake.tracks.read(), lake.imagery.read())
 
 
-def _stored_imagery(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    workflows.build_imagery_table(read_input(spark, data_dir, "scene_files"), lake.imagery, NPZ)
-    return lake.imagery.read()
+def _with_imagery(lake: Lake, data_dir: str) -> Lake:
+    workflows.build_imagery_table(read_input(lake.spark, data_dir, "scene_files"), lake.imagery, NPZ)
+    return lake
 
 
 def _scenes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from stormlake.sources.stored import Table
 
 logger = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 20
+
 _STATUS_SUMMARY = f"""
     SELECT status, count(*) AS record_count, max(max_wind_knots) AS max_wind
     FROM {TRACK_VIEW}
@@ -105,6 +107,11 @@ def status_summary(lake: Lake) -> DataFrame:
     return lake.sql(_STATUS_SUMMARY)
 
 
+def imagery_preview(lake: Lake, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of the stored imagery table by file name; none if there is no table."""
+    return lake.imagery.read().orderBy("filename").limit(rows)
+
+
 def lake_report(lake: Lake) -> DataFrame:
     """The ``status_summary`` as section ``tracks``, and the stored scenes as section ``imagery``."""
     tracks = status_summary(lake).selectExpr(

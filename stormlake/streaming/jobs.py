@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stormlake.functions import named
-from stormlake.functions.times import interval, period_number, utc_date
+from stormlake.functions.times import period_number, shifted, utc_date
 from stormlake.functions.wind import CATEGORY_FLOORS
 from stormlake.operators.fixes import IS_USABLE, parse_reports
 from stormlake.operators.scene_names import scene_files
@@ -64,6 +65,8 @@ def append_report_scene_pairs(
     Both streams must come in order of arrival. Rows that arrive late are left out, which lets a
     watermark clear the state without ever dropping a row that counts.
     """
+    if within >= timedelta(days=1):
+        raise ValueError("reports and scans are paired within less than a day")
     usable = parse_reports(reports).where(IS_USABLE)
     timely_reports = (
         _in_time(usable.select("report_id", "storm_id", "observed_at", "received_at"), "observed_at", late_after)
@@ -71,7 +74,7 @@ def append_report_scene_pairs(
         .selectExpr("*", f"{period_number('observed_at', 2 * within)} AS slot")
     )
     # Joining on time slots as well keeps the state of a busy storm in many small groups.
-    first_slot = period_number(f"scanned_at - {interval(within)}", 2 * within)
+    first_slot = period_number(shifted("scanned_at", -within), 2 * within)
     timely_scenes = _in_time(scenes.where("storm_id IS NOT NULL"), "scanned_at", late_after).selectExpr(
         "scene_id",
         "storm_id AS scene_storm",
@@ -80,9 +83,11 @@ def append_report_scene_pairs(
         "received_at AS scene_received_at",
         f"explode(array({first_slot}, {first_slot} + 1)) AS scene_slot",
     )
-    (paired,) = named(
-        paired=f"storm_id = scene_storm AND slot = scene_slot AND scanned_at >= observed_at - "
-        f"{interval(within)} AND scanned_at <= observed_at + {interval(within)}"
+    # Spark derives from these intervals how long each side must be kept.
+    margin = f"INTERVAL {int(within.total_seconds())} SECONDS"
+    paired = F.expr(
+        "storm_id = scene_storm AND slot = scene_slot "
+        f"AND scanned_at >= observed_at - {margin} AND scanned_at <= observed_at + {margin}"
     )
     pairs = timely_reports.join(timely_scenes, paired).selectExpr(
         "*", "greatest(received_at, scene_received_at) AS ready_at"
@@ -154,7 +159,7 @@ class DailyBasinPeaks:
                 "report_id",
                 "storm_id",
                 f"{utc_date('observed_at')} AS observed_on",
-                f"received_at > observed_at + {interval(self.late_after)} AS is_late",
+                f"received_at > {shifted('observed_at', self.late_after)} AS is_late",
                 "max_wind_knots",
             )
             .dropDuplicates(["report_id"])
@@ -242,7 +247,7 @@ def _in_time(rows: DataFrame, time: str, late_after: timedelta) -> DataFrame:
     A row dated after its own arrival counts too, but must not move the watermark: one mistyped
     year would push it past all rows still to come.
     """
-    timely = rows.where(f"received_at <= {time} + {interval(late_after)}")
+    timely = rows.where(f"received_at <= {shifted(time, late_after)}")
     delay = f"{int(late_after.total_seconds()) + 1} seconds"
     past = timely.where(f"{time} <= received_at").withWatermark(time, delay)
     return past.unionByName(timely.where(f"{time} > received_at"))
