@@ -8,15 +8,19 @@ EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 KM_PER_NAUTICAL_MILE = 1.852
 
+# Up to three digits, one decimal and a hemisphere; at most 90.0 and 180.0.
+_LATITUDE_TEXT = r"^(0?[0-8]?[0-9]\.[0-9]|0?90\.0)[NS]\z"
+_LONGITUDE_TEXT = r"^((0?[0-9]?|1[0-7])[0-9]\.[0-9]|180\.0)[EW]\z"
+
 
 def latitude_degrees(text: str) -> str:
     """Read text such as ``28.0N`` as signed degrees; null for any other form or beyond a pole."""
-    return _signed_degrees(text, "N", "S", 90)
+    return _signed_degrees(text, _LATITUDE_TEXT, "S")
 
 
 def longitude_degrees(text: str) -> str:
     """Read text such as ``94.8W`` as signed degrees, with ``180.0E`` as -180; else null."""
-    return f"if({text} = '180.0E', -180D, {_signed_degrees(text, 'E', 'W', 180)})"
+    return f"if({text} = '180.0E', -180D, {_signed_degrees(text, _LONGITUDE_TEXT, 'W')})"
 
 
 def wrap_longitude(degrees: str) -> str:
@@ -69,8 +73,7 @@ def unit_vector(lat: str, lon: str) -> tuple[str, str, str]:
     )
 
 
-def _signed_degrees(text: str, positive: str, negative: str, limit: int) -> str:
-    well_formed = matches(text, rf"^[0-9]{{1,3}}\.[0-9][{positive}{negative}]\z")
+def _signed_degrees(text: str, pattern: str, negative: str) -> str:
     tenths = f"try_cast(replace(substr({text}, 1, length({text}) - 1), '.') AS INT)"
     signed = f"if(endswith({text}, '{negative}'), -1, 1) * {tenths} / 10D"
-    return f"if({well_formed} AND {tenths} <= {limit * 10}, {signed}, NULL)"
+    return f"if({matches(text, pattern)}, {signed}, NULL)"

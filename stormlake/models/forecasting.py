@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from stormlake.concurrency import side_by_side
 from stormlake.functions import named
 from stormlake.functions.geo import wrap_longitude
 from stormlake.functions.times import is_synoptic, timestamp
@@ -66,10 +67,11 @@ def position_forecast(fixes: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """
     training, later = _split(_track_cases(fixes), cutoff)
     believable = training.where("is_smooth")
-    poleward, east = (
-        fit_linear(believable, _TRACK_FEATURES, f"{way}_ahead", ridge=1e-5, fallback=f"2 * {way}_12h")
-        for way in ("poleward", "east")
-    )
+
+    def fit(way: str) -> str:
+        return fit_linear(believable, _TRACK_FEATURES, f"{way}_ahead", ridge=1e-5, fallback=f"2 * {way}_12h")
+
+    poleward, east = side_by_side(fixes.sparkSession, lambda: fit("poleward"), lambda: fit("east"))
     return later.selectExpr(
         *FIX_KEY,
         "actual_lat",

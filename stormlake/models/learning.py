@@ -43,7 +43,7 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], outcome: str, ridge:
 
 def clamp(value: str, lowest: float, highest: float) -> str:
     """A value held within bounds, so that one wild input cannot throw a model; null stays null."""
-    return f"CASE WHEN {value} < {lowest} THEN {lowest} WHEN {value} > {highest} THEN {highest} ELSE double({value}) END"
+    return f"if({value} IS NULL, NULL, least(greatest(double({value}), {lowest}), {highest}))"
 
 
 def _describe(cases: DataFrame, target: str) -> tuple[int, float | None, float | None]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.operators.scene_names import SCENE_SUFFIX, scene_files, with_filename
-from stormlake.sources.network import OK
+from stormlake.sources.network import HTTP_ERROR, NO_CONNECTION, OK, TIMEOUT
+from stormlake.sources.storage import materialize
 
 _IS_COMPLETE = "url IS NOT NULL AND filename IS NOT NULL AND filename != ''"
 
@@ -24,6 +25,20 @@ def request_outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     return tried.unionByName(invalid, allowMissingColumns=True)
 
 
+def host_outcomes(fetched: DataFrame) -> DataFrame:
+    """Per host: how its URLs ended, their mean attempts and bytes. A URL without a host has ``''``."""
+    host = "lower(regexp_extract(url, '^[A-Za-z]+://([^/?#@]*@)?([^/?#]*)', 2))"
+    outcomes = (OK, HTTP_ERROR, TIMEOUT, NO_CONNECTION)
+    return fetched.groupBy(*named(host=host)).agg(
+        *named(
+            url_count="count(*)",
+            **{f"{outcome}_count": f"count_if(outcome = '{outcome}')" for outcome in outcomes},
+            mean_attempts="avg(attempts)",
+            fetched_bytes="coalesce(sum(octet_length(content)), 0)",
+        )
+    )
+
+
 def downloaded_files(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per file name, the ``content`` and ``source`` URL of its latest successful request.
 
@@ -67,6 +82,20 @@ def sync_plan(listing: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(scenes: DataFrame) -> DataFrame:
+    """The scene files whose bytes had landed under another name before, with that ``original``.
+
+    Content is read once, for its checksum, and is never shuffled.
+    """
+    checksums = scenes.selectExpr("filename", "modified_at", "length", "sha2(content, 256) AS sha256")
+    checksums = materialize(checksums, "checksums")
+    originals = checksums.groupBy("sha256").agg(
+        *named(original="min_by(filename, struct(modified_at, filename))", copies="count(*)")
+    )
+    copies = checksums.join(originals.where("copies > 1"), "sha256").where("filename != original")
+    return copies.select("filename", "original", "length")
+
+
 def _best_per_name(listing: DataFrame, merit: str) -> DataFrame:
     best = f"max_by(struct(object_key, modified_at, length), {merit})"
     return with_filename(listing).groupBy("filename").agg(*named(best=best)).select("filename", "best.*")

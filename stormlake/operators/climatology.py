@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.functions import named
-from stormlake.functions.geo import cell_corner
+from stormlake.functions.geo import cell_corner, distance_km, wrap_longitude
 from stormlake.functions.times import is_synoptic, utc_date
 from stormlake.functions.wind import (
     GALE_KNOTS,
@@ -20,6 +20,7 @@ from stormlake.functions.wind import (
     wind_category,
 )
 from stormlake.operators.fixes import FIX_KEY, IS_USABLE, along_track
+from stormlake.operators.ordered import Series, quantile
 from stormlake.operators.timeline import value_at
 
 ALL_DECADES = -1
@@ -120,6 +121,37 @@ def persistence_errors(
     )
 
 
+def error_cones(
+    fixes: DataFrame, storms: DataFrame, lead_hours: Sequence[int] = (12, 24, 48, 72), share: float = 2 / 3
+) -> DataFrame:
+    """Per basin and lead time, how far storms ended up from where their course was leading.
+
+    The forecast repeats the last 12 hours' change in latitude and longitude. ``cone_km`` is the
+    radius that holds ``share`` of its errors, exact to the kilometre: the width of a warning cone.
+    """
+    placed = fixes.where(f"lat IS NOT NULL AND {is_synoptic('observed_at')}")
+    offsets = {"back": -12, **{f"after_{hours}": hours for hours in lead_hours}}
+    followed = along_track(
+        placed.select(*FIX_KEY, "lat", "lon"),
+        **{name: value_at("struct(lat, lon)", timedelta(hours=hours)) for name, hours in offsets.items()},
+    )
+    outcomes = ", ".join(f"{hours}, after_{hours}" for hours in lead_hours)
+    cases = followed.selectExpr("*", f"stack({len(lead_hours)}, {outcomes}) AS (lead_hours, actual)")
+    forecasts = cases.where("back IS NOT NULL AND actual IS NOT NULL").selectExpr(
+        "*",
+        "least(greatest(lat + (lat - back.lat) * lead_hours / 12, -90), 90) AS lat_ahead",
+        f"lon + {wrap_longitude('lon - back.lon')} * lead_hours / 12 AS lon_ahead",
+    )
+    km = f"int(rint({distance_km('lat_ahead', 'lon_ahead', 'actual.lat', 'actual.lon')}))"
+    errors = _with_basin(forecasts.selectExpr("storm_id", "lead_hours", f"{km} AS km"), storms)
+    rising = Series(("basin", "lead_hours"), ("km",), "km div 4096")
+    return (
+        rising.with_cumulative_weight(errors.groupBy("basin", "lead_hours", "km").count(), "count")
+        .groupBy("basin", "lead_hours")
+        .agg(*named(case_count="sum(count)", median_km=quantile("km", 0.5), cone_km=quantile("km", share)))
+    )
+
+
 def return_periods(
     fixes: DataFrame,
     storms: DataFrame,

@@ -72,11 +72,11 @@ def cloud_systems(
         cells.join(later, ["storm_id", "step", "cell"])
         .where(f"next_at <= {shifted('scanned_at', longest_gap)}")
         .selectExpr("storm_id", "step", "node AS left", "right")
-        .distinct()
     )
-    labelled = objects.join(chain_components(links, "storm_id", scans_per_task), ["storm_id", "node"], "left")
-    per_scene = labelled.groupBy("storm_id", *named(system="coalesce(root, node)"), "scene_id", "scanned_at").agg(
-        *named(objects="count(*)", cells="sum(cell_count)")
+    per_scene = (
+        objects.join(chain_components(links, "storm_id", scans_per_task), ["storm_id", "node"], "left")
+        .groupBy("storm_id", *named(system="coalesce(root, node)"), "scene_id", "scanned_at")
+        .agg(*named(objects="count(*)", cells="sum(cell_count)"))
     )
     systems = per_scene.groupBy("storm_id", "system").agg(
         *named(

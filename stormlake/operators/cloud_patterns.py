@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stormlake.functions import named
 from stormlake.functions.geo import KM_PER_DEGREE, distance_km, wrap_longitude
 from stormlake.functions.times import hours_between
 from stormlake.operators.fixes import FIX_KEY
@@ -88,7 +89,7 @@ def motion_vectors(
     tile's coldest cell, stands for the height.
     """
     pairs = successive_scans(scenes, longest_gap).selectExpr(
-        "scene_id", "previous_id", *SCAN_KEY, f"{hours_between('previous_at', 'scanned_at')} * 3600 AS seconds"
+        "*", f"{hours_between('previous_at', 'scanned_at')} * 3600 AS seconds"
     )
     gathered = gather_scenes(tiles)
     earlier = gathered.selectExpr("scene_id AS previous_id", "tiles AS earlier_tiles")
@@ -137,7 +138,7 @@ def _track_at_scans(scenes: DataFrame, fixes: DataFrame) -> DataFrame:
     return (
         flanked.selectExpr(*SCAN_KEY, "coalesce(earlier, later) AS start", "coalesce(later, earlier) AS end")
         .selectExpr("*", f"if({near_enough}, {progress}, NULL) AS progress")
-        .selectExpr(*SCAN_KEY, "start.lat + progress * (end.lat - start.lat) AS track_lat", f"{lon} AS track_lon")
+        .select(*SCAN_KEY, *named(track_lat="start.lat + progress * (end.lat - start.lat)", track_lon=lon))
     )
 
 
@@ -243,10 +244,11 @@ def _peaks(surfaces: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
     candidates = np.where(allowed & ~np.isnan(surfaces), surfaces, -1).reshape(-1, side * side)
     row, col = np.divmod(candidates.argmax(axis=1), side)
     padded = np.pad(surfaces, ((0, 0), (1, 1), (1, 1)), constant_values=np.nan)
-    around = np.arange(3)
-    z = padded[np.arange(len(row))[:, None, None], row[:, None, None] + around[:, None], col[:, None, None] + around]
+    windows = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
+    z = windows[np.arange(len(row)), row, col]
     slope_down, slope_across = (z[:, 2, 1] - z[:, 0, 1]) / 2, (z[:, 1, 2] - z[:, 1, 0]) / 2
-    bend_down, bend_across = z[:, 2, 1] - 2 * z[:, 1, 1] + z[:, 0, 1], z[:, 1, 2] - 2 * z[:, 1, 1] + z[:, 1, 0]
+    bend_down = z[:, 2, 1] - 2 * z[:, 1, 1] + z[:, 0, 1]
+    bend_across = z[:, 1, 2] - 2 * z[:, 1, 1] + z[:, 1, 0]
     twist = (z[:, 2, 2] - z[:, 2, 0] - z[:, 0, 2] + z[:, 0, 0]) / 4
     determinant = bend_down * bend_across - twist**2
     is_summit = (z[:, 1, 1] >= z.max(axis=(1, 2))) & (determinant > 0)

@@ -1,5 +1,7 @@
 """Connected components of graphs whose edges follow a sequence, such as scans in time."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,18 +33,17 @@ def chain_components(edges: DataFrame, key: str, steps_per_bucket: int = STEPS_P
     edge of a much smaller graph, whose steps are the buckets and which is solved the same way. A
     chain of any length thus takes a logarithmic number of passes and never lands in one task.
     """
-    bucketed = edges.selectExpr(f"{key} AS key", f"step div {steps_per_bucket} AS step", "left", "right")
-    local = bucketed.groupBy("key", "step").applyInArrow(
-        _label_bucket, "key bigint, step bigint, node bigint, root bigint"
+    buckets = edges.groupBy(*named(key=key, step=f"step div {steps_per_bucket}")).agg(
+        *named(edges="collect_set(struct(left, right))")
+    )
+    local = materialize(
+        buckets.mapInArrow(_label_buckets, "key bigint, step bigint, node bigint, root bigint"), "components"
     )
-    local = materialize(local, "components")
     labels = local.groupBy("key", "node").agg(*named(root="min(root)"))
     conflicts = (
         local.selectExpr("key", "step", "node", "root AS left")
         .join(labels.withColumnRenamed("root", "right"), ["key", "node"])
         .where("left != right")
-        .select("key", "step", "left", "right")
-        .distinct()
     )
     if not conflicts.isEmpty():
         above = chain_components(conflicts, "key", steps_per_bucket)
@@ -52,9 +53,15 @@ def chain_components(edges: DataFrame, key: str, steps_per_bucket: int = STEPS_P
     return labels.withColumnRenamed("key", key)
 
 
-def _label_bucket(bucket: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["left"].to_numpy(), edges["right"].to_numpy()])
-    nodes, numbered = np.unique(ends, return_inverse=True)
-    roots = nodes[smallest_connected(len(nodes), *np.split(numbered, 2))]
-    key, step = (pa.repeat(part, len(nodes)) for part in bucket)
-    return pa.table({"key": key, "step": step, "node": nodes, "root": roots})
+def _label_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve the buckets of a batch as one graph, in which each has its own copy of a node."""
+    for batch in batches:
+        edges = batch["edges"].flatten()
+        edge_bucket = np.repeat(np.arange(batch.num_rows), batch["edges"].value_lengths().to_numpy())
+        ends = np.concatenate([edges.field("left").to_numpy(), edges.field("right").to_numpy()])
+        ids, id_no = np.unique(ends, return_inverse=True)
+        copies, copy_no = np.unique(np.tile(edge_bucket, 2) * len(ids) + id_no, return_inverse=True)
+        bucket, nodes = copies // len(ids), ids[copies % len(ids)]
+        roots = nodes[smallest_connected(len(nodes), *np.split(copy_no, 2))]
+        key, step = batch["key"].take(bucket), batch["step"].take(bucket)
+        yield pa.record_batch({"key": key, "step": step, "node": nodes, "root": roots})

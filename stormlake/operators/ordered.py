@@ -3,6 +3,8 @@
 A plain window sends all rows of a key through one task. Here each key is cut into blocks along its
 order. A window over one summary row per block finds what reaches each block from the earlier ones,
 and the rows themselves are scanned block by block, in parallel.
+
+Each scan shuffles all columns that it is given, so callers select theirs first.
 """
 
 from dataclasses import dataclass
@@ -16,6 +18,11 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def quantile(value: str, share: float) -> str:
+    """An aggregate after ``Series.with_cumulative_weight``: the first value to reach a share of it."""
+    return f"min({value}) FILTER (WHERE weight_so_far / total_weight >= {share}D)"
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that share non-null ``keys``, in the order of ``order``, which has no ties.
@@ -79,7 +86,16 @@ class Series:
         return self._scan(rows, summary, carries, results)
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.block} AS _block")
+        """The rows shuffled into their blocks, once for both the summary and the scan.
+
+        Spark reuses a shuffle only where its readers plan it alike. The generator sees to that,
+        since neither filters nor column pruning pass it, and so does a block that cannot be null.
+        """
+        others = ", ".join(column for column in rows.columns if column not in self.keys)
+        blocked = rows.selectExpr("*", f"coalesce({self.block}, 0) AS _block")
+        return blocked.repartition(*self.keys, "_block").selectExpr(
+            *self.keys, "_block", f"inline(array(struct({others})))"
+        )
 
     def _summarise(self, rows: DataFrame, summaries: dict[str, str]) -> DataFrame:
         return rows.groupBy(*self.keys, "_block").agg(*named(**summaries))

@@ -12,9 +12,8 @@ from stormlake.functions import evaluated_once, named
 from stormlake.functions.text import base_name, matches
 from stormlake.functions.times import ordinal_time, period_number
 from stormlake.operators.timeline import time_series
-from stormlake.sources.raw_zone import SCENE_FOLDER
 
-SCENE_SUFFIX = ".nc"
+SCENE_FOLDER, SCENE_SUFFIX = "raw/", ".nc"
 SCAN_KEY = ("sector", "band", "scan_start")
 
 IS_SCENE_FILE = (

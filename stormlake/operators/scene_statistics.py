@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stormlake.functions import named
-from stormlake.functions.times import period_number, utc_date, valid_time
-from stormlake.operators.ordered import Series
+from stormlake.functions.times import period_number, utc_date
+from stormlake.operators.fixes import with_observed_at
+from stormlake.operators.ordered import Series, quantile
 from stormlake.operators.scene_names import named_scans
 from stormlake.operators.tiles import INFRARED
 from stormlake.operators.timeline import nearest_in_time
@@ -130,7 +131,7 @@ def radiance_outliers(
     in_order = Series(
         ("sector", "band"), ("scan_start", "filename"), period_number("scan_start", timedelta(days=1))
     )
-    trailing = in_order.with_trailing(materialize(means, "means"), "mean_radiance", history, "earlier")
+    trailing = in_order.with_trailing(means, "mean_radiance", history, "earlier")
     median = "(get(ranked, int((size(ranked) - 1) / 2)) + get(ranked, int(size(ranked) / 2))) / 2"
     return (
         trailing.selectExpr("filename", "mean_radiance", "sort_array(earlier) AS ranked")
@@ -152,18 +153,17 @@ def band_quantiles(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
     points = scans.mapInArrow(
         functools.partial(_summarise_batches, scene_format), "band int, value double, cells bigint"
     )
-    pooled = materialize(points.groupBy("band", "value").agg(*named(cells="sum(cells)")), "points")
+    pooled = points.groupBy("band", "value").agg(*named(cells="sum(cells)"))
     rising = Series(("band",), ("value",), "floor(value * 64)")
-    reached = "min(value) FILTER (WHERE weight_so_far >= {}D * total_weight)"
     return (
         rising.with_cumulative_weight(pooled, "cells")
         .groupBy("band")
         .agg(
             *named(
                 cell_count="sum(cells)",
-                p01=reached.format(0.01),
-                p50=reached.format(0.5),
-                p99=reached.format(0.99),
+                p01=quantile("value", 0.01),
+                p50=quantile("value", 0.5),
+                p99=quantile("value", 0.99),
             )
         )
     )
@@ -174,23 +174,24 @@ def match_tracks_to_scenes(
 ) -> DataFrame:
     """Give each track observation the infrared scene nearest in time, if one is near enough.
 
-    The match is made once per distinct time, and the observations join that small result.
+    Each distinct date and time is read and matched once, and the observations join that result.
     """
-    observations = tracks.selectExpr(
-        f"{valid_time('date', 'time')} AS observed_at", "status", "latitude", "longitude", "max_wind_knots"
-    )
+    times = with_observed_at(tracks.select("date", "time").distinct()).where("observed_at IS NOT NULL")
     with_cells = imagery.where("NOT isnan(max_radiance)")
     scans = named_scans(with_cells).where(f"band = {INFRARED}").select("scan_start", *imagery.columns)
-    timed = observations.where("observed_at IS NOT NULL")
-    nearest = nearest_in_time(timed, "observed_at", scans, "scan_start", [], tolerance)
-    matches = nearest.where("nearest IS NOT NULL").selectExpr(
+    nearest = nearest_in_time(times, "observed_at", scans, "scan_start", [], tolerance)
+    matches = materialize(times.join(nearest.where("nearest IS NOT NULL"), "observed_at"), "matches")
+    return tracks.join(matches, ["date", "time"]).selectExpr(
         "observed_at",
+        "status",
+        "latitude",
+        "longitude",
+        "max_wind_knots",
         "nearest.filename",
         "int(unix_seconds(nearest.scan_start) - unix_seconds(observed_at)) AS offset_seconds",
         "nearest.mean_radiance",
         "nearest.max_radiance",
     )
-    return observations.join(materialize(matches, "matches"), "observed_at")
 
 
 def _measure_batches(

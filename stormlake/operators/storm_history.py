@@ -67,7 +67,7 @@ def motion(fixes: DataFrame) -> DataFrame:
 def implausible(fixes: DataFrame, limits: PlausibleLimits = PlausibleLimits()) -> DataFrame:
     """One row per fix and physical rule that it breaks. Unknown values break none."""
     compared = STORM_TIMELINE.with_previous(
-        fixes,
+        fixes.select(*FIX_KEY, "report_id", "lat", "lon", "max_wind_knots", "min_pressure_mb"),
         origin=_PLACE,
         earlier="if(max_wind_knots IS NULL, NULL, struct(observed_at, max_wind_knots))",
     )
@@ -142,7 +142,8 @@ def landfalls(fixes: DataFrame) -> DataFrame:
     """Each fix flagged as a landfall, numbered per storm, with the lowest wind of the next day."""
     day_after = aggregate_between("min(max_wind_knots)", timedelta(minutes=1), timedelta(hours=24))
     flagged = along_track(fixes, lowest_wind_24h=day_after).where("record_flag = 'L'")
-    return STORM_TIMELINE.with_running_total(flagged, landfalls_so_far="1").selectExpr(
+    landed = flagged.select(*FIX_KEY, "lat", "lon", "max_wind_knots", "lowest_wind_24h")
+    return STORM_TIMELINE.with_running_total(landed, landfalls_so_far="1").selectExpr(
         *FIX_KEY,
         "int(landfalls_so_far) AS landfall_no",
         "lat",
@@ -173,7 +174,7 @@ def hourly_positions(fixes: DataFrame, longest_gap: timedelta = timedelta(hours=
     )
 
     def moved(start: str, change: str) -> str:
-        return f"round({start} + coalesce(({change}) * progress, 0), 6)"
+        return f"rint(({start} + coalesce(({change}) * progress, 0)) * 1e6) / 1e6"
 
     return hours.selectExpr(
         "storm_id",

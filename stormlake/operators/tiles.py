@@ -53,7 +53,7 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def valid_cells(tiles: DataFrame) -> DataFrame:
-    """One row per valid cell of distinct tiles, with ``grid_row, grid_col, value`` for ``cmi``."""
+    """One row per valid cell of whole tiles, with ``grid_row, grid_col, value`` for ``cmi``."""
     others = [column for column in tiles.columns if column != "cmi"]
     entries = tiles.selectExpr(*others, "posexplode(cmi) AS (entry_no, entry)")
     return entries.where("abs(entry) < float('Infinity')").selectExpr(
@@ -71,7 +71,9 @@ def scene_totals(tiles: DataFrame, **counted: str) -> DataFrame:
     per tile where they are read, to means, which the copies of a tile leave unchanged.
     """
     counted = {"cell_count": "value IS NOT NULL", **counted}
-    entries = tiles.selectExpr(*TILE_KEY, f"explode_outer(if({IS_WHOLE}, cmi, NULL)) AS entry", f"{IS_WHOLE} AS whole")
+    entries = tiles.selectExpr("*", f"{IS_WHOLE} AS whole").selectExpr(
+        *TILE_KEY, "whole", "explode_outer(if(whole, cmi, NULL)) AS entry"
+    )
     per_tile = (
         entries.selectExpr(*TILE_KEY, "whole", f"{finite('entry')} AS value")
         .groupBy(*TILE_KEY)
@@ -108,16 +110,21 @@ def scene_statistics(tiles: DataFrame) -> DataFrame:
 
 
 def overviews(tiles: DataFrame, block_side: int = 4) -> DataFrame:
-    """A coarse copy of each scene: count, mean and peak per square block of cells."""
-    if TILE_SIDE % block_side:
-        raise ValueError(f"a block side must divide {TILE_SIDE}")
+    """A coarse copy of each scene: count, mean and peak per square block of cells.
+
+    Cells are counted as one bit each. Like the mean and the peak, that ignores the copies of a
+    tile, so the tiles need no shuffle to drop those first.
+    """
+    if block_side not in (2, 4, 8):
+        raise ValueError("a block side is 2, 4 or 8 cells")
     block = named(block_row=f"int(grid_row div {block_side})", block_col=f"int(grid_col div {block_side})")
+    bit = f"shiftleft(1L, grid_row % {block_side} * {block_side} + grid_col % {block_side})"
     measures = named(
-        cell_count="int(count(*))", mean_radiance="float(avg(value))", max_radiance="float(max(value))"
+        cell_count=f"bit_count(bit_or({bit}))",
+        mean_radiance="float(avg(value))",
+        max_radiance="float(max(value))",
     )
-    # A block lies within one tile, so grouping by the tile too needs no further shuffle.
-    blocks = valid_cells(distinct_tiles(tiles)).groupBy(*TILE_KEY, *block).agg(*measures)
-    return blocks.drop("tile_row", "tile_col")
+    return valid_cells(tiles.where(IS_WHOLE)).groupBy("scene_id", *block).agg(*measures)
 
 
 def band_histograms(scenes: DataFrame, tiles: DataFrame) -> DataFrame:

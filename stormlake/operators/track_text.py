@@ -17,6 +17,7 @@ from stormlake.functions.times import valid_time
 from stormlake.functions.wind import MISSING_MARKER, known, wind_category
 from stormlake.operators.fixes import with_position
 from stormlake.operators.ordered import Series
+from stormlake.sources.storage import materialize
 
 # The fields of an observation line, by position; wind radii follow and are not used.
 DATE, TIME, RECORD_FLAG, STATUS, LATITUDE, LONGITUDE, WIND, PRESSURE = range(8)
@@ -80,17 +81,13 @@ def attribute_to_storms(lines: DataFrame) -> DataFrame:
         pressure=integer_text(f"get(fields, {PRESSURE})"),
     )
     parsed = with_position(_classified(lines).select("*", *details))
-    return _clean_under_headers(parsed, identity).selectExpr(
+    kept = ("observed_at", "record_flag", "status", "lat", "lon", "max_wind_knots")
+    return _clean_under_headers(parsed, ("filename",), identity, (*kept, "pressure")).selectExpr(
         "filename",
         "line_no",
         "header.code AS storm_code",
         "header.name AS storm_name",
-        "observed_at",
-        "record_flag",
-        "status",
-        "lat",
-        "lon",
-        "max_wind_knots",
+        *kept,
         f"{known('pressure')} AS min_pressure_mb",
     )
 
@@ -105,7 +102,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
         f"if(is_header, {field('fields', STORM_CODE)}, NULL) AS storm_code",
         f"if(is_header, {integer_text(f'get(fields, {DECLARED_LINES})')}, NULL) AS declared",
     )
-    placed = _in_file().with_previous(classified, header_no="if(is_header, line_no, NULL)")
+    placed = _line_order(("filename",)).with_previous(classified, header_no="if(is_header, line_no, NULL)")
     storms = (
         placed.selectExpr("*", "if(is_header, line_no, header_no) AS opened_at")
         .where("opened_at IS NOT NULL")
@@ -124,17 +121,24 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def filenames(lines: DataFrame) -> DataFrame:
+    """The files that lines come from. They are stored, so that a join knows how few they are."""
+    return materialize(lines.select("filename").distinct(), "filenames")
+
+
 def compare_releases(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The observations that the files of a new release add, remove or revise.
 
     An observation is known by file, storm code, date and time, and its last line counts. Files
     that the new release does not hold are not compared.
     """
-    superseded = old_lines.join(new_lines.select("filename").distinct(), "filename", "left_semi")
+    superseded = old_lines.join(filenames(new_lines), "filename", "left_semi")
     both = superseded.selectExpr("*", "false AS is_new").unionByName(
         new_lines.selectExpr("*", "true AS is_new")
     )
-    observations = _clean_under_headers(_classified(both), field("fields", STORM_CODE), "is_new")
+    observations = _clean_under_headers(
+        _classified(both), ("filename", "is_new"), field("fields", STORM_CODE), TRACK_COLUMNS[:-1]
+    )
     version = "max_by(struct(status, latitude, longitude, max_wind_knots), line_no)"
     paired = (
         observations.selectExpr("*", "coalesce(header, '') AS storm_code")
@@ -169,11 +173,15 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
-def _clean_under_headers(classified: DataFrame, describe_header: str, *versions: str) -> DataFrame:
-    """The clean lines, with ``header`` describing the nearest header above them in their file."""
-    described = classified.selectExpr("*", f"if(is_header, {describe_header}, NULL) AS opens")
-    return _in_file(*versions).with_previous(described, header="opens").where("is_clean")
+def _clean_under_headers(
+    classified: DataFrame, file_key: tuple[str, ...], describe_header: str, kept: tuple[str, ...]
+) -> DataFrame:
+    """Some columns of the clean lines, with ``header`` describing the nearest one above in the file."""
+    described = classified.selectExpr(
+        *file_key, "line_no", "is_clean", *kept, f"if(is_header, {describe_header}, NULL) AS opens"
+    )
+    return _line_order(file_key).with_previous(described, header="opens").where("is_clean")
 
 
-def _in_file(*versions: str) -> Series:
-    return Series(("filename", *versions), ("line_no",), f"line_no div {_LINES_PER_BLOCK}")
+def _line_order(file_key: tuple[str, ...]) -> Series:
+    return Series(file_key, ("line_no",), f"line_no div {_LINES_PER_BLOCK}")

@@ -29,6 +29,12 @@ def url_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.request_outcomes(manifest, fetched)
 
 
+def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the URLs of each host ended and how many attempts they took, to find unreliable hosts."""
+    manifest = acquisition.fetchable(read_input(spark, data_dir, "url_manifest"))
+    return acquisition.host_outcomes(fetch(manifest, _network(spark, data_dir), _NO_PAUSE))
+
+
 def track_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the manifest into an empty raw zone, and list each landed file with its checksum."""
     zone = RawZone(spark, scratch_folder(spark, "raw"))

@@ -21,7 +21,7 @@ def scene_stats_from_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scene_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of every scene in one-degree blocks, for browsing and cheaper analysis."""
-    table = Table(spark, f"{scratch_folder(spark, 'overviews')}/blocks", _OVERVIEWS)
+    table = Table(spark, f"{scratch_folder(spark, 'overviews')}/blocks", _OVERVIEWS, rebalance=False)
     table.replace(tiles.overviews(read_input(spark, data_dir, "scene_tiles")))
     return table.read()
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.operators import scene_statistics
+from stormlake.operators import acquisition, scene_statistics
 from stormlake.operators.scene_names import scene_files
 from stormlake.plans import workflows
-from stormlake.plans.tracks import lake_with_tracks
 from stormlake.sources.bucket import TableBucket
 from stormlake.sources.inputs import read_input
 from stormlake.sources.lake import IMAGERY_SCHEMA, Lake
@@ -17,12 +16,12 @@ from stormlake.sources.stored import Table
 
 def imagery_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each readable scene file to its mean and peak, store the table, and read it back."""
-    return _with_imagery(Lake(spark, scratch_folder(spark, "lake")), data_dir).imagery.read()
+    return _lake_with_imagery(spark, data_dir).imagery.read()
 
 
 def imagery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of the stored imagery table by file name; none if there is no table."""
-    return workflows.imagery_preview(_with_imagery(Lake(spark, scratch_folder(spark, "lake")), data_dir))
+    return workflows.imagery_preview(_lake_with_imagery(spark, data_dir))
 
 
 def imagery_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +40,11 @@ def scene_read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scene_statistics.read_outcomes(_scenes(spark, data_dir), NPZ)
 
 
+def duplicate_scene_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scene files that repeat another byte for byte, a sign of a stuck feed or an error page."""
+    return acquisition.duplicate_files(_scenes(spark, data_dir))
+
+
 def quality_masked_scene_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scene's mean and peak over the cells that its quality flags mark as good."""
     return scene_statistics.quality_masked_features(_scenes(spark, data_dir), NPZ)
@@ -63,12 +67,14 @@ def approx_band_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_scene_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two lake tables: each track observation with the infrared scene nearest in time."""
-    lake = _with_imagery(lake_with_tracks(spark, data_dir), data_dir)
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    workflows.build_tables(RawZone(spark, data_dir), lake, NPZ)
     return scene_statistics.match_tracks_to_scenes(lake.tracks.read(), lake.imagery.read())
 
 
-def _with_imagery(lake: Lake, data_dir: str) -> Lake:
-    workflows.build_imagery_table(read_input(lake.spark, data_dir, "scene_files"), lake.imagery, NPZ)
+def _lake_with_imagery(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    workflows.build_imagery_table(read_input(spark, data_dir, "scene_files"), lake.imagery, NPZ)
     return lake
 
 

@@ -1,6 +1,7 @@
 -- Each complete request with its last attempt: the first good one, or else the third.
 WITH tried AS (
-    SELECT m.request_id, m.filename, n.attempt::INTEGER AS attempts, coalesce(r.body, ''::BLOB) AS body,
+    SELECT m.request_id, m.url, m.filename, n.attempt::INTEGER AS attempts,
+        coalesce(r.body, ''::BLOB) AS body,
         CASE WHEN r.http_status IS NULL THEN 'no_connection' WHEN r.wait_ms > 10000 THEN 'timeout'
             WHEN r.http_status BETWEEN 400 AND 599 THEN 'http_error' ELSE 'ok' END AS outcome
     FROM url_manifest m

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.operators import climatology, storm_geometry, storm_history
+from stormlake.operators import climatology, feed_health, storm_geometry, storm_history, track_export
 from stormlake.operators.batches import cut_points, split_at
 from stormlake.operators.fixes import current_fixes, parse_reports
 from stormlake.sources.fix_store import FixStore
@@ -24,6 +24,16 @@ def implausible_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return storm_history.implausible(read_fixes(spark, data_dir))
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how long observations took to arrive and how many were corrected later."""
+    return feed_health.latency(parse_reports(read_input(spark, data_dir, "storm_reports")))
+
+
+def best_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current fixes as best-track text, one file per storm, which the track jobs can read."""
+    return track_export.as_track_lines(*_fixes_and_storms(spark, data_dir))
+
+
 def storm_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storm's start, end, peak wind, peak category and lowest pressure."""
     return storm_history.lifecycles(*_fixes_and_storms(spark, data_dir))
@@ -74,6 +84,11 @@ def persistence_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame
     return climatology.persistence_errors(*_fixes_and_storms(spark, data_dir))
 
 
+def track_error_cones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basin and lead time, the radius that holds two thirds of the errors of a held course."""
+    return climatology.error_cones(*_fixes_and_storms(spark, data_dir))
+
+
 def wind_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-degree cell, the years between gales, hurricanes and major hurricanes."""
     return climatology.return_periods(*_fixes_and_storms(spark, data_dir))

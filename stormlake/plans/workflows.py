@@ -6,10 +6,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from stormlake.concurrency import side_by_side
 from stormlake.operators import acquisition
 from stormlake.operators.scene_names import scene_files, with_filename
 from stormlake.operators.scene_statistics import scene_features
-from stormlake.operators.track_text import clean_tracks
+from stormlake.operators.track_text import clean_tracks, filenames
 from stormlake.settings import Settings
 from stormlake.sources.bucket import Bucket, RemoteBucket, TableBucket
 from stormlake.sources.inputs import SCHEMAS
@@ -39,15 +40,7 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     a run that stops anywhere is simply started again.
     """
     zone = RawZone(spark, settings.raw, settings.landing)
-    if (manifest := _manifest(spark, settings)) is not None:
-        outcomes = download_tracks(manifest, zone, _network(spark, settings), settings.retry)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("track requests: %s", dict(outcomes.groupBy("outcome").count().collect()))
-    if (bucket := _bucket(spark, settings)) is not None:
-        try:
-            download_scenes(bucket, zone, settings.prefix, settings.max_files)
-        except (PySparkException, Py4JJavaError):
-            logger.warning("the scene download failed; using the scenes at hand", exc_info=True)
+    side_by_side(spark, lambda: _acquire_tracks(zone, settings), lambda: _acquire_scenes(zone, settings))
     return build_lake(zone, Lake(spark, settings.lake), settings.scene_format)
 
 
@@ -71,17 +64,28 @@ def download_scenes(bucket: Bucket, zone: RawZone, prefix: str, max_files: int)
 
 
 def build_lake(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) -> DataFrame:
-    """Replace both lake tables from a raw zone and return the ``lake_report``.
+    """Replace both lake tables from a raw zone and return the ``lake_report``."""
+    build_tables(zone, lake, scene_format)
+    return lake_report(lake)
+
+
+def build_tables(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) -> None:
+    """Replace both lake tables from a raw zone.
 
     A zone without any track text, or without any scene file, leaves that table as it is.
     """
-    lines = zone.track_lines()
-    if lines.isEmpty():
-        logger.warning("the raw zone holds no track text; the track table stays as it is")
-    else:
-        build_track_table(lines, lake.tracks)
-    build_imagery_table(zone.files(), lake.imagery, scene_format)
-    return lake_report(lake)
+
+    def build_tracks() -> None:
+        lines = zone.track_lines()
+        if lines.isEmpty():
+            logger.warning("the raw zone holds no track text; the track table stays as it is")
+        else:
+            build_track_table(lines, lake.tracks)
+
+    def build_imagery() -> None:
+        build_imagery_table(zone.files(), lake.imagery, scene_format)
+
+    side_by_side(lake.spark, build_tracks, build_imagery)
 
 
 def build_track_table(lines: DataFrame, table: TrackTable) -> None:
@@ -128,8 +132,7 @@ def merge_release(release: DataFrame, table: TrackTable) -> None:
 
     The file's old rows go, even if the release has no clean line for it. Other files keep theirs.
     """
-    released = materialize(release.select("filename").distinct(), "released")
-    table.merge(released, clean_tracks(release))
+    table.merge(filenames(release), clean_tracks(release))
 
 
 def sync_imagery(
@@ -150,6 +153,21 @@ def sync_imagery(
     _land_objects(objects, zone)
 
 
+def _acquire_tracks(zone: RawZone, settings: Settings) -> None:
+    if (manifest := _manifest(zone.spark, settings)) is not None:
+        outcomes = download_tracks(manifest, zone, _network(zone.spark, settings), settings.retry)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("track requests: %s", dict(outcomes.groupBy("outcome").count().collect()))
+
+
+def _acquire_scenes(zone: RawZone, settings: Settings) -> None:
+    if (bucket := _bucket(zone.spark, settings)) is not None:
+        try:
+            download_scenes(bucket, zone, settings.prefix, settings.max_files)
+        except (PySparkException, Py4JJavaError):
+            logger.warning("the scene download failed; using the scenes at hand", exc_info=True)
+
+
 def _land_objects(objects: DataFrame, zone: RawZone) -> None:
     zone.land_scenes(with_filename(objects).withColumnRenamed("object_key", "source"))
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormlake.concurrency import side_by_side
 from stormlake.functions.times import utc_date
 from stormlake.functions.wind import wind_category
 from stormlake.operators.fixes import IS_USABLE, newest_reports, parse_reports, with_observed_at
@@ -40,13 +41,17 @@ class FixStore:
         unusable = with_observed_at(reports).where(f"NOT ({IS_USABLE})").selectExpr(
             *reports.columns, "if(storm_id IS NULL, 'no_storm', 'invalid_time') AS reason"
         )
-        self._quarantine.write(batch_no, unusable)
         usable = parse_reports(reports).where(IS_USABLE).selectExpr(
             "*",
             f"{wind_category('max_wind_knots')} AS category",
             f"trunc({utc_date('observed_at')}, '{self.period}') AS period",
         )
-        return self._fixes.upsert(usable, newest_reports)
+        touched, _ = side_by_side(
+            self.spark,
+            lambda: self._fixes.upsert(usable, newest_reports),
+            lambda: self._quarantine.write(batch_no, unusable),
+        )
+        return touched
 
     def fixes(self) -> DataFrame:
         """The current fixes."""

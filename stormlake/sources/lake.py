@@ -15,6 +15,8 @@ IMAGERY_SCHEMA = "filename string, mean_radiance float, max_radiance float"
 _TRACK_DATA = "date string, time string, latitude string, longitude string, max_wind_knots int"
 _FOLDER_SAFE = r"^[\x01-\x7e]{1,24}\z"
 _NULL_STATUS_FOLDER = "status=__HIVE_DEFAULT_PARTITION__"
+# Most observations are of weak tropical systems. Their partitions are spread over many writers.
+_SALT = "if(status IN ('TS', 'TD') AND category = 'Non_Hurricane', pmod(hash(date), 32), 0)"
 
 
 class TrackTable(Table):
@@ -51,6 +53,10 @@ class TrackTable(Table):
             )
         )
 
+    def balanced(self, stored: DataFrame) -> DataFrame:
+        salted = stored.selectExpr("*", f"{_SALT} AS salt")
+        return salted.hint("rebalance", *self.partition_by, "salt").drop("salt")
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.functions.text import base_name
+from stormlake.operators.scene_names import SCENE_FOLDER, SCENE_SUFFIX
 from stormlake.sources import storage, text_files
 from stormlake.sources.inputs import FILES, input_path, read_input
 from stormlake.sources.stored import BatchLog
 
-SCENE_FOLDER = "raw/"
-
 _LANDED = f"{FILES}, sha256 string, source string"
 
 
@@ -39,8 +38,12 @@ class RawZone:
         if self._is_packed("track_lines"):
             packed = read_input(self.spark, self.root, "track_lines")
             lines = lines.unionByName(packed.drop("line_no"))
+        if not self._log("tracks").batches():
+            return lines
         landed = self.landed_tracks()
-        kept = lines.join(self._log("tracks").read().selectExpr("path AS filename"), "filename", "anti")
+        # Stored apart, the names have a known size, so few of them do not make the lines shuffle.
+        replaced = storage.materialize(landed.select("filename"), "replaced")
+        kept = lines.join(replaced, "filename", "anti")
         return kept.unionByName(text_files.lines_of(landed).drop("line_no"))
 
     def landed_tracks(self) -> DataFrame:
@@ -55,13 +58,17 @@ class RawZone:
         """
         files = storage.no_rows(self.spark, FILES)
         if storage.exists(self.spark, self.root):
-            loose = self.spark.read.load(self.root, "binaryFile", pathGlobFilter="*.nc")
+            loose = self.spark.read.load(self.root, "binaryFile", pathGlobFilter=f"*{SCENE_SUFFIX}")
             path = f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path"
             files = loose.selectExpr(path, "modificationTime AS modified_at", "length", "content")
         if self._is_packed("scene_files"):
             files = files.unionByName(read_input(self.spark, self.root, "scene_files"))
-        kept = files.join(self._log("scenes").read().select("path"), "path", "anti")
-        return kept.unionByName(self._landed("scenes").drop("sha256"), allowMissingColumns=True)
+        landed = self._landed("scenes").drop("sha256")
+        if self._log("scenes").batches():
+            # Few delivered files are replaced. Finding those first keeps content out of a shuffle.
+            replaced = storage.materialize(files.select("path").join(landed, "path", "semi"), "replaced")
+            files = files.join(replaced, "path", "anti")
+        return files.unionByName(landed, allowMissingColumns=True)
 
     def land_tracks(self, files: DataFrame) -> None:
         """Store ``filename, content, source`` rows, one per name, unchanged."""

@@ -5,10 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import BinaryType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Parquet checks the size of a row group only every 100 rows or more. A row that holds a whole file
+# can be hundreds of megabytes, and a row group is what both writer and reader keep in memory.
+_CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -28,10 +33,17 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Snappy Parquet whose row groups stay bounded even if rows hold whole files."""
+    writer = rows.write.format("parquet").option("compression", "snappy")
+    holds_files = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
+    return writer.options(**_CHECK_EVERY_ROW) if holds_files else writer
+
+
 def write_folder(rows: DataFrame, path: str) -> None:
     """Write rows as one Parquet folder that is marked once it is complete."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite", compression="snappy")
+    writer = parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(path, mode="overwrite")
 
 
 @contextmanager

@@ -20,12 +20,15 @@ class Table:
     An update reads the table that it changes. Its result is therefore first staged beside the
     table, in ``<path>.staged``, and only then written over it. If the job stops in between, the
     next update finishes that write before it starts, so no row is ever lost.
+
+    Rows are shuffled into files of even size, unless ``rebalance`` is off because they come so.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the table has been written, even if empty."""
@@ -69,6 +72,9 @@ class Table:
         """
         self._recover()
         rows = self.to_stored(rows)
+        if not self.exists():
+            self._write(resolve(rows), _PARTITIONS)
+            return self._scan()
         touched = [row[0] for row in rows.selectExpr(self._partition_id).distinct().collect()]
         if not touched:
             return storage.no_rows(self.spark, self.schema)
@@ -80,17 +86,19 @@ class Table:
         """The rows as the files hold them."""
         return rows.select(*StructType.fromDDL(self.schema).names)
 
+    def balanced(self, stored: DataFrame) -> DataFrame:
+        """Stored rows shuffled for writing: small partitions joined, large ones split evenly."""
+        return stored.hint("rebalance", *self.partition_by) if self.rebalance else stored
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return storage.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _write(self, rows: DataFrame, scope: str) -> None:
-        # Rebalancing joins small partitions and splits large ones into files of even size.
-        writer = rows.hint("rebalance", *self.partition_by).write
-        writer.option("partitionOverwriteMode", "static" if scope == _WHOLE else "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy"
-        )
+        mode = "static" if scope == _WHOLE else "dynamic"
+        writer = storage.parquet_writer(self.balanced(rows)).option("partitionOverwriteMode", mode)
+        writer.save(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
     @property
     def _partition_id(self) -> str:

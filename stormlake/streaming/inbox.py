@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stormlake.sources.storage import parquet_writer
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -16,7 +18,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        rows.write.parquet(self.folder, mode="append")
+        parquet_writer(rows).save(self.folder, mode="append")
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream with the declared schema, oldest files first."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stormlake.functions import named
 from stormlake.functions.times import period_number, shifted, utc_date
 from stormlake.functions.wind import CATEGORY_FLOORS
-from stormlake.operators.fixes import IS_USABLE, parse_reports
+from stormlake.operators.fixes import FIX_KEY, IS_USABLE, parse_reports
 from stormlake.operators.scene_names import scene_files
 from stormlake.operators.scene_statistics import scene_features
 from stormlake.operators.track_summaries import records_and_peak
@@ -67,9 +67,9 @@ def append_report_scene_pairs(
     """
     if within >= timedelta(days=1):
         raise ValueError("reports and scans are paired within less than a day")
-    usable = parse_reports(reports).where(IS_USABLE)
+    usable = parse_reports(reports).where(IS_USABLE).select(*FIX_KEY, "report_id", "received_at")
     timely_reports = (
-        _in_time(usable.select("report_id", "storm_id", "observed_at", "received_at"), "observed_at", late_after)
+        _in_time(usable, "observed_at", late_after)
         .dropDuplicates(["report_id", "observed_at"])
         .selectExpr("*", f"{period_number('observed_at', 2 * within)} AS slot")
     )

@@ -34,7 +34,8 @@ _POSITION_TEXT = (
 )
 _OTHER_LINES = (
     *("AL012023, ANNA, 3,", "AL012023, Anna, 0,", "EP0220231,, x", "WP032023,", "al042023, LOWER, 2,"),
-    *("", "# comment", f" {observation()}", "20230801, 0000,  , TS", "20230801,,,HU,,,", f"\ufeff{observation()}"),
+    *("", "# comment", "20230801, 0000,  , TS", "20230801,,,HU,,,"),
+    *(f" {observation()}", f"\ufeff{observation()}"),
 )
 _PLACES = ((90, 0), (-90, 10), (0, 0), (0, -180), (10, 20), (-10, -160), (88.5, 179.9), (20, 180))
 _STORM_STARTS = (
@@ -143,7 +144,8 @@ def _scenes(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         cells = cells / 256 - 0.9 if band == 2 else cells
         missing = noise.random(cells.shape) < dice.choice((0, 0.1, 0.1, 1))
         cells[missing] = noise.choice([np.nan, np.inf, -np.inf], missing.sum())
-        for *key, cmi in tiles_of(scene_id, cells, dice.choice((18, 18, 18, 0, 44)), dice.choice((89, 89, 0))):
+        top, left = dice.choice((18, 18, 18, 0, 44)), dice.choice((89, 89, 0))
+        for *key, cmi in tiles_of(scene_id, cells, top, left):
             cmi = dice.choice((*[cmi.tolist()] * 8, [None, *cmi[1:]], None, [], cmi[:255].tolist()))
             tiles += [(*key, cmi)] * dice.choice((0, 1, 1, 1, 1, 3))
     return scenes, tiles
@@ -175,7 +177,8 @@ def _content(dice: random.Random) -> bytes:
 def _files(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
     def name() -> str:
         start = START + timedelta(minutes=dice.choice((-185, -180, -25, -10, 5, 9, 80, 100, 355, 365, 1e6)))
-        scan = scan_name(dice.choice((1, 2)), dice.choice((13, 13, 2)), start, start + dice.randrange(3) * HOUR)
+        sector, band = dice.choice((1, 2)), dice.choice((13, 13, 2))
+        scan = scan_name(sector, band, start, created=start + dice.randrange(3) * HOUR)
         misspelt = (scan.replace("2023213", "2023366"), scan.lower(), f"{scan}.md5", scan[:-2] + "NC")
         return dice.choice((*(scan,) * 16, *misspelt, "a b%20+.nc", "_hidden.nc", ".nc", ""))
 

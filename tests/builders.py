@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,20 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def combine_inputs(folder: Path, first_dir: str, second_dir: str) -> str:
+    """Write a data folder with the rows of two others. The second gets new ids, and no path twice."""
+    for table in SCHEMAS:
+        first, second = (pq.read_table(input_path(source, table)) for source in (first_dir, second_dir))
+        for position, name in enumerate(second.column_names):
+            if name.endswith("_id"):
+                second = second.set_column(position, name, pc.add(second[name], 10**12))
+            elif name in ("path", "object_key"):
+                second = second.filter(pc.invert(pc.is_in(second[name], first[name])))
+        rows = pa.concat_tables([first.cast(second.schema), second])
+        pq.write_table(rows, input_path(str(folder), table))
+    return str(folder)
+
+
 def observation(status="HU", wind=70, date="20230801", time="0000", position="20.0N,  60.0W") -> str:
     """One observation line of track text."""
     return f"{date}, {time},  , {status}, {position}, {wind}, 1000"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_inputs import write_awkward_inputs
+from tests.builders import combine_inputs
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,11 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
+        # Small inputs spend their time on compiling code and creating files, which these cut.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -41,10 +46,10 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    """Each of the two data folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, sample_dir, awkward_dir):
+    """A data folder with the rows of both."""
+    return combine_inputs(tmp_path_factory.mktemp("combined"), sample_dir, awkward_dir)
 
 
 @pytest.fixture
@@ -53,9 +58,12 @@ def configure(spark):
     before = {}
 
     def change(key: str, value) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -2,12 +2,14 @@
 
 import hashlib
 import io
+import random
 import re
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from stormlake import RawZone, Settings, run
@@ -23,6 +25,7 @@ from tests.builders import archive, frame, numbered, observation, stored_file, w
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
 
 URL = "https://tracks.example/atlantic"
+NO_PAUSE = RetryPolicy(pause_seconds=0)
 KEYS = ("p/2023/240/12/b.nc", "p/2023/240/12/deep/a.gz", "p/2023/240/13/c.nc", "p/2023/25/d.nc", "top")
 
 
@@ -59,7 +62,7 @@ def test_every_kind_of_failure_is_retried_after_a_pause(monkeypatch, answers, ou
 def test_a_manifest_cannot_read_the_files_of_an_executor(spark, tmp_path):
     (tmp_path / "private").write_text("made up")
     url = (tmp_path / "private").as_uri()
-    fetched = network.fetch(frame(spark, "url string", [(url,)] * 2), LiveNetwork(), RetryPolicy(pause_seconds=0))
+    fetched = network.fetch(frame(spark, "url string", [(url,)] * 2), LiveNetwork(), NO_PAUSE)
     assert rows_of(fetched) == [(url, 3, "no_connection", None)]
 
 
@@ -72,7 +75,7 @@ def test_landing_replaces_its_names_and_keeps_all_others(spark, tmp_path):
         manifest = frame(spark, "url_manifest", [(0, name, f"{name}.txt") for name in bodies])
         answers = [(name, 1, 200 if body else 404, 5, body) for name, body in bodies.items()]
         recorded = RecordedNetwork(frame(spark, "url_responses", answers))
-        workflows.download_tracks(manifest, zone, recorded, RetryPolicy(pause_seconds=0))
+        workflows.download_tracks(manifest, zone, recorded, NO_PAUSE)
 
     download(a=b"first", b=b"first")
     download(a=b"second", b=None, loose=None)
@@ -101,6 +104,16 @@ def test_remote_objects_land_unchanged_and_only_once(spark, remote_bucket, tmp_p
     assert_same_rows(zone.files().select("path", "content", "source"), expected)
 
 
+def test_large_files_land_in_small_row_groups(spark, configure, tmp_path):
+    configure("parquet.block.size", 100_000)
+    noise = random.Random(0)
+    objects = frame(spark, OBJECTS, [stored_file(f"{n}.nc", noise.randbytes(60_000)) for n in range(12)])
+    workflows.download_scenes(TableBucket(objects.coalesce(1)), RawZone(spark, str(tmp_path)), "", 12)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    sizes = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(sizes) == 12 and max(sizes) <= 2
+
+
 @pytest.mark.parametrize(("count", "keys"), [(-1, []), (0, []), (2, ["p/B", "p/a"]), (9, ["p/B", "p/z/a"])])
 def test_the_first_objects_go_by_key_bytes_and_the_later_key_wins(spark, count, keys):
     objects = frame(spark, OBJECTS, [stored_file(key, b"") for key in ("p/z/a", "p/a", "p/", "p/B", "o")])
@@ -121,12 +134,13 @@ def test_both_tables_are_built_from_one_raw_zone(spark, data_dir):
 
 def test_a_full_run_builds_on_what_it_downloads(spark, data_dir, tmp_path):
     def landed(query: str, contents: str) -> dict[str, bytes]:
-        by_checksum = {hashlib.sha256(c or b"").hexdigest(): c or b"" for (c,) in sql_rows(data_dir, contents)}
+        known = (content or b"" for (content,) in sql_rows(data_dir, contents))
+        by_checksum = {hashlib.sha256(content).hexdigest(): content for content in known}
         rows = duckdb_over(data_dir).sql(statements()[query]).fetchall()
         return {name: by_checksum[checksum] for name, _, checksum, *_ in rows}
 
     texts = landed("track_download", "SELECT body FROM url_responses")
-    files = landed("scene_download", "SELECT content FROM scene_files UNION SELECT content FROM bucket_objects")
+    files = landed("scene_download", "SELECT content FROM (FROM scene_files UNION FROM bucket_objects)")
     lines = [row for row in sql_rows(data_dir, "SELECT * FROM track_lines") if row[0] not in texts]
     for name, content in texts.items():
         lines += numbered(name, re.split(r"\r\n|\r|\n", content.decode(errors="replace")))

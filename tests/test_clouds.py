@@ -87,7 +87,8 @@ def test_motion_vectors_recover_a_known_shift(spark):
     cell_speed = 0.25 * KM_PER_DEGREE * 1000 / 7200
     assert set(vectors.scene_id) == {1} and -178 in set(vectors.lon)
     assert np.allclose(vectors.v_ms, 2.5 * cell_speed, atol=0.25 * cell_speed)
-    assert np.allclose(vectors.u_ms / np.cos(np.radians(vectors.lat)), 4.25 * cell_speed, atol=0.25 * cell_speed)
+    eastward = vectors.u_ms / np.cos(np.radians(vectors.lat))
+    assert np.allclose(eastward, 4.25 * cell_speed, atol=0.25 * cell_speed)
     assert vectors.direction_deg.between(230, 250).all()
 
 
@@ -97,7 +98,8 @@ def test_centre_fixes_find_the_eye_and_skip_clear_sky(spark):
     lat, lon = 90 - (288 + 21.3 + 0.5) / 4, (16.6 - 16 + 0.5) / 4 - 180
     track = [report(1, 1, START - HOUR, 12.5, 179.8), report(2, 1, START + HOUR, 12.7, -179.4)]
     scans = scenes_and_tiles(spark, [storm, np.full((48, 48), 295.0), np.full((48, 48), np.nan)])
-    (fix,) = cloud_patterns.centre_fixes(*scans, current_fixes(frame(spark, "storm_reports", track))).collect()
+    fixes = current_fixes(frame(spark, "storm_reports", track))
+    (fix,) = cloud_patterns.centre_fixes(*scans, fixes).collect()
     assert (fix.lat, fix.lon) == pytest.approx((lat, lon), abs=0.05)
     assert (fix.track_lat, fix.track_lon) == pytest.approx((12.6, -179.8))
     assert fix.symmetry > 0.9 and fix.offset_km < 15

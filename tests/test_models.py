@@ -21,8 +21,8 @@ CUTOFF = datetime(2014, 1, 1)
 KEY = ["storm_id", "observed_at"]
 
 
-def cases(data_dir: str, known: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The cases to learn from and those to forecast, with the fixes 12 hours back and a day ahead."""
+def cases(data_dir: str, known: str) -> pd.DataFrame:
+    """The cases to forecast, with the fixes 12 hours back and a day ahead."""
     statement = f"""
         SELECT storm_id, f.observed_at, f.wind, a.wind AS wind_ahead, f.lat, f.lon,
             b.lat AS lat_back, b.lon AS lon_back, a.lat AS lat_ahead, a.lon AS lon_ahead
@@ -31,7 +31,7 @@ def cases(data_dir: str, known: str) -> tuple[pd.DataFrame, pd.DataFrame]:
             AND b.observed_at = f.observed_at - INTERVAL 12 HOUR
             AND a.observed_at = f.observed_at + INTERVAL 24 HOUR"""
     found = duckdb_over(data_dir).sql(complete(statement)).df()
-    return found[found.observed_at < CUTOFF - 24 * HOUR], found[found.observed_at >= CUTOFF]
+    return found[found.observed_at >= CUTOFF]
 
 
 def beside(later: pd.DataFrame, forecast) -> pd.DataFrame:
@@ -44,14 +44,15 @@ def beside(later: pd.DataFrame, forecast) -> pd.DataFrame:
 
 
 def test_the_wind_forecast_beats_persistence(spark, sample_dir):
-    rows = beside(cases(sample_dir, "wind")[1], forecasts.intensity_forecast_24h(spark, sample_dir))
+    rows = beside(cases(sample_dir, "wind"), forecasts.intensity_forecast_24h(spark, sample_dir))
     assert (rows.wind_now == rows.wind).all() and (rows.actual_wind == rows.wind_ahead).all()
     error, baseline = ((rows[c] - rows.actual_wind).abs().mean() for c in ("predicted_wind", "wind_now"))
     assert error < 0.9 * baseline
 
 
 def test_rapid_intensification_is_ranked_above_the_rest(spark, sample_dir):
-    rows = beside(cases(sample_dir, "wind")[1], forecasts.rapid_intensification_probability(spark, sample_dir))
+    forecast = forecasts.rapid_intensification_probability(spark, sample_dir)
+    rows = beside(cases(sample_dir, "wind"), forecast)
     assert (rows.intensified == (rows.wind_ahead - rows.wind >= 30)).all()
     assert rows.probability.between(0, 1).all()
     rapid, rest = (rows.probability[rows.intensified == outcome].to_numpy() for outcome in (True, False))
@@ -59,7 +60,7 @@ def test_rapid_intensification_is_ranked_above_the_rest(spark, sample_dir):
 
 
 def test_the_track_forecast_beats_extrapolation(spark, sample_dir):
-    rows = beside(cases(sample_dir, "lat")[1], forecasts.track_forecast_24h(spark, sample_dir))
+    rows = beside(cases(sample_dir, "lat"), forecasts.track_forecast_24h(spark, sample_dir))
     assert (rows.actual_lat == rows.lat_ahead).all() and (rows.actual_lon == rows.lon_ahead).all()
     error, baseline = (
         np.median(great_circle_km(lat, lon, rows.actual_lat, rows.actual_lon))
@@ -82,7 +83,8 @@ def test_wind_from_imagery_beats_the_mean(spark, sample_dir):
     rows = forecasts.satellite_intensity_estimate(spark, sample_dir).toPandas()
     assert dict(zip(rows.scene_id, rows.actual_wind)) == {n: wind for n, early, wind in matched if not early}
     usual = np.mean([wind for _, early, wind in matched if early])
-    assert (rows.estimated_wind - rows.actual_wind).abs().mean() < 0.85 * (usual - rows.actual_wind).abs().mean()
+    error, baseline = ((wind - rows.actual_wind).abs().mean() for wind in (rows.estimated_wind, usual))
+    assert error < 0.85 * baseline
 
 
 @pytest.mark.parametrize(
@@ -94,13 +96,13 @@ def test_wind_from_imagery_beats_the_mean(spark, sample_dir):
     ],
 )
 def test_wild_fixes_still_get_finite_forecasts(spark, awkward_dir, query, known):
-    beside(cases(awkward_dir, known)[1], query(spark, awkward_dir))
+    beside(cases(awkward_dir, known), query(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("model", [forecasting.wind_forecast, forecasting.position_forecast])
 def test_a_forecast_does_not_see_the_future(spark, sample_dir, model):
     fixes = current_fixes(read_input(spark, sample_dir, "storm_reports"))
-    storm_id, now = cases(sample_dir, "lat")[1].dropna().sort_values(KEY)[KEY].iloc[0]
+    storm_id, now = cases(sample_dir, "lat").dropna().sort_values(KEY)[KEY].iloc[0]
     is_future = f"storm_id = {storm_id} AND observed_at > TIMESTAMP '{now}Z'"
     rewritten = fixes.selectExpr(
         *(column for column in fixes.columns if column not in ("max_wind_knots", "lat")),

@@ -4,8 +4,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from stormlake.operators.fixes import current_fixes
 from stormlake.sources import storage
 from stormlake.sources.fix_store import FixStore
 from stormlake.sources.stored import BatchLog, Table
@@ -26,6 +26,12 @@ def table(spark, tmp_path):
     return table
 
 
+def test_a_rebuild_whose_input_fails_leaves_the_old_table(spark, table):
+    with pytest.raises(PySparkException, match="broken input"):
+        table.replace(spark.range(1).selectExpr("id", "string(raise_error('broken input')) AS part"))
+    assert table.read().count() == 3
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, table):
     untouched = part_files(table, "part=b")
     table.merge(frame(spark, "id int", [(1,)]), frame(spark, ROWS, [(4, "c")]))
@@ -63,10 +69,9 @@ def test_corrections_win_in_any_order_and_unusable_reports_are_set_aside(spark,
     store = FixStore(spark, str(tmp_path))
     for batch_no, batch in enumerate((corrections, original, original)):
         store.apply(batch_no, frame(spark, "storm_reports", batch))
-    expected = current_fixes(frame(spark, "storm_reports", original + corrections))
     assert_same_rows(store.fixes().select("report_id", "max_wind_knots"), [(4, None), (2, 70)])
-    assert_same_rows(expected.select("report_id"), [(4,), (2,)])
-    assert_same_rows(store.quarantined().select("report_id", "reason"), [(3, "no_storm"), (5, "invalid_time")])
+    set_aside = store.quarantined().select("report_id", "reason")
+    assert_same_rows(set_aside, [(3, "no_storm"), (5, "invalid_time")])
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

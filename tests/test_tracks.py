@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 
 from stormlake import Lake
 from stormlake.operators import track_summaries, track_text
-from stormlake.plans import tracks, workflows
+from stormlake.plans import storms, tracks, workflows
 from stormlake.sources import text_files
 from stormlake.sources.inputs import LINES
 from stormlake.sources.lake import TrackTable
+from stormlake.sources.storage import materialize
 from tests.brute_force import sql_rows, within_rank_error
 from tests.builders import frame, numbered, observation
 from tests.comparison import assert_same_rows, rows_of
@@ -83,7 +84,8 @@ def test_every_line_is_either_clean_or_rejected(spark, fields):
 
 
 def test_any_status_survives_the_partition_folders(spark, tmp_path):
-    statuses = ["07", "7", "T/S", "hu", "HU", "\tHU", "a=%2F", "é", "\0", "X" * 400, "__HIVE_DEFAULT_PARTITION__"]
+    statuses = ["07", "7", "T/S", "hu", "HU", "\tHU", "a=%2F", "é", "\0", "X" * 400]
+    statuses += ["__HIVE_DEFAULT_PARTITION__"]
     table = TrackTable(spark, str(tmp_path))
     workflows.build_track_table(lines(spark, ("a", map(observation, statuses))), table)
     assert_same_rows(table.read().select("status"), [(status,) for status in statuses])
@@ -104,8 +106,8 @@ def test_a_rebuild_leaves_no_stale_partition(spark, configure, tmp_path):
 
 def test_a_release_replaces_its_files_and_can_be_applied_again(spark, tmp_path):
     table = TrackTable(spark, str(tmp_path / "tracks"), "filename string")
-    old = lines(spark, ("kept", [observation("TS", 40)]), ("revised", TEXT), ("withdrawn", [observation()]))
-    release = lines(spark, ("revised", [observation("TS", 45)]), ("withdrawn", ["#"]), ("new", [observation()]))
+    old = lines(spark, ("kept", [observation("TS", 40)]), ("revised", TEXT), ("gone", [observation()]))
+    release = lines(spark, ("revised", [observation("TS", 45)]), ("new", [observation()]), ("gone", ["#"]))
     workflows.build_track_table(old, table)
     for _ in range(2):
         workflows.merge_release(release, table)
@@ -128,6 +130,19 @@ def test_downloaded_bytes_are_cut_into_lines(spark):
     assert rows_of(text_files.lines_of(files)) == numbered("a", ["1", "2", "�", "", "5"])
 
 
+def test_exported_fixes_read_back_as_they_were(spark, data_dir):
+    text = materialize(storms.best_track_export(spark, data_dir), "exported")
+    read_back = track_text.attribute_to_storms(text).selectExpr(
+        "bigint(substr(storm_code, 3, length(storm_code) - 6))",
+        *("observed_at", "record_flag", "status", "lat", "lon", "max_wind_knots", "min_pressure_mb"),
+    )
+    fixes = """SELECT storm_id, observed_at, coalesce(record_flag, ''), trim(status), lat, lon, wind, pressure
+        FROM fixes WHERE wind IS NOT NULL AND trim(status) <> ''"""
+    assert_same_rows(read_back, sql_rows(data_dir, fixes))
+    audit = track_text.audit_headers(text).selectExpr("every(complete)", "sum(found)")
+    assert rows_of(audit) == sql_rows(data_dir, "SELECT true, count(*) FROM fixes")
+
+
 def test_wind_quantiles_stay_within_their_rank_error(spark, data_dir):
     winds = defaultdict(list)
     for status, date, wind in sql_rows(data_dir, "SELECT status, date, max_wind_knots FROM clean_lines"):
