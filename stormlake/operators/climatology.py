@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.functions.geo import cell_corner, distance_km, wrap_longitude
-from stormlake.functions.times import is_synoptic, utc_date
+from stormlake.functions.times import hours_between, is_synoptic, utc_date
 from stormlake.functions.wind import (
     GALE_KNOTS,
     HURRICANE_KNOTS,
@@ -21,7 +21,7 @@ from stormlake.functions.wind import (
 )
 from stormlake.operators.fixes import FIX_KEY, IS_USABLE, along_track
 from stormlake.operators.ordered import Series, quantile
-from stormlake.operators.timeline import value_at
+from stormlake.operators.timeline import value_at, value_before
 
 ALL_DECADES = -1
 
@@ -185,6 +185,36 @@ def return_periods(
     )
 
 
+def landfall_decay(
+    fixes: DataFrame,
+    storms: DataFrame,
+    within: timedelta = timedelta(hours=24),
+    background_knots: float = 26.7,
+) -> DataFrame:
+    """Per basin, the hourly rate at which the wind above a background level decays after landfall.
+
+    This is the exponential law of Kaplan and DeMaria (1995), fitted by least squares in logs to the
+    fixes that follow their storm's latest landfall.
+    """
+    winds = fixes.where("max_wind_knots IS NOT NULL").selectExpr(
+        *FIX_KEY, "record_flag = 'L' AS is_landfall", f"max_wind_knots - {background_knots}D AS excess"
+    )
+    landfall = value_before("if(is_landfall, struct(observed_at, excess), NULL)", within)
+    inland = along_track(winds, landfall=landfall).where("excess > 0 AND landfall.excess > 0")
+    hours = hours_between("landfall.observed_at", "observed_at")
+    per_landfall = inland.groupBy("storm_id", "landfall").agg(
+        *named(
+            fixes="count(*)",
+            products=f"sum({hours} * ln(landfall.excess / excess))",
+            squares=f"sum(pow({hours}, 2))",
+        )
+    )
+    fit = named(
+        landfall_count="count(*)", fix_count="sum(fixes)", decay_per_hour="sum(products) / sum(squares)"
+    )
+    return _with_basin(per_landfall, storms).groupBy("basin").agg(*fit)
+
+
 def storms_per_cell(parsed_reports: DataFrame, log_sketch_size: int = 12) -> DataFrame:
     """Estimated distinct storms per five-degree cell and decade, and over ``ALL_DECADES``.
 

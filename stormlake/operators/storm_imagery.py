@@ -16,10 +16,10 @@ from stormlake.operators.tiles import (
     VERY_COLD_KELVIN,
     WATER_VAPOUR,
     column_longitude,
-    distinct_tiles,
     finite,
     row_latitude,
     scene_totals,
+    tiles_of,
     valid_cells,
 )
 from stormlake.operators.timeline import nearest_in_time, value_before, with_lookups
@@ -61,7 +61,7 @@ def radial_profiles(
     # No cell is farther from its tile's middle than half a tile north and half a tile east.
     middle = (f"{index} * {TILE_SIDE} + {(TILE_SIDE - 1) / 2}D" for index in ("tile_row", "tile_col"))
     reach = rings * ring_km + TILE_SIDE * CELL_DEGREES * KM_PER_DEGREE
-    near = distinct_tiles(tiles).join(centres, "scene_id").where(f"{km_to_centre(*middle)} <= {reach}")
+    near = tiles_of(centres, tiles).where(f"{km_to_centre(*middle)} <= {reach}")
     ring = f"int({km_to_centre('grid_row', 'grid_col')} / {ring_km})"
     return (
         valid_cells(near)
@@ -87,6 +87,17 @@ def cold_cloud_by_category(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame
     )
 
 
+def diurnal_cycle(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Per hour of local solar time, the very cold cells and the coldest cell of the average scene."""
+    totals = scene_totals(tiles, cold_count=f"value < {VERY_COLD_KELVIN}").where("cell_count > 0")
+    matched = with_nearest_fix(infrared_scenes(scenes), fixes, "lon").join(totals, "scene_id")
+    # The sun takes 240 seconds to cross one degree of longitude.
+    solar_hour = "int(pmod(unix_seconds(scanned_at) + rint(lon * 240), 86400) / 3600)"
+    return matched.groupBy(*named(solar_hour=solar_hour)).agg(
+        *named(scene_count="count(*)", mean_cold_cells="avg(cold_count)", mean_coldest="avg(lowest)")
+    )
+
+
 def imagery_coverage(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per storm, how many fixes have a usable infrared scene nearby, and the longest run without."""
     with_cells = tiles.where(f"{IS_WHOLE} AND exists(cmi, entry -> {finite('entry')} IS NOT NULL)")

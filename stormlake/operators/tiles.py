@@ -47,9 +47,18 @@ def column_longitude(grid_col: str) -> str:
     return f"((({grid_col}) + 0.5D) * {CELL_DEGREES}D - 180)"
 
 
-def distinct_tiles(tiles: DataFrame) -> DataFrame:
-    """Each whole tile once."""
-    return tiles.where(IS_WHOLE).dropDuplicates(list(TILE_KEY))
+def gather_scenes(tiles: DataFrame) -> DataFrame:
+    """One ``scene_id, tiles`` row per scene, with each of its whole tiles once.
+
+    The grid has 4,050 tiles, so a row holds 4 MB at most, however often a tile is delivered.
+    """
+    gathered = "collect_set(struct(tile_row, tile_col, cmi))"
+    return tiles.where(IS_WHOLE).groupBy("scene_id").agg(*named(tiles=gathered))
+
+
+def tiles_of(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each whole tile of some scenes once, with its scene's columns. One shuffle serves both."""
+    return gather_scenes(tiles).join(scenes, "scene_id").selectExpr(*scenes.columns, "inline(tiles)")
 
 
 def valid_cells(tiles: DataFrame) -> DataFrame:
@@ -109,6 +118,22 @@ def scene_statistics(tiles: DataFrame) -> DataFrame:
     )
 
 
+def delivery_audit(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Per scene that is listed or has tiles: its whole, broken and repeated tiles, and missing cells."""
+    missing = f"if({IS_WHOLE}, array_size(filter(cmi, entry -> {finite('entry')} IS NULL)), NULL)"
+    places = tiles.groupBy(*TILE_KEY).agg(*named(deliveries="count(*)", missing=f"max({missing})"))
+    delivered = places.groupBy("scene_id").agg(
+        *named(
+            whole_count="count(missing)",
+            broken_count="count_if(missing IS NULL)",
+            repeat_count="sum(deliveries - 1)",
+            missing_cells="sum(missing)",
+        )
+    )
+    listed = scenes.selectExpr("scene_id", "true AS listed")
+    return listed.join(delivered, "scene_id", "full").fillna(False).fillna(0)
+
+
 def overviews(tiles: DataFrame, block_side: int = 4) -> DataFrame:
     """A coarse copy of each scene: count, mean and peak per square block of cells.
 
@@ -129,7 +154,7 @@ def overviews(tiles: DataFrame, block_side: int = 4) -> DataFrame:
 
 def band_histograms(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per band, the cells in each bin of 1/16 reflectance or one kelvin, and their running share."""
-    banded = distinct_tiles(tiles).join(scenes.select("scene_id", "band"), "scene_id")
+    banded = tiles_of(scenes.select("scene_id", "band"), tiles)
     bins_per_unit = f"if(band BETWEEN 1 AND {LAST_REFLECTIVE}, 16, 1)"
     bins = (
         valid_cells(banded)
@@ -147,7 +172,7 @@ def monthly_composite(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     months = scenes.where(f"band = {INFRARED}").selectExpr(
         "scene_id", f"month({utc_date('scanned_at')}) AS month"
     )
-    cells = valid_cells(distinct_tiles(tiles).join(months, "scene_id"))
+    cells = valid_cells(tiles_of(months, tiles))
     return cells.groupBy("month", "grid_row", "grid_col").agg(
         *named(
             scene_count="count(*)",
@@ -158,15 +183,6 @@ def monthly_composite(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     )
 
 
-def gather_scenes(tiles: DataFrame) -> DataFrame:
-    """One ``scene_id, tiles`` row per scene, for work that needs neighbouring tiles together.
-
-    The grid has 4,050 tiles, so a row holds 4 MB at most, however often a tile is delivered.
-    """
-    gathered = "collect_set(struct(tile_row, tile_col, cmi))"
-    return tiles.where(IS_WHOLE).groupBy("scene_id").agg(*named(tiles=gathered))
-
-
 class TileStack(NamedTuple):
     """The tiles of several gathered scenes, sorted by scene and place. Missing cells are NaN."""
 

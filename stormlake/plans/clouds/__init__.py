@@ -19,6 +19,11 @@ def scene_stats_from_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.scene_statistics(read_input(spark, data_dir, "scene_tiles"))
 
 
+def scene_tile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each scene's tiles arrived, to find the scenes that must be delivered again."""
+    return tiles.delivery_audit(*read_scenes(spark, data_dir))
+
+
 def scene_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of every scene in one-degree blocks, for browsing and cheaper analysis."""
     table = Table(spark, f"{scratch_folder(spark, 'overviews')}/blocks", _OVERVIEWS, rebalance=False)
@@ -57,6 +62,11 @@ def cold_cloud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return storm_imagery.cold_cloud_by_category(*read_scenes(spark, data_dir), fixes)
 
 
+def diurnal_cloud_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold cloud by local time of day, a cycle that must not be mistaken for a change in strength."""
+    return storm_imagery.diurnal_cycle(*read_scenes(spark, data_dir), read_fixes(spark, data_dir))
+
+
 def storm_imagery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each storm's track has usable infrared imagery."""
     return storm_imagery.imagery_coverage(*read_scenes(spark, data_dir), read_fixes(spark, data_dir))

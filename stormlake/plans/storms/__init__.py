@@ -94,6 +94,11 @@ def wind_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return climatology.return_periods(*_fixes_and_storms(spark, data_dir))
 
 
+def landfall_decay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each basin's storms weaken after landfall, to tell how far inland their wind reaches."""
+    return climatology.landfall_decay(*_fixes_and_storms(spark, data_dir))
+
+
 def wind_pressure_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basin's power law between central pressure and wind, to estimate one from the other."""
     return climatology.wind_pressure_law(*_fixes_and_storms(spark, data_dir))

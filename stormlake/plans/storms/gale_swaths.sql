@@ -11,8 +11,7 @@ WITH gales AS (
     SELECT storm_id, observed_at, gale_radii, xyz, point_lat, point_lon::INTEGER AS point_lon,
         point_lat >= lat AS is_north,
         (point_lon * 10 - round(lon * 10)::INTEGER + 3600) % 3600 < 1800 AS is_east
-    FROM parallels
-    CROSS JOIN range(-180, 180) meridians(point_lon)
+    FROM (SELECT *, unnest(range(-180, 180)) AS point_lon FROM parallels)
 ), measured AS (
     SELECT *,
         CASE WHEN is_north AND is_east THEN gale_radii.ne WHEN is_north THEN gale_radii.nw

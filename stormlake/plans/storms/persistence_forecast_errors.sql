@@ -1,7 +1,6 @@
 WITH cases AS (
     SELECT basin, lead_hours, a.wind::DOUBLE - b.wind AS error
-    FROM fixes a
-    CROSS JOIN (VALUES (12), (24), (48), (72)) leads(lead_hours)
+    FROM (SELECT *, unnest([12, 24, 48, 72]) AS lead_hours FROM fixes) a
     JOIN fixes b ON b.storm_id = a.storm_id AND b.observed_at = a.observed_at + to_hours(lead_hours)
     JOIN storms s ON s.storm_id = a.storm_id
     WHERE a.is_synoptic AND basin IS NOT NULL AND error IS NOT NULL

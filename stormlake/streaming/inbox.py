@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stormlake.sources.storage import parquet_writer
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,6 +30,22 @@ class Inbox:
         return reader.parquet(self.folder)
 
 
+def catch_up_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session with the caller's settings, tuned for streams that catch up and stop.
+
+    A stream keeps the number of state partitions that it first starts with, and each one writes
+    files in every batch, so the number should fit the data. The caller's shuffle setting is its
+    limit. Batches without data are turned off: they would only expire state, as the next run does.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    session.conf.set(_PARTITIONS, min(max(state_partitions, 1), int(spark.conf.get(_PARTITIONS))))
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    return session
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume a stream from its checkpoint, process all that has arrived since, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -16,7 +16,7 @@ from stormlake.sources.rasters import NPZ
 from stormlake.sources.storage import scratch_folder
 from stormlake.sources.stored import Table
 from stormlake.streaming import jobs
-from stormlake.streaming.inbox import Inbox, catch_up
+from stormlake.streaming.inbox import Inbox, catch_up, catch_up_session
 
 BATCHES = 3
 
@@ -94,10 +94,9 @@ def stream_report_scene_pairs(spark: SparkSession, data_dir: str, batches: int =
 
 def _replay(work: str, job: Callable[..., DataStreamWriter], **tables: list[DataFrame]) -> None:
     """Deliver the next batch of each table and run ``job`` on their streams, until none is left."""
-    inboxes = [
-        Inbox(batches[0].sparkSession, f"{work}/inbox/{name}", SCHEMAS[name])
-        for name, batches in tables.items()
-    ]
+    first_batch = next(iter(tables.values()))[0]
+    session = catch_up_session(first_batch.sparkSession, first_batch.rdd.getNumPartitions())
+    inboxes = [Inbox(session, f"{work}/inbox/{name}", SCHEMAS[name]) for name in tables]
     writer = None
     for arrivals in zip(*tables.values()):
         for inbox, rows in zip(inboxes, arrivals):

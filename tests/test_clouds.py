@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from stormlake.functions.geo import KM_PER_DEGREE
-from stormlake.operators import cloud_objects, cloud_patterns
+from stormlake.operators import cloud_objects, cloud_patterns, tiles
 from stormlake.operators.fixes import current_fixes
 from stormlake.plans import clouds
 from tests.brute_force import cold_objects, connected, sql_rows
@@ -18,8 +18,23 @@ from tests.comparison import assert_same_rows, rows_of
 def scenes_and_tiles(spark, rasters, top=18, left=89, step=HOUR):
     """Successive infrared scans of one storm. By default they lie across 180 degrees."""
     scenes = [(n, 1, 13, START + n * step, START) for n in range(len(rasters))]
-    tiles = [tile for n, cells in enumerate(rasters) for tile in tiles_of(n, cells, top, left)]
-    return frame(spark, "sector_scenes", scenes), frame(spark, "scene_tiles", tiles + tiles[:1])
+    rows = [tile for n, cells in enumerate(rasters) for tile in tiles_of(n, cells, top, left)]
+    return frame(spark, "sector_scenes", scenes), frame(spark, "scene_tiles", rows + rows[:1])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tiles.band_histograms,
+        lambda _, delivered: tiles.overviews(delivered),
+        lambda _, delivered: tiles.scene_statistics(delivered),
+    ],
+    ids=["histograms", "overviews", "statistics"],
+)
+def test_copies_of_a_tile_in_other_tasks_change_nothing(spark, awkward_dir, job):
+    scenes, delivered = clouds.read_scenes(spark, awkward_dir)
+    redelivered = delivered.union(delivered.repartition(3)).union(delivered.where("tile_col = 0"))
+    assert_same_rows(job(scenes, redelivered), rows_of(job(scenes, delivered)))
 
 
 def test_objects_equal_a_flood_fill(spark, data_dir):
