@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.functions import evaluated_once
+from stormlake.functions import evaluated_once, named
 from stormlake.operators.ordered import Series
 
 # Spark reports file names URL-encoded, but leaves a plus sign as it is.
@@ -40,7 +40,7 @@ def lines_of(files: DataFrame) -> DataFrame:
     Content is read as UTF-8, bad bytes becoming U+FFFD. A line ends at LF, CRLF or CR.
     """
     text = r"replace(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\r', '\n')"
-    pieces = files.selectExpr("filename", evaluated_once(rf"split({text}, '\n')") + " AS pieces")
+    pieces = files.select("filename", *named(pieces=evaluated_once(rf"split({text}, '\n')")))
     # Nothing follows the last line end, so the empty piece there is no line.
     whole_lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
     lines = pieces.selectExpr("filename", f"posexplode({whole_lines}) AS (position, value)")

@@ -31,20 +31,15 @@ PAIRS_SCHEMA = (
 )
 
 
-def append_tracks(lines: DataFrame, table: TrackTable, writers: int = 1) -> DataStreamWriter:
-    """Clean track lines as they arrive and append them to the partitioned track table.
-
-    Each batch spreads a partition over up to ``writers`` tasks and files.
-    """
-    rows = table.to_stored(clean_tracks(lines))
-    salt = named(writer=f"pmod(xxhash64(date, time, latitude, longitude), {writers})")
-    return _append(rows.repartition(*table.partition_by, *salt), table)
+def append_tracks(lines: DataFrame, table: TrackTable) -> DataStreamWriter:
+    """Clean track lines as they arrive and append them to the partitioned track table."""
+    return _append(table.balanced(table.to_stored(clean_tracks(lines))), table)
 
 
 def append_imagery(files: DataFrame, table: Table, scene_format: SceneFormat) -> DataStreamWriter:
     """Summarise scene files as they land and append the readable ones to an imagery table."""
     scenes = scene_files(files).withColumnRenamed("modified_at", "landed_at")
-    return _append(scene_features(scenes, scene_format, "landed_at"), table)
+    return _append(table.balanced(scene_features(scenes, scene_format, "landed_at")), table)
 
 
 def maintain_status_summary(lines: DataFrame, table: Table) -> DataStreamWriter:
