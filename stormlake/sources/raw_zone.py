@@ -12,6 +12,7 @@ from stormlake.sources import storage, text_files
 from stormlake.sources.inputs import FILES, input_path, read_input
 from stormlake.sources.stored import BatchLog
 
+_TRACK_NAMES, _SCENE_NAMES = "*.txt", f"*{SCENE_SUFFIX}"
 _LANDED = f"{FILES}, sha256 string, source string"
 
 
@@ -33,8 +34,8 @@ class RawZone:
     def track_lines(self) -> DataFrame:
         """One ``filename, value`` row per line of every track file."""
         lines = storage.no_rows(self.spark, "filename string, value string")
-        if storage.exists(self.spark, self.root):
-            lines = text_files.read_lines(self.spark, self.root, "*.txt")
+        if loose := storage.direct_files(self.spark, self.root, _TRACK_NAMES):
+            lines = text_files.read_lines(self.spark, loose, _TRACK_NAMES)
         if self._is_packed("track_lines"):
             packed = read_input(self.spark, self.root, "track_lines")
             lines = lines.unionByName(packed.drop("line_no"))
@@ -57,10 +58,13 @@ class RawZone:
         Paths start with ``raw/``. ``source`` is the object that a download took a file from.
         """
         files = storage.no_rows(self.spark, FILES)
-        if storage.exists(self.spark, self.root):
-            loose = self.spark.read.load(self.root, "binaryFile", pathGlobFilter=f"*{SCENE_SUFFIX}")
-            path = f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path"
-            files = loose.selectExpr(path, "modificationTime AS modified_at", "length", "content")
+        if loose := storage.direct_files(self.spark, self.root, _SCENE_NAMES):
+            files = self.spark.read.load(loose, "binaryFile", pathGlobFilter=_SCENE_NAMES).selectExpr(
+                f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path",
+                "modificationTime AS modified_at",
+                "length",
+                "content",
+            )
         if self._is_packed("scene_files"):
             files = files.unionByName(read_input(self.spark, self.root, "scene_files"))
         landed = self._landed("scenes").drop("sha256")

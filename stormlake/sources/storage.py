@@ -27,10 +27,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def direct_files(spark: SparkSession, folder: str, name_pattern: str) -> str | None:
+    """What to read, with that pattern as filter, for the files directly in a folder; ``None`` if none.
+
+    The folder itself is listed fastest. But Spark may take subfolders for partitions and then skip
+    the files beside them, so a folder with subfolders is read through the pattern.
+    """
+    matching = f"{folder}/{name_pattern}"
+    if not _glob(spark, matching):
+        return None
+    return matching if _glob(spark, f"{folder}/[^_.]*/*") else folder
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` that ``write_folder`` has completed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
+    markers = _glob(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -89,6 +101,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

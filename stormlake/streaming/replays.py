@@ -94,6 +94,7 @@ def stream_report_scene_pairs(spark: SparkSession, data_dir: str, batches: int =
 
 def _replay(work: str, job: Callable[..., DataStreamWriter], **tables: list[DataFrame]) -> None:
     """Deliver the next batch of each table and run ``job`` on their streams, until none is left."""
+    # The state gets as many partitions as the input has splits.
     first_batch = next(iter(tables.values()))[0]
     session = catch_up_session(first_batch.sparkSession, first_batch.rdd.getNumPartitions())
     inboxes = [Inbox(session, f"{work}/inbox/{name}", SCHEMAS[name]) for name in tables]

@@ -82,6 +82,16 @@ def test_landing_replaces_its_names_and_keeps_all_others(spark, tmp_path):
     assert_same_rows(zone.track_lines(), [("a.txt", "second"), ("b.txt", "first"), ("loose.txt", "loose")])
 
 
+@pytest.mark.parametrize("subfolder", ["_private", "old", "year=2023", "lake/status=HU"])
+def test_subfolders_of_the_raw_zone_neither_add_nor_hide_files(spark, tmp_path, subfolder):
+    (tmp_path / subfolder).mkdir(parents=True)
+    for name in ("a.txt", "a.nc", f"{subfolder}/b.txt", f"{subfolder}/b.nc"):
+        (tmp_path / name).write_text("text")
+    zone = RawZone(spark, str(tmp_path))
+    assert rows_of(zone.track_lines()) == [("a.txt", "text")]
+    assert rows_of(zone.files().select("path")) == [("raw/a.nc",)]
+
+
 @pytest.fixture
 def remote_bucket(spark, tmp_path):
     for key in KEYS:
