@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.functions.geo import distance_km, heading_degrees, wrap_longitude
-from stormlake.functions.times import hours_between, shifted
+from stormlake.functions.times import hours_between, period_number, shifted
 from stormlake.functions.wind import wind_category
 from stormlake.operators.fixes import FIX_KEY, STORM_TIMELINE, along_track
-from stormlake.operators.timeline import aggregate_between, value_after, value_at
+from stormlake.operators.timeline import value_after, value_at
 
 RAPID_GAIN_KNOTS = 30
 RAPID_WINDOW = timedelta(hours=24)
@@ -139,9 +139,27 @@ def rapid_intensification(
 
 
 def landfalls(fixes: DataFrame) -> DataFrame:
-    """Each fix flagged as a landfall, numbered per storm, with the lowest wind of the next day."""
-    day_after = aggregate_between("min(max_wind_knots)", timedelta(minutes=1), timedelta(hours=24))
-    flagged = along_track(fixes, lowest_wind_24h=day_after).where("record_flag = 'L'")
+    """Each fix flagged as a landfall, numbered per storm, with the lowest wind of the next 24 hours.
+
+    Those hours are the rest of its day, and the next day up to the same clock time. Each fix also
+    visits the day before its own, so two running minima per day do, however dense the fixes are.
+    """
+    visits = fixes.selectExpr("*", "explode(array(false, true)) AS from_next_day").selectExpr(
+        "*",
+        f"{period_number('observed_at', timedelta(days=1))} - int(from_next_day) AS day",
+        "pmod(unix_seconds(observed_at), 86400) AS clock",
+    )
+
+    def lowest_so_far(counts: str, order: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        window = f"PARTITION BY storm_id, day ORDER BY {order} {frame}"
+        return f"min(if({counts}, max_wind_knots, NULL)) OVER ({window})"
+
+    rest_of_day = lowest_so_far("NOT from_next_day", "clock DESC")
+    next_day = lowest_so_far("from_next_day", "clock, from_next_day DESC")
+    flagged = visits.selectExpr("*", f"least({rest_of_day}, {next_day}) AS lowest_wind_24h").where(
+        "record_flag = 'L' AND NOT from_next_day"
+    )
     landed = flagged.select(*FIX_KEY, "lat", "lon", "max_wind_knots", "lowest_wind_24h")
     return STORM_TIMELINE.with_running_total(landed, landfalls_so_far="1").selectExpr(
         *FIX_KEY,

@@ -35,15 +35,10 @@ def time_series(keys: Sequence[str], time: str) -> Series:
     return Series(tuple(keys), (time,), period_number(time, BLOCK))
 
 
-def aggregate_between(aggregate: str, start: timedelta, end: timedelta) -> Lookup:
-    """An aggregate over the rows from ``start`` to ``end``, both included; negative is earlier."""
-    frame = f"RANGE BETWEEN {_bound(start)} AND {_bound(end)}"
-    return Lookup(start, end, lambda window: f"{aggregate} OVER ({window} {frame})")
-
-
 def value_at(value: str, offset: timedelta) -> Lookup:
-    """The value in the row exactly ``offset`` away, if there is one."""
-    return aggregate_between(f"first({value})", offset, offset)
+    """The value in the row exactly ``offset`` away, if there is one; negative is earlier."""
+    frame = f"RANGE BETWEEN {_bound(offset)} AND {_bound(offset)}"
+    return Lookup(offset, offset, lambda window: f"first({value}) OVER ({window} {frame})")
 
 
 def value_before(value: str, reach: timedelta) -> Lookup:
