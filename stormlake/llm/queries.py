@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stormlake.functions import named
 from stormlake.llm import decontamination, line_dedup, quality_rules, secret_scan, tokenization
 from stormlake.llm.language_id import identify_languages, train_language_model
+from stormlake.llm.near_dedup import MinHash, near_duplicate_classes
 from stormlake.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from stormlake.llm.substring_dedup import remove_repeats
 from stormlake.llm.token_counts import count_tokens
 from stormlake.llm.vocabulary import Vocabulary
 from stormlake.sources.inputs import input_path
@@ -69,6 +71,19 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "source", "clean_text AS text", "n_lines", "n_removed_lines")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 200 bytes that occurs twice is removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = "bigint(coalesce(octet_length(text), 0))"
+    return remove_repeats(docs, min_bytes=200).selectExpr(
+        "doc_id",
+        f"{n_bytes} AS n_bytes",
+        f"{n_bytes} - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it overflows a context of 512 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), default_vocabulary())
@@ -102,6 +117,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where links need a similarity of 0.85 between three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, MinHash(shingle_words=3, min_percent=85))
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")

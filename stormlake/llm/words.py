@@ -13,7 +13,8 @@ _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def split_words(texts: pa.Array, lower_case: bool = False) -> tuple[pa.Array, np.ndarray]:
     """The words of binary texts, which ASCII white space separates, and the text of each by index."""
-    strings = texts.cast(pa.large_binary()).view(pa.large_string())
+    # Arrow's case kernels misread a slice that has been cast, so the texts are copied first.
+    strings = pa.concat_arrays([texts]).cast(pa.large_binary()).view(pa.large_string())
     parts = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower_case else strings)
     words = parts.flatten().view(pa.large_binary())
     is_word = lengths(words) > 0
