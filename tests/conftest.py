@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, on which no result may depend."""
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(os.environ.get("SPARK_MASTER", "local[*]"))
         .config("spark.driver.memory", "4g")
         # Small inputs spend their time on compiling code and creating files, which these cut.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
