@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 WORD = r"r'[^\x20\x09-\x0D]+'"
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
-# Structs compare equal even if both hold a null, so this also finds documents without an id.
-DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
+# Structs compare equal even if both hold a null, so this also finds documents without an id. Both fields
+# may be null, as in a stored copy; otherwise a join with one would cast the key and shuffle once more.
+DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'text_hash', if(text IS NULL, NULL, xxhash64(text)))"
 
 CHUNK_BYTES = 1 << 20
 
