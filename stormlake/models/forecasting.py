@@ -25,7 +25,6 @@ CUTOFF = datetime(2014, 1, 1, tzinfo=UTC)
 LEAD = timedelta(hours=24)
 
 _STRONGEST_KNOTS = 200
-_LARGEST_GAIN_KNOTS = 90
 _LONGEST_STEP_DEGREES = 12
 _TYPICAL_LATITUDE = 20
 
@@ -42,10 +41,14 @@ _TRACK_FEATURES = (
 _CLOUD_LEVELS = (205, 220, 235, 250)
 
 
-def wind_forecast(fixes: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The wind a day ahead, beside the wind now and the one that came. Untrained, it is the wind now."""
+def wind_forecast(fixes: DataFrame, cutoff: datetime = CUTOFF, largest_change_knots: int = 90) -> DataFrame:
+    """The wind a day ahead, beside the wind now and the one that came. Untrained, it is the wind now.
+
+    A case that gains or loses more than ``largest_change_knots`` is taken for a typing error. It is
+    forecast like any other, but not learnt from.
+    """
     training, later = _split(_wind_cases(fixes), cutoff)
-    believable = training.where(f"abs(gain) <= {_LARGEST_GAIN_KNOTS}")
+    believable = training.where(f"abs(gain) <= {largest_change_knots}")
     gain = fit_linear(believable, _WIND_FEATURES, "gain", ridge=1e-3, fallback="0D")
     predicted = f"greatest(wind_now + {gain}, least(wind_now, 0))"
     return later.selectExpr(*FIX_KEY, "wind_now", "actual_wind", f"{predicted} AS predicted_wind")
@@ -94,7 +97,7 @@ def wind_from_imagery(
     matched = with_nearest_fix(infrared_scenes(scenes), fixes, "max_wind_knots")
     cases = materialize(matched.join(clouds, "scene_id"), "cases")
     is_early = f"scanned_at < {timestamp(cutoff)}"
-    features = (clamp("lowest", 160, 320), *(f"sqrt(least({area}, 1024))" for area in areas))
+    features = (clamp("lowest", 160, 320), *(f"sqrt({area})" for area in areas))
     wind = clamp("max_wind_knots", 0, _STRONGEST_KNOTS)
     estimate = fit_linear(cases.where(is_early), features, wind, ridge=3e-3, fallback="double(NULL)")
     return cases.where(f"NOT {is_early}").selectExpr(

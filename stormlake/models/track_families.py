@@ -4,33 +4,31 @@ MLlib draws its seeds partition by partition, so its grouping changes with the l
 Here the seeds depend on the data alone, and the same storms always fall into the same families.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.functions.geo import unit_vector
 from stormlake.sources.storage import materialize
 
 _AXES = tuple(f"{end}_{axis}" for end in ("start", "end") for axis in "xyz")
-_SEED_POINTS = 4096
-_SEED_TRIALS, _SEED_ITERATIONS = 6, 25
+_SEED_TRIALS = 4
 
 
 def track_families(fixes: DataFrame, families: int = 8, unsettled_share: float = 0.005) -> DataFrame:
     """Per storm with two known positions: its family, and its squared distance to the family's mean.
 
-    A storm is the six coordinates of its first and last position on the unit sphere. Seeds come
-    from a fixed number of those vectors. Spark then repeats Lloyd's step over all storms, until at
-    most ``unsettled_share`` of them have a nearer mean than their own.
+    A storm is the six coordinates of its first and last position on the unit sphere. Spark draws
+    the seeds from all storms and repeats Lloyd's step over them, until at most ``unsettled_share``
+    have a nearer mean than their own. Only centres are collected.
     """
     vectors = materialize(_vectors(fixes), "vectors")
-    shuffled = vectors.select(*_AXES).distinct().sort(F.xxhash64(*_AXES), *_AXES)
-    seed_points = np.array(shuffled.take(_SEED_POINTS))
-    if not len(seed_points):
+    centres = _seeds(vectors, families)
+    if not len(centres):
         return vectors.selectExpr("storm_id", "0 AS cluster_no", "0D AS squared_distance")
 
-    centres = _seeds(seed_points, min(families, len(seed_points)))
     means, _ = _lloyd_step(vectors, centres, centres)
     while True:
         next_means, moved = _lloyd_step(vectors, centres, means)
@@ -82,37 +80,36 @@ def _reseed(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> np.nd
 
 
 def _distances(centres: np.ndarray) -> str:
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre))
-
-    return f"array({', '.join(map(squared_distance, centres.tolist()))})"
+    """The centres are one constant, so Spark has no new code to compile when they move."""
+    table = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    squares = " + ".join(f"pow({axis} - centre[{n}], 2)" for n, axis in enumerate(_AXES))
+    return f"transform({table}, centre -> {squares})"
 
 
 def _nearest(centres: np.ndarray) -> str:
     return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
 
 
-def _seeds(points: np.ndarray, count: int) -> np.ndarray:
-    """The best of a few k-means++ starts on distinct points, each centre nearest to some point."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=-1)
-
-    def trial() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < count:
-            weights = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(_SEED_ITERATIONS):
-            means = np.array([points[nearest == family].mean(axis=0) for family in range(count)])
-            before, nearest = nearest, distances(means).argmin(axis=1)
-            if len(set(nearest)) < count:
-                break
-            centres = means
-            if np.array_equal(before, nearest):
-                break
-        return centres
-
-    return min((trial() for _ in range(_SEED_TRIALS)), key=lambda c: distances(c).min(axis=1).sum())
+def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
+    """The best of a few k-means++ starts, which each pass over the storms extends by one centre.
+
+    The storm with the least exponential draw over its weight is a weighted choice. The draws are
+    hashes of the storm, so the choice does not depend on where it lies.
+    """
+    trials = np.empty((_SEED_TRIALS, 0, len(_AXES)))
+
+    def weight(centres: np.ndarray) -> str:
+        return f"array_min({_distances(centres)})" if len(centres) else "1D"
+
+    for step in range(count):
+        draws = []
+        for trial, centres in enumerate(trials):
+            uniform = f"((xxhash64(storm_id, {step}, {trial}) & 4294967295) + 0.5D) / 4294967296D"
+            draws.append(f"min_by(array({', '.join(_AXES)}), try_divide(-ln({uniform}), {weight(centres)}))")
+        chosen = vectors.selectExpr(*draws).first()
+        if None in chosen:
+            break
+        trials = np.concatenate([trials, np.array(chosen)[:, None]], axis=1)
+    # Whole numbers add up to the same in any order.
+    costs = vectors.selectExpr(*(f"sum(bigint({weight(centres)} * 1e6))" for centres in trials)).first()
+    return trials[0 if None in costs else np.argmin(costs)]

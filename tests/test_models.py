@@ -57,6 +57,10 @@ def test_rapid_intensification_is_ranked_above_the_rest(spark, sample_dir):
     assert rows.probability.between(0, 1).all()
     rapid, rest = (rows.probability[rows.intensified == outcome].to_numpy() for outcome in (True, False))
     assert (rapid[:, None] > rest).mean() > 0.75
+    brier, by_the_true_share = (
+        ((p - rows.intensified) ** 2).mean() for p in (rows.probability, rows.intensified.mean())
+    )
+    assert brier < by_the_true_share
 
 
 def test_the_track_forecast_beats_extrapolation(spark, sample_dir):
@@ -158,6 +162,25 @@ def test_track_families_are_a_settled_grouping(spark, data_dir):
     assert rows.squared_distance.sum() < ((vectors - vectors.mean(axis=0)) ** 2).sum() / 4
 
 
+def test_track_families_of_many_storms_are_settled_under_any_layout(spark):
+    dice = np.random.default_rng(2)
+    basins = dice.uniform([-40, -170, -40, -170], [40, 170, 40, 170], (8, 4))
+    ends = np.round(basins[dice.integers(8, size=6_000)] + dice.uniform(-8, 8, (6_000, 4)), 1)
+    rows = [(n, START + at * HOUR, *end[2 * at : 2 * at + 2]) for n, end in enumerate(ends) for at in (0, 1)]
+    fixes = frame(spark, "storm_id bigint, observed_at timestamp, lat double, lon double", rows)
+    found = sorted(rows_of(track_families(fixes.repartition(7))))
+    assert_same_rows(track_families(fixes.coalesce(1)), found)
+
+    _, family, squared = np.array(found).T
+    vectors = unit_vectors(ends[:, ::2], ends[:, 1::2]).reshape(-1, 6)
+    means = np.array([vectors[family == n].mean(axis=0) for n in range(8)])
+    distances = ((vectors[:, None] - means) ** 2).sum(axis=-1)
+    assert len(np.unique(vectors, axis=0)) > 4_096 and set(family) == set(range(8))
+    assert np.allclose(squared, distances[np.arange(len(found)), family.astype(int)])
+    assert (distances.argmin(axis=1) == family).mean() >= 0.98
+    assert squared.sum() < ((vectors - vectors.mean(axis=0)) ** 2).sum() / 4
+
+
 def test_track_families_do_not_depend_on_the_layout_of_the_input(spark, awkward_dir):
     fixes = current_fixes(read_input(spark, awkward_dir, "storm_reports"))
     assert_same_rows(track_families(fixes.repartition(7)), rows_of(track_families(fixes)))
