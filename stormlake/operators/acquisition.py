@@ -39,19 +39,10 @@ def host_outcomes(fetched: DataFrame) -> DataFrame:
     )
 
 
-def downloaded_files(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Per file name, the ``content`` and ``source`` URL of its latest successful request.
-
-    The winners are chosen without their bodies, which are only joined afterwards.
-    """
-    succeeded = fetched.where(f"outcome = '{OK}'")
-    winners = (
-        fetchable(manifest)
-        .join(succeeded.select("url"), "url")
-        .groupBy("filename")
-        .agg(*named(url="max_by(url, request_id)"))
-    )
-    return winners.join(succeeded, "url").selectExpr("filename", "content", "url AS source")
+def winning_requests(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per ``filename``, the ``url`` of its latest successful request. No body is read."""
+    succeeded = fetchable(manifest).join(fetched.where(f"outcome = '{OK}'").select("url"), "url")
+    return succeeded.groupBy("filename").agg(*named(url="max_by(url, request_id)"))
 
 
 def first_objects(listing: DataFrame, count: int) -> DataFrame:

@@ -2,17 +2,15 @@
 
 import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.concurrency import side_by_side
 from stormlake.operators import acquisition
-from stormlake.operators.scene_names import scene_files, with_filename
+from stormlake.operators.scene_names import scene_files
 from stormlake.operators.scene_statistics import scene_features
 from stormlake.operators.track_text import clean_tracks, filenames
 from stormlake.settings import Settings
-from stormlake.sources.bucket import Bucket, RemoteBucket, TableBucket
+from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket
 from stormlake.sources.inputs import SCHEMAS
 from stormlake.sources.lake import TRACK_VIEW, Lake, TrackTable
 from stormlake.sources.network import LiveNetwork, Network, RecordedNetwork, RetryPolicy, fetch
@@ -53,14 +51,21 @@ def download_tracks(
     """Fetch and land the files of a manifest, and return how each request ended."""
     # The network may answer differently next time, so its answers are kept before they are used.
     fetched = materialize(fetch(acquisition.fetchable(manifest), network, policy), "fetched")
-    zone.land_tracks(acquisition.downloaded_files(manifest, fetched))
+    zone.land_tracks(acquisition.winning_requests(manifest, fetched), fetched.select("url", "content"))
     return acquisition.request_outcomes(manifest, fetched)
 
 
-def download_scenes(bucket: Bucket, zone: RawZone, prefix: str, max_files: int) -> None:
-    """Land the first objects under a key prefix by their base names. No others are transferred."""
-    chosen = materialize(acquisition.first_objects(bucket.listing(prefix), max_files), "chosen")
-    _land_objects(bucket.transfer(chosen), zone)
+def download_scenes(bucket: Bucket, zone: RawZone, prefix: str, max_files: int) -> DataFrame:
+    """Land the first objects under a key prefix by their base names, unless they are there already.
+
+    No others are transferred. Returns ``object_key, error`` for each transfer; one that fails keeps
+    no other from landing.
+    """
+    chosen = materialize(
+        zone.not_landed(acquisition.first_objects(bucket.listing(prefix), max_files)), "chosen"
+    )
+    with zone.landing_scenes(bucket.transfer(chosen)) as transferred:
+        return transferred.select("object_key", "error")
 
 
 def build_lake(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) -> DataFrame:
@@ -70,22 +75,12 @@ def build_lake(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) ->
 
 
 def build_tables(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) -> None:
-    """Replace both lake tables from a raw zone.
-
-    A zone without any track text, or without any scene file, leaves that table as it is.
-    """
-
-    def build_tracks() -> None:
-        lines = zone.track_lines()
-        if lines.isEmpty():
-            logger.warning("the raw zone holds no track text; the track table stays as it is")
-        else:
-            build_track_table(lines, lake.tracks)
-
-    def build_imagery() -> None:
-        build_imagery_table(zone.files(), lake.imagery, scene_format)
-
-    side_by_side(lake.spark, build_tracks, build_imagery)
+    """Replace both lake tables from a raw zone. Only one without any scene file keeps its imagery table."""
+    side_by_side(
+        lake.spark,
+        lambda: build_track_table(zone.track_lines(), lake.tracks),
+        lambda: build_imagery_table(zone.files(), lake.imagery, scene_format),
+    )
 
 
 def build_track_table(lines: DataFrame, table: TrackTable) -> None:
@@ -140,17 +135,18 @@ def sync_imagery(
 ) -> None:
     """Bring an imagery table with an ``origin`` column, and the raw zone, up to date with a bucket.
 
-    Only new and changed objects are transferred and decoded. Each replaces the row of its name, or
-    deletes it if unreadable. They are landed last, so a stopped update finds them still due.
+    Only new and changed objects are transferred, stored once and decoded. Each replaces the row of
+    its name, or deletes it if unreadable. They join the raw zone last, so a stopped update finds them
+    still due, as it does an object whose transfer failed.
     """
     plan = acquisition.sync_plan(bucket.listing(prefix), zone.files())
     due = materialize(plan.where("is_due"), "due")
     if due.isEmpty():
         return
-    objects = materialize(bucket.transfer(due), "transferred")
-    features = scene_features(with_filename(objects), scene_format)
-    table.merge(due.select("filename"), features.selectExpr("*", "'bucket' AS origin"))
-    _land_objects(objects, zone)
+    with zone.landing_scenes(bucket.transfer(due)) as transferred:
+        arrived = transferred.where("error IS NULL").drop("error")
+        features = scene_features(arrived, scene_format).selectExpr("*", "'bucket' AS origin")
+        table.merge(arrived.select("filename"), features)
 
 
 def _acquire_tracks(zone: RawZone, settings: Settings) -> None:
@@ -163,13 +159,13 @@ def _acquire_tracks(zone: RawZone, settings: Settings) -> None:
 def _acquire_scenes(zone: RawZone, settings: Settings) -> None:
     if (bucket := _bucket(zone.spark, settings)) is not None:
         try:
-            download_scenes(bucket, zone, settings.prefix, settings.max_files)
-        except (PySparkException, Py4JJavaError):
-            logger.warning("the scene download failed; using the scenes at hand", exc_info=True)
-
-
-def _land_objects(objects: DataFrame, zone: RawZone) -> None:
-    zone.land_scenes(with_filename(objects).withColumnRenamed("object_key", "source"))
+            transfers = download_scenes(bucket, zone, settings.prefix, settings.max_files)
+        except ListingError as failure:
+            logger.warning("the bucket cannot be listed (%s); using the scenes at hand", failure)
+            return
+        failed, example = transfers.selectExpr("count(error)", "min(concat(object_key, ': ', error))").first()
+        if failed:
+            logger.warning("%d scenes could not be copied, such as %s", failed, example)
 
 
 def _manifest(spark: SparkSession, settings: Settings) -> DataFrame | None:
@@ -190,4 +186,4 @@ def _network(spark: SparkSession, settings: Settings) -> Network:
 def _bucket(spark: SparkSession, settings: Settings) -> Bucket | None:
     if settings.bucket_table:
         return TableBucket(spark.read.schema(SCHEMAS["bucket_objects"]).parquet(settings.bucket_table))
-    return RemoteBucket(spark, settings.bucket) if settings.bucket else None
+    return RemoteBucket(spark, settings.bucket, retry=settings.retry) if settings.bucket else None

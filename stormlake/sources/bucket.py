@@ -1,6 +1,7 @@
 """Object stores: listing keys without their content, and transferring chosen objects."""
 
 import functools
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,17 +10,28 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.sources.file_systems import connect
+from stormlake.sources.in_place import join_in_place
 from stormlake.sources.inputs import OBJECTS
+from stormlake.sources.network import RetryPolicy
+from stormlake.sources.storage import materialize
 
-_ENTRY_COLUMNS = "object_key string, modified_at timestamp, length bigint, is_folder boolean"
+_LISTED = ("object_key", "modified_at", "length")
+_ENTRY_COLUMNS = "object_key string, modified_at timestamp, length bigint, is_folder boolean, error string"
 _ENTRY = pa.schema(
     {
         "object_key": pa.string(),
         "modified_at": pa.timestamp("us", "UTC"),
         "length": pa.int64(),
         "is_folder": pa.bool_(),
+        "error": pa.string(),
     }
 )
+_ENTRIES_PER_BATCH = 10_000
+
+
+class ListingError(OSError):
+    """A folder of a bucket could not be listed, so the listing would be incomplete."""
 
 
 @dataclass(frozen=True)
@@ -33,12 +45,14 @@ class TableBucket:
         return self.objects.where(F.col("object_key").startswith(prefix)).drop("content")
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with their content."""
+        """The objects of a listing, with their content, which is not shuffled, and a null ``error``."""
         keys = chosen.select("object_key")
         # The range of the keys reaches the scan, which then skips the row groups outside it.
         first, last = keys.selectExpr("min(object_key)", "max(object_key)").first()
         in_range = self.objects.where(F.col("object_key").between(first, last))
-        return in_range.join(keys, "object_key", "left_semi")
+        return join_in_place(in_range, keys, ["object_key"], "left_semi").selectExpr(
+            "*", "string(NULL) AS error"
+        )
 
 
 @dataclass(frozen=True)
@@ -51,79 +65,94 @@ class RemoteBucket:
     spark: SparkSession
     uri: str
     anonymous: bool = True
+    retry: RetryPolicy = RetryPolicy()
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with a literal prefix, with time and length; content is not read.
 
-        One task lists the folder that the prefix names. Its subfolders are listed in parallel.
+        Folders are listed level by level, those of one level in parallel, so no task holds more
+        than one folder's own entries. Raises ``ListingError`` if one cannot be listed.
         """
-        start = self.spark.range(1, numPartitions=1).select(
-            F.lit(prefix.rpartition("/")[0]).alias("object_key"),
-            F.lit(None).cast("timestamp").alias("modified_at"),
-            F.lit(None).cast("bigint").alias("length"),
-            F.lit(True).alias("is_folder"),
-        )
-        top = self._open_folders(start, recursive=False)
-        matching = top.where(F.col("object_key").startswith(prefix))
-        entries = self._open_folders(self._spread(matching), recursive=True)
-        return entries.where("NOT is_folder").drop("is_folder")
+        folders, levels = self._one_folder(prefix.rpartition("/")[0]), []
+        while True:
+            wanted = F.col("object_key").startswith(prefix) | F.col("error").isNotNull()
+            entries = materialize(self._entries(folders).where(wanted), "listing")
+            error, goes_deeper = entries.selectExpr("min(error)", "any(is_folder)").first()
+            if error:
+                raise ListingError(error)
+            levels.append(entries.where("NOT is_folder").select(*_LISTED))
+            if not goes_deeper:
+                return functools.reduce(DataFrame.union, levels)
+            folders = self._spread(entries.where("is_folder").select("object_key"))
+
+    def top_level(self) -> DataFrame:
+        """The objects outside all folders, listed anew by each action, which fails if that cannot be done."""
+        checked = "if(error IS NULL, NOT is_folder, raise_error(error))"
+        return self._entries(self._one_folder("")).where(checked).select(*_LISTED)
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with their content. No other object is opened."""
-        listed = self._spread(chosen.select("object_key", "modified_at", "length"))
-        return listed.mapInArrow(functools.partial(_download, self.uri, self.anonymous), OBJECTS)
+        """The objects of a listing, with their content. No other object is opened.
 
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        list_folders = functools.partial(_list_folders, self.uri, self.anonymous, recursive)
-        return entries.mapInArrow(list_folders, _ENTRY_COLUMNS)
+        An object that cannot be read in any attempt has an ``error`` instead, and stops no other.
+        """
+        download = functools.partial(_download, self.uri, self.anonymous, self.retry)
+        return self._spread(chosen.select(*_LISTED)).mapInArrow(download, f"{OBJECTS}, error string")
 
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(2 * self.spark.sparkContext.defaultParallelism, "object_key")
+    def _one_folder(self, key: str) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(F.lit(key).alias("object_key"))
 
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(functools.partial(_list_folders, self.uri, self.anonymous), _ENTRY_COLUMNS)
 
-Bucket = TableBucket | RemoteBucket
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
 
 
-def _connect(uri: str, anonymous: bool) -> tuple[pyarrow.fs.FileSystem, str]:
-    if uri.startswith("s3://") and anonymous:
-        root = uri.removeprefix("s3://").rstrip("/")
-        region = pyarrow.fs.resolve_s3_region(root.partition("/")[0])
-        return pyarrow.fs.S3FileSystem(anonymous=True, region=region), root
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-    return file_system, root.rstrip("/")
+Bucket = TableBucket | RemoteBucket
 
 
-def _list_folders(
-    uri: str, anonymous: bool, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass objects through, and replace each folder by what it holds."""
-    file_system, root = _connect(uri, anonymous)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        for folder in (entry["object_key"] for entry in entries if entry["is_folder"]):
-            selector = pyarrow.fs.FileSelector(
-                f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive
-            )
-            found = [
+def _list_folders(uri: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its own entries, or by one row that says why it has none."""
+    connection = None
+    for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
+        try:
+            file_system, root = connection = connection or connect(uri, anonymous)
+            selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)
+            found = file_system.get_file_info(selector)
+        except (OSError, pa.ArrowException) as failure:
+            yield pa.RecordBatch.from_pylist([{"object_key": folder, "error": repr(failure)}], _ENTRY)
+            continue
+        for start in range(0, len(found), _ENTRIES_PER_BATCH):
+            entries = [
                 {
                     "object_key": info.path[len(root) + 1 :],
                     "modified_at": info.mtime,
                     "length": info.size,
                     "is_folder": not info.is_file,
                 }
-                for info in file_system.get_file_info(selector)
+                for info in found[start : start + _ENTRIES_PER_BATCH]
             ]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _download(
-    uri: str, anonymous: bool, batches: Iterator[pa.RecordBatch]
+    uri: str, anonymous: bool, retry: RetryPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Yield one object at a time, since a single one may be large."""
-    file_system, root = _connect(uri, anonymous)
+    file_system, root = connect(uri, anonymous)
     for batch in batches:
         for row, key in enumerate(batch["object_key"].to_pylist()):
-            with file_system.open_input_stream(f"{root}/{key}", compression=None) as stream:
-                content = pa.array([stream.read()], pa.binary())
-            yield batch.slice(row, 1).append_column("content", content)
+            content, error = _read_object(file_system, f"{root}/{key}", retry)
+            listed = batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+            yield listed.append_column("error", pa.array([error], pa.string()))
+
+
+def _read_object(file_system: pyarrow.fs.FileSystem, path: str, retry: RetryPolicy) -> tuple:
+    for attempt in range(retry.attempts):
+        time.sleep(retry.pause_seconds if attempt else 0)
+        try:
+            with file_system.open_input_stream(path, compression=None) as stream:
+                return stream.read(), None
+        except OSError as failure:
+            error = repr(failure)
+    return None, error

@@ -33,8 +33,8 @@ class FixStore:
         if self.period not in ("year", "quarter", "month", "week"):
             raise ValueError(f"unknown period {self.period!r}")
 
-    def apply(self, batch_no: int, reports: DataFrame) -> DataFrame:
-        """Upsert a batch and return all fixes of the periods that it touched, with ``period``.
+    def apply(self, batch_no: int, reports: DataFrame) -> None:
+        """Upsert a batch, and set its unusable reports aside.
 
         An older report never replaces a newer one, so batches may repeat and come in any order.
         """
@@ -46,12 +46,11 @@ class FixStore:
             f"{wind_category('max_wind_knots')} AS category",
             f"trunc({utc_date('observed_at')}, '{self.period}') AS period",
         )
-        touched, _ = side_by_side(
+        side_by_side(
             self.spark,
             lambda: self._fixes.upsert(usable, newest_reports),
             lambda: self._quarantine.write(batch_no, unusable),
         )
-        return touched
 
     def fixes(self) -> DataFrame:
         """The current fixes."""

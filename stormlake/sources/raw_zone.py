@@ -1,19 +1,27 @@
 """The raw zone: track text and satellite files, exactly as they were delivered."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.functions.text import base_name
 from stormlake.operators.scene_names import SCENE_FOLDER, SCENE_SUFFIX
 from stormlake.sources import storage, text_files
+from stormlake.sources.bucket import RemoteBucket
+from stormlake.sources.file_systems import reachable_from_tasks
+from stormlake.sources.in_place import join_in_place
 from stormlake.sources.inputs import FILES, input_path, read_input
 from stormlake.sources.stored import BatchLog
 
-_TRACK_NAMES, _SCENE_NAMES = "*.txt", f"*{SCENE_SUFFIX}"
-_LANDED = f"{FILES}, sha256 string, source string"
+logger = logging.getLogger(__name__)
+
+_LANDED = f"{FILES}, sha256 string, source string, error string"
+_SKIPPED_BY_SPARK = "length = 0 OR object_key RLIKE '^[_.]'"
 
 
 @dataclass(frozen=True)
@@ -24,7 +32,8 @@ class RawZone:
     tables ``track_lines`` and ``scene_files``, which suits very many small files. Downloads go to
     append-only tables under ``landing``, by default ``<root>/_landed``, so landing a file costs
     its own size however large the zone is. The newest landing of a name replaces all other
-    versions of that name, and leaves every other file as it is.
+    versions of that name, and leaves every other file as it is. Versions are chosen on names
+    alone, so content is not shuffled for it.
     """
 
     spark: SparkSession
@@ -34,84 +43,129 @@ class RawZone:
     def track_lines(self) -> DataFrame:
         """One ``filename, value`` row per line of every track file."""
         lines = storage.no_rows(self.spark, "filename string, value string")
-        if loose := storage.direct_files(self.spark, self.root, _TRACK_NAMES):
-            lines = text_files.read_lines(self.spark, loose, _TRACK_NAMES)
+        if loose := self._loose("text", "value string", "*.txt"):
+            lines = loose.selectExpr(text_files.FILE_NAME, "value")
         if self._is_packed("track_lines"):
-            packed = read_input(self.spark, self.root, "track_lines")
-            lines = lines.unionByName(packed.drop("line_no"))
-        if not self._log("tracks").batches():
+            lines = lines.unionByName(read_input(self.spark, self.root, "track_lines").drop("line_no"))
+        if not self._log("tracks").spans():
             return lines
         landed = self.landed_tracks()
-        # Stored apart, the names have a known size, so few of them do not make the lines shuffle.
-        replaced = storage.materialize(landed.select("filename"), "replaced")
-        kept = lines.join(replaced, "filename", "anti")
-        return kept.unionByName(text_files.lines_of(landed).drop("line_no"))
+        kept = join_in_place(lines, landed.select("filename"), ["filename"], "left_anti")
+        return kept.unionByName(text_files.spread_lines(landed))
 
     def landed_tracks(self) -> DataFrame:
         """The downloaded track files: ``filename, length, content, source``."""
-        landed = self._landed("tracks")
-        return landed.selectExpr("path AS filename", "length", "content", "source")
+        return self._landed("tracks").selectExpr("path AS filename", "length", "content", "source")
 
     def files(self) -> DataFrame:
         """The satellite side of the zone: ``path, modified_at, length, content, source``.
 
-        Paths start with ``raw/``. ``source`` is the object that a download took a file from.
+        Paths start with ``raw/``. ``source`` is the object that a download took a file from. A loose
+        file counts even if it is empty or its name starts with ``_`` or ``.``.
         """
-        files = storage.no_rows(self.spark, FILES)
-        if loose := storage.direct_files(self.spark, self.root, _SCENE_NAMES):
-            files = self.spark.read.load(loose, "binaryFile", pathGlobFilter=_SCENE_NAMES).selectExpr(
-                f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path",
-                "modificationTime AS modified_at",
-                "length",
-                "content",
-            )
+        delivered = self._loose_scenes()
         if self._is_packed("scene_files"):
-            files = files.unionByName(read_input(self.spark, self.root, "scene_files"))
-        landed = self._landed("scenes").drop("sha256")
-        if self._log("scenes").batches():
-            # Few delivered files are replaced. Finding those first keeps content out of a shuffle.
-            replaced = storage.materialize(files.select("path").join(landed, "path", "semi"), "replaced")
-            files = files.join(replaced, "path", "anti")
-        return files.unionByName(landed, allowMissingColumns=True)
-
-    def land_tracks(self, files: DataFrame) -> None:
-        """Store ``filename, content, source`` rows, one per name, unchanged."""
-        undated = "timestamp(NULL) AS modified_at"
-        self._land("tracks", files.selectExpr("filename AS path", undated, "content", "source"))
-
-    def land_scenes(self, files: DataFrame) -> None:
-        """Store ``filename, modified_at, content, source`` rows, one per name, unchanged."""
-        path = f"concat('{SCENE_FOLDER}', filename) AS path"
-        self._land("scenes", files.selectExpr(path, "modified_at", "content", "source"))
-
-    def _land(self, kind: str, files: DataFrame) -> None:
-        files = files.selectExpr(
-            "path",
-            "modified_at",
-            "bigint(octet_length(content)) AS length",
-            "content",
-            "sha2(content, 256) AS sha256",
-            "source",
+            delivered.append(read_input(self.spark, self.root, "scene_files"))
+        landed = self._landed("scenes").select("path", "modified_at", "length", "content", "source")
+        if self._log("scenes").spans():
+            delivered = [
+                join_in_place(files, landed.select("path"), ["path"], "left_anti") for files in delivered
+            ]
+        return reduce(
+            DataFrame.unionByName,
+            (files.selectExpr("*", "string(NULL) AS source") for files in delivered),
+            landed,
         )
-        # A file that is landed already is left out, so that a rerun stores nothing twice.
-        version = F.expr("struct(path, modified_at, sha256, source)")
-        present = self._landed(kind).select(version.alias("version"))
-        changed = files.withColumn("version", version).join(present, "version", "anti")
+
+    def land_tracks(self, names: DataFrame, bodies: DataFrame) -> None:
+        """Store under each ``filename`` of ``names`` the ``content`` that ``bodies`` has for its ``url``.
+
+        A file that is landed already is left out, so that a rerun stores nothing twice.
+        """
+        wanted = names.selectExpr("filename AS path", "url")
+        if self._log("tracks").spans():
+            present = self._landed("tracks").selectExpr("path", "source AS url", "sha256")
+            checksums = bodies.selectExpr("url", "sha2(content, 256) AS sha256")
+            wanted = wanted.join(checksums, "url").join(present, present.columns, "left_anti").drop("sha256")
+        files = join_in_place(bodies, wanted, ["url"], "inner").selectExpr(
+            "path", "timestamp(NULL) AS modified_at", "content", "url AS source", "string(NULL) AS error"
+        )
+        with self._landing("tracks", files):
+            pass
+
+    def not_landed(self, listing: DataFrame) -> DataFrame:
+        """The objects of a listing, without those that are already the landed file of their name."""
+        landed = self._landed("scenes").selectExpr("source AS object_key", "modified_at", "length")
+        return listing.join(landed, landed.columns, "left_anti")
+
+    @contextmanager
+    def landing_scenes(self, objects: DataFrame) -> Iterator[DataFrame]:
+        """Store transferred objects under their base names, one per name, unchanged.
+
+        The block receives them as stored, with ``object_key, filename, content, error``. The zone
+        holds those without an error once the block has succeeded.
+        """
+        path = f"concat('{SCENE_FOLDER}', {base_name('object_key')}) AS path"
+        files = objects.selectExpr(path, "modified_at", "content", "object_key AS source", "error")
+        with self._landing("scenes", files) as stored:
+            yield stored.selectExpr(
+                "source AS object_key", f"{base_name('path')} AS filename", "content", "error"
+            )
+
+    @contextmanager
+    def _landing(self, kind: str, files: DataFrame) -> Iterator[DataFrame]:
         log = self._log(kind)
-        log.write(max(log.batches(), default=-1) + 1, changed.drop("version"))
+        batch = max((last for _, last in log.spans()), default=-1) + 1
+        measured = files.selectExpr(
+            "*", "bigint(octet_length(content)) AS length", "sha2(content, 256) AS sha256"
+        )
+        yield log.stage(batch, measured)
+        log.publish(batch)
 
     def _landed(self, kind: str) -> DataFrame:
         log = self._log(kind)
-        landed = log.read()
-        if len(log.batches()) > 1:
-            newest = landed.groupBy("path").agg(*named(newest="max(batch)", versions="count(*)"))
-            # Only names landed more than once take part, so content is rarely shuffled.
-            relanded = storage.materialize(newest.where("versions > 1").drop("versions"), "landed")
-            landed = landed.join(relanded, "path", "left").where("newest IS NULL OR batch = newest")
-        return landed.drop("batch", "newest")
+        landed = log.read().where("error IS NULL")
+        if len(log.spans()) > 1:
+            newest = landed.groupBy("path").agg(*named(newest="max(batch)"))
+            outdated = (
+                landed.select("path", "batch").join(newest, "path").where("batch < newest").drop("newest")
+            )
+            landed = join_in_place(landed, outdated, ["path", "batch"], "left_anti")
+        return landed
+
+    def _loose_scenes(self) -> list[DataFrame]:
+        """The loose files that Spark's reader sees, and those that tasks must list and open themselves."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        if not (seen := self._loose("binaryFile", schema, f"*{SCENE_SUFFIX}")):
+            return []
+        path = f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path"
+        parts = [
+            seen.selectExpr(path, "modificationTime AS modified_at", "length", "content").where("length > 0")
+        ]
+        if not reachable_from_tasks(uri := storage.full_uri(self.spark, self.root)):
+            logger.warning("empty and hidden scene files cannot be found under %s", uri)
+            return parts
+        folder = RemoteBucket(self.spark, uri, anonymous=False)
+        skipped = folder.top_level().where(
+            f"endswith(object_key, '{SCENE_SUFFIX}') AND ({_SKIPPED_BY_SPARK})"
+        )
+        if not skipped.isEmpty():
+            opened = folder.transfer(skipped).withColumnRenamed("object_key", "path")
+            parts.append(
+                opened.selectExpr(path, "modified_at", "length", "coalesce(content, X'') AS content")
+            )
+        return parts
+
+    def _loose(self, file_format: str, schema: str, pattern: str) -> DataFrame | None:
+        if not storage.exists(self.spark, self.root):
+            return None
+        return storage.read_direct_files(
+            self.spark.read.format(file_format).schema(schema), self.spark, self.root, pattern
+        )
 
     def _log(self, kind: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.landing or f'{self.root}/_landed'}/{kind}", _LANDED)
+        # Compacting would copy whole files, which are large enough as they are.
+        return BatchLog(self.spark, f"{self.landing or f'{self.root}/_landed'}/{kind}", _LANDED, fan_in=None)
 
     def _is_packed(self, table: str) -> bool:
         return storage.exists(self.spark, input_path(self.root, table))

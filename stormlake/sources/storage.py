@@ -1,15 +1,15 @@
 """Folders on the cluster's shared file system, and scratch space within it."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import BinaryType
 
-SUCCESS_MARKER = "_SUCCESS"
-
 # Parquet checks the size of a row group only every 100 rows or more. A row that holds a whole file
 # can be hundreds of megabytes, and a row group is what both writer and reader keep in memory.
 _CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
@@ -21,28 +21,56 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    stream.write(text.encode())
+    stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def direct_files(spark: SparkSession, folder: str, name_pattern: str) -> str | None:
-    """What to read, with that pattern as filter, for the files directly in a folder; ``None`` if none.
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths under ``parent`` that match a glob pattern, relative to it and in order."""
+    literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", parent)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    found = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, percent-encoded."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
-    The folder itself is listed fastest. But Spark may take subfolders for partitions and then skip
-    the files beside them, so a folder with subfolders is read through the pattern.
-    """
-    matching = f"{folder}/{name_pattern}"
-    if not _glob(spark, matching):
-        return None
-    return matching if _glob(spark, f"{folder}/[^_.]*/*") else folder
 
+def read_direct_files(reader: DataFrameReader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """What a reader makes of the matching files directly in a folder, which Spark lists once.
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that ``write_folder`` has completed."""
-    markers = _glob(spark, f"{parent}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    Spark would take some subfolders for partitions and then skip the files beside them. So it is told
+    to look everywhere, and the deeper files are pruned by their paths before any is opened.
+    """
+    depth = urlparse(full_uri(spark, folder)).path.rstrip("/").count("/")
+    direct = rf"_metadata.file_path RLIKE r'^[^/]*(//[^/]*)?+(/[^/]+){{{depth + 1}}}$'"
+    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).where(direct)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -52,12 +80,6 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(**_CHECK_EVERY_ROW) if holds_files else writer
 
 
-def write_folder(rows: DataFrame, path: str) -> None:
-    """Write rows as one Parquet folder that is marked once it is complete."""
-    writer = parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.save(path, mode="overwrite")
-
-
 @contextmanager
 def folder_until_done(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a fresh folder under ``parent`` and remove it if, and only if, the block succeeds."""
@@ -92,7 +114,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    write_folder(rows, path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -101,11 +123,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or ()
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,25 +1,28 @@
 """Parquet tables that jobs replace, update or extend, and that survive a stopped job."""
 
+import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stormlake.functions import named
 from stormlake.sources import storage
 
-_SETTLED_MARKER = "_SETTLED"
-_WHOLE, _PARTITIONS = "whole", "partitions"
+_PLAN, _RETIRED, _COMPLETE = "_SWITCH", "_RETIRED", "_COMPLETE"
 
 
 @dataclass(frozen=True)
 class Table:
     """A Snappy Parquet table with a declared schema and one writer at a time.
 
-    An update reads the table that it changes. Its result is therefore first staged beside the
-    table, in ``<path>.staged``, and only then written over it. If the job stops in between, the
-    next update finishes that write before it starts, so no row is ever lost.
+    Every change is written once, beside the table in ``<path>.next``, so a write that fails leaves
+    the table as it was. Folders are then switched by renaming. If the job stops among those few
+    renames, the next change finishes them first. What a change replaces is kept under
+    ``<path>.replaced/<time>``, for the owner of the table to restore or expire.
 
     Rows are shuffled into files of even size, unless ``rebalance`` is off because they come so.
     """
@@ -40,47 +43,39 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table whole, including partitions that ``rows`` does not fill."""
-        for staged in self._unsettled():
-            self._settle(staged)
-        self._write(self.to_stored(rows), _WHOLE)
+        self.stage(rows)
+        self._switch()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fills, from rows that come from elsewhere."""
-        self._write(self.to_stored(rows), _PARTITIONS)
+    def stage(self, rows: DataFrame) -> None:
+        """Write rows beside the table, over what an earlier attempt left there. Readers see no change."""
+        self._finish_switch()
+        self._write(self.to_stored(rows))
 
     def merge(self, withdrawn: DataFrame, added: DataFrame) -> None:
         """Delete the rows that match ``withdrawn`` on all its columns, and insert ``added``.
 
-        Only the partitions that change are rewritten. Spark cannot overwrite a single partition
-        with nothing, so the whole table is rewritten if one of them becomes empty.
+        Only the partitions that change are rewritten, and one that becomes empty is gone.
         """
-        self._recover()
+        self._finish_switch()
         key, withdrawn, added = withdrawn.columns, withdrawn.distinct(), self.to_stored(added)
-        kept, scope = self._scan(), _WHOLE
-        if self.partition_by:
-            changed = self._changed_partitions(withdrawn, added)
-            if not changed:
-                return
-            if all(changed.values()):
-                kept, scope = kept.where(self._is_partition(changed)), _PARTITIONS
-        self._rewrite(kept.join(withdrawn, key, "left_anti").unionByName(added), scope)
+        kept, shrinking = self._scan(), None
+        if self.partition_by and self.exists():
+            shrinking = self._partitions_holding(withdrawn)
+            kept = kept.where(self._is_partition({*shrinking, *self._partitions_of(added)}))
+        self._write(kept.join(withdrawn, key, "left_anti").unionByName(added))
+        self._switch(None if shrinking is None else list(shrinking.values()))
 
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pool ``rows`` with the stored rows of their partitions and keep what ``resolve`` keeps.
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Pool ``rows`` with the stored rows of their partitions and keep what ``resolve`` keeps of each.
 
-        Returns the new content of those partitions. All other partitions are not even read.
+        All other partitions are not even read.
         """
-        self._recover()
+        self._finish_switch()
         rows = self.to_stored(rows)
-        if not self.exists():
-            self._write(resolve(rows), _PARTITIONS)
-            return self._scan()
-        touched = [row[0] for row in rows.selectExpr(self._partition_id).distinct().collect()]
-        if not touched:
-            return storage.no_rows(self.spark, self.schema)
-        in_touched = self._is_partition(touched)
-        self._rewrite(resolve(self._scan().where(in_touched).unionByName(rows)), _PARTITIONS)
-        return self._scan().where(in_touched)
+        if self.exists():
+            rows = self._scan().where(self._is_partition(self._partitions_of(rows))).unionByName(rows)
+        self._write(resolve(rows))
+        self._switch([] if self.exists() else None)
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """The rows as the files hold them."""
@@ -90,92 +85,147 @@ class Table:
         """Stored rows shuffled for writing: small partitions joined, large ones split evenly."""
         return stored.hint("rebalance", *self.partition_by) if self.rebalance else stored
 
+    @property
+    def staging(self) -> str:
+        """The folder into which the next change is written."""
+        return f"{self.path}.next"
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return storage.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        mode = "static" if scope == _WHOLE else "dynamic"
-        writer = storage.parquet_writer(self.balanced(rows)).option("partitionOverwriteMode", mode)
-        writer.save(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+    def _write(self, stored: DataFrame) -> None:
+        writer = storage.parquet_writer(self.balanced(stored)).option("partitionOverwriteMode", "static")
+        writer.save(self.staging, mode="overwrite", partitionBy=list(self.partition_by))
 
     @property
     def _partition_id(self) -> str:
-        return f"xxhash64({', '.join(self.partition_by)})"
+        return f"xxhash64(to_json(struct({', '.join(self.partition_by)})))"
 
     def _is_partition(self, partition_ids) -> str:
-        return f"{self._partition_id} IN ({', '.join(map(str, partition_ids))})"
-
-    def _changed_partitions(self, withdrawn: DataFrame, added: DataFrame) -> dict[int, bool]:
-        """For each partition that a merge changes, whether any row remains in it."""
-        key, partition = withdrawn.columns, f"{self._partition_id} AS partition_id"
-        stored = self._scan().selectExpr(partition, *key).distinct()
-        census = (
-            stored.join(withdrawn.selectExpr("*", "true AS gone"), key, "left")
-            .selectExpr("partition_id", "gone IS NOT NULL AS changes", "gone IS NULL AS remains")
-            .union(added.selectExpr(partition, "true", "true"))
-            .groupBy("partition_id")
-            .agg(*named(changes="any(changes)", remains="any(remains)"))
-        )
-        return {row.partition_id: row.remains for row in census.where("changes").collect()}
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staged"
-
-    def _rewrite(self, rows: DataFrame, scope: str) -> None:
-        with storage.folder_until_done(self.spark, self._staging, scope) as staged:
-            storage.write_folder(rows, staged)
-            self._publish(staged)
-
-    def _publish(self, staged: str) -> None:
-        scope = staged.rpartition("/")[2].partition("-")[0]
-        self._write(self.spark.read.schema(self.schema).parquet(staged), scope)
-        self._settle(staged)
-
-    def _recover(self) -> None:
-        for staged in self._unsettled():
-            self._publish(staged)
-
-    def _settle(self, staged: str) -> None:
-        storage.touch(self.spark, f"{staged}/{_SETTLED_MARKER}")
-
-    def _unsettled(self) -> list[str]:
-        folders = (
-            f"{self._staging}/{name}" for name in storage.finished_folders(self.spark, self._staging)
+        return f"{self._partition_id} IN ({', '.join(map(str, partition_ids))})" if partition_ids else "false"
+
+    def _partitions_of(self, stored: DataFrame) -> list[int]:
+        partitions = stored.select(*self.partition_by).distinct()
+        return [row[0] for row in partitions.selectExpr(self._partition_id).collect()]
+
+    def _partitions_holding(self, keys: DataFrame) -> dict[int, str]:
+        """The folder of each partition that has a row with one of these keys, by partition id."""
+        folder = f"substring_index(_metadata.file_path, '/', {-len(self.partition_by) - 1}) AS file"
+        stored = self._scan().selectExpr(*{*keys.columns, *self.partition_by}, folder).distinct()
+        holding = (
+            stored.join(keys, keys.columns, "left_semi").groupBy(*self.partition_by).agg({"file": "min"})
         )
-        return [f for f in folders if not storage.exists(self.spark, f"{f}/{_SETTLED_MARKER}")]
+        files = holding.selectExpr(self._partition_id, "`min(file)`").collect()
+        return {partition_id: unquote(file.rpartition("/")[0]) for partition_id, file in files}
+
+    def _staged_partitions(self) -> list[str]:
+        return storage.matching(self.spark, self.staging, "/".join(f"{name}=*" for name in self.partition_by))
+
+    def _switch(self, emptied: list[str] | None = None) -> None:
+        """Switch the staged rows in for the whole table, or for their partitions and the ``emptied``."""
+        plan = {
+            "archive": f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}",
+            "partitions": None if emptied is None else sorted({*emptied, *self._staged_partitions()}),
+        }
+        storage.write_note(self.spark, f"{self.staging}/{_PLAN}", json.dumps(plan))
+        self._finish_switch()
+
+    def _finish_switch(self) -> None:
+        """Carry out the noted switch, if any. Every step can be repeated."""
+        spark, staging = self.spark, self.staging
+        if not storage.exists(spark, f"{staging}/{_PLAN}"):
+            return
+        plan = json.loads(storage.read_note(spark, f"{staging}/{_PLAN}"))
+        archive = f"{self.path}.replaced/{plan['archive']}"
+        if plan["partitions"] is None:
+            if self.exists():
+                storage.move(spark, self.path, archive)
+            storage.move(spark, staging, self.path)
+            return
+        if not storage.exists(spark, f"{staging}/{_RETIRED}"):
+            for folder in plan["partitions"]:
+                if storage.exists(spark, f"{self.path}/{folder}"):
+                    storage.move(spark, f"{self.path}/{folder}", f"{archive}/{folder}")
+            storage.write_note(spark, f"{staging}/{_RETIRED}")
+        for folder in self._staged_partitions():
+            storage.move(spark, f"{staging}/{folder}", f"{self.path}/{folder}")
+        storage.move(spark, staging, f"{archive}/_notes")
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one folder per numbered batch.
+    """An append-only table of numbered batches, in folders named ``<first>-<last>``.
 
-    Readers see complete batches only, and writing a number again replaces that batch. A job that
-    stops and repeats its last batch therefore neither loses nor doubles rows.
+    Readers see complete batches only, and writing the latest number again replaces that batch. A
+    job that stops and repeats its last batch therefore neither loses nor doubles rows.
+
+    Each ``fan_in`` batches are compacted into one folder, each ``fan_in`` of those again, and so on,
+    with ``fold`` dropping what later rows make obsolete. After n batches, a row has been written
+    and a reader opens on the order of log n folders. Without ``fan_in`` nothing is compacted.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    fan_in: int | None = 16
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, rising."""
-        names = storage.finished_folders(self.spark, self.path)
-        return sorted(int(name.removeprefix("batch=")) for name in names)
+    def spans(self) -> list[tuple[int, int]]:
+        """The first and last batch of the fewest folders that hold all complete batches, rising."""
+        names = (
+            name.partition("/")[0] for name in storage.matching(self.spark, self.path, f"*-*/{_COMPLETE}")
+        )
+        stored = sorted(
+            (tuple(map(int, name.split("-"))) for name in names), key=lambda span: (span[0], -span[1])
+        )
+        spans = []
+        for first, last in stored:
+            if not spans or first > spans[-1][1]:
+                spans.append((first, last))
+        return spans
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store one batch."""
-        storage.write_folder(rows, self._folder(batch))
+        self.stage(batch, rows)
+        self.publish(batch)
+
+    def stage(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch that readers do not see yet, and read it back."""
+        self._write(batch, batch, rows.selectExpr("*", f"{batch}L AS batch"))
+        return self._read([(batch, batch)])
+
+    def publish(self, batch: int) -> None:
+        """Let readers see a staged batch, and compact the runs of batches that it completes."""
+        self._mark(batch, batch)
+        part = 1
+        while self.fan_in and (batch + 1) % (part * self.fan_in) == 0:
+            first = batch + 1 - part * self.fan_in
+            parts = [(start, start + part - 1) for start in range(first, batch + 1, part)]
+            if not all(storage.exists(self.spark, f"{self._folder(*span)}/{_COMPLETE}") for span in parts):
+                return
+            rows = self._read(parts)
+            self._write(first, batch, (self.fold(rows) if self.fold else rows).hint("rebalance"))
+            self._mark(first, batch)
+            part *= self.fan_in
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a number, with a ``batch`` column."""
+        rows = self._read(self.spans())
+        return rows if before is None else rows.where(f"batch < {before}")
+
+    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        folders = [self._folder(n) for n in self.batches() if before is None or n < before]
-        if not folders:
+        if not spans:
             return storage.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(self._folder(*span) for span in spans))
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        storage.parquet_writer(rows).save(self._folder(first, last), mode="overwrite")
+
+    def _mark(self, first: int, last: int) -> None:
+        storage.write_note(self.spark, f"{self._folder(first, last)}/{_COMPLETE}")
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/{first}-{last}"

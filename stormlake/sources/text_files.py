@@ -1,17 +1,27 @@
 """Track text as files: reading, numbering and writing lines."""
 
+import functools
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.functions import evaluated_once, named
 from stormlake.operators.ordered import Series
+from stormlake.sources.file_systems import connect
+from stormlake.sources.storage import full_uri
 
 # Spark reports file names URL-encoded, but leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS filename"
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS filename"
+_TEXT = r"replace(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\r', '\n')"
 
 
 def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     """One ``filename, value`` row per line of a text file, or of the matching files of a folder."""
-    return spark.read.text(path, pathGlobFilter=name_pattern).selectExpr(_FILE_NAME, "value")
+    return spark.read.text(path, pathGlobFilter=name_pattern).selectExpr(FILE_NAME, "value")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
@@ -20,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*")
     A large file is still read and numbered split by split, in parallel.
     """
     lines = spark.read.text(path, pathGlobFilter=name_pattern).selectExpr(
-        _FILE_NAME,
+        FILE_NAME,
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value",
@@ -30,8 +40,42 @@ def read_numbered_lines(spark: SparkSession, path: str, name_pattern: str = "*")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write the ``value`` of every line to text files in a new folder, in no particular order."""
-    lines.select("value").write.text(folder)
+    """Write the ``value`` of every line to text files in a new folder, in no particular order.
+
+    Readers drop a byte-order mark that opens a file. A line that starts with one therefore gets an
+    empty line before it, and reads the same wherever it lands.
+    """
+    lines.selectExpr(r"if(startswith(value, '\uFEFF'), concat('\n', value), value)").write.text(folder)
+
+
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write ``filename, line_no, value`` rows as text files of those names, on the executors.
+
+    A task streams one file at a time, which gets its name only when it is whole, so a repeated task
+    does no harm. A name must not contain a folder.
+    """
+    ordered = (
+        lines.select("filename", "line_no", "value")
+        .repartition("filename")
+        .sortWithinPartitions("filename", "line_no")
+    )
+    write = functools.partial(_write_files, full_uri(lines.sparkSession, folder))
+    ordered.mapInArrow(write, "filename string").write.format("noop").mode("append").save()
+
+
+def spread_lines(files: DataFrame, piece_chars: int = 1 << 22) -> DataFrame:
+    """The ``filename, value`` lines of ``filename, length, content`` rows, as ``lines_of`` cuts them.
+
+    A file longer than ``piece_chars`` is first cut at line ends, and its pieces go to different
+    tasks. All other content is read where it lies.
+    """
+    cut = rf"regexp_extract_all({_TEXT}, r'(?s).{{1,{piece_chars}}}+(?:(?<=\n)|[^\n]*+\n?)', 0)"
+    pieces = files.where(f"length > {piece_chars}").selectExpr(
+        "filename", f"posexplode({cut}) AS (piece, content)"
+    )
+    spread = pieces.repartition("filename", "piece").selectExpr("filename", "binary(content) AS content")
+    whole = files.where(f"length <= {piece_chars}").select("filename", "content")
+    return lines_of(whole.union(spread)).drop("line_no")
 
 
 def lines_of(files: DataFrame) -> DataFrame:
@@ -39,9 +83,25 @@ def lines_of(files: DataFrame) -> DataFrame:
 
     Content is read as UTF-8, bad bytes becoming U+FFFD. A line ends at LF, CRLF or CR.
     """
-    text = r"replace(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\r', '\n')"
-    pieces = files.select("filename", *named(pieces=evaluated_once(rf"split({text}, '\n')")))
+    pieces = files.select("filename", *named(pieces=evaluated_once(rf"split({_TEXT}, '\n')")))
     # Nothing follows the last line end, so the empty piece there is no line.
     whole_lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
     lines = pieces.selectExpr("filename", f"posexplode({whole_lines}) AS (position, value)")
     return lines.selectExpr("filename", "position + 1L AS line_no", "value")
+
+
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = connect(uri)
+    file_system.create_dir(folder)
+    lines = (
+        line for batch in batches for line in zip(batch["filename"].to_pylist(), batch["value"].to_pylist())
+    )
+    for name, own in groupby(lines, itemgetter(0)):
+        if "/" in name:
+            raise ValueError(f"{name!r} is not a file name")
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            for _, value in own:
+                stream.write(f"{value}\n".encode())
+        file_system.move(draft, f"{folder}/{name}")
+        yield pa.record_batch({"filename": [name]})

@@ -12,14 +12,17 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from stormlake import RawZone, Settings, run
+from stormlake import Lake, RawZone, Settings, build_lake, run
 from stormlake.operators import acquisition
+from stormlake.operators.scene_names import scene_files
+from stormlake.operators.scene_statistics import read_outcomes
 from stormlake.plans import acquire, workflows
 from stormlake.plans.equivalent_sql import statements
 from stormlake.sources import network
-from stormlake.sources.bucket import RemoteBucket, TableBucket
+from stormlake.sources.bucket import ListingError, RemoteBucket, TableBucket
 from stormlake.sources.inputs import OBJECTS, input_path
 from stormlake.sources.network import LiveNetwork, RecordedNetwork, RetryPolicy, try_url
+from stormlake.sources.rasters import NPZ
 from tests.brute_force import features, raw_files, scenes_in, sql_rows
 from tests.builders import archive, frame, numbered, observation, stored_file, write_inputs
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
@@ -92,12 +95,31 @@ def test_subfolders_of_the_raw_zone_neither_add_nor_hide_files(spark, tmp_path,
     assert rows_of(zone.files().select("path")) == [("raw/a.nc",)]
 
 
+def test_empty_and_hidden_scene_files_are_tried_too(spark, tmp_path):
+    folder = tmp_path / "raw zone+é"
+    folder.mkdir()
+    for name in ("a.nc", "_b.nc", ".c.nc", "_notes.txt"):
+        (folder / name).write_bytes(archive(CMI=[1, 2]))
+    (folder / "empty.nc").touch()
+    outcomes = read_outcomes(scene_files(RawZone(spark, str(folder)).files()), NPZ)
+    readable = outcomes.select("filename", "valid")
+    assert_same_rows(readable, [("a.nc", True), ("_b.nc", True), (".c.nc", True), ("empty.nc", False)])
+
+
+def test_a_rebuild_from_an_emptied_track_file_empties_the_table(spark, tmp_path):
+    zone, lake = RawZone(spark, str(tmp_path)), Lake(spark, str(tmp_path / "lake"))
+    (tmp_path / "a.txt").write_text(observation())
+    assert rows_of(build_lake(zone, lake)) == [("tracks", "HU", 1, 70, None, None)]
+    (tmp_path / "a.txt").write_text("")
+    assert rows_of(build_lake(zone, lake)) == []
+
+
 @pytest.fixture
 def remote_bucket(spark, tmp_path):
     for key in KEYS:
         (tmp_path / "bucket" / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "bucket" / key).write_text(key)
-    return RemoteBucket(spark, (tmp_path / "bucket").as_uri())
+    return RemoteBucket(spark, (tmp_path / "bucket").as_uri(), retry=NO_PAUSE)
 
 
 @pytest.mark.parametrize("prefix", ["", "p/2023/24", "p/2023/240/12/", "p/2023/240/12/b", "missing/"])
@@ -108,12 +130,38 @@ def test_a_remote_listing_matches_a_literal_prefix_at_any_depth(remote_bucket, p
 
 def test_remote_objects_land_unchanged_and_only_once(spark, remote_bucket, tmp_path):
     zone = RawZone(spark, str(tmp_path / "raw"))
-    for _ in range(2):
-        workflows.download_scenes(remote_bucket, zone, "p/2023/24", 2)
+    transfers = [workflows.download_scenes(remote_bucket, zone, "p/2023/24", 2).count() for _ in range(2)]
+    assert transfers == [2, 0]
     expected = [("raw/b.nc", KEYS[0].encode(), KEYS[0]), ("raw/a.gz", KEYS[1].encode(), KEYS[1])]
     assert_same_rows(zone.files().select("path", "content", "source"), expected)
 
 
+def test_an_object_that_vanishes_is_reported_and_the_others_land(spark, remote_bucket, tmp_path):
+    for n in range(10):
+        (tmp_path / f"bucket/hour-{n}.nc").write_text("made up")
+    listing = remote_bucket.listing("hour-")
+    (tmp_path / "bucket/hour-4.nc").unlink()
+    stale = SimpleNamespace(listing=lambda prefix: listing, transfer=remote_bucket.transfer)
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    transfers = workflows.download_scenes(stale, zone, "hour-", 10)
+    assert rows_of(
+        transfers.where("error LIKE 'FileNotFoundError%'").select("object_key")
+    ) == [("hour-4.nc",)]
+    assert_same_rows(zone.files().select("path"), [(f"raw/hour-{n}.nc",) for n in range(10) if n != 4])
+
+
+def test_a_bucket_that_cannot_be_listed_says_so(spark):
+    with pytest.raises(ListingError):
+        RemoteBucket(spark, "nowhere://bucket").listing()
+
+
+def test_a_run_fails_if_it_cannot_store_what_it_downloads(spark, remote_bucket, tmp_path):
+    (tmp_path / "blocked").write_text("a file where a folder is needed")
+    folders = {name: str(tmp_path / name) for name in ("raw", "lake")}
+    with pytest.raises(Exception, match="blocked"):
+        run(spark, Settings(**folders, landing=str(tmp_path / "blocked"), bucket=remote_bucket.uri))
+
+
 def test_large_files_land_in_small_row_groups(spark, configure, tmp_path):
     configure("parquet.block.size", 100_000)
     noise = random.Random(0)

@@ -1,10 +1,10 @@
 """Stored tables through stopped jobs, the table of fixes, and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from stormlake.sources import storage
 from stormlake.sources.fix_store import FixStore
@@ -26,10 +26,33 @@ def table(spark, tmp_path):
     return table
 
 
-def test_a_rebuild_whose_input_fails_leaves_the_old_table(spark, table):
-    with pytest.raises(PySparkException, match="broken input"):
-        table.replace(spark.range(1).selectExpr("id", "string(raise_error('broken input')) AS part"))
-    assert table.read().count() == 3
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("rebalance", [True, False])
+def test_a_write_that_fails_leaves_the_old_table(spark, configure, table, adaptive, rebalance):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    table = replace(table, rebalance=rebalance)
+    failing = spark.range(0, 90, 1, 3).selectExpr(
+        "int(id)", "if(id < 80, 'a', raise_error('broken input')) AS part"
+    )
+    for change in (table.replace, lambda rows: table.merge(rows.select("id").limit(1), rows)):
+        with pytest.raises(Exception, match="broken input"):
+            change(failing)
+        assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "b")])
+
+
+def test_a_merge_writes_its_rows_once_and_drops_an_emptied_partition(spark, table, monkeypatch):
+    odd, writes, write = "a/b %+é", [], Table._write
+    table.replace(frame(spark, ROWS, [(1, "a"), (2, odd), (3, None)]))
+    monkeypatch.setattr(Table, "_write", lambda self, rows: writes.append(write(self, rows)))
+    table.merge(frame(spark, "id int", [(2,), (3,)]), frame(spark, ROWS, [(4, "a")]))
+    assert_same_rows(table.read(), [(1, "a"), (4, "a")])
+    assert len(writes) == 1 and [folder.name for folder in Path(table.path).glob("part=*")] == ["part=a"]
+
+
+def test_what_a_rebuild_replaces_can_be_restored(spark, table):
+    table.replace(frame(spark, ROWS, []))
+    (archive,) = Path(f"{table.path}.replaced").iterdir()
+    assert table.read().count() == 0 and replace(table, path=str(archive)).read().count() == 3
 
 
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, table):
@@ -39,15 +62,18 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, table):
     assert part_files(table, "part=b") == untouched
 
 
-def test_a_merge_that_stops_while_it_overwrites_loses_no_row(spark, table, monkeypatch):
-    write, withdrawn, added = Table._write, frame(spark, "id int", [(3,)]), frame(spark, ROWS, [(3, "a")])
+@pytest.mark.parametrize("renames", range(6))
+def test_a_merge_that_stops_while_it_switches_loses_no_row(spark, table, monkeypatch, renames):
+    move, withdrawn, added = storage.move, frame(spark, "id int", [(3,)]), frame(spark, ROWS, [(3, "a")])
+    allowed = iter(range(renames))
 
-    def stop_after_clearing(self, rows, scope):
-        write(self, rows.limit(0), scope)
-        raise KeyboardInterrupt
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_write", stop_after_clearing)
+        patch.setattr(storage, "move", move_or_stop)
         table.merge(withdrawn, added)
     table.merge(withdrawn, added)
     assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "a")])
@@ -58,11 +84,19 @@ def test_a_batch_log_shows_each_complete_batch_once(spark, tmp_path):
     assert rows_of(log.read()) == []
     for batch, row_id in ((0, 1), (1, 2), (1, 3)):
         log.write(batch, frame(spark, ROWS, [(row_id, "a")]))
-    (tmp_path / "batch=2").mkdir()
+    log.stage(2, frame(spark, ROWS, [(4, "a")]))
     assert_same_rows(log.read(), [(1, "a", 0), (3, "a", 1)])
     assert rows_of(log.read(before=1)) == [(1, "a", 0)]
 
 
+def test_a_batch_log_compacts_in_tiers_and_can_repeat_a_batch(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), ROWS, fan_in=2)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        log.write(batch, frame(spark, ROWS, [(batch, "a")]))
+    assert log.spans() == [(0, 3), (4, 5), (6, 6)]
+    assert_same_rows(log.read(), [(batch, "a", batch) for batch in range(7)])
+
+
 def test_corrections_win_in_any_order_and_unusable_reports_are_set_aside(spark, tmp_path):
     original = [report(1, 1, START), report(2, 1, START + 6 * HOUR), report(3, None, START)]
     corrections = [report(4, 1, START, max_wind_knots=-99), report(5, 1, START, time="2400")]
