@@ -7,7 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stormlake.sources.storage import parquet_writer
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# State on the executors' disks instead of their heaps, of which each batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -30,18 +36,18 @@ class Inbox:
         return reader.parquet(self.folder)
 
 
-def catch_up_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+def catch_up_session(spark: SparkSession, large_state: bool = False) -> SparkSession:
     """A session with the caller's settings, tuned for streams that catch up and stop.
 
-    A stream keeps the number of state partitions that it first starts with, and each one writes
-    files in every batch, so the number should fit the data. The caller's shuffle setting is its
-    limit. Batches without data are turned off: they would only expire state, as the next run does.
+    Batches without data are turned off: they would only expire state, as the next run does. Streams
+    whose state grows with their history need ``large_state``, from their first run on.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if session.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
-    session.conf.set(_PARTITIONS, min(max(state_partitions, 1), int(spark.conf.get(_PARTITIONS))))
+    for key, value in LARGE_STATE.items() if large_state else ():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     return session
 

@@ -1,8 +1,10 @@
 """The streaming jobs. Each takes streams and a place to store, and returns an unstarted writer."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,12 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from stormlake.functions import named
 from stormlake.functions.times import period_number, shifted, utc_date
 from stormlake.functions.wind import CATEGORY_FLOORS
-from stormlake.operators.fixes import FIX_KEY, IS_USABLE, parse_reports
+from stormlake.operators.fixes import FIX_KEY, IS_USABLE, current_fixes, newest_reports, parse_reports
 from stormlake.operators.scene_names import scene_files
 from stormlake.operators.scene_statistics import scene_features
 from stormlake.operators.track_summaries import records_and_peak
 from stormlake.operators.track_text import clean_tracks
-from stormlake.sources.fix_store import FixStore
 from stormlake.sources.lake import TrackTable
 from stormlake.sources.rasters import SceneFormat
 from stormlake.sources.stored import BatchLog, Table
@@ -29,6 +30,7 @@ PAIRS_SCHEMA = (
     "report_id bigint, scene_id bigint, storm_id bigint, band int, "
     "observed_at timestamp, scanned_at timestamp, ready_at timestamp"
 )
+_LATEST_FIX = ("observed_at", "report_id", "status", "lat", "lon", "max_wind_knots")
 
 
 def append_tracks(lines: DataFrame, table: TrackTable) -> DataStreamWriter:
@@ -64,7 +66,7 @@ def append_report_scene_pairs(
         raise ValueError("reports and scans are paired within less than a day")
     usable = parse_reports(reports).where(IS_USABLE).select(*FIX_KEY, "report_id", "received_at")
     timely_reports = (
-        _in_time(usable, "observed_at", late_after)
+        _in_time(_fewer_copies(usable), "observed_at", late_after)
         .dropDuplicates(["report_id", "observed_at"])
         .selectExpr("*", f"{period_number('observed_at', 2 * within)} AS slot")
     )
@@ -94,51 +96,44 @@ def append_report_scene_pairs(
 class StormState:
     """Each storm's latest fix, number of fixes and peak wind, from a feed in any order.
 
-    A correction can lower a peak, so all fixes are kept, in a ``FixStore``. After each batch the
-    state is stored anew for the periods that changed, one row per storm and period.
+    A correction can lower a peak, so all fixes are kept. A batch appends its own and reads nothing;
+    compaction drops the superseded ones, and reading resolves the rest.
     """
 
     spark: SparkSession
     root: str
-    period: str = "year"
+    fan_in: int = 16
 
     def maintain(self, reports: DataFrame) -> DataStreamWriter:
         """Apply every batch of a stream of reports."""
-        return reports.writeStream.foreachBatch(self._apply)
+
+        def append(batch: DataFrame, batch_no: int) -> None:
+            self._log.write(batch_no, current_fixes(batch).select("storm_id", *_LATEST_FIX))
+
+        return reports.writeStream.foreachBatch(append)
 
     def read(self) -> DataFrame:
         """One row per storm."""
-        states = self._table.read().groupBy("storm_id").agg(
-            *named(
-                latest="max_by(latest, latest.observed_at)",
-                fix_count="sum(fix_count)",
-                peak_wind="max(peak_wind)",
-            )
-        )
-        return states.select("storm_id", "latest.*", "fix_count", "peak_wind")
-
-    def _apply(self, reports: DataFrame, batch_no: int) -> None:
-        fixes = FixStore(self.spark, self.root, self.period).apply(batch_no, reports)
-        latest = "max_by(struct(observed_at, report_id, status, lat, lon, max_wind_knots), observed_at)"
+        latest = f"max_by(struct({', '.join(_LATEST_FIX)}), observed_at)"
         measures = named(latest=latest, fix_count="count(*)", peak_wind="max(max_wind_knots)")
-        self._table.replace_partitions(fixes.groupBy("storm_id", "period").agg(*measures))
+        states = newest_reports(self._log.read()).groupBy("storm_id").agg(*measures)
+        return states.select("storm_id", "latest.*", "fix_count", "peak_wind")
 
     @property
-    def _table(self) -> Table:
+    def _log(self) -> BatchLog:
         schema = (
-            "storm_id bigint, latest struct<observed_at: timestamp, report_id: bigint, "
-            "status: string, lat: double, lon: double, max_wind_knots: int>, "
-            "fix_count bigint, peak_wind int, period date"
+            "storm_id bigint, observed_at timestamp, report_id bigint, status string, "
+            "lat double, lon double, max_wind_knots int"
         )
-        return Table(self.spark, f"{self.root}/state", schema, ("period",))
+        return BatchLog(self.spark, self.root, schema, self.fan_in, fold=newest_reports)
 
 
 @dataclass(frozen=True)
 class DailyBasinPeaks:
     """Per basin and day of observation: reports in time, their peak wind, and reports too late.
 
-    A redelivery may come at any time, so the stream remembers every report id. Each batch stores
-    what it adds under its own number, and reading sums those.
+    A redelivery may come at any time, so the stream remembers every report id, and needs a
+    session with ``inbox.LARGE_STATE``. Each batch appends what it adds, and reading sums those.
     """
 
     spark: SparkSession
@@ -147,7 +142,7 @@ class DailyBasinPeaks:
 
     def maintain(self, reports: DataFrame, storms: DataFrame) -> DataStreamWriter:
         """Count a stream of reports; a storm without a registered basin counts as ``UNKNOWN``."""
-        first_deliveries = (
+        deliveries = (
             parse_reports(reports)
             .where("observed_at IS NOT NULL")
             .selectExpr(
@@ -157,7 +152,6 @@ class DailyBasinPeaks:
                 f"received_at > {shifted('observed_at', self.late_after)} AS is_late",
                 "max_wind_knots",
             )
-            .dropDuplicates(["report_id"])
         )
 
         def add(batch: DataFrame, batch_no: int) -> None:
@@ -171,55 +165,60 @@ class DailyBasinPeaks:
             located = per_storm.join(storms.select("storm_id", "basin"), "storm_id", "left")
             self._log.write(batch_no, self._totals(located.fillna({"basin": "UNKNOWN"})))
 
-        return first_deliveries.writeStream.foreachBatch(add)
+        return _fewer_copies(deliveries).dropDuplicates(["report_id"]).writeStream.foreachBatch(add)
 
     def read(self) -> DataFrame:
         """One row per basin and day."""
         return self._totals(self._log.read())
 
     @staticmethod
-    def _totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("basin", "observed_on").agg(
-            *named(report_count="sum(report_count)", late_count="sum(late_count)", max_wind="max(max_wind)")
-        )
+    def _totals(counts: DataFrame, **more: str) -> DataFrame:
+        sums = named(report_count="sum(report_count)", late_count="sum(late_count)")
+        return counts.groupBy("basin", "observed_on").agg(*sums, *named(max_wind="max(max_wind)", **more))
 
     @property
     def _log(self) -> BatchLog:
         schema = "basin string, observed_on date, report_count bigint, late_count bigint, max_wind int"
-        return BatchLog(self.spark, self.root, schema)
+        return BatchLog(
+            self.spark, self.root, schema, fold=lambda counts: self._totals(counts, batch="max(batch)")
+        )
 
 
 @dataclass(frozen=True)
 class CategoryAlerts:
     """One alert for the first report that shows a storm at or above each hurricane category.
 
-    Reports must come in order of their ids. The stored alerts are the only state: a batch appends
-    those that no earlier batch has raised, and nothing withdraws one.
+    Reports must come in order of their ids. The state is one row per alert, which wants a session
+    with ``inbox.LARGE_STATE``. A batch appends the alerts that are new, and nothing withdraws one.
     """
 
     spark: SparkSession
     root: str
+    fan_in: int = 16
 
     def maintain(self, reports: DataFrame) -> DataStreamWriter:
         """Watch a stream of reports."""
-        return reports.writeStream.foreachBatch(self._raise_alerts)
-
-    def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self._log.read().drop("batch")
-
-    def _raise_alerts(self, reports: DataFrame, batch_no: int) -> None:
-        key, details = ["storm_id", "category"], ("report_id", "received_at", "observed_at", "max_wind_knots")
+        details = ("report_id", "received_at", "observed_at", "max_wind_knots")
         floors = ", ".join(f"'{name}', {floor}" for name, floor in CATEGORY_FLOORS.items())
-        first_reports = (
+        # In a stream the current time is that of the batch, also when the batch is repeated.
+        batch_time, is_new = "current_timestamp() AS batch_time", "min(batch_time) = max(batch_time)"
+        new_alerts = (
             parse_reports(reports)
             .where(f"{IS_USABLE} AND max_wind_knots >= {min(CATEGORY_FLOORS.values())}")
-            .selectExpr("*", f"explode(map({floors})) AS (category, floor_knots)")
+            .selectExpr("*", batch_time, f"explode(map({floors})) AS (category, floor_knots)")
             .where("max_wind_knots >= floor_knots")
-            .groupBy(*key)
-            .agg(*named(**{column: f"min_by({column}, report_id)" for column in details}))
+            .groupBy("storm_id", "category")
+            .agg(*named(is_new=is_new, **{column: f"min_by({column}, report_id)" for column in details}))
+            .where("is_new")
+            .drop("is_new")
         )
-        self._log.write(batch_no, first_reports.join(self._log.read(before=batch_no), key, "anti"))
+        return new_alerts.writeStream.outputMode("update").foreachBatch(
+            lambda rows, n: self._log.write(n, rows)
+        )
+
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self._log.read().drop("batch")
 
     @property
     def _log(self) -> BatchLog:
@@ -227,7 +226,7 @@ class CategoryAlerts:
             "storm_id bigint, category string, report_id bigint, received_at timestamp, "
             "observed_at timestamp, max_wind_knots int"
         )
-        return BatchLog(self.spark, self.root, schema)
+        return BatchLog(self.spark, self.root, schema, self.fan_in)
 
 
 def _append(rows: DataFrame, table: Table) -> DataStreamWriter:
@@ -236,6 +235,16 @@ def _append(rows: DataFrame, table: Table) -> DataStreamWriter:
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 
+def _fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each task. A stream's own deduplication sends every copy to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _in_time(rows: DataFrame, time: str, late_after: timedelta) -> DataFrame:
     """The rows that did not arrive late, under a watermark on ``time`` that none of them can miss.
 

@@ -64,7 +64,7 @@ def stream_daily_basin_peaks(spark: SparkSession, data_dir: str, batches: int =
     work, storms = scratch_folder(spark, "stream"), read_input(spark, data_dir, "storms")
     peaks = jobs.DailyBasinPeaks(spark, f"{work}/peaks")
     deliveries = _in_order(spark, data_dir, "storm_reports", _ARRIVAL, batches)
-    _replay(work, lambda reports: peaks.maintain(reports, storms), storm_reports=deliveries)
+    _replay(work, lambda reports: peaks.maintain(reports, storms), large_state=True, storm_reports=deliveries)
     return peaks.read()
 
 
@@ -73,7 +73,7 @@ def stream_category_alerts(spark: SparkSession, data_dir: str, batches: int = BA
     work = scratch_folder(spark, "stream")
     alerts = jobs.CategoryAlerts(spark, f"{work}/alerts")
     deliveries = _in_order(spark, data_dir, "storm_reports", "report_id", batches)
-    _replay(work, alerts.maintain, storm_reports=deliveries)
+    _replay(work, alerts.maintain, large_state=True, storm_reports=deliveries)
     return alerts.read()
 
 
@@ -92,11 +92,11 @@ def stream_report_scene_pairs(spark: SparkSession, data_dir: str, batches: int =
     return table.read()
 
 
-def _replay(work: str, job: Callable[..., DataStreamWriter], **tables: list[DataFrame]) -> None:
+def _replay(
+    work: str, job: Callable[..., DataStreamWriter], large_state: bool = False, **tables: list[DataFrame]
+) -> None:
     """Deliver the next batch of each table and run ``job`` on their streams, until none is left."""
-    # The state gets as many partitions as the input has splits.
-    first_batch = next(iter(tables.values()))[0]
-    session = catch_up_session(first_batch.sparkSession, first_batch.rdd.getNumPartitions())
+    session = catch_up_session(next(iter(tables.values()))[0].sparkSession, large_state)
     inboxes = [Inbox(session, f"{work}/inbox/{name}", SCHEMAS[name]) for name in tables]
     writer = None
     for arrivals in zip(*tables.values()):
