@@ -61,27 +61,35 @@ def gale_swaths(fixes: DataFrame) -> DataFrame:
     )
 
 
-def encounters(fixes: DataFrame, storms: DataFrame, within_km: float = 1000) -> DataFrame:
+def encounters(
+    fixes: DataFrame, storms: DataFrame, within_km: float = 1000, storms_per_block: int = 256
+) -> DataFrame:
     """Pairs of storms of one catalog that had fixes at the same time within a distance.
 
     Only storms in neighbouring cells of a three-dimensional grid are compared. That grid has no
-    seam at 180 degrees and no crowding at the poles.
+    seam at 180 degrees and no crowding at the poles. The storms of a crowded catalog and time are
+    dealt into blocks, each of which meets the others in a task of its own.
     """
-    placed = (
-        fixes.where("lat IS NOT NULL")
-        .join(storms.select("storm_id", "catalog_id"), "storm_id")
-        .selectExpr(
-            "*", f"array({', '.join(_earth_vector('lat', 'lon'))}) AS point", f"{3 * within_km}D AS side"
-        )
-    )
     moment = ["catalog_id", "observed_at"]
+    known = fixes.where("lat IS NOT NULL").select("storm_id", "observed_at", "lat", "lon")
+    known = materialize(known.join(storms.select("storm_id", "catalog_id"), "storm_id"), "positions")
+    crowds = known.groupBy(*moment).count().where("count > 1")
+    placed = known.join(crowds, moment).selectExpr(
+        "*",
+        f"ceil(count / {storms_per_block}) AS blocks",
+        f"array({', '.join(_earth_vector('lat', 'lon'))}) AS point",
+        f"{2 * within_km}D AS side",
+    )
 
-    def as_side(name: str) -> DataFrame:
+    def as_side(name: str, block: str) -> DataFrame:
         own = (f"storm_id AS storm_{name}", f"lat AS lat_{name}", f"lon AS lon_{name}")
-        return placed.selectExpr(*moment, "point", "side", *own)
+        return placed.selectExpr(*moment, "point", "side", *own, f"{block} AS block")
 
+    probes = as_side("a", "explode(sequence(0L, blocks - 1))")
     meetings = (
-        join_within_reach(as_side("a"), as_side("b"), moment, 3, f"{within_km}D")
+        join_within_reach(
+            probes, as_side("b", "pmod(xxhash64(storm_id), blocks)"), [*moment, "block"], 3, f"{within_km}D"
+        )
         .where("storm_a < storm_b")
         .selectExpr("*", f"{distance_km('lat_a', 'lon_a', 'lat_b', 'lon_b')} AS km")
         .where(f"km <= {within_km}")

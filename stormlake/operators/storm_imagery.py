@@ -23,6 +23,8 @@ from stormlake.operators.tiles import (
     valid_cells,
 )
 from stormlake.operators.timeline import nearest_in_time, value_before, with_lookups
+from stormlake.sources.in_place import join_in_place
+from stormlake.sources.storage import materialize
 
 MATCH_TOLERANCE = timedelta(hours=3)
 SCAN_KEY = ("storm_id", "scanned_at")
@@ -184,14 +186,13 @@ def successive_scans(scenes: DataFrame, longest_gap: timedelta) -> DataFrame:
 def _compare_scenes(pairs: DataFrame, tiles: DataFrame, key: tuple[str, ...], **measures: str) -> DataFrame:
     """Aggregate ``base`` and ``difference``, other minus base, over the cells valid in both scenes.
 
-    One shuffle lines up the tiles of each pair and drops their copies. A pair without shared cells
-    still gives a row.
+    Tiles of other scenes are dropped where they are read. One shuffle then lines up the tiles of each
+    pair and drops their copies. A pair without shared cells still gives a row.
     """
-    pair = f"struct({', '.join(key)}) AS pair"
-    members = pairs.selectExpr(pair, "stack(2, base_id, true, other_id, false) AS (member_id, is_base)")
-    whole = tiles.where(IS_WHOLE).withColumnRenamed("scene_id", "member_id")
+    pairs = materialize(pairs.selectExpr(f"struct({', '.join(key)}) AS pair", "base_id", "other_id"), "pairs")
+    members = pairs.selectExpr("pair", "stack(2, base_id, true, other_id, false) AS (scene_id, is_base)")
     aligned = (
-        members.join(whole, "member_id", "left")
+        join_in_place(tiles.where(IS_WHOLE), members, ["scene_id"], "inner")
         .groupBy("pair", "tile_row", "tile_col")
         .agg(
             *named(
@@ -201,8 +202,9 @@ def _compare_scenes(pairs: DataFrame, tiles: DataFrame, key: tuple[str, ...], **
         )
     )
     cells = (
-        aligned.selectExpr("pair.*", "other_cmi", "posexplode_outer(base_cmi) AS (entry_no, entry)")
+        aligned.selectExpr("pair.*", "other_cmi", "posexplode(base_cmi) AS (entry_no, entry)")
         .selectExpr(*key, f"{finite('entry')} AS base", "get(other_cmi, entry_no) AS other_entry")
         .selectExpr(*key, "base", f"{finite('other_entry')} - base AS difference")
     )
-    return cells.groupBy(*key).agg(*named(shared_cells="count(difference)", **measures))
+    without_cells = pairs.selectExpr("pair.*", "double(NULL) AS base", "double(NULL) AS difference")
+    return cells.union(without_cells).groupBy(*key).agg(*named(shared_cells="count(difference)", **measures))
