@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from stormlake.functions.times import utc_date
-from stormlake.operators.fixes import FIX_KEY, STORM_TIMELINE
+from stormlake.operators.fixes import FIX_KEY, QUADRANTS, STORM_TIMELINE
 
-# What the format writes for a missing wind, pressure and name.
-_NO_WIND, _NO_PRESSURE, _NO_NAME = -99, -999, "UNNAMED"
+# What the format writes for a missing wind, pressure, radius and name.
+_NO_WIND, _NO_PRESSURE, _NO_RADIUS, _NO_NAME = -99, -999, -999, "UNNAMED"
 _STORM_CODE = r"""concat(
     if(basin RLIKE r'^[A-Z]{2}\z', basin, 'XX'),
     if(storm_id BETWEEN 0 AND 9, '0', ''),
@@ -31,6 +31,7 @@ def as_track_lines(fixes: DataFrame, storms: DataFrame) -> DataFrame:
         _degrees_text("lon", "E", "W"),
         f"string(coalesce(max_wind_knots, {_NO_WIND}))",
         f"string(coalesce(min_pressure_mb, {_NO_PRESSURE}))",
+        *(f"string(if(gale_{quadrant} >= 0, gale_{quadrant}, {_NO_RADIUS}))" for quadrant in QUADRANTS),
     )
     observations = fixes.selectExpr(*FIX_KEY, f"concat_ws(', ', {', '.join(fields)}) AS observation")
     counted = STORM_TIMELINE.with_cumulative_weight(observations, "1")

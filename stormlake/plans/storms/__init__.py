@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormlake.operators import climatology, feed_health, storm_geometry, storm_history, track_export
 from stormlake.operators.batches import cut_points, split_at
 from stormlake.operators.fixes import current_fixes, parse_reports
+from stormlake.sources import text_files
 from stormlake.sources.fix_store import FixStore
 from stormlake.sources.inputs import read_input
 from stormlake.sources.storage import scratch_folder
@@ -30,8 +31,10 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current fixes as best-track text, one file per storm, which the track jobs can read."""
-    return track_export.as_track_lines(*_fixes_and_storms(spark, data_dir))
+    """Write the current fixes as best-track text, one file per storm, and read those files back."""
+    folder = scratch_folder(spark, "export")
+    text_files.write_files(track_export.as_track_lines(*_fixes_and_storms(spark, data_dir)), folder)
+    return text_files.read_numbered_lines(spark, folder)
 
 
 def storm_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stormlake import Lake
-from stormlake.operators import track_summaries, track_text
+from stormlake.operators import track_export, track_summaries, track_text
+from stormlake.operators.fixes import current_fixes
 from stormlake.plans import storms, tracks, workflows
 from stormlake.sources import text_files
 from stormlake.sources.inputs import LINES
 from stormlake.sources.lake import TrackTable
 from stormlake.sources.storage import materialize
 from tests.brute_force import sql_rows, within_rank_error
-from tests.builders import frame, numbered, observation
+from tests.builders import HOUR, START, frame, numbered, observation, report, write_inputs
 from tests.comparison import assert_same_rows, rows_of
 
 # A made-up storm whose lines are damaged on purpose, each with why it is rejected, if it is.
@@ -143,6 +144,29 @@ def test_exported_fixes_read_back_as_they_were(spark, data_dir):
     assert rows_of(audit) == sql_rows(data_dir, "SELECT true, count(*) FROM fixes")
 
 
+def test_an_export_is_one_ordered_file_per_storm_with_its_gale_radii(spark, tmp_path):
+    radii = {"ne": 120, "se": 0, "sw": -5, "nw": None}
+    reports = [
+        report(1, 7, START + 6 * HOUR, gale_radii=radii),
+        report(2, 7, START, -12.5, 170.0),
+        report(3, 8, START),
+    ]
+    register = frame(spark, "storms", [(7, 1, "AL", 2023, "ANNA")])
+    lines = track_export.as_track_lines(current_fixes(frame(spark, "storm_reports", reports)), register)
+    text_files.write_files(lines, str(tmp_path))
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["AL072023.txt", "XX080000.txt"]
+    assert (tmp_path / "AL072023.txt").read_text().splitlines() == [
+        "AL072023, ANNA, 2,",
+        "20230801, 0000, , HU, 12.5S, 170.0E, 70, 980, -999, -999, -999, -999",
+        "20230801, 0600, , HU, 20.0N, 60.0W, 70, 980, 120, 0, -999, -999",
+    ]
+
+
+def test_a_byte_order_mark_rejects_its_line_wherever_that_lands(spark, tmp_path):
+    data = write_inputs(tmp_path, track_lines=numbered("a.txt", [f"\ufeff{observation()}", observation()]))
+    assert tracks.track_etl(spark, data).count() == 1
+
+
 def test_wind_quantiles_stay_within_their_rank_error(spark, data_dir):
     winds = defaultdict(list)
     for status, date, wind in sql_rows(data_dir, "SELECT status, date, max_wind_knots FROM clean_lines"):
