@@ -33,7 +33,9 @@ def without_boilerplate(pages: list[tuple], max_ratio: float, min_pages: int) ->
         count = containing[host, line.strip(" \t\r")]
         return host is None or count < min_pages or count / totals[host] <= max_ratio
 
-    return [text and "\n".join(line for line in text.split("\n") if stays(host, line)) for host, text in pages]
+    return [
+        text and "\n".join(line for line in text.split("\n") if stays(host, line)) for host, text in pages
+    ]
 
 
 def without_repeats(texts: list[str | None], size: int) -> list[tuple[list, bytes]]:
@@ -53,7 +55,11 @@ def without_repeats(texts: list[str | None], size: int) -> list[tuple[list, byte
 
 def pattern_secrets(text: str | None) -> list[tuple[int, str, int]]:
     """``start, kind, end`` of what the three fixed patterns find, in order."""
-    kinds = [("assign", f"(?ai){ASSIGNMENT}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", f"(?ai){ASSIGNMENT}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(kinds)

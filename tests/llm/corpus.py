@@ -29,8 +29,32 @@ ODD_TEXTS = [
 
 # Names that the operators use for their results or on the way there.
 CLASHING = (
-    *("score", "clean_text", "n_tokens", "n_words", "secrets", "token_ids", "kept_bytes", "lang_pred", "label"),
-    *("row", "page", "key", "data", "document", "host", "salt", "hashes", "line", "lines", "words", "whole", "spans"),
+    *(
+        "score",
+        "clean_text",
+        "n_tokens",
+        "n_words",
+        "secrets",
+        "token_ids",
+        "kept_bytes",
+        "lang_pred",
+        "label",
+    ),
+    *(
+        "row",
+        "page",
+        "key",
+        "data",
+        "document",
+        "host",
+        "salt",
+        "hashes",
+        "line",
+        "lines",
+        "words",
+        "whole",
+        "spans",
+    ),
 )
 
 
@@ -49,17 +73,22 @@ def edited(text: str, seed: int, words: int) -> str:
     return " ".join(parts)
 
 
-def documents(spark: SparkSession, texts: list, ids: list | None = None, sources: list | None = None) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list, ids: list | None = None, sources: list | None = None
+) -> DataFrame:
     """A table like ``documents``, by default numbered from 0 and all from one source."""
     rows = zip(ids or range(len(texts)), texts, sources or ["site"] * len(texts))
     return spark.createDataFrame(
-        [(doc_id, text, None, source, text and len(text) or 0) for doc_id, text, source in rows], SCHEMAS["documents"]
+        [(doc_id, text, None, source, text and len(text) or 0) for doc_id, text, source in rows],
+        SCHEMAS["documents"],
     )
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
     """Odd texts, a very long one, a repeated row, a repeated id, null ids and a row of nulls."""
-    texts = [*ODD_TEXTS, prose(1, 40_000), prose(2, 80), prose(2, 80), prose(3, 80), prose(4, 80), prose(5, 80)]
+    texts = [
+        *ODD_TEXTS, prose(1, 40_000), prose(2, 80), prose(2, 80), prose(3, 80), prose(4, 80), prose(5, 80)
+    ]
     ids = [*range(len(ODD_TEXTS) + 1), 100, 100, 100, None, None]
     nulls = spark.createDataFrame([(None,) * 5], SCHEMAS["documents"])
     return documents(spark, texts, ids).union(nulls)

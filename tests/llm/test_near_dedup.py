@@ -25,7 +25,9 @@ def numbered(start: int, end: int) -> str:
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_hashed_sets_overlap_as_the_shingles_do(width):
-    texts = [text or "" for text in ODD_TEXTS] + ["A b c D", "a B c d", "a b", "b a", "a a a a a a a", "É é", "é É"]
+    texts = [text or "" for text in ODD_TEXTS] + [
+        "A b c D", "a B c d", "a b", "b a", "a a a a a a a", "É é", "é É"
+    ]
     exact = [brute_force.shingles(text, width) for text in texts]
     sets = shingle_sets(pa.array([text.encode() for text in ["sliced off", *texts]])[1:], width)
     assert [len(own) for own in sets] == [len(own) for own in exact]
@@ -45,7 +47,9 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark):
     edges = [(n, n + 1) for n in range(150)] + [(1_000, n) for n in range(1_001, 1_300)]
     edges += [(draw.randrange(2_000, 2_200), draw.randrange(2_000, 2_200)) for _ in range(90)]
     with workspace(spark, "test") as work:
-        found = dict(connected_components(work.store(spark.createDataFrame(edges, EDGES)), work, 120).collect())
+        found = dict(
+            connected_components(work.store(spark.createDataFrame(edges, EDGES)), work, 120).collect()
+        )
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert brute_force.components(found, found.items()) == expected
 
@@ -88,5 +92,7 @@ def test_a_sketch_too_small_for_its_promise_is_refused():
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
-    expected = brute_force.near_duplicate_classes(read_column(sample_dir, "documents", "doc_id", "text"), 3, 85)
+    expected = brute_force.near_duplicate_classes(
+        read_column(sample_dir, "documents", "doc_id", "text"), 3, 85
+    )
     assert sorted(map(tuple, queries.near_duplicate_components(spark, sample_dir).collect())) == expected

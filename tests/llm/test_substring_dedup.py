@@ -16,7 +16,9 @@ from stormlake.llm.substring_dedup import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, read_column
 
-STRINGS = st.lists(st.sampled_from([b"a", b"b", b"abab", b"\x00", b"\xff", b"aaaaaaa"]), max_size=12).map(b"".join)
+STRINGS = st.lists(
+    st.sampled_from([b"a", b"b", b"abab", b"\x00", b"\xff", b"aaaaaaa"]), max_size=12
+).map(b"".join)
 
 
 def removed(docs, **options) -> list[tuple]:
@@ -29,10 +31,14 @@ def removed(docs, **options) -> list[tuple]:
 def test_a_merge_sorts_all_suffixes_and_derives_their_common_prefixes(shards, depth):
     symbols = [burrows_wheeler.to_symbols(strings) for strings in shards]
     merged = burrows_wheeler.merge([burrows_wheeler.transform(shard, depth) for shard in symbols], depth)
-    suffixes = [string[at:][:depth] for strings in shards for string in strings for at in range(len(string) + 1)]
+    suffixes = [
+        string[at:][:depth] for strings in shards for string in strings for at in range(len(string) + 1)
+    ]
     ordered = [suffixes[position] for position in merged.positions]
     assert sorted(merged.positions) == list(range(len(suffixes))) and ordered == sorted(suffixes)
-    assert merged.common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:]))]
+    assert merged.common.tolist() == [
+        0, *(len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:]))
+    ]
     assert np.array_equal(merged.preceding, np.concatenate(symbols)[merged.positions - 1])
 
 
@@ -52,7 +58,8 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_an_anchor(window,
 
 
 def test_repeats_at_the_length_limit_within_a_text_and_across_texts(spark):
-    exact, short, first, second = prose(1, 99)[:200], prose(2, 99)[:199], prose(3, 99)[:200], prose(4, 99)[:200]
+    exact, first, second = (prose(seed, 99)[:200] for seed in (1, 3, 4))
+    short = prose(2, 99)[:199]
     texts = [
         *(f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"),
         *("z" * 200, "y" * 201, "é€" * 3_000, f"{prose(5, 60)}#{prose(5, 60)}"),
@@ -71,7 +78,9 @@ def test_repeats_at_the_length_limit_within_a_text_and_across_texts(spark):
 def test_shards_and_split_anchors_do_not_change_the_result(spark, shards, max_anchor_bytes):
     draw = random.Random(1)
     common = prose(0, 5)
-    texts = ["".join(draw.choices("ab", k=60)) + common + "".join(draw.choices("ab", k=60)) for _ in range(120)]
+    texts = [
+        "".join(draw.choices("ab", k=60)) + common + "".join(draw.choices("ab", k=60)) for _ in range(120)
+    ]
     texts += [texts[0]] * 60
     docs = documents(spark, texts).repartition(4)
     found = removed(docs, min_bytes=32, shards=shards, max_anchor_bytes=max_anchor_bytes)
