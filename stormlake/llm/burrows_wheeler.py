@@ -15,7 +15,9 @@ from stormlake.llm.columns import offsets_of, run_starts
 
 END = 0
 
-_PASSES_BETWEEN_SWEEPS = 4
+# A pass refines by as many symbols as fit one 64-bit word.
+_SYMBOL_BITS = 9
+_STRIDE = 63 // _SYMBOL_BITS
 
 
 class Transform(NamedTuple):
@@ -37,9 +39,9 @@ def transform(symbols: np.ndarray, depth: int) -> Transform:
     """The transform of one shard by prefix doubling, with common prefixes counted up to ``depth``."""
     size = len(symbols)
     positions, ranks, tied = np.arange(size), np.empty(size, np.int64), np.arange(size)
-    keys, length, levels = np.where(symbols == END, positions - size, symbols), 1, []
+    keys, length, levels = np.where(symbols == END, positions, symbols + np.int64(size)), 1, []
     while len(tied):
-        order = np.argsort(keys)
+        order = _stable_order(keys)
         positions[tied] = moved = positions[tied[order]]
         begins = _changes(keys[order])
         ranks[moved] = np.maximum.accumulate(tied * begins)
@@ -55,42 +57,46 @@ def transform(symbols: np.ndarray, depth: int) -> Transform:
 
 
 def merge(shards: list[Transform], depth: int) -> Transform:
-    """The transform of all shards' strings, sorted to ``depth`` symbols; positions run on across shards.
+    """The transform of all shards' strings, sorted to ``depth`` symbols at least; positions run on across shards.
 
     The *interleave* gives each row a slot, and always keeps each shard's own order. If it is right
-    for prefixes of n symbols, then grouping it stably by the preceding symbol makes it right for
-    n + 1. The pass that first parts two neighbours tells the length of their common prefix.
+    for prefixes of n symbols, then grouping it stably by the s symbols before each row makes it right
+    for n + s. The pass that first parts two neighbours tells the length of their common prefix.
     """
     offsets = offsets_of([len(shard.positions) for shard in shards])
     shard_of = np.repeat(np.arange(len(shards), dtype=np.int16), np.diff(offsets))
-    preceding = np.concatenate([shard.preceding for shard in shards])
-    one_earlier = np.concatenate([_last_to_first(shard) + offset for shard, offset in zip(shards, offsets)])
-    first = np.concatenate([np.sort(shard.preceding) for shard in shards])
-
-    rows = np.argsort(first, kind="stable")
-    slot_of = np.empty(len(rows), np.int32)
-    slot_of[rows] = np.arange(len(rows))
-    begins = _changes(first[rows]) | (first[rows] == END)
-    common = np.where(begins, 0, depth).astype(np.int32)
-    for known in range(1, depth):
-        symbols = preceding.take(rows)
-        order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
-        if not len(order):
+    earlier, heads = map(np.concatenate, zip(*map(_stride_back, shards, offsets)))
+
+    rows = np.argsort(heads, kind="stable")
+    begins = _changes(heads[rows]) | (_symbol(heads[rows], _STRIDE - 1) == END)
+    slot_of, head_of = np.empty((2, len(rows)), np.int64)
+    slot_of[rows], head_of[rows] = np.arange(len(rows)), np.cumsum(begins)
+    common = np.where(begins, 0, depth)
+    for known in range(_STRIDE, depth, _STRIDE):
+        rows = earlier.take(rows)
+        inside = np.flatnonzero(rows >= 0)
+        if not len(inside):
             break
-        begins = _changes(np.cumsum(begins, dtype=np.int32).take(order)) | _changes(symbols.take(order))
-        rows = one_earlier.take(rows.take(order))
+        order = inside.take(_stable_order(head_of.take(rows.take(inside))))
+        rows = rows.take(order)
+        begins = _changes(np.cumsum(begins).take(order)) | _changes(head_of.take(rows))
         slot_of[rows] = slots = np.sort(slot_of.take(rows))
         shared = common.take(slots)
         common[slots[begins & (shared == depth)]] = known
-        if known % _PASSES_BETWEEN_SWEEPS == 0:
-            unsettled = _in_mixed_block(shard_of.take(rows), shared < known)
-            rows, begins = rows[unsettled], begins[unsettled]
-
-    interleave = np.argsort(slot_of)
-    own_common = np.concatenate([shard.common for shard in shards])[interleave]
-    positions = np.concatenate([shard.positions + offset for shard, offset in zip(shards, offsets)])
-    common = np.where(_changes(shard_of[interleave]), common, own_common)
-    return Transform(positions[interleave], preceding[interleave], common)
+        unsettled = _in_mixed_block(shard_of.take(rows), shared < known)
+        rows, begins = rows[unsettled], begins[unsettled]
+
+    interleave = np.empty_like(slot_of)
+    interleave[slot_of] = np.arange(len(slot_of))
+    own = Transform(*map(np.concatenate, zip(*shards)))
+    positions = own.positions + offsets[shard_of]
+    head_at = np.empty_like(heads)
+    head_at[positions] = heads
+    positions, merged_common = positions[interleave], own.common[interleave]
+    seams = np.flatnonzero(_changes(shard_of[interleave]))[1:]
+    above, below = (head_at.take(positions[seams - n] + common[seams], mode="clip") for n in (1, 0))
+    merged_common[seams] = np.minimum(common[seams] + _equal_symbols(above, below), depth)
+    return Transform(positions, own.preceding[interleave], merged_common)
 
 
 def repeated_ranges(merged: Transform, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +111,42 @@ def repeated_ranges(merged: Transform, depth: int) -> tuple[np.ndarray, np.ndarr
     return starts[repeated[starts]], starts[1:][repeated[starts[:-1]]]
 
 
-def _last_to_first(shard: Transform) -> np.ndarray:
-    """For each row, the row that starts one symbol earlier."""
-    rows = np.empty(len(shard.preceding), np.int64)
-    rows[np.argsort(shard.preceding, kind="stable")] = np.arange(len(rows))
-    return rows
+def _stride_back(shard: Transform, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row: the row that starts a stride earlier in its string or else -1, and its own first symbols.
+
+    Both follow from the transform alone, whose stable sort leads from each row to the next suffix.
+    """
+    following = np.argsort(shard.preceding, kind="stable")
+    first = shard.preceding[following].astype(np.int64)
+    rows, heads, inside = np.arange(len(first)), np.zeros_like(first), np.ones(len(first), bool)
+    for _ in range(_STRIDE):
+        symbols = first.take(rows)
+        inside &= symbols != END
+        heads, rows = heads << _SYMBOL_BITS | symbols * inside, following.take(rows)
+    earlier = np.full_like(first, -1)
+    earlier[rows[inside]] = np.flatnonzero(inside) + offset
+    return earlier, heads
+
+
+def _symbol(heads: np.ndarray, n: int) -> np.ndarray:
+    return heads >> _SYMBOL_BITS * (_STRIDE - 1 - n) & (1 << _SYMBOL_BITS) - 1
+
+
+def _equal_symbols(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many leading symbols of two heads match."""
+    count, equal = np.zeros(len(first), np.int64), np.ones(len(first), bool)
+    for n in range(_STRIDE):
+        equal &= (_symbol(first ^ second, n) == 0) & (_symbol(first, n) != END)
+        count += equal
+    return count
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Sorting keys that carry their own index is several times faster than sorting indexes by keys."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
 def _in_mixed_block(shards: np.ndarray, begins: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from stormlake.llm.groups import map_groups
 from stormlake.llm.minimizers import PIECE, cut_pieces
 from stormlake.llm.workspace import Workspace, workspace
 
-_MERGED_AT_ONCE = 1 << 17
+_MERGED_AT_ONCE = 1 << 16
 
 
 def remove_repeats(
@@ -78,13 +78,11 @@ class _Search:
         Anchors are ``slack`` bytes shorter than a window. Without slack, they are the windows.
         """
         pieces = self._pieces_with_company(texts, self.window - slack)
-        variants = pieces.groupBy("anchor", "digest").agg(
-            *named(copies="count(*)", periodic="any(periodic)", example="min(struct(key, start, windows))")
-        )
+        measures = named(copies="count(*)", periodic="any(periodic)", example="min(struct(key, start, windows))")
+        variants = self.work.store(pieces.groupBy("anchor", "digest").agg(*measures))
         crowded = f"sum(example.windows + {self.window}) > {self.max_anchor_bytes} AND {slack} > 0"
         anchors = variants.groupBy("anchor").agg(*named(contested="count(*) > 1 OR any(periodic)", crowded=crowded))
-        variants = self.work.store(variants.join(anchors, "anchor"))
-        contested = self.work.store(self._with_bytes(variants.where("contested"), texts))
+        contested = self.work.store(self._with_bytes(variants.join(anchors.where("contested"), "anchor"), texts))
 
         sharded = contested.where("NOT crowded").selectExpr(
             "anchor", "place", "data", f"pmod(hash(place.key), {self.shards}) AS shard"
