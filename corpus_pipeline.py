@@ -26,18 +26,24 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove each source's boilerplate lines, and the documents that consisted of nothing else."""
     cleaned = line_dedup.remove_boilerplate(docs.select(*COLUMNS), host="source")
     return cleaned.where(f"n_removed_lines = 0 OR clean_text RLIKE {WORD}").selectExpr(
-        "doc_id", "clean_text AS text", "lang", "source", "if(n_removed_lines = 0, n_chars, length(clean_text)) AS n_chars"
+        "doc_id",
+        "clean_text AS text",
+        "lang",
+        "source",
+        "if(n_removed_lines = 0, n_chars, length(clean_text)) AS n_chars",
     )
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a similarity of 0.8 between five-word shingles."""
-    return near_dedup.drop_near_duplicates(docs.select(*COLUMNS), near_dedup.MinHash(shingle_words=5, min_percent=80))
+    minhash = near_dedup.MinHash(shingle_words=5, min_percent=80)
+    return near_dedup.drop_near_duplicates(docs.select(*COLUMNS), minhash)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, exactly or lightly edited."""
-    return decontamination.drop_contaminated(docs.select(*COLUMNS), queries.read_table(spark, sf_dir, "benchmark"))
+    benchmark = queries.read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs.select(*COLUMNS), benchmark)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

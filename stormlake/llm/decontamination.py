@@ -49,7 +49,8 @@ def find_leaks(
     for block in range(blocks):
         rows = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect()
         plain = [(item_id, normalize(text)) for item_id, text in rows]
-        index = PieceIndex([item for item in plain if len(item[1]) >= max(min_item_length, 1)], max_error_percent)
+        long_enough = [item for item in plain if len(item[1]) >= max(min_item_length, 1)]
+        index = PieceIndex(long_enough, max_error_percent)
         held = annotate_arrow(keyed, f"leaks array<struct<item_id: {id_type}, distance: int>>", index.search)
         found.append(materialize(held.selectExpr("document", "inline(leaks)"), "leaks"))
     return reduce(DataFrame.union, found).groupBy("document", "item_id").agg(*named(distance="min(distance)"))
@@ -64,7 +65,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return (
         docs.selectExpr("doc_id", f"{DOCUMENT_KEY} AS document")
         .join(leaks.agg(*named(n_items="count(*)", min_distance="min(distance)")), "document", "left")
-        .select("doc_id", *named(contaminated="n_items IS NOT NULL", n_items="coalesce(n_items, 0)"), "min_distance")
+        .select(
+            "doc_id",
+            *named(contaminated="n_items IS NOT NULL", n_items="coalesce(n_items, 0)"),
+            "min_distance",
+        )
     )
 
 
@@ -120,7 +125,8 @@ class PieceIndex:
             window = item_start + group_start - budget
             steps = range((length + 2 * budget).max())
             equal = (bits[group, symbols.take(window + step, mode="clip")] for step in steps)
-            best = reduce(np.minimum, distances(equal, length.astype(np.uint64), ~np.zeros(len(some), np.uint64)))
+            all_bits = ~np.zeros(len(some), np.uint64)
+            best = reduce(np.minimum, distances(equal, length.astype(np.uint64), all_bits))
             owner = np.searchsorted(offsets, ends, side="right") - 1
             confirmed = np.stack([owner, item, item_start - offsets[owner]])[:, best <= budget]
             for text, found, start in confirmed.T.tolist():

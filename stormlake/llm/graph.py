@@ -29,7 +29,11 @@ def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int,
     if tasks == 1:
         return local
     chosen = work.store(local.groupBy("node").agg(*named(chosen="min(component)")))
-    disputes = local.join(chosen, "node").where("component != chosen").selectExpr("component AS left", "chosen AS right")
+    disputes = (
+        local.join(chosen, "node")
+        .where("component != chosen")
+        .selectExpr("component AS left", "chosen AS right")
+    )
     above = connected_components(work.store(disputes.distinct()), work, edges_per_task, level + 1)
     renamed = chosen.join(above.withColumnRenamed("node", "chosen"), "chosen", "left")
     return work.store(renamed.selectExpr("node", "coalesce(component, chosen) AS component"))

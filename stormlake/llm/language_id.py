@@ -43,7 +43,7 @@ def train_language_model(
     bytes are collected, whatever the size of the corpus.
     """
     rows = labelled.where("lang IS NOT NULL").selectExpr("doc_id", "text", "lang AS label")
-    sample, _ = thin_each_label(rows, max_documents, max_languages)
+    sample = thin_each_label(rows, max_documents, max_languages)
 
     def draw(texts: pa.Array) -> dict:
         return {"windows": [_random_windows(text, windows_per_document) for text in texts.to_pylist()]}

@@ -52,7 +52,9 @@ def cut_pieces(texts: pa.Array, window: int, anchor: int) -> pa.ListArray:
 def _anchor_runs(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor moves to another place, and that anchor's hash."""
     places = np.arange(_SLAB + window, dtype=np.uint64)
-    powers, inverses = (np.full(len(places), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    powers, inverses = (
+        np.full(len(places), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64))
+    )
     place_mask = np.uint64((1 << len(places).bit_length()) - 1)
     begins, at, hashes = ([np.empty(0, kind)] for kind in (np.int64, np.int64, np.uint64))
     for offset in range(0, len(data) - window + 1, _SLAB):

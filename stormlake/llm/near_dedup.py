@@ -20,7 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from stormlake.functions import named
-from stormlake.llm.columns import DOCUMENT_KEY, TEXT_BYTES, annotate_arrow, chunks, lengths, list_array, offsets_of
+from stormlake.llm.columns import (
+    DOCUMENT_KEY,
+    TEXT_BYTES,
+    annotate_arrow,
+    chunks,
+    lengths,
+    list_array,
+    offsets_of,
+)
 from stormlake.llm.graph import EDGES, connected_components, edge_batch, spanning_edges
 from stormlake.llm.groups import map_groups
 from stormlake.llm.shingles import assured_overlap, estimated_jaccard, overlaps, shingle_sets
@@ -70,19 +78,21 @@ class MinHash:
 
     def likely_links(self, rows: pa.RecordBatch, lists: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Edges that connect, within each list, the nodes whose sketches may be those of a link."""
-        nodes, floor = rows["node"].to_numpy(), min(self.min_overlap / self.sketch_size, self.min_percent / 100)
+        nodes = rows["node"].to_numpy()
         sketches = np.split(rows["sketch"].flatten().to_numpy(), offsets_of(lengths(rows["sketch"]))[1:-1])
-        yield edge_batch(
-            [
-                spanning_edges(nodes[start:end], estimated_jaccard(sketches[start:end], self.sketch_size) >= floor)
-                for start, end in zip(lists, lists[1:])
-            ]
-        )
+        floor = min(self.min_overlap / self.sketch_size, self.min_percent / 100)
+        edges = []
+        for start, end in zip(lists, lists[1:]):
+            estimates = estimated_jaccard(sketches[start:end], self.sketch_size)
+            edges.append(spanning_edges(nodes[start:end], estimates >= floor))
+        yield edge_batch(edges)
 
     def true_links(self, rows: pa.RecordBatch, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Edges that connect, within each cell, what the exact links of its leading probes connect."""
         nodes, is_probe, texts = rows["node"].to_numpy(), np.asarray(rows["probe"]), rows["data"]
-        in_order = chain.from_iterable(shingle_sets(texts[part], self.shingle_words) for part in chunks(texts))
+        in_order = chain.from_iterable(
+            shingle_sets(texts[part], self.shingle_words) for part in chunks(texts)
+        )
         edges = []
         for start, end in zip(cells, cells[1:]):
             sets, probes = list(islice(in_order, end - start)), int(is_probe[start:end].sum())
@@ -100,7 +110,10 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     than all others, so it names only a component that has no other.
     """
     return _with_keepers(docs, minhash).selectExpr(
-        "document.doc_id", "n_shingles", "keeper.doc_id AS component_id", "document.doc_id <=> keeper.doc_id AS kept"
+        "document.doc_id",
+        "n_shingles",
+        "keeper.doc_id AS component_id",
+        "document.doc_id <=> keeper.doc_id AS kept",
     )
 
 
@@ -111,7 +124,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     losers = _with_keepers(docs, minhash).where("document != keeper").select("document")
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS row")
-    return keyed.groupBy("document").agg(*named(row="first(row)")).join(losers, "document", "left_anti").select("row.*")
+    return (
+        keyed.groupBy("document")
+        .agg(*named(row="first(row)"))
+        .join(losers, "document", "left_anti")
+        .select("row.*")
+    )
 
 
 def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -129,11 +147,14 @@ def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
         groups = connected_components(_candidate_edges(nodes, minhash, work), work, minhash.edges_per_task)
         members = groups.withColumnRenamed("component", "family").join(nodes.drop("digest", "sketch"), "node")
         labels = _confirmed_components(members, texts, minhash, work)
-        placed = nodes.join(labels, "node", "left").selectExpr("digest", "document", "coalesce(component, node) AS component")
+        placed = nodes.join(labels, "node", "left").selectExpr(
+            "digest", "document", "coalesce(component, node) AS component"
+        )
         keepers = placed.groupBy("component").agg(*named(keeper=_FIRST_DOCUMENT))
         by_digest = placed.join(keepers, "component").select("digest", "keeper")
         return work.result(
-            rows.join(by_digest, "digest", "left").selectExpr("document", "n_shingles", "coalesce(keeper, document) AS keeper")
+            rows.join(by_digest, "digest", "left")
+            .selectExpr("document", "n_shingles", "coalesce(keeper, document) AS keeper")
         )
 
 
@@ -145,7 +166,10 @@ def _candidate_edges(nodes: DataFrame, minhash: MinHash, work: Workspace) -> Dat
     assured = f"least(ceil(size * {minhash.min_percent} / 100), {minhash.min_overlap})"
     commonness = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, value) AS commonness"
     postings = work.store(
-        values.join(shared, "value").selectExpr("*", commonness).where(f"commonness >= {assured}").select("value", "node")
+        values.join(shared, "value")
+        .selectExpr("*", commonness)
+        .where(f"commonness >= {assured}")
+        .select("value", "node")
     )
     # Two near copies meet in many lists, so of the lists with the same members only one is kept.
     lists = (
@@ -160,10 +184,13 @@ def _candidate_edges(nodes: DataFrame, minhash: MinHash, work: Workspace) -> Dat
     with_sketches = listed.where(fits).join(nodes, "node").select("value", "node", "sketch")
     # A list too long for one task skips the estimate: all its members go on to the exact comparison.
     unfiltered = listed.where(f"NOT {fits} AND node != hub").select("node", "hub")
-    return work.store(map_groups(with_sketches, "value", minhash.likely_links, EDGES).union(unfiltered).distinct())
+    filtered = map_groups(with_sketches, "value", minhash.likely_links, EDGES)
+    return work.store(filtered.union(unfiltered).distinct())
 
 
-def _confirmed_components(members: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+def _confirmed_components(
+    members: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace
+) -> DataFrame:
     """``node, component`` by the exact links within each ``family`` of candidates.
 
     A family is dealt into blocks that are compared within. If there are several it is dealt a
@@ -177,26 +204,44 @@ def _confirmed_components(members: DataFrame, texts: DataFrame, minhash: MinHash
 
     def links(cells: DataFrame) -> DataFrame:
         cells = cells.select("cell", "probe", "node", "data")
-        return work.store(map_groups(cells, "cell", minhash.true_links, EDGES, order=(cells["probe"].desc(),)))
+        return work.store(
+            map_groups(cells, "cell", minhash.true_links, EDGES, order=(cells["probe"].desc(),))
+        )
 
     sized = members.join(blocks(members, "blocks"), "family")
     members = work.store(texts.dropDuplicates(["document"]).join(sized, "document").drop("document"))
     dealt = members.selectExpr("*", "explode(sequence(0, int(blocks > 1))) AS deal")
-    edges = links(dealt.selectExpr("*", "xxhash64(family, deal, pmod(xxhash64(node, deal), blocks)) AS cell", "true AS probe"))
+    cell = "xxhash64(family, deal, pmod(xxhash64(node, deal), blocks)) AS cell"
+    edges = links(dealt.selectExpr("*", cell, "true AS probe"))
     labels = connected_components(edges, work, minhash.edges_per_task)
     large = members.where("blocks > 1")
     if large.isEmpty():
         return labels
 
-    placed = large.join(labels, "node", "left").selectExpr("family", "node", "n_bytes", "coalesce(component, node) AS component")
-    largest = placed.groupBy("family", "component").count().groupBy("family").agg(*named(largest="max_by(component, count)"))
-    outside = work.store(placed.join(largest, "family").where("component != largest").select("family", "node", "n_bytes"))
+    placed = large.join(labels, "node", "left").selectExpr(
+        "family", "node", "n_bytes", "coalesce(component, node) AS component"
+    )
+    largest = (
+        placed.groupBy("family", "component")
+        .count()
+        .groupBy("family")
+        .agg(*named(largest="max_by(component, count)"))
+    )
+    outside = work.store(
+        placed.join(largest, "family").where("component != largest").select("family", "node", "n_bytes")
+    )
     large = large.join(blocks(outside, "probe_blocks"), "family")
     probes = large.join(outside, "node", "left_semi").selectExpr(
-        "*", "true AS probe", "pmod(xxhash64(node), probe_blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
+        "*",
+        "true AS probe",
+        "pmod(xxhash64(node), probe_blocks) AS own",
+        "explode(sequence(0L, blocks - 1)) AS other",
     )
     targets = large.selectExpr(
-        "*", "false AS probe", "explode(sequence(0L, probe_blocks - 1)) AS own", "pmod(xxhash64(node), blocks) AS other"
+        "*",
+        "false AS probe",
+        "explode(sequence(0L, probe_blocks - 1)) AS own",
+        "pmod(xxhash64(node), blocks) AS other",
     )
     more = links(probes.unionByName(targets).selectExpr("*", "xxhash64(family, own, other) AS cell"))
     return connected_components(edges.union(more), work, minhash.edges_per_task)

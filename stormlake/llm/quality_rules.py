@@ -106,6 +106,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "keys": f"sort_array(transform({positions}, at -> shiftleft(bigint(hash({three})), 32) | at))",
         "windows": f"sort_array(transform(filter(keys, (key, n) -> {same_hash}), key -> {window}))",
         "repeats": f"filter(windows, (row, n) -> {recurs}).at",
+        "covered": "flatten(transform(repeats, at -> array(at, at + 1, at + 2)))",
     }
     return annotate_sql(
         docs,
@@ -114,7 +115,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         word_chars="bigint(length(array_join(words, '')))",
         n_symbols=f"bigint(regexp_count(whole, {SYMBOL}))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        n_repeat_words="bigint(size(array_distinct(flatten(transform(repeats, at -> array(at, at + 1, at + 2))))))",
+        n_repeat_words="bigint(size(array_distinct(covered)))",
     )
 
 
@@ -135,7 +136,8 @@ def _broken_rule(rules: LineRules) -> str:
 
 def _any_phrase(test: str, phrases: tuple[str, ...]) -> str:
     quoted = ("'" + phrase.replace("\\", "\\\\").replace("'", "\\'") + "'" for phrase in phrases)
-    return bind(" OR ".join(["false", *(f"{test}(plain, {phrase})" for phrase in quoted)]), plain="lower(trim(line))")
+    tests = " OR ".join(["false", *(f"{test}(plain, {phrase})" for phrase in quoted)])
+    return bind(tests, plain="lower(trim(line))")
 
 
 def _characters(condition: str) -> str:

@@ -67,7 +67,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that more than one in a hundred documents of its source contain."""
-    cleaned = line_dedup.remove_boilerplate(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    cleaned = line_dedup.remove_boilerplate(docs, host="source")
     return cleaned.selectExpr("doc_id", "source", "clean_text AS text", "n_lines", "n_removed_lines")
 
 
@@ -138,5 +139,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a model that never saw the held-out fifth of the labels."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels"))).select(
-        "doc_id", *named(held_out=HELD_OUT_FOR_QUALITY), "score", *named(predicted=f"int(score >= {MIN_QUALITY_SCORE}D)")
+        "doc_id",
+        *named(held_out=HELD_OUT_FOR_QUALITY),
+        "score",
+        *named(predicted=f"int(score >= {MIN_QUALITY_SCORE}D)"),
     )

@@ -12,15 +12,15 @@ def thin(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(F.expr(DRAW) < size / max(rows.count(), 1))
 
 
-def thin_each_label(rows: DataFrame, size: int, max_labels: int) -> tuple[DataFrame, list]:
-    """About ``size`` rows with an equal quota for each value of ``label``, and those values in order."""
+def thin_each_label(rows: DataFrame, size: int, max_labels: int) -> DataFrame:
+    """About ``size`` rows with an equal quota for each value of ``label``."""
     counts = dict(rows.groupBy("label").count().limit(max_labels + 1).collect())
     if len(counts) > max_labels:
         raise ValueError(f"there are more than {max_labels} different labels")
     if not counts:
-        return rows, []
+        return rows
     shares = [F.lit(part) for label, count in counts.items() for part in (label, size / len(counts) / count)]
-    return rows.where(F.expr(DRAW) < F.create_map(*shares)[F.col("label")]), sorted(counts)
+    return rows.where(F.expr(DRAW) < F.create_map(*shares)[F.col("label")])
 
 
 def first_examples(examples: DataFrame, limit: int) -> DataFrame:

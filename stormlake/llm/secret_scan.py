@@ -18,6 +18,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 MODEL_KIND = "random"
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
+_TWO_WORDS = r"r'(?<![\p{L}\p{N}])[A-Za-z]++ [A-Za-z]++(?![\p{L}\p{N}])'"
 _STATES = len(ALPHABET) + 1
 
 
@@ -53,7 +54,8 @@ class SecretModel:
     def score(self, token: str) -> str:
         """SQL for the log-likelihood ratio of a token, in nats per character."""
         table = f"from_json('{json.dumps(self.log_ratios)}', 'array<double>')"
-        return f"aggregate({_transitions(token)}, 0D, (total, step) -> total + {table}[step]) / length({token})"
+        total = f"aggregate({_transitions(token)}, 0D, (total, step) -> total + {table}[step])"
+        return f"{total} / length({token})"
 
 
 def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
@@ -85,9 +87,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
     as in snake and camel case, and numbered. Random samples are digests of their words in the
     usual notations of keys.
     """
-    words = thin(docs.select("doc_id", "text"), max_documents).selectExpr(
-        r"explode(regexp_extract_all(text, r'(?<![\p{L}\p{N}])[A-Za-z]++ [A-Za-z]++(?![\p{L}\p{N}])', 0)) AS pair"
-    )
+    sample = thin(docs.select("doc_id", "text"), max_documents)
+    words = sample.selectExpr(f"explode(regexp_extract_all(text, {_TWO_WORDS}, 0)) AS pair")
     ordinary = """element_at(array(
         replace(pair, ' '), replace(pair, ' ', '_'), replace(pair, ' ', '-'), replace(pair, ' ', '/'),
         replace(initcap(pair), ' '), upper(replace(pair, ' ', '_')), upper(replace(pair, ' ')),
@@ -115,11 +116,10 @@ def scan_secrets(
     """
     tokens = Pattern(MODEL_KIND, f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_token_length},}}")
     found = ", ".join(_matches(pattern, order) for order, pattern in enumerate((*patterns, tokens)))
-    fields = "'start', hit.start, 'kind', hit.kind, 'end', hit.end"
+    fields = f"'start', hit.start, 'kind', hit.kind, 'end', hit.end, 'score', {model.score('hit.value')}"
     values = {
         "whole": "coalesce(text, '')",
-        "scored": f"""transform(
-            sort_array(concat({found})), hit -> named_struct({fields}, 'score', {model.score("hit.value")}))""",
+        "scored": f"transform(sort_array(concat({found})), hit -> named_struct({fields}))",
     }
     secrets = f"filter(scored, hit -> hit.kind != '{MODEL_KIND}' OR hit.score >= {min_log_ratio}D)"
     return annotate_sql(docs, values, secrets=secrets)
@@ -129,20 +129,25 @@ def _matches(pattern: Pattern, order: int) -> str:
     """SQL for the matches in ``whole``. Each ends where the gaps and matches up to it add up to."""
     regex = f"r'{pattern.regex}'"
     hit = f"""named_struct(
-        'start', ends[n] - length(value), 'order', {order}, 'kind', '{pattern.kind}', 'end', ends[n], 'value', value)"""
+        'start', ends[n] - length(value), 'order', {order},
+        'kind', '{pattern.kind}', 'end', ends[n], 'value', value)"""
     located = bind(
         f"filter(transform(groups, (value, n) -> {hit}), hit -> length(hit.value) >= {pattern.min_length})",
         groups=f"regexp_extract_all(whole, {regex}, {pattern.group})" if pattern.group else "matches",
         gaps=f"split(whole, {regex})",
         ends=_running_sums("transform(matches, (value, n) -> length(gaps[n]) + length(value))"),
     )
-    return bind(f"if(size(matches) = 0, array(), {located})", matches=f"regexp_extract_all(whole, {regex}, 0)")
+    return bind(
+        f"if(size(matches) = 0, array(), {located})", matches=f"regexp_extract_all(whole, {regex}, 0)"
+    )
 
 
 def _running_sums(values: str) -> str:
     """By doubling strides, since appending to an array would copy it for each element."""
     stride = "transform(sums, (own, n) -> own + coalesce(get(sums, n - shiftleft(1, bit)), 0))"
-    return bind(f"aggregate(sequence(0, int(log2(size(parts)))), parts, (sums, bit) -> {stride})", parts=values)
+    return bind(
+        f"aggregate(sequence(0, int(log2(size(parts)))), parts, (sums, bit) -> {stride})", parts=values
+    )
 
 
 def _transitions(token: str) -> str:

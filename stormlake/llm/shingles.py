@@ -26,7 +26,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     for offset in range(1, width):
         hashes = combine(hashes[:-1], padded[offset:])
     counts = np.maximum(sizes - width + 1, sizes > 0).tolist()
-    runs = (np.sort(hashes.view(np.int64)[start : start + count]) for start, count in zip(starts.tolist(), counts))
+    runs = (
+        np.sort(hashes.view(np.int64)[start : start + count]) for start, count in zip(starts.tolist(), counts)
+    )
     return [run[run_starts(run)] for run in runs]
 
 
@@ -37,7 +39,9 @@ def assured_overlap(sketch_size: int, similarity: float, miss_chance: float) ->
     """
     tail = 0.0
     for shared in range(sketch_size):
-        tail += math.comb(sketch_size, shared) * similarity**shared * (1 - similarity) ** (sketch_size - shared)
+        tail += math.comb(sketch_size, shared) * similarity**shared * (1 - similarity) ** (
+            sketch_size - shared
+        )
         if tail > miss_chance:
             return shared
     return sketch_size

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.llm import burrows_wheeler
-from stormlake.llm.columns import DOCUMENT_KEY, TEXT_BYTES, annotate_arrow, annotate_sql, bind, lengths, offsets_of, run_starts
+from stormlake.llm.columns import (
+    DOCUMENT_KEY,
+    TEXT_BYTES,
+    annotate_arrow,
+    annotate_sql,
+    bind,
+    lengths,
+    offsets_of,
+    run_starts,
+)
 from stormlake.llm.groups import map_groups
 from stormlake.llm.minimizers import PIECE, cut_pieces
 from stormlake.llm.workspace import Workspace, workspace
@@ -50,19 +59,23 @@ def remove_repeats(
         windows = search.repeated_windows(keyed.select("key", "data"), slack=min_bytes // 2)
         covered = f"sort_array(collect_set(struct(start, end + {min_bytes - 1} AS end)))"
         spans = work.result(windows.groupBy("key").agg(*named(spans=_joined_up(covered))))
-    gap = "named_struct('start', coalesce(get(runs, n - 1).end, 0), 'end', coalesce(get(runs, n).start, length(data)))"
+    return _without_spans(keyed.drop("data").join(spans, "key", "left").select("row", "row.text", "spans"))
+
+
+def _without_spans(joined: DataFrame) -> DataFrame:
+    """The fields of ``row``, and what remains of ``text`` between its ``spans``."""
+    start, end = "coalesce(get(runs, n - 1).end, 0)", "coalesce(get(runs, n).start, length(data))"
     values = {
         "data": TEXT_BYTES,
         "runs": "coalesce(spans, array())",
-        "gaps": f"transform(sequence(0, size(runs)), n -> {gap})",
+        "gaps": f"transform(sequence(0, size(runs)), n -> named_struct('start', {start}, 'end', {end}))",
+        "parts": "transform(gaps, gap -> string(substring(data, gap.start + 1, gap.end - gap.start)))",
     }
-    kept = "binary(array_join(transform(gaps, gap -> string(substring(data, gap.start + 1, gap.end - gap.start))), ''))"
-    joined = keyed.drop("data").join(spans, "key", "left").select("row", "row.text", "spans")
-    results = annotate_sql(joined, values, removed_spans="runs", kept_bytes=kept)
-    added = "removed_spans", "kept_bytes", "clean_text"
-    return results.select(
-        results["row"].dropFields(*added).alias("row"), *added[:2], *named(clean_text="make_valid_utf8(string(kept_bytes))")
-    ).select("row.*", *added)
+    cut = annotate_sql(joined, values, removed_spans="runs", kept_bytes="binary(array_join(parts, ''))")
+    own = cut["row"].dropFields("removed_spans", "kept_bytes", "clean_text")
+    return cut.withColumn("row", own).selectExpr(
+        "row.*", "removed_spans", "kept_bytes", "make_valid_utf8(string(kept_bytes)) AS clean_text"
+    )
 
 
 @dataclass(frozen=True)
@@ -78,11 +91,17 @@ class _Search:
         Anchors are ``slack`` bytes shorter than a window. Without slack, they are the windows.
         """
         pieces = self._pieces_with_company(texts, self.window - slack)
-        measures = named(copies="count(*)", periodic="any(periodic)", example="min(struct(key, start, windows))")
+        measures = named(
+            copies="count(*)", periodic="any(periodic)", example="min(struct(key, start, windows))"
+        )
         variants = self.work.store(pieces.groupBy("anchor", "digest").agg(*measures))
         crowded = f"sum(example.windows + {self.window}) > {self.max_anchor_bytes} AND {slack} > 0"
-        anchors = variants.groupBy("anchor").agg(*named(contested="count(*) > 1 OR any(periodic)", crowded=crowded))
-        contested = self.work.store(self._with_bytes(variants.join(anchors.where("contested"), "anchor"), texts))
+        anchors = variants.groupBy("anchor").agg(
+            *named(contested="count(*) > 1 OR any(periodic)", crowded=crowded)
+        )
+        contested = self.work.store(
+            self._with_bytes(variants.join(anchors.where("contested"), "anchor"), texts)
+        )
 
         sharded = contested.where("NOT crowded").selectExpr(
             "anchor", "place", "data", f"pmod(hash(place.key), {self.shards}) AS shard"
@@ -101,7 +120,10 @@ class _Search:
         """The pieces whose anchor occurs again, in another piece or in the same."""
         window = self.window
         cut = annotate_arrow(
-            texts, f"pieces array<struct<{PIECE}>>", lambda data: {"pieces": cut_pieces(data, window, anchor_bytes)}, "data"
+            texts,
+            f"pieces array<struct<{PIECE}>>",
+            lambda data: {"pieces": cut_pieces(data, window, anchor_bytes)},
+            "data",
         )
         with workspace(texts.sparkSession, "pieces") as work:
             pieces = work.store(cut.selectExpr("key", "inline(pieces)"))
@@ -130,7 +152,9 @@ def _merge_shards(window: int, pieces: pa.RecordBatch, anchors: np.ndarray) -> I
         some = pieces[low:high].sort_by("shard")
         strings, cuts = some["data"].to_pylist(), [*run_starts(some["shard"].to_numpy()), len(some)]
         symbols = (burrows_wheeler.to_symbols(strings[start:end]) for start, end in zip(cuts, cuts[1:]))
-        merged = burrows_wheeler.merge([burrows_wheeler.transform(shard, window) for shard in symbols], window)
+        merged = burrows_wheeler.merge(
+            [burrows_wheeler.transform(shard, window) for shard in symbols], window
+        )
         starts, ends = burrows_wheeler.repeated_ranges(merged, window)
         offsets = offsets_of(lengths(some["data"]) + 1)
         owners = np.searchsorted(offsets, starts, side="right") - 1

@@ -126,10 +126,9 @@ def test_a_quality_score_is_the_softmax_of_the_mean_embedding_under_any_layout(s
 def test_samples_are_bounded_and_give_rare_labels_their_quota(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 50, 'rare', 'common') AS label")
     assert thin(rows, 400).count() == pytest.approx(400, rel=0.2)
-    sample, labels = thin_each_label(rows, 400, max_labels=2)
+    sample = thin_each_label(rows, 400, max_labels=2)
     assert dict(sample.groupBy("label").count().collect()) == pytest.approx(
         {"rare": 50, "common": 200}, rel=0.2
     )
-    assert labels == ["common", "rare"]
     with pytest.raises(ValueError, match="different labels"):
         thin_each_label(rows, 400, max_labels=1)

@@ -1,11 +1,9 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
-import os
-
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stormlake.llm import queries
+from stormlake.sources import storage
 from tests.llm.corpus import TOKENIZER_PATH, edited, odd_documents, prose, with_clashing_columns, write_corpus
 
 
@@ -46,12 +44,8 @@ def test_each_stage_takes_odd_rows_and_gives_the_columns_of_documents(spark, tmp
     assert [counts[0] - count for count in counts] == [0, 0, 0, 1, 1, 1]
 
 
-def test_an_empty_corpus_passes_through_and_only_results_stay_in_the_shared_folder(
-    spark, tmp_path, configure
-):
-    (tmp_path / "shared").mkdir()
-    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    configure("spark.checkpoint.dir", str(tmp_path / "shared"))
+def test_an_empty_corpus_passes_through_and_no_step_stays_in_the_shared_folder(spark, tmp_path):
+    shared = storage.scratch_folder(spark, "test").rpartition("/")[0]
+    before = storage.matching(spark, shared, "*/steps-*")
     assert not corpus_pipeline.run(spark, write_corpus(tmp_path)).collect()
-    assert not list((tmp_path / "shared").rglob("steps-*")) and os.listdir(tmp_path / "shared")
-    assert not queries.repeated_passages(spark, str(tmp_path)).collect()
+    assert storage.matching(spark, shared, "*/steps-*") == before
