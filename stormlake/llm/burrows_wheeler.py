@@ -57,7 +57,7 @@ def transform(symbols: np.ndarray, depth: int) -> Transform:
 
 
 def merge(shards: list[Transform], depth: int) -> Transform:
-    """The transform of all shards' strings, sorted to ``depth`` symbols at least; positions run on across shards.
+    """The transform of all shards as one text, sorted by ``depth`` symbols at least.
 
     The *interleave* gives each row a slot, and always keeps each shard's own order. If it is right
     for prefixes of n symbols, then grouping it stably by the s symbols before each row makes it right

@@ -5,7 +5,8 @@ windows have equal anchors (see ``minimizers``), so the order is only needed amo
 
 1. Texts are cut into pieces, of which only hashes and places are shuffled. A piece that is alone
    with its anchor repeats nowhere.
-2. Identical pieces are counted and go on as one, so a thousand copies cost no more than two.
+2. Pieces that agree in both their 64-bit hashes are counted and go on as one, so a thousand copies
+   cost no more than two.
 3. The differing pieces of an anchor meet in a task. It builds the Burrows-Wheeler transform of each
    shard of the corpus, merges them by interleave refinement, and reads off the repeated intervals.
 4. An anchor with too many differing pieces for one task is split exactly, by treating its pieces
