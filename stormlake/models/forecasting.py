@@ -16,7 +16,7 @@ from stormlake.functions.times import is_synoptic, timestamp
 from stormlake.models.learning import clamp, fit_linear, fit_logistic
 from stormlake.operators.fixes import FIX_KEY, along_track
 from stormlake.operators.storm_history import RAPID_GAIN_KNOTS
-from stormlake.operators.storm_imagery import infrared_scenes, with_nearest_fix
+from stormlake.operators.storm_imagery import infrared_scenes, infrared_tiles, with_nearest_fix
 from stormlake.operators.tiles import scene_totals
 from stormlake.operators.timeline import value_at
 from stormlake.sources.storage import materialize
@@ -93,7 +93,8 @@ def wind_from_imagery(
     Unlike shares, these do not depend on how much clear sky the scene takes in.
     """
     areas = {f"below_{kelvin}": f"value < {kelvin}" for kelvin in _CLOUD_LEVELS}
-    clouds = scene_totals(tiles, **areas).where("cell_count > 0").select("scene_id", "lowest", *areas)
+    totals = scene_totals(infrared_tiles(scenes, tiles), **areas)
+    clouds = totals.where("cell_count > 0").select("scene_id", "lowest", *areas)
     matched = with_nearest_fix(infrared_scenes(scenes), fixes, "max_wind_knots")
     cases = materialize(matched.join(clouds, "scene_id"), "cases")
     is_early = f"scanned_at < {timestamp(cutoff)}"

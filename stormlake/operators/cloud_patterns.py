@@ -28,9 +28,11 @@ from stormlake.operators.tiles import (
     column_longitude,
     gather_scenes,
     in_chunks,
+    only_of,
     row_latitude,
 )
 from stormlake.operators.timeline import flanking_in_time
+from stormlake.sources.storage import materialize
 
 CLOUD_KELVIN = 275
 
@@ -54,10 +56,8 @@ def centre_fixes(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataF
     is the distance between the two. All three are null without a fix nearby.
     """
     scenes = infrared_scenes(scenes)
-    found = (
-        gather_scenes(tiles)
-        .join(scenes.select("scene_id"), "scene_id")
-        .mapInArrow(_locate_centres, "scene_id bigint, grid_row double, grid_col double, symmetry double")
+    found = gather_scenes(only_of(scenes, tiles)).mapInArrow(
+        _locate_centres, "scene_id bigint, grid_row double, grid_col double, symmetry double"
     )
     located = scenes.join(found, "scene_id").join(_track_at_scans(scenes, fixes), list(SCAN_KEY))
     return located.selectExpr(
@@ -91,7 +91,9 @@ def motion_vectors(
     pairs = successive_scans(scenes, longest_gap).selectExpr(
         "*", f"{hours_between('previous_at', 'scanned_at')} * 3600 AS seconds"
     )
-    gathered = gather_scenes(tiles)
+    pairs = materialize(pairs, "pairs")
+    paired = pairs.selectExpr("explode(array(scene_id, previous_id)) AS scene_id")
+    gathered = gather_scenes(only_of(paired, tiles))
     earlier = gathered.selectExpr("scene_id AS previous_id", "tiles AS earlier_tiles")
     shifts = (
         pairs.select("scene_id", "previous_id", "seconds")

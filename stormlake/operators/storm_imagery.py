@@ -17,6 +17,7 @@ from stormlake.operators.tiles import (
     WATER_VAPOUR,
     column_longitude,
     finite,
+    only_of,
     row_latitude,
     scene_totals,
     tiles_of,
@@ -35,6 +36,11 @@ def infrared_scenes(scenes: DataFrame) -> DataFrame:
     return scenes.where(f"band = {INFRARED} AND storm_id IS NOT NULL").select("scene_id", *SCAN_KEY)
 
 
+def infrared_tiles(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The tiles of the infrared scenes that follow a storm."""
+    return only_of(infrared_scenes(scenes), tiles)
+
+
 def infrared_scans(scenes: DataFrame) -> DataFrame:
     """One infrared scene per storm and time: of several, the one with the highest id."""
     return infrared_scenes(scenes).groupBy(*SCAN_KEY).agg(*named(scene_id="max(scene_id)"))
@@ -63,7 +69,7 @@ def radial_profiles(
     # No cell is farther from its tile's middle than half a tile north and half a tile east.
     middle = (f"{index} * {TILE_SIDE} + {(TILE_SIDE - 1) / 2}D" for index in ("tile_row", "tile_col"))
     reach = rings * ring_km + TILE_SIDE * CELL_DEGREES * KM_PER_DEGREE
-    near = tiles_of(centres, tiles).where(f"{km_to_centre(*middle)} <= {reach}")
+    near = tiles_of(centres, infrared_tiles(scenes, tiles)).where(f"{km_to_centre(*middle)} <= {reach}")
     ring = f"int({km_to_centre('grid_row', 'grid_col')} / {ring_km})"
     return (
         valid_cells(near)
@@ -76,7 +82,7 @@ def radial_profiles(
 
 def cold_cloud_by_category(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per wind category, the mean cloud-top temperature and the share of very cold cloud."""
-    totals = scene_totals(tiles, cold_count=f"value < {VERY_COLD_KELVIN}").where("cell_count > 0")
+    totals = _cold_totals(scenes, tiles)
     matched = with_nearest_fix(infrared_scenes(scenes), fixes, "max_wind_knots").join(totals, "scene_id")
     return matched.groupBy(*named(category=wind_category("max_wind_knots"))).agg(
         *named(
@@ -91,7 +97,7 @@ def cold_cloud_by_category(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame
 
 def diurnal_cycle(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per hour of local solar time, the very cold cells and the coldest cell of the average scene."""
-    totals = scene_totals(tiles, cold_count=f"value < {VERY_COLD_KELVIN}").where("cell_count > 0")
+    totals = _cold_totals(scenes, tiles)
     matched = with_nearest_fix(infrared_scenes(scenes), fixes, "lon").join(totals, "scene_id")
     # The sun takes 240 seconds to cross one degree of longitude.
     solar_hour = "int(pmod(unix_seconds(scanned_at) + rint(lon * 240), 86400) / 3600)"
@@ -183,6 +189,11 @@ def successive_scans(scenes: DataFrame, longest_gap: timedelta) -> DataFrame:
     return followed.where("previous_id IS NOT NULL")
 
 
+def _cold_totals(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    totals = scene_totals(infrared_tiles(scenes, tiles), cold_count=f"value < {VERY_COLD_KELVIN}")
+    return totals.where("cell_count > 0")
+
+
 def _compare_scenes(pairs: DataFrame, tiles: DataFrame, key: tuple[str, ...], **measures: str) -> DataFrame:
     """Aggregate ``base`` and ``difference``, other minus base, over the cells valid in both scenes.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from stormlake.functions import named
 from stormlake.functions.times import utc_date
 from stormlake.operators.ordered import Series
+from stormlake.sources.in_place import join_in_place
 
 # Bands up to LAST_REFLECTIVE hold reflectance, the others brightness temperature in kelvin.
 LAST_REFLECTIVE, WATER_VAPOUR, INFRARED = 6, 8, 13
@@ -56,6 +57,11 @@ def gather_scenes(tiles: DataFrame) -> DataFrame:
     return tiles.where(IS_WHOLE).groupBy("scene_id").agg(*named(tiles=gathered))
 
 
+def only_of(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The tiles of some scenes. All others are dropped where they are read."""
+    return join_in_place(tiles, scenes.select("scene_id"), ["scene_id"], "left_semi")
+
+
 def tiles_of(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Each whole tile of some scenes once, with its scene's columns. One shuffle serves both."""
     return gather_scenes(tiles).join(scenes, "scene_id").selectExpr(*scenes.columns, "inline(tiles)")
@@ -172,7 +178,7 @@ def monthly_composite(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     months = scenes.where(f"band = {INFRARED}").selectExpr(
         "scene_id", f"month({utc_date('scanned_at')}) AS month"
     )
-    cells = valid_cells(tiles_of(months, tiles))
+    cells = valid_cells(tiles_of(months, only_of(months, tiles)))
     return cells.groupBy("month", "grid_row", "grid_col").agg(
         *named(
             scene_count="count(*)",

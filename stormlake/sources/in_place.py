@@ -15,12 +15,11 @@ MAX_ROWS_PER_FILE_GROUP = 1_000_000
 def join_in_place(heavy: DataFrame, light: DataFrame, on: list[str], how: str) -> DataFrame:
     """An inner, semi or anti join in which each heavy row stays in the task that reads it.
 
-    The light side is stored and counted, and at most about ``MAX_BROADCAST_ROWS`` are broadcast in
-    one piece. Beyond that, a join of the key columns alone tells which files each light row concerns.
+    The light side is counted, and at most about ``MAX_BROADCAST_ROWS`` of it are broadcast in one
+    piece. Beyond that, a join of the key columns alone tells which files each light row concerns.
     The files are dealt into groups, and each group is read once and receives only its own light rows.
     Heavy rows that do not come straight from files are then left to Spark's ordinary join.
     """
-    light = materialize(light, "keys")
     groups = light.count() // MAX_BROADCAST_ROWS + 1
     if groups == 1:
         return heavy.join(F.broadcast(light), on, how)

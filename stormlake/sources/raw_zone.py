@@ -87,7 +87,7 @@ class RawZone:
             present = self._landed("tracks").selectExpr("path", "source AS url", "sha256")
             checksums = bodies.selectExpr("url", "sha2(content, 256) AS sha256")
             wanted = wanted.join(checksums, "url").join(present, present.columns, "left_anti").drop("sha256")
-        files = join_in_place(bodies, wanted, ["url"], "inner").selectExpr(
+        files = join_in_place(bodies, storage.materialize(wanted, "wanted"), ["url"], "inner").selectExpr(
             "path", "timestamp(NULL) AS modified_at", "content", "url AS source", "string(NULL) AS error"
         )
         with self._landing("tracks", files):
