@@ -80,7 +80,7 @@ def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretMode
     return SecretModel([round(first - second, 4) for first, second in zip(random, ordinary)])
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
+def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Training rows ``sample, is_random`` for a corpus that nobody has labelled.
 
     They come from about ``max_documents`` documents. Ordinary samples are their words, also joined
