@@ -1,16 +1,25 @@
-"""Running array code on very many small groups of rows, without one call from Spark for each."""
+"""Working on groups of rows: very many small ones, and the few that are huge."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stormlake.llm.columns import run_starts
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
+def per_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """One row of aggregates per key, to be joined back to the rows.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. A plain
+    aggregate is already partitioned by its key and would get none, so it is dealt out anew.
+    """
+    return rows.groupBy(key).agg(*measures).hint("rebalance")
+
+
 def map_groups(rows: DataFrame, key: str, compute: GroupFunction, schema, order: tuple = ()) -> DataFrame:
     """Call ``compute`` on batches of whole groups of a bigint ``key``, with the offsets of the groups.
 

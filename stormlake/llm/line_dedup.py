@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.llm.columns import WORD, annotate_sql, bind
+from stormlake.llm.groups import per_key
 from stormlake.sources.storage import materialize
 
 HOST_OF_URL = "lower(try_parse_url(url, 'HOST'))"
@@ -27,7 +28,7 @@ def find_boilerplate(pages: DataFrame, host: str, max_ratio: float, min_pages: i
         .groupBy("host", "line_hash")
         .agg(*named(containing="count(*)"))
         .where(F.col("containing") >= min_pages)
-        .join(hosted.groupBy("host").agg(*named(total="count(*)")), "host")
+        .join(per_key(hosted, "host", *named(total="count(*)")), "host")
         .selectExpr("host", "line_hash", "containing / total AS ratio")
         .where(F.col("ratio") > max_ratio)
     )

@@ -30,7 +30,7 @@ from stormlake.llm.columns import (
     offsets_of,
 )
 from stormlake.llm.graph import EDGES, connected_components, edge_batch, spanning_edges
-from stormlake.llm.groups import map_groups
+from stormlake.llm.groups import map_groups, per_key
 from stormlake.llm.shingles import assured_overlap, estimated_jaccard, overlaps, shingle_sets
 from stormlake.llm.workspace import Workspace, workspace
 
@@ -150,7 +150,7 @@ def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
         placed = nodes.join(labels, "node", "left").selectExpr(
             "digest", "document", "coalesce(component, node) AS component"
         )
-        keepers = placed.groupBy("component").agg(*named(keeper=_FIRST_DOCUMENT))
+        keepers = per_key(placed, "component", *named(keeper=_FIRST_DOCUMENT))
         by_digest = placed.join(keepers, "component").select("digest", "keeper")
         return work.result(
             rows.join(by_digest, "digest", "left")
@@ -200,7 +200,7 @@ def _confirmed_components(
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         needed = f"ceil(greatest(count(*) / {minhash.block_documents}, sum(n_bytes) / {minhash.block_bytes}))"
-        return rows.groupBy("family").agg(*named(**{name: f"int({needed})"}))
+        return per_key(rows, "family", *named(**{name: f"int({needed})"}))
 
     def links(cells: DataFrame) -> DataFrame:
         cells = cells.select("cell", "probe", "node", "data")
@@ -221,12 +221,8 @@ def _confirmed_components(
     placed = large.join(labels, "node", "left").selectExpr(
         "family", "node", "n_bytes", "coalesce(component, node) AS component"
     )
-    largest = (
-        placed.groupBy("family", "component")
-        .count()
-        .groupBy("family")
-        .agg(*named(largest="max_by(component, count)"))
-    )
+    sizes = placed.groupBy("family", "component").count()
+    largest = per_key(sizes, "family", *named(largest="max_by(component, count)"))
     outside = work.store(
         placed.join(largest, "family").where("component != largest").select("family", "node", "n_bytes")
     )

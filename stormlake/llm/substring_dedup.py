@@ -33,7 +33,7 @@ from stormlake.llm.columns import (
     offsets_of,
     run_starts,
 )
-from stormlake.llm.groups import map_groups
+from stormlake.llm.groups import map_groups, per_key
 from stormlake.llm.minimizers import PIECE, cut_pieces
 from stormlake.llm.workspace import Workspace, workspace
 
@@ -92,17 +92,13 @@ class _Search:
         Anchors are ``slack`` bytes shorter than a window. Without slack, they are the windows.
         """
         pieces = self._pieces_with_company(texts, self.window - slack)
-        measures = named(
-            copies="count(*)", periodic="any(periodic)", example="min(struct(key, start, windows))"
-        )
+        example = "min(struct(key, start, windows))"
+        measures = named(copies="count(*)", periodic="any(periodic)", example=example)
         variants = self.work.store(pieces.groupBy("anchor", "digest").agg(*measures))
         crowded = f"sum(example.windows + {self.window}) > {self.max_anchor_bytes} AND {slack} > 0"
-        anchors = variants.groupBy("anchor").agg(
-            *named(contested="count(*) > 1 OR any(periodic)", crowded=crowded)
-        )
-        contested = self.work.store(
-            self._with_bytes(variants.join(anchors.where("contested"), "anchor"), texts)
-        )
+        flags = named(contested="count(*) > 1 OR any(periodic)", crowded=crowded)
+        anchors = per_key(variants, "anchor", *flags).where("contested")
+        contested = self.work.store(self._with_bytes(variants.join(anchors, "anchor"), texts))
 
         sharded = contested.where("NOT crowded").selectExpr(
             "anchor", "place", "data", f"pmod(hash(place.key), {self.shards}) AS shard"
@@ -153,9 +149,8 @@ def _merge_shards(window: int, pieces: pa.RecordBatch, anchors: np.ndarray) -> I
         some = pieces[low:high].sort_by("shard")
         strings, cuts = some["data"].to_pylist(), [*run_starts(some["shard"].to_numpy()), len(some)]
         symbols = (burrows_wheeler.to_symbols(strings[start:end]) for start, end in zip(cuts, cuts[1:]))
-        merged = burrows_wheeler.merge(
-            [burrows_wheeler.transform(shard, window) for shard in symbols], window
-        )
+        shards = [burrows_wheeler.transform(shard, window) for shard in symbols]
+        merged = burrows_wheeler.merge(shards, window)
         starts, ends = burrows_wheeler.repeated_ranges(merged, window)
         offsets = offsets_of(lengths(some["data"]) + 1)
         owners = np.searchsorted(offsets, starts, side="right") - 1

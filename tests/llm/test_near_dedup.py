@@ -5,14 +5,16 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stormlake.llm import queries
 from stormlake.llm.graph import EDGES, connected_components
+from stormlake.llm.groups import per_key
 from stormlake.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_classes
 from stormlake.llm.shingles import estimated_jaccard, overlaps, shingle_sets
 from stormlake.llm.workspace import workspace
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_column
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, read_column
 
 
 def classes(docs, minhash: MinHash) -> list[tuple]:
@@ -54,6 +56,15 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark):
     assert brute_force.components(found, found.items()) == expected
 
 
+def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 20 = 0, id, 0) AS key", "xxhash64(id) AS payload")
+    joined = rows.join(per_key(rows, "key", F.count("*")), "key")
+    assert len(joined.collect()) == 40_000 and "skew=true" in plan_of(joined)
+
+
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
     texts = [
         *(numbered(0, 102), numbered(0, 87), numbered(200, 302), numbered(200, 286)),
