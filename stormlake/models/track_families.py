@@ -106,10 +106,10 @@ def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
         for trial, centres in enumerate(trials):
             uniform = f"((xxhash64(storm_id, {step}, {trial}) & 4294967295) + 0.5D) / 4294967296D"
             draws.append(f"min_by(array({', '.join(_AXES)}), try_divide(-ln({uniform}), {weight(centres)}))")
-        chosen = vectors.selectExpr(*draws).first()
+        chosen = list(vectors.selectExpr(*draws).first())
         if None in chosen:
             break
         trials = np.concatenate([trials, np.array(chosen)[:, None]], axis=1)
     # Whole numbers add up to the same in any order.
     costs = vectors.selectExpr(*(f"sum(bigint({weight(centres)} * 1e6))" for centres in trials)).first()
-    return trials[0 if None in costs else np.argmin(costs)]
+    return trials[np.argmin([cost or 0 for cost in costs])]

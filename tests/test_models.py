@@ -181,6 +181,15 @@ def test_track_families_of_many_storms_are_settled_under_any_layout(spark):
     assert squared.sum() < ((vectors - vectors.mean(axis=0)) ** 2).sum() / 4
 
 
+@pytest.mark.parametrize("storms", [0, 6])
+def test_fewer_distinct_tracks_than_families_get_one_family_each(spark, storms):
+    rows = [(n, START + at * HOUR, 10.0 * (n % 3), 5.0 * at) for n in range(storms) for at in (0, 1)]
+    fixes = frame(spark, "storm_id bigint, observed_at timestamp, lat double, lon double", rows)
+    found = sorted(rows_of(track_families(fixes)))
+    assert [family for _, family, _ in found[:3]] == [family for _, family, _ in found[3:]]
+    assert sorted(row[1:] for row in found[:3]) == [(family, 0.0) for family in range(storms // 2)]
+
+
 def test_track_families_do_not_depend_on_the_layout_of_the_input(spark, awkward_dir):
     fixes = current_fixes(read_input(spark, awkward_dir, "storm_reports"))
     assert_same_rows(track_families(fixes.repartition(7)), rows_of(track_families(fixes)))
