@@ -42,23 +42,24 @@ class TokenAutomaton:
         Longer labels are tried first. Only one path leads to each position, so a position that
         proved a dead end is never entered again, and the time is linear in the word's length.
         """
+        labels, shorter, step, longest_label = self.labels, self.shorter, self.step, self._longest_label
         tokens, states, dead_ends, position = [], [START], set(), 0
-        token = self._longest_label(word, 0)
+        token = longest_label(word, 0)
         while True:
-            end = position + len(self.labels[token])
-            if end not in dead_ends and (state := self.step(states[-1], token)) != NONE:
+            end = position + len(labels[token])
+            if end not in dead_ends and (state := step(states[-1], token)) != NONE:
                 tokens.append(token)
                 if end == len(word):
                     return tokens
                 states.append(state)
-                position, token = end, self._longest_label(word, end)
+                position, token = end, longest_label(word, end)
                 continue
-            while self.shorter[token] == NONE:
+            while shorter[token] == NONE:
                 dead_ends.add(position)
                 states.pop()
                 token = tokens.pop()
-                position -= len(self.labels[token])
-            token = self.shorter[token]
+                position -= len(labels[token])
+            token = shorter[token]
 
     def _add_gadgets(self, vocabulary: Vocabulary) -> None:
         """Build the table, in which a set bit means that an arc is missing.
@@ -96,24 +97,23 @@ class TokenAutomaton:
         return len(self.rows) // self.row_length - 1
 
     def _index_labels(self) -> None:
-        """Build the trie. Each of its nodes knows the longest label that ends at or above it."""
-        self.trie, self.node_labels, self.shorter = {}, [NONE], [NONE] * len(self.labels)
+        """Build the trie. A node is its children by byte, and the longest label that ends at or above it."""
+        self.trie, self.shorter = [{}, NONE], [NONE] * len(self.labels)
         usable = [token for token, target in enumerate(self.targets) if target != NONE]
         for token in sorted(usable, key=lambda token: len(self.labels[token])):
-            node = 0
+            node = self.trie
             for byte in self.labels[token]:
-                parent, node = node, self.trie.setdefault(node << 8 | byte, len(self.node_labels))
-                if node == len(self.node_labels):
-                    self.node_labels.append(self.node_labels[parent])
-            self.shorter[token], self.node_labels[node] = self.node_labels[node], token
+                node = node[0].setdefault(byte, [{}, node[1]])
+            self.shorter[token], node[1] = node[1], token
+        self.longest = max(map(len, self.labels))
 
     def _longest_label(self, word: bytes, start: int) -> int:
-        node, child_of = 0, self.trie.get
-        for position in range(start, len(word)):
-            if (child := child_of(node << 8 | word[position])) is None:
+        children, token = self.trie
+        for byte in word[start : start + self.longest]:
+            if byte not in children:
                 break
-            node = child
-        return self.node_labels[node]
+            children, token = children[byte]
+        return token
 
 
 def _family_sizes(vocabulary: Vocabulary) -> list[int]:

@@ -1,17 +1,23 @@
 """Byte-level BPE vocabularies in the JSON format of the ``tokenizers`` library."""
 
 import json
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level BPE cuts a text into the words within which it merges.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
+CHARACTER_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 64
@@ -55,9 +61,12 @@ class WordReader(dict):
         self.word_value, self.special_values = word_value, special_values
         longest_first = sorted(special_values, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.word = regex.compile(WORD_PATTERN)
+        self.word = regex.compile(WORD_PATTERN.format(**CHARACTER_CLASSES))
         self.too_new = dict.fromkeys(_letters_unknown_to_tokenizers(), "#")
-        self.beyond_latin = regex.compile(r"[^\x00-\u02FF]")
+        # The standard library matches twice as fast, but needs its classes spelt out, as here below U+3000.
+        low = "".join(map(chr, range(0x3000))).translate(self.too_new)
+        spelt = {name: "".join(regex.findall(kind, low)) for name, kind in CHARACTER_CLASSES.items()}
+        self.low_word, self.high = re.compile(WORD_PATTERN.format(**spelt)), regex.compile(r"[^\x00-\u2FFF]")
 
     def __missing__(self, word: str):
         value = self.word_value(word.encode())
@@ -69,16 +78,16 @@ class WordReader(dict):
 
     def read(self, text: bytes) -> Iterator:
         """The values of a UTF-8 text's words and special tokens, in order."""
-        for n, part in enumerate(self.special.split(text.decode(errors="replace"))):
-            if n % 2:
-                yield self.special_values[part]
-            else:
-                yield from map(self.__getitem__, self._words(part))
+        parts = enumerate(self.special.split(text.decode(errors="replace")))
+        return chain.from_iterable(
+            [self.special_values[part]] if n % 2 else map(self.__getitem__, self._words(part))
+            for n, part in parts
+        )
 
     def _words(self, text: str) -> list[str]:
-        if self.beyond_latin.search(text) and (masked := text.translate(self.too_new)) != text:
-            return [text[match.start() : match.end()] for match in self.word.finditer(masked)]
-        return self.word.findall(text)
+        if not self.high.search(text):
+            return self.low_word.findall(text)
+        return [text[slice(*match.span())] for match in self.word.finditer(text.translate(self.too_new))]
 
 
 def _letters_unknown_to_tokenizers() -> list[int]:

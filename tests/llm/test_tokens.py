@@ -87,9 +87,12 @@ def test_any_text_is_encoded_as_the_library_does(reader, text):
     assert [token for word in reader.read(text.encode()) for token in word] == library_ids(text)
 
 
-def test_every_character_is_classed_as_the_library_does():
+@pytest.mark.parametrize(
+    "assigned",
+    [range(0x3000), [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]],
+)
+def test_every_character_is_classed_as_the_library_does(assigned):
     reader = WordReader(bytes, {})
-    assigned = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
     text = "".join(f"a{chr(code)}1{chr(code)}" for code in assigned)
     expected = [len(word) for word, _ in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
     assert [len(word) for word in reader.read(text.encode())] == expected
