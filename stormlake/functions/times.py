@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 from stormlake.functions.text import matches
 
+SYNOPTIC_STEP = timedelta(hours=6)
+
 _DAY_SECONDS = 86400
-_SYNOPTIC_SECONDS = 6 * 3600
+_SYNOPTIC_SECONDS = SYNOPTIC_STEP.seconds
 
 _DATE_TEXT = r"^(?!0000)[0-9]{8}\z"
 _CLOCK_TEXT = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
@@ -34,6 +36,11 @@ def is_synoptic(instant: str) -> str:
     return f"(unix_seconds({instant}) % {_SYNOPTIC_SECONDS} = 0)"
 
 
+def last_synoptic(instant: str) -> str:
+    """The latest synoptic time that is not after an instant."""
+    return f"timestamp_seconds({period_number(instant, SYNOPTIC_STEP)} * {_SYNOPTIC_SECONDS})"
+
+
 def period_number(instant: str, length: timedelta) -> str:
     """The number of whole periods of a given length between 1970 and an instant."""
     return f"floor(unix_seconds({instant}) / {int(length.total_seconds())})"

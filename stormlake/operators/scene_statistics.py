@@ -47,16 +47,18 @@ _SUMMARY_POINTS = 2000
 _CELLS_PER_SUMMARY = 1 << 22
 
 
-def measure_files(files: DataFrame, scene_format: SceneFormat, good_only: bool = False) -> DataFrame:
-    """Replace ``content`` by the count, total, lowest and highest of the file's valid cells.
+def measure_files(
+    files: DataFrame, scene_format: SceneFormat, good_only: bool = False, keep_content: bool = False
+) -> DataFrame:
+    """Add the count, total, lowest and highest of a file's valid cells, by default in place of ``content``.
 
     With ``good_only``, cells whose quality flag is not 0 are left out too; ``masked`` says whether
     the file had flags, and ``valid_count`` counts the cells before that. A file that cannot be read
     has an ``error`` and null measures, and affects no other. Takes streams too.
     """
-    kept = [field for field in files.schema if field.name != "content"]
+    kept = [field for field in files.schema if keep_content or field.name != "content"]
     schema = StructType(kept + StructType.fromDDL(_MEASURES).fields)
-    return files.mapInArrow(functools.partial(_measure_batches, scene_format, good_only), schema)
+    return files.mapInArrow(functools.partial(_measure_batches, scene_format, good_only, keep_content), schema)
 
 
 def scene_features(scenes: DataFrame, scene_format: SceneFormat, *keep: str) -> DataFrame:
@@ -195,7 +197,7 @@ def match_tracks_to_scenes(
 
 
 def _measure_batches(
-    scene_format: SceneFormat, good_only: bool, batches: Iterator[pa.RecordBatch]
+    scene_format: SceneFormat, good_only: bool, keep_content: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     open_raster = scene_format.opener()
 
@@ -210,7 +212,7 @@ def _measure_batches(
 
     for batch in batches:
         measures = pa.RecordBatch.from_pylist(list(map(measure_file, batch["content"])), _MEASURE_TYPES)
-        kept = batch.drop_columns("content")
+        kept = batch if keep_content else batch.drop_columns("content")
         yield pa.record_batch(kept.columns + measures.columns, kept.schema.names + measures.schema.names)
 
 

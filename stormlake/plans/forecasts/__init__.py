@@ -4,9 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.models import forecasting
 from stormlake.models import major_hurricane_odds as odds
+from stormlake.models.forecast_inputs import FORECAST_INPUTS, inputs_as_known
 from stormlake.models.track_families import track_families
 from stormlake.plans.clouds import read_scenes
 from stormlake.plans.storms import read_fixes
+from stormlake.sources.inputs import read_input
+from stormlake.sources.storage import scratch_folder
+from stormlake.sources.stored import Table
+
+
+def forecast_inputs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the track and imagery inputs of each forecast as they stood when it was due, and read them."""
+    table = Table(spark, f"{scratch_folder(spark, 'forecasts')}/inputs", FORECAST_INPUTS, rebalance=False)
+    reports = read_input(spark, data_dir, "storm_reports")
+    table.replace(inputs_as_known(reports, *read_scenes(spark, data_dir)))
+    return table.read()
 
 
 def intensity_forecast_24h(spark: SparkSession, data_dir: str) -> DataFrame:

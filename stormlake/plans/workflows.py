@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.concurrency import side_by_side
+from stormlake.functions import named
 from stormlake.operators import acquisition
-from stormlake.operators.scene_names import scene_files
-from stormlake.operators.scene_statistics import scene_features
+from stormlake.operators.scene_names import SCENE_SUFFIX, scene_files
+from stormlake.operators.scene_statistics import measure_files, scene_features
+from stormlake.operators.track_summaries import records_and_peak
 from stormlake.operators.track_text import clean_tracks, filenames
 from stormlake.settings import Settings
 from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket
@@ -16,13 +18,15 @@ from stormlake.sources.lake import TRACK_VIEW, Lake, TrackTable
 from stormlake.sources.network import LiveNetwork, Network, RecordedNetwork, RetryPolicy, fetch
 from stormlake.sources.rasters import NETCDF, SceneFormat
 from stormlake.sources.raw_zone import RawZone
-from stormlake.sources.storage import materialize
-from stormlake.sources.stored import Table
+from stormlake.sources.storage import full_uri, materialize
+from stormlake.sources.stored import MAX_FILE_ROWS, Table
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
+_PACKED_FOLDER = "filename string, outcome string, error string, modified_at timestamp, content binary"
+
 _STATUS_SUMMARY = f"""
     SELECT status, count(*) AS record_count, max(max_wind_knots) AS max_wind
     FROM {TRACK_VIEW}
@@ -68,6 +72,56 @@ def download_scenes(bucket: Bucket, zone: RawZone, prefix: str, max_files: int)
         return transferred.select("object_key", "error")
 
 
+def mirror_bucket(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
+    """Copy every object under a prefix to its base name in the raw zone, and report on each.
+
+    Each object is retried on its own and lands whole or not at all, so a failed transfer leaves the
+    earlier file in use. Of several objects with one base name the greatest successful key is ``landed``
+    and other successes are ``superseded``. Only those wait in scratch space until that is known; all
+    others are written once, where they land. A raw zone that cannot be written fails the job.
+
+    Returns ``object_key, attempts, outcome, sha256``, the checksum being read back from the zone.
+    """
+    listing = materialize(acquisition.with_contested(bucket.listing(prefix)), "listing")
+    contested = materialize(bucket.transfer(listing.where("contested")), "contested")
+    uncontested = bucket.transfer(listing.where("NOT contested"))
+    objects = uncontested.unionByName(acquisition.settle_contests(contested))
+    with zone.landing_scenes(objects, if_changed=True) as stored:
+        transfers = materialize(stored.drop("content"), "transfers")
+    return acquisition.transfer_outcomes(transfers, zone.files())
+
+
+def pack_folder(
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    scene_format: SceneFormat = NETCDF,
+    retry: RetryPolicy = RetryPolicy(),
+) -> Table:
+    """Replace a table by one row for each ``.nc`` entry directly in a folder, with its bytes unchanged.
+
+    Tasks list and open the entries themselves, since Spark's readers pass over hidden and empty files.
+    ``outcome`` is ``readable``, ``unreadable`` with an ``error``, or ``not_a_file`` without content. A
+    file that cannot even be opened is unreadable and has no bytes. Only names are shuffled.
+    """
+    source = RemoteBucket(spark, full_uri(spark, folder), anonymous=False, retry=retry)
+    entries = materialize(source.direct_entries().where(f"endswith(object_key, '{SCENE_SUFFIX}')"), "entries")
+    opened = source.transfer(entries.where("NOT is_folder")).selectExpr(
+        "object_key AS filename", "modified_at", "error AS open_error", "coalesce(content, X'') AS content"
+    )
+    files = measure_files(opened, scene_format, keep_content=True).selectExpr(
+        "filename",
+        "if(error IS NULL, 'readable', 'unreadable') AS outcome",
+        "coalesce(open_error, error) AS error",
+        "modified_at",
+        "content",
+    )
+    others = entries.where("is_folder").selectExpr("object_key AS filename", "'not_a_file' AS outcome")
+    table = Table(spark, table_path, _PACKED_FOLDER, rebalance=False)
+    table.replace(files.unionByName(others, allowMissingColumns=True))
+    return table
+
+
 def build_lake(zone: RawZone, lake: Lake, scene_format: SceneFormat = NETCDF) -> DataFrame:
     """Replace both lake tables from a raw zone and return the ``lake_report``."""
     build_tables(zone, lake, scene_format)
@@ -130,6 +184,15 @@ def merge_release(release: DataFrame, table: TrackTable) -> None:
     table.merge(filenames(release), clean_tracks(release))
 
 
+def compact_tracks(table: TrackTable, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
+    """Compact a track table, and count its rows and files per status and category, before and after."""
+    key = ["status", "category"]
+    before = materialize(table.file_rows().groupBy(*key).agg(*named(files_before="count(*)")), "files")
+    table.compact(max_file_rows)
+    after = table.file_rows().groupBy(*key).agg(*named(files_after="count(*)", largest_file_rows="max(rows)"))
+    return records_and_peak(table.read(), *key).join(before, key).join(after, key)
+
+
 def sync_imagery(
     bucket: Bucket, zone: RawZone, table: Table, scene_format: SceneFormat = NETCDF, prefix: str = ""
 ) -> None:
@@ -144,7 +207,7 @@ def sync_imagery(
     if due.isEmpty():
         return
     with zone.landing_scenes(bucket.transfer(due)) as transferred:
-        arrived = transferred.where("error IS NULL").drop("error")
+        arrived = transferred.where("error IS NULL").drop("attempts", "error")
         features = scene_features(arrived, scene_format).selectExpr("*", "'bucket' AS origin")
         table.merge(arrived.select("filename"), features)
 

@@ -2,7 +2,7 @@
 
 import functools
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +28,8 @@ _ENTRY = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 10_000
+_TRANSFERRED_COLUMNS = f"{OBJECTS}, attempts int, error string"
+_TRANSFER = pa.schema({"content": pa.binary(), "attempts": pa.int32(), "error": pa.string()})
 
 
 class ListingError(OSError):
@@ -36,23 +38,31 @@ class ListingError(OSError):
 
 @dataclass(frozen=True)
 class TableBucket:
-    """A bucket held as a table of ``object_key, modified_at, length, content``."""
+    """A bucket held as a table of ``object_key, modified_at, length, content``.
+
+    To rehearse an unreliable store, ``connection(key, attempt, content)`` stands between the table and
+    each transfer. It yields the pieces that arrive, and raises ``OSError`` where the transfer breaks off.
+    """
 
     objects: DataFrame
+    connection: Callable[[str, int, bytes], Iterator[bytes]] | None = None
+    retry: RetryPolicy = RetryPolicy()
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with a literal prefix, with time and length; content is not read."""
         return self.objects.where(F.col("object_key").startswith(prefix)).drop("content")
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with their content, which is not shuffled, and a null ``error``."""
+        """The objects of a listing, with ``content``, which is not shuffled, ``attempts`` and ``error``."""
         keys = chosen.select("object_key")
         # The range of the keys reaches the scan, which then skips the row groups outside it.
         first, last = keys.selectExpr("min(object_key)", "max(object_key)").first()
         in_range = self.objects.where(F.col("object_key").between(first, last))
-        return join_in_place(in_range, keys, ["object_key"], "left_semi").selectExpr(
-            "*", "string(NULL) AS error"
-        )
+        objects = join_in_place(in_range, keys, ["object_key"], "left_semi").select(*_LISTED, "content")
+        if self.connection is None:
+            return objects.selectExpr("*", "1 AS attempts", "string(NULL) AS error")
+        relay = functools.partial(_relay, self.connection, self.retry)
+        return objects.mapInArrow(relay, _TRANSFERRED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -87,16 +97,20 @@ class RemoteBucket:
 
     def top_level(self) -> DataFrame:
         """The objects outside all folders, listed anew by each action, which fails if that cannot be done."""
-        checked = "if(error IS NULL, NOT is_folder, raise_error(error))"
-        return self._entries(self._one_folder("")).where(checked).select(*_LISTED)
+        return self.direct_entries().where("NOT is_folder").drop("is_folder")
+
+    def direct_entries(self) -> DataFrame:
+        """Like ``top_level``, with the entries that are no files too, which ``is_folder`` marks."""
+        checked = "if(error IS NULL, true, raise_error(error))"
+        return self._entries(self._one_folder("")).where(checked).select(*_LISTED, "is_folder")
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with their content. No other object is opened.
+        """The objects of a listing, with their ``content`` and the ``attempts`` made. No other is opened.
 
         An object that cannot be read in any attempt has an ``error`` instead, and stops no other.
         """
         download = functools.partial(_download, self.uri, self.anonymous, self.retry)
-        return self._spread(chosen.select(*_LISTED)).mapInArrow(download, f"{OBJECTS}, error string")
+        return self._spread(chosen.select(*_LISTED)).mapInArrow(download, _TRANSFERRED_COLUMNS)
 
     def _one_folder(self, key: str) -> DataFrame:
         return self.spark.range(1, numPartitions=1).select(F.lit(key).alias("object_key"))
@@ -140,19 +154,42 @@ def _download(
 ) -> Iterator[pa.RecordBatch]:
     """Yield one object at a time, since a single one may be large."""
     file_system, root = connect(uri, anonymous)
+
+    def read(key: str, attempt: int) -> bytes:
+        with file_system.open_input_stream(f"{root}/{key}", compression=None) as stream:
+            return stream.read()
+
     for batch in batches:
         for row, key in enumerate(batch["object_key"].to_pylist()):
-            content, error = _read_object(file_system, f"{root}/{key}", retry)
-            listed = batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
-            yield listed.append_column("error", pa.array([error], pa.string()))
+            yield _with_transfers(batch.slice(row, 1), [_try_reading(functools.partial(read, key), retry)])
 
 
-def _read_object(file_system: pyarrow.fs.FileSystem, path: str, retry: RetryPolicy) -> tuple:
-    for attempt in range(retry.attempts):
-        time.sleep(retry.pause_seconds if attempt else 0)
+def _relay(
+    connection: Callable[[str, int, bytes], Iterator[bytes]],
+    retry: RetryPolicy,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    def read(key: str, content: bytes, attempt: int) -> bytes:
+        return b"".join(connection(key, attempt, content))
+
+    for batch in batches:
+        objects = zip(batch["object_key"].to_pylist(), batch["content"].to_pylist())
+        transfers = [_try_reading(functools.partial(read, *stored), retry) for stored in objects]
+        yield _with_transfers(batch.drop_columns("content"), transfers)
+
+
+def _try_reading(read: Callable[[int], bytes], retry: RetryPolicy) -> dict:
+    """The content of the first attempt that ends well, or the last error. Nothing partial is kept."""
+    for attempt in range(1, retry.attempts + 1):
+        if attempt > 1:
+            time.sleep(retry.pause_seconds)
         try:
-            with file_system.open_input_stream(path, compression=None) as stream:
-                return stream.read(), None
+            return {"content": read(attempt), "attempts": attempt}
         except OSError as failure:
             error = repr(failure)
-    return None, error
+    return {"attempts": retry.attempts, "error": error}
+
+
+def _with_transfers(listed: pa.RecordBatch, transfers: list[dict]) -> pa.RecordBatch:
+    added = pa.RecordBatch.from_pylist(transfers, _TRANSFER)
+    return pa.record_batch(listed.columns + added.columns, listed.schema.names + added.schema.names)

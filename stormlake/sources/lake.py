@@ -35,13 +35,18 @@ class TrackTable(Table):
     def read(self) -> DataFrame:
         stored = super().read()
         filed = stored.drop("unfiled_status")
-        if not storage.exists(self.spark, f"{self.path}/{_NULL_STATUS_FOLDER}"):
+        folders = (f"{parent}/{_NULL_STATUS_FOLDER}" for parent in (self.path, self.staging))
+        if not any(storage.exists(self.spark, folder) for folder in folders):
             return filed
         unfiled = stored.where("status IS NULL").drop("status")
         return filed.where("status IS NOT NULL").unionByName(
             unfiled.withColumnRenamed("unfiled_status", "status")
         )
 
+    def file_rows(self) -> DataFrame:
+        """The ``rows`` that each data ``file`` holds of a ``status`` and ``category``."""
+        return self._rows_per_file("coalesce(status, unfiled_status) AS status", "category")
+
     def to_stored(self, rows: DataFrame) -> DataFrame:
         safe = matches("status", _FOLDER_SAFE)
         others = [name for name in rows.columns if name != "status"]

@@ -20,7 +20,7 @@ from stormlake.sources.stored import BatchLog
 
 logger = logging.getLogger(__name__)
 
-_LANDED = f"{FILES}, sha256 string, source string, error string"
+_LANDED = f"{FILES}, sha256 string, source string, attempts int, error string"
 _SKIPPED_BY_SPARK = "length = 0 OR object_key RLIKE '^[_.]'"
 
 
@@ -99,27 +99,33 @@ class RawZone:
         return listing.join(landed, landed.columns, "left_anti")
 
     @contextmanager
-    def landing_scenes(self, objects: DataFrame) -> Iterator[DataFrame]:
+    def landing_scenes(self, objects: DataFrame, if_changed: bool = False) -> Iterator[DataFrame]:
         """Store transferred objects under their base names, one per name, unchanged.
 
-        The block receives them as stored, with ``object_key, filename, content, error``. The zone
-        holds those without an error once the block has succeeded.
+        The block receives them as stored, with ``object_key, filename, content, attempts, error``. The
+        zone holds those without an error once the block has succeeded. With ``if_changed``, a zone that
+        holds them all already stays as it is, and its next landing takes the place of this one.
         """
         path = f"concat('{SCENE_FOLDER}', {base_name('object_key')}) AS path"
-        files = objects.selectExpr(path, "modified_at", "content", "object_key AS source", "error")
-        with self._landing("scenes", files) as stored:
+        files = objects.selectExpr(path, "modified_at", "content", "object_key AS source", "attempts", "error")
+        with self._landing("scenes", files, if_changed) as stored:
             yield stored.selectExpr(
-                "source AS object_key", f"{base_name('path')} AS filename", "content", "error"
+                "source AS object_key", f"{base_name('path')} AS filename", "content", "attempts", "error"
             )
 
     @contextmanager
-    def _landing(self, kind: str, files: DataFrame) -> Iterator[DataFrame]:
+    def _landing(self, kind: str, files: DataFrame, if_changed: bool = False) -> Iterator[DataFrame]:
         log = self._log(kind)
         batch = max((last for _, last in log.spans()), default=-1) + 1
         measured = files.selectExpr(
             "*", "bigint(octet_length(content)) AS length", "sha2(content, 256) AS sha256"
         )
-        yield log.stage(batch, measured)
+        yield (stored := log.stage(batch, measured))
+        if if_changed and batch > 0:
+            version = ["path", "source", "modified_at", "sha256"]
+            present = self._landed(kind).select(*version)
+            if stored.where("error IS NULL").select(*version).join(present, version, "left_anti").isEmpty():
+                return
         log.publish(batch)
 
     def _landed(self, kind: str) -> DataFrame:

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from stormlake.functions import named
 from stormlake.sources import storage
 
+MAX_FILE_ROWS = 1_000_000
+
 _PLAN, _RETIRED, _COMPLETE = "_SWITCH", "_RETIRED", "_COMPLETE"
 
 
@@ -21,8 +24,8 @@ class Table:
 
     Every change is written once, beside the table in ``<path>.next``, so a write that fails leaves
     the table as it was. Folders are then switched by renaming. If the job stops among those few
-    renames, the next change finishes them first. What a change replaces is kept under
-    ``<path>.replaced/<time>``, for the owner of the table to restore or expire.
+    renames, ``read`` already gives the changed table, and the next change finishes them first. What
+    a change replaces is kept under ``<path>.replaced/<time>``, for the owner to restore or expire.
 
     Rows are shuffled into files of even size, unless ``rebalance`` is off because they come so.
     """
@@ -35,11 +38,63 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if empty."""
-        return storage.exists(self.spark, self.path)
+        return storage.exists(self.spark, self.path) or self._noted_switch() is not None
 
     def read(self) -> DataFrame:
         """The rows with their declared types, partition columns last; none without a table."""
-        return self._scan()
+        if (plan := self._noted_switch()) is None:
+            return self._scan()
+        staged = self._reader().parquet(self.staging)
+        if plan["partitions"] is None:
+            return staged
+        superseded = () if self._has_retired() else plan["partitions"]
+        if not (names := [name for name in self._partition_folders(self.path) if name not in superseded]):
+            return staged
+        kept = self._reader().option("basePath", self.path).parquet(*(f"{self.path}/{n}" for n in names))
+        return kept.unionByName(staged)
+
+    def file_rows(self) -> DataFrame:
+        """The ``rows`` of each data ``file``, after its partition columns. For the table's one writer."""
+        return self._rows_per_file(*self.partition_by)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, beside those that their partitions have. ``compact`` joins them later."""
+        self._finish_switch()
+        writer = storage.parquet_writer(self.balanced(self.to_stored(rows)))
+        writer.save(self.path, mode="append", partitionBy=list(self.partition_by))
+
+    def compact(self, max_file_rows: int = MAX_FILE_ROWS) -> int:
+        """Rewrite the partitions whose files are too many or too large, and return how many those were.
+
+        A partition whose rows need n files of ``max_file_rows`` is left alone if it has fewer than
+        2n and none is overfull. Otherwise its rows are dealt evenly to n writers. Each of them leaves
+        at most one file partly filled, so the next compaction finds nothing to do.
+        """
+        if max_file_rows < 1:
+            raise ValueError("a file must be allowed a row")
+        self._finish_switch()
+        if not self.exists():
+            return 0
+        partition = self._partition_id if self.partition_by else "0L"
+        files = self._rows_per_file(*self.partition_by)
+        sizes = files.groupBy(*named(partition=partition)).agg(
+            *named(needed=f"ceil(sum(rows) / {max_file_rows})", files="count(*)", fullest="max(rows)")
+        )
+        untidy = sizes.where(f"files >= 2 * needed OR fullest > {max_file_rows}")
+        if not (needed := dict(untidy.select("partition", "needed").collect())):
+            return 0
+        writers = f"element_at(map({', '.join(f'{key}L, {n}' for key, n in needed.items())}), {partition})"
+        # A row's place in its file deals even identical rows evenly, and alike in a repeated task.
+        writer = f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {writers})"
+        dealt = (
+            self._scan()
+            .where(f"{partition} IN ({', '.join(map(str, needed))})")
+            .selectExpr("*", f"{writer} AS _writer")
+            .repartition(*self.partition_by, "_writer")
+        )
+        self._save(dealt.drop("_writer"), maxRecordsPerFile=max_file_rows)
+        self._switch([] if self.partition_by else None)
+        return len(needed)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table whole, including partitions that ``rows`` does not fill."""
@@ -93,10 +148,22 @@ class Table:
     def _scan(self) -> DataFrame:
         if not self.exists():
             return storage.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._reader().parquet(self.path)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema)
+
+    def _rows_per_file(self, *groups: str) -> DataFrame:
+        self._finish_switch()
+        file = "_metadata.file_path" if self.exists() else "string(NULL)"
+        placed = self._scan().selectExpr(*groups, f"{file} AS file")
+        return placed.groupBy(*placed.columns).agg(*named(rows="count(*)"))
 
     def _write(self, stored: DataFrame) -> None:
-        writer = storage.parquet_writer(self.balanced(stored)).option("partitionOverwriteMode", "static")
+        self._save(self.balanced(stored))
+
+    def _save(self, stored: DataFrame, **options) -> None:
+        writer = storage.parquet_writer(stored).options(partitionOverwriteMode="static", **options)
         writer.save(self.staging, mode="overwrite", partitionBy=list(self.partition_by))
 
     @property
@@ -120,8 +187,20 @@ class Table:
         files = holding.selectExpr(self._partition_id, "`min(file)`").collect()
         return {partition_id: unquote(file.rpartition("/")[0]) for partition_id, file in files}
 
+    def _partition_folders(self, parent: str) -> list[str]:
+        return storage.matching(self.spark, parent, "/".join(f"{name}=*" for name in self.partition_by))
+
     def _staged_partitions(self) -> list[str]:
-        return storage.matching(self.spark, self.staging, "/".join(f"{name}=*" for name in self.partition_by))
+        return self._partition_folders(self.staging)
+
+    def _noted_switch(self) -> dict | None:
+        """The plan of a switch that was begun and not finished."""
+        note = f"{self.staging}/{_PLAN}"
+        return json.loads(storage.read_note(self.spark, note)) if storage.exists(self.spark, note) else None
+
+    def _has_retired(self) -> bool:
+        """Whether the partitions that the noted switch replaces have all left the table."""
+        return storage.exists(self.spark, f"{self.staging}/{_RETIRED}")
 
     def _switch(self, emptied: list[str] | None = None) -> None:
         """Switch the staged rows in for the whole table, or for their partitions and the ``emptied``."""
@@ -135,16 +214,15 @@ class Table:
     def _finish_switch(self) -> None:
         """Carry out the noted switch, if any. Every step can be repeated."""
         spark, staging = self.spark, self.staging
-        if not storage.exists(spark, f"{staging}/{_PLAN}"):
+        if (plan := self._noted_switch()) is None:
             return
-        plan = json.loads(storage.read_note(spark, f"{staging}/{_PLAN}"))
         archive = f"{self.path}.replaced/{plan['archive']}"
         if plan["partitions"] is None:
-            if self.exists():
+            if storage.exists(spark, self.path):
                 storage.move(spark, self.path, archive)
             storage.move(spark, staging, self.path)
             return
-        if not storage.exists(spark, f"{staging}/{_RETIRED}"):
+        if not self._has_retired():
             for folder in plan["partitions"]:
                 if storage.exists(spark, f"{self.path}/{folder}"):
                     storage.move(spark, f"{self.path}/{folder}", f"{archive}/{folder}")

@@ -2,11 +2,11 @@
 
 import pytest
 
-from stormlake.plans import acquire, clouds, equivalent_sql, imagery, storms, tracks
+from stormlake.plans import acquire, clouds, equivalent_sql, forecasts, imagery, storms, tracks
 from stormlake.streaming import replays
 from tests.comparison import assert_matches_sql
 
-_MODULES = (acquire, tracks, imagery, storms, clouds, replays)
+_MODULES = (acquire, tracks, imagery, storms, clouds, forecasts, replays)
 _STATEMENTS = equivalent_sql.statements()
 
 

@@ -1,5 +1,6 @@
 """Stored tables through stopped jobs, the table of fixes, and scratch space."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,6 +20,21 @@ def part_files(table: Table, partition: str) -> set[Path]:
     return set(Path(table.path, partition).glob("*.parquet"))
 
 
+@contextmanager
+def stopping_after(renames: int, monkeypatch):
+    """A block whose job is interrupted when it attempts one rename more."""
+    move, allowed = storage.move, iter(range(renames))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "move", move_or_stop)
+        yield
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), ROWS, ("part",))
@@ -64,21 +80,56 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, table):
 
 @pytest.mark.parametrize("renames", range(6))
 def test_a_merge_that_stops_while_it_switches_loses_no_row(spark, table, monkeypatch, renames):
-    move, withdrawn, added = storage.move, frame(spark, "id int", [(3,)]), frame(spark, ROWS, [(3, "a")])
-    allowed = iter(range(renames))
-
-    def move_or_stop(*arguments):
-        if next(allowed, None) is None:
-            raise KeyboardInterrupt
-        move(*arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(storage, "move", move_or_stop)
+    withdrawn, added = frame(spark, "id int", [(3,)]), frame(spark, ROWS, [(3, "a")])
+    with stopping_after(renames, monkeypatch):
         table.merge(withdrawn, added)
+    assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "a" if renames else "b")])
     table.merge(withdrawn, added)
     assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "a")])
 
 
+@pytest.mark.parametrize("renames", range(1, 3))
+def test_a_rebuild_that_stops_while_it_switches_reads_as_done(spark, table, monkeypatch, renames):
+    with stopping_after(renames, monkeypatch):
+        table.replace(frame(spark, ROWS, [(4, "c")]))
+    assert table.exists() and rows_of(table.read()) == [(4, "c")]
+
+
+def test_compaction_rewrites_only_untidy_partitions_and_only_once(spark, table):
+    added = [(7, None)] * 2 + [(8, "same")] * 25
+    for _ in range(2):
+        table.append(frame(spark, ROWS, [(1, "a"), *added]))
+    untouched = part_files(table, "part=b")
+    assert table.compact(max_file_rows=10) == 3 and part_files(table, "part=b") == untouched
+    assert_same_rows(table.read(), [(1, "a")] * 3 + [(2, "a"), (3, "b")] + added * 2)
+    sizes = [(part, rows) for part, _, rows in rows_of(table.file_rows())]
+    same = [rows for part, rows in sizes if part == "same"]
+    assert 5 <= len(same) <= 9 and max(same) <= 10
+    assert_same_rows([size for size in sizes if size[0] != "same"], [("a", 4), ("b", 1), (None, 4)])
+    files = set(Path(table.path).rglob("*.parquet"))
+    assert len(files) == len(sizes) and table.compact(max_file_rows=10) == 0
+    assert set(Path(table.path).rglob("*.parquet")) == files
+
+
+def test_compaction_takes_a_missing_table_and_one_without_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "flat"), ROWS)
+    assert table.compact() == 0 and rows_of(table.file_rows()) == []
+    for row_id in range(3):
+        table.append(frame(spark, ROWS, [(row_id, "a")]))
+    assert table.compact() == 1 and [rows for _, rows in rows_of(table.file_rows())] == [3]
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_a_compaction_that_stops_leaves_every_row_readable_once(spark, table, monkeypatch, renames):
+    added = [(4, "a"), (5, "b"), (6, "c/ %*")]
+    table.append(frame(spark, ROWS, added))
+    with stopping_after(renames, monkeypatch):
+        table.compact()
+    assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "b"), *added])
+    table.compact()
+    assert sorted(rows for *_, rows in rows_of(table.file_rows())) == [1, 2, 3]
+
+
 def test_a_batch_log_shows_each_complete_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), ROWS)
     assert rows_of(log.read()) == []
