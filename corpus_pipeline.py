@@ -23,8 +23,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that consisted of nothing else."""
-    cleaned = line_dedup.remove_boilerplate(docs.select(*COLUMNS), host="source")
+    """Remove each source's boilerplate lines, and the documents that consisted of nothing else.
+
+    Copies count as one page. Otherwise a much-copied text would be taken for boilerplate, and would be
+    gone before the next stage could keep one of it.
+    """
+    cleaned = line_dedup.remove_boilerplate(docs.select(*COLUMNS), host="source", count_copies=False)
     return cleaned.where(f"n_removed_lines = 0 OR clean_text RLIKE {WORD}").selectExpr(
         "doc_id",
         "clean_text AS text",

@@ -15,7 +15,9 @@ _LINES = r"split(text, '\n')"
 _LINE_HASH = r"xxhash64(btrim(line, ' \t\r'))"
 
 
-def find_boilerplate(pages: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
+def find_boilerplate(
+    pages: DataFrame, host: str, max_ratio: float, min_pages: int, count_copies: bool = True
+) -> DataFrame:
     """``host, line_hash, ratio`` of the lines that too large a share of their host's pages contains.
 
     Only hashes are shuffled, after each task has added up its own, so neither a host nor a line
@@ -23,19 +25,27 @@ def find_boilerplate(pages: DataFrame, host: str, max_ratio: float, min_pages: i
     """
     hosted = pages.selectExpr(f"{host} AS host", "text").where("host IS NOT NULL")
     hashes = f"array_distinct(transform(filter({_LINES}, line -> line RLIKE {WORD}), line -> {_LINE_HASH}))"
+    hashed = hosted.selectExpr("host", "xxhash64(text) AS page", f"{hashes} AS hashes")
+    counted = hashed if count_copies else hashed.distinct()
     return (
-        hosted.selectExpr("host", f"explode({hashes}) AS line_hash")
+        # The outer form keeps Spark from hashing every page twice, first to learn whether it has a line.
+        counted.selectExpr("host", "explode_outer(hashes) AS line_hash")
+        .where("line_hash IS NOT NULL")
         .groupBy("host", "line_hash")
         .agg(*named(containing="count(*)"))
         .where(F.col("containing") >= min_pages)
-        .join(per_key(hosted, "host", *named(total="count(*)")), "host")
+        .join(per_key(counted, "host", *named(total="count(*)")), "host")
         .selectExpr("host", "line_hash", "containing / total AS ratio")
         .where(F.col("ratio") > max_ratio)
     )
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: str = "source", max_ratio: float = 0.01, min_pages: int = 3
+    pages: DataFrame,
+    host: str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Add ``clean_text`` without its site's boilerplate lines, ``n_lines`` and ``n_removed_lines``.
 
@@ -43,15 +53,16 @@ def remove_boilerplate(
     ``max_ratio`` of its host's pages contain it, and at least ``min_pages``; the latter protects
     small sites. Lines are compared without surrounding blanks, and those without a word stay.
 
-    Every row is a page of its host, also a repeated one or one without text. A page without a host
-    is left as it is, and a null text stays null, with no lines.
+    Every row is a page of its host, also a repeated one or one without text. Without ``count_copies``,
+    a host's rows with the same text are one page, so that a much-copied article keeps its lines. A page
+    without a host is left as it is, and a null text stays null, with no lines.
 
     A host has fewer boilerplate lines than its mean lines per page divided by ``max_ratio``, so
     they fit one row. Spark broadcasts those rows if their stored size allows it. Otherwise the
     pages are shuffled once, and a salt spreads each host over many tasks.
     """
     lists = (
-        find_boilerplate(pages, host, max_ratio, min_pages)
+        find_boilerplate(pages, host, max_ratio, min_pages, count_copies)
         .groupBy("host")
         .agg(*named(hashes="sort_array(collect_list(line_hash))"))
         .selectExpr("host", "hashes", f"explode(sequence(0, {SALTS - 1})) AS salt")

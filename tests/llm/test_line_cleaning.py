@@ -90,6 +90,14 @@ def test_boilerplate_is_relative_to_each_host(spark, configure, broadcast_bytes)
     assert found[0] == ("\nown 0\n at ten percent\r", 5, 2) and found[99:101] == [(None, 0, 0), ("", 2, 2)]
 
 
+def test_copies_may_count_as_one_page(spark):
+    texts = ["menu\narticle"] * 30 + ["menu\nsecond", "menu\nthird", None, None, ""]
+    pages = documents(spark, texts, sources=["site"] * len(texts))
+    once = remove_boilerplate(pages, max_ratio=0.5, count_copies=False)
+    assert in_order(once, "clean_text") == ["article"] * 30 + ["second", "third", None, None, ""]
+    assert in_order(remove_boilerplate(pages, max_ratio=0.5), "clean_text")[:30] == [""] * 30
+
+
 def test_the_host_may_come_from_a_url(spark):
     urls = ["https://Site.example/a", "http://site.example:80/b", "https://site.example/c", "not a url", None]
     pages = spark.createDataFrame(

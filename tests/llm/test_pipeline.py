@@ -16,6 +16,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         61: clean[0],
         62: edited(clean[1], 0, 1),
         63: f"{prose(63, 150)} {edited(question, 0, 1)}",
+        **dict.fromkeys(range(64, 94), clean[3]),
     }
     texts = {n: f"{text}\n{footer}" if n % 3 else text for n, text in clean.items()} | planted
     folder = write_corpus(
