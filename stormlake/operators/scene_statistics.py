@@ -58,7 +58,8 @@ def measure_files(
     """
     kept = [field for field in files.schema if keep_content or field.name != "content"]
     schema = StructType(kept + StructType.fromDDL(_MEASURES).fields)
-    return files.mapInArrow(functools.partial(_measure_batches, scene_format, good_only, keep_content), schema)
+    measure = functools.partial(_measure_batches, scene_format, good_only, keep_content)
+    return files.mapInArrow(measure, schema)
 
 
 def scene_features(scenes: DataFrame, scene_format: SceneFormat, *keep: str) -> DataFrame:

@@ -107,11 +107,10 @@ class RawZone:
         holds them all already stays as it is, and its next landing takes the place of this one.
         """
         path = f"concat('{SCENE_FOLDER}', {base_name('object_key')}) AS path"
-        files = objects.selectExpr(path, "modified_at", "content", "object_key AS source", "attempts", "error")
+        transfer = ("content", "attempts", "error")
+        files = objects.selectExpr(path, "modified_at", "object_key AS source", *transfer)
         with self._landing("scenes", files, if_changed) as stored:
-            yield stored.selectExpr(
-                "source AS object_key", f"{base_name('path')} AS filename", "content", "attempts", "error"
-            )
+            yield stored.selectExpr("source AS object_key", f"{base_name('path')} AS filename", *transfer)
 
     @contextmanager
     def _landing(self, kind: str, files: DataFrame, if_changed: bool = False) -> Iterator[DataFrame]:

@@ -68,12 +68,12 @@ def test_a_mirror_follows_a_real_bucket_and_fails_if_it_cannot_land(spark, tmp_p
 
 def test_a_packed_folder_accounts_for_every_entry(spark, tmp_path):
     # The damaged content is made up for the test.
-    scene, damaged = archive(CMI=np.ones(3)), b"<html>"
+    scene, damaged = archive(CMI=np.ones(3)), {"empty.nc": b"", "bad.nc": b"<html>"}
     readable = dict.fromkeys(("a.nc", "_b.nc", ".c.nc", "d e%20:é*.nc"), scene)
     ignored = {"sub.nc/deep.nc": scene, "upper.NC": scene, "notes.txt": b"x"}
-    folder = write_files(tmp_path / "loose files", {**readable, **ignored, "empty.nc": b"", "bad.nc": damaged})
-    expected = [(name, "readable", scene) for name in readable]
-    expected += [("empty.nc", "unreadable", b""), ("bad.nc", "unreadable", damaged), ("sub.nc", "not_a_file", None)]
+    folder = write_files(tmp_path / "loose files", readable | damaged | ignored)
+    expected = [(name, "readable", scene) for name in readable] + [("sub.nc", "not_a_file", None)]
+    expected += [(name, "unreadable", content) for name, content in damaged.items()]
     for _ in range(2):
         table = workflows.pack_folder(spark, folder, str(tmp_path / "packed"), NPZ, NO_PAUSE)
         assert_same_rows(table.read().select("filename", "outcome", "content"), expected)
@@ -99,7 +99,8 @@ def test_a_forecast_sees_only_what_had_arrived(spark):
         (5, 1, 8, due, due),
         (6, 1, 13, due, due),
     ]
-    tiles = [tile for n in range(1, 7) for tile in tiles_of(n, np.full((16, 16), n if n < 6 else np.nan), 0, 0)]
+    values = enumerate((1, 2, 3, 4, 5, np.nan), start=1)
+    tiles = [tile for n, value in values for tile in tiles_of(n, np.full((16, 16), value), 0, 0)]
     tables = zip(("storm_reports", "sector_scenes", "scene_tiles"), (reports, scenes, tiles))
     found = inputs_as_known(*(frame(spark, *table) for table in tables))
     assert_same_rows(
