@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.functions import named
-from stormlake.llm import decontamination, line_dedup, quality_rules, secret_scan, tokenization
+from stormlake.llm import decontamination, line_dedup, quality_rules, secret_scan, sharding, tokenization
+from stormlake.llm.columns import TEXT_BYTES
 from stormlake.llm.language_id import identify_languages, train_language_model
 from stormlake.llm.near_dedup import MinHash, near_duplicate_classes
 from stormlake.llm.quality_classifier import QualityModel, score_quality, train_quality_model
@@ -18,11 +19,13 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 MIN_QUALITY_SCORE = 0.3
+SHARDS = 40
 
 # Rows that the models never learn from, so that their accuracy can be measured. A null id is not held out.
 HELD_OUT_FOR_LANGUAGE = "crc32(string(doc_id)) % 4 <=> 2"
@@ -144,3 +147,16 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         *named(predicted=f"int(score >= {MIN_QUALITY_SCORE}D)"),
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in 40 shards of nearly equal bytes, with equal texts in one shard.
+
+    ``law`` names what is balanced. No ``grown_shard`` is promised, since one more shard moves any group.
+    """
+    digests = named(text_crc32=f"crc32({TEXT_BYTES})", text_hash=f"xxhash64({TEXT_BYTES})")
+    narrow = ("doc_id", *named(size=sharding.TEXT_SIZE), *digests)
+    docs = read_table(spark, data_dir, "documents").select(*narrow)
+    return sharding.assign_shards(docs, SHARDS, group="text_hash", size="size").selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )

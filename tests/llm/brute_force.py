@@ -1,5 +1,6 @@
 """The plainest way to compute what each operator should give, for small inputs."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -110,3 +111,108 @@ def near_duplicate_classes(texts: dict[int, str | None], width: int, percent: in
     ]
     least = components(sets, links)
     return sorted((doc_id, len(own), least[doc_id], doc_id == least[doc_id]) for doc_id, own in sets.items())
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    """Whether exactly one replaced, inserted or deleted code point parts two words."""
+    shorter, longer = sorted((first, second), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(first, second)) == 1
+    fits = len(longer) == len(shorter) + 1
+    return fits and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+
+def spelling_variants(counts: dict[str, int], ratio: int = 5) -> list[tuple]:
+    """``word, form, root, n, n_near, form_n``, by comparing all pairs."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(own, key=lambda other: (-counts[other], other)) for word, own in near.items() if own}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
+
+
+def shard_loads(sizes: list[int], shards: int) -> list[int]:
+    """What each shard holds after the sizes went, one by one and largest first, to the lightest."""
+    loads = [0] * shards
+    for size in sorted(sizes, reverse=True):
+        loads[loads.index(min(loads))] += size
+    return loads
+
+
+def all_repairs(rows: list[tuple], inserts: int = 2):
+    """``cost, audit, turns`` of every way to edit ``role, text, fault`` rows, legal or not."""
+    choices = [(3, "I", [(role, "")], rows, inserts - 1) for role in ("user", "assistant") if inserts]
+    if rows:
+        (role, text, fault), rest = rows[0], rows[1:]
+        choices.append((4, "D", [], rest, 2))
+        if fault in (None, "truncated"):
+            extra = 3 * (fault == "truncated")
+            choices.append((extra, "K", [(role, text)], rest, 2))
+            choices += [(3 + extra, "R", [(new, text)], rest, 2) for new in ("user", "assistant")]
+    else:
+        yield 0, "", []
+    for cost, initial, turns, *remainder in choices:
+        for more, audit, later in all_repairs(*remainder):
+            yield cost + more, initial + audit, turns + later
+
+
+def is_legal(turns: list[tuple]) -> bool:
+    """Whether ``role, text`` turns are an optional instruction and then questions with their answers."""
+    return bool(re.fullmatch("(s?(ua)+)?", "".join(role[:1] or "?" for role, _ in turns)))
+
+
+def cheapest_repair(rows: list[tuple]) -> tuple:
+    """The least legal one of ``all_repairs``, going forward with the best start for each last initial."""
+    may_follow, best = {"": "su", "s": "u", "u": "a", "a": "u"}, {"": (0, "", [])}
+
+    def extend(starts: dict, into: dict, price: int, initial: str, role: str, text: str) -> None:
+        for last, (cost, audit, turns) in list(starts.items()):
+            if role[:1] in list(may_follow[last]):
+                longer = (cost + price, audit + initial, [*turns, (role, text)])
+                into[role[0]] = min(longer, into.get(role[0], longer))
+
+    for row in [*rows, None]:
+        for role in ("user", "assistant", "user"):
+            extend(best, best, 3, "I", role, "")
+        if row:
+            role, text, fault = row
+            before = best
+            best = {last: (cost + 4, f"{audit}D", own) for last, (cost, audit, own) in before.items()}
+            for price, initial, new in ((0, "K", role), (3, "R", "user"), (3, "R", "assistant")):
+                if fault in (None, "truncated"):
+                    extend(before, best, price + 3 * (fault == "truncated"), initial, new, text)
+    return min(repair for repair in best.values() if is_legal(repair[2]))
+
+
+def with_faults(rows: list[tuple]) -> list[tuple]:
+    """A conversation's ``turn, role, text`` rows in order, as ``role, text, fault``."""
+    judged, seen = [], set()
+    in_order = sorted((turn is not None, turn, role or "", text or "") for turn, role, text in rows)
+    for *_, role, text in in_order:
+        words = WORD.findall(text)
+        faults = {"blank": not words, "duplicate": (role, text) in seen}
+        faults["truncated"] = words and words[-1][-1] not in ".!?"
+        judged.append((role, text, next((name for name, applies in faults.items() if applies), None)))
+        seen.add((role, text))
+    return judged
+
+
+def repair_report(rows: list[tuple]) -> tuple:
+    """Gaps, the three faults, illegal neighbours, cost, audit and digest of one conversation."""
+    judged, turns = with_faults(rows), {turn for turn, *_ in rows if turn is not None}
+    faults, initials = Counter(fault for *_, fault in judged), [role[:1] for role, *_ in judged]
+    cost, audit, repaired = cheapest_repair(judged)
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:])),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(f"{role}:{text}" for role, text in repaired).encode()).hexdigest(),
+    )
