@@ -5,20 +5,32 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from stormlake import Lake, Settings, run
-from stormlake.plans.workflows import imagery_preview, status_summary
+from stormlake import Lake, RawZone, Settings, run
+from stormlake.plans.workflows import expire, imagery_preview, status_summary
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(prog="stormlake", description="Download, build the lake and report.")
     parser.add_argument("settings", help="a TOML file with the fields of stormlake.Settings")
-    settings = Settings.from_toml(parser.parse_args().settings)
+    parser.add_argument(
+        "--list-expired",
+        type=int,
+        metavar="KEEP",
+        help="only print the folders that you can delete if each table keeps KEEP old versions",
+    )
+    arguments = parser.parse_args()
+    settings = Settings.from_toml(arguments.settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stormlake").setLevel(logging.INFO)
 
     with SparkSession.builder.appName("stormlake").getOrCreate() as spark:
-        run(spark, settings)
         lake = Lake(spark, settings.lake)
+        if arguments.list_expired is not None:
+            zone = RawZone(spark, settings.raw, settings.landing)
+            for folder in expire(zone, lake, arguments.list_expired).left:
+                print(folder)
+            return
+        run(spark, settings)
         status_summary(lake).show(truncate=False)
         imagery_preview(lake).show(truncate=False)
 

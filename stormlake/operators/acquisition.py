@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.functions import named
-from stormlake.operators.scene_names import SCENE_FOLDER, SCENE_SUFFIX, scene_files, with_filename
+from stormlake.operators.scene_names import SCENE_SUFFIX, scene_files, with_filename
 from stormlake.sources.in_place import join_in_place
-from stormlake.sources.network import HTTP_ERROR, NO_CONNECTION, OK, TIMEOUT
 from stormlake.sources.storage import materialize
+from stormlake.sources.transfer import HTTP_ERROR, NO_CONNECTION, OK, TIMEOUT
 
 _IS_COMPLETE = "url IS NOT NULL AND filename IS NOT NULL AND filename != ''"
-_IS_OBJECT = "NOT endswith(object_key, '/')"
-_SUPERSEDED = "superseded"
+_LANDED, _SUPERSEDED = "landed", "superseded"
 
 
 def fetchable(manifest: DataFrame) -> DataFrame:
@@ -49,38 +48,57 @@ def winning_requests(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     return succeeded.groupBy("filename").agg(*named(url="max_by(url, request_id)"))
 
 
+def without_markers(listing: DataFrame) -> DataFrame:
+    """A listing without the keys that only mark a folder."""
+    return listing.where("NOT endswith(object_key, '/')")
+
+
 def first_objects(listing: DataFrame, count: int) -> DataFrame:
     """The first objects in key order, folder markers aside; of one base name, the later key only."""
-    first = listing.where(_IS_OBJECT).orderBy("object_key").limit(max(count, 0))
+    first = without_markers(listing).orderBy("object_key").limit(max(count, 0))
     return _best_per_name(first, "object_key")
 
 
 def with_contested(listing: DataFrame) -> DataFrame:
     """The objects of a listing, folder markers aside, and whether their base name is ``contested``."""
-    objects = with_filename(listing.where(_IS_OBJECT))
+    objects = with_filename(without_markers(listing))
     # Dealt out anew, the counts come straight from a shuffle, so Spark can split a very common name.
     names = objects.groupBy("filename").agg(*named(contested="count(*) > 1")).hint("rebalance")
     return objects.join(names, "filename").drop("filename")
 
 
-def settle_contests(transfers: DataFrame) -> DataFrame:
-    """Stored transfers, in which only the greatest successful key of each base name keeps its content."""
-    succeeded = with_filename(transfers.where("error IS NULL"))
-    winners = succeeded.groupBy("filename").agg(*named(object_key="max(object_key)")).drop("filename")
-    winners = materialize(winners, "winners")
+def settle_contests(transfers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Stored transfers, in which only the greatest successful key of each base name keeps its content.
+
+    ``holders`` are objects that have landed before, and that compete without a transfer.
+    """
+    rivals = transfers.where("error IS NULL").select("object_key").union(holders.select("object_key"))
+    winners = with_filename(rivals).groupBy("filename").agg(*named(object_key="max(object_key)"))
+    winners = materialize(winners.drop("filename"), "winners")
     others = transfers.drop("content").join(winners, "object_key", "left_anti")
     return join_in_place(transfers, winners, ["object_key"], "left_semi").unionByName(
         others.withColumn("error", F.coalesce("error", F.lit(_SUPERSEDED))), allowMissingColumns=True
     )
 
 
-def transfer_outcomes(transfers: DataFrame, files: DataFrame) -> DataFrame:
-    """Per settled transfer: ``attempts``, ``outcome``, and the ``sha256`` of the file that has its name."""
-    outcome = f"if(error IS NULL, 'landed', if(error = '{_SUPERSEDED}', error, 'failed'))"
-    return (
-        transfers.selectExpr("*", f"concat('{SCENE_FOLDER}', filename) AS path")
-        .join(files.selectExpr("path", "sha2(content, 256) AS sha256"), "path", "left")
-        .selectExpr("object_key", "attempts", f"{outcome} AS outcome", "sha256")
+def contest_outcomes(transfers: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Per settled transfer: ``attempts``, ``outcome``, and the ``sha256`` of the file at its ``path``."""
+    outcome = f"""CASE
+        WHEN error != '{_SUPERSEDED}' THEN 'failed'
+        WHEN source = object_key THEN '{_LANDED}'
+        ELSE '{_SUPERSEDED}'
+    END AS outcome"""
+    return transfers.join(checksums, "path", "left").selectExpr("object_key", "attempts", outcome, "sha256")
+
+
+def transfer_outcomes(transfers: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Per transfer: ``attempts``, ``outcome``, ``bytes_received``, and the ``sha256`` of what it landed."""
+    return transfers.join(checksums, "path", "left").selectExpr(
+        "object_key",
+        "coalesce(attempts, 0) AS attempts",
+        f"if(error IS NULL, '{_LANDED}', outcome) AS outcome",
+        "coalesce(bytes_received, 0) AS bytes_received",
+        "if(error IS NULL, sha256, NULL) AS sha256",
     )
 
 

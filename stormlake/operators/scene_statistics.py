@@ -1,13 +1,14 @@
 """Statistics of satellite files, and what is built on them.
 
 Files are decoded where they are read, and only a few numbers per file leave the task, so their
-content is never shuffled. Operators take ``scene_files`` rows with ``filename`` and ``content``.
+content is never shuffled. Operators take ``scene_files`` rows with a ``filename``, and with ``content`` or
+a ``location`` as in ``file_rows``.
 """
 
 import functools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -22,6 +23,7 @@ from stormlake.operators.ordered import Series, quantile
 from stormlake.operators.scene_names import named_scans
 from stormlake.operators.tiles import INFRARED
 from stormlake.operators.timeline import nearest_in_time
+from stormlake.sources.file_rows import FileOpener, byte_columns
 from stormlake.sources.rasters import Raster, SceneFormat
 from stormlake.sources.storage import materialize
 
@@ -43,6 +45,7 @@ _MEASURE_TYPES = pa.schema(
 _MEAN = "coalesce(float(try_divide(total, cell_count)), float('NaN'))"
 _PEAK = "coalesce(float(highest), float('NaN'))"
 
+_FAULTS_OF_THE_EXECUTOR = (ImportError, MemoryError)
 _SUMMARY_POINTS = 2000
 _CELLS_PER_SUMMARY = 1 << 22
 
@@ -56,15 +59,15 @@ def measure_files(
     the file had flags, and ``valid_count`` counts the cells before that. A file that cannot be read
     has an ``error`` and null measures, and affects no other. Takes streams too.
     """
-    kept = [field for field in files.schema if keep_content or field.name != "content"]
+    kept = [field for field in files.schema if keep_content or field.name not in byte_columns(files)]
     schema = StructType(kept + StructType.fromDDL(_MEASURES).fields)
-    measure = functools.partial(_measure_batches, scene_format, good_only, keep_content)
+    measure = functools.partial(_measure_batches, scene_format, good_only, [field.name for field in kept])
     return files.mapInArrow(measure, schema)
 
 
 def scene_features(scenes: DataFrame, scene_format: SceneFormat, *keep: str) -> DataFrame:
     """The mean and peak of each readable scene, NaN without a valid cell, after ``keep`` columns."""
-    measured = measure_files(scenes.select("filename", *keep, "content"), scene_format)
+    measured = measure_files(_with_bytes(scenes, "filename", *keep), scene_format)
     return measured.where("error IS NULL").selectExpr(
         "filename", *keep, f"{_MEAN} AS mean_radiance", f"{_PEAK} AS max_radiance"
     )
@@ -72,7 +75,7 @@ def scene_features(scenes: DataFrame, scene_format: SceneFormat, *keep: str) ->
 
 def read_outcomes(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
     """Every scene tagged ``VALID``, with its mean and peak, or ``ERROR: <why>``, with zeros."""
-    return measure_files(scenes.select("filename", "content"), scene_format).selectExpr(
+    return measure_files(_with_bytes(scenes, "filename"), scene_format).selectExpr(
         "filename",
         f"if(error IS NULL, {_MEAN}, float(0)) AS mean_radiance",
         f"if(error IS NULL, {_PEAK}, float(0)) AS max_radiance",
@@ -83,7 +86,7 @@ def read_outcomes(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
 
 def quality_masked_features(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
     """The mean and peak of each readable scene over the cells that its quality flags call good."""
-    measured = measure_files(scenes.select("filename", "content"), scene_format, good_only=True)
+    measured = measure_files(_with_bytes(scenes, "filename"), scene_format, good_only=True)
     return measured.where("error IS NULL").selectExpr(
         "filename",
         "masked",
@@ -96,7 +99,7 @@ def quality_masked_features(scenes: DataFrame, scene_format: SceneFormat) -> Dat
 
 def daily_band_radiance(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
     """Per band and day of the scan: files, unreadable files, and statistics of all cells pooled."""
-    dated = named_scans(scenes).selectExpr("band", f"{utc_date('scan_start')} AS scan_date", "content")
+    dated = _with_bytes(named_scans(scenes), "band", f"{utc_date('scan_start')} AS scan_date")
     return (
         measure_files(dated, scene_format)
         .groupBy("band", "scan_date")
@@ -125,7 +128,7 @@ def radiance_outliers(
     It is an outlier if it strays from that baseline by more than ``tolerance`` of it. With fewer
     than ``fewest`` earlier scans there is no baseline.
     """
-    scans = named_scans(scenes).select("filename", "sector", "band", "scan_start", "content")
+    scans = _with_bytes(named_scans(scenes), "filename", "sector", "band", "scan_start")
     means = (
         measure_files(scans, scene_format)
         .where("cell_count > 0")
@@ -152,7 +155,7 @@ def band_quantiles(scenes: DataFrame, scene_format: SceneFormat) -> DataFrame:
     Tasks thin their cells to weighted points, moving no rank by more than 0.05% of the cells.
     The percentiles of all those points are then found exactly.
     """
-    scans = named_scans(scenes).select("band", "content")
+    scans = _with_bytes(named_scans(scenes), "band")
     points = scans.mapInArrow(
         functools.partial(_summarise_batches, scene_format), "band int, value double, cells bigint"
     )
@@ -197,23 +200,27 @@ def match_tracks_to_scenes(
     )
 
 
+def _with_bytes(scenes: DataFrame, *expressions: str) -> DataFrame:
+    return scenes.selectExpr(*expressions, *byte_columns(scenes))
+
+
 def _measure_batches(
-    scene_format: SceneFormat, good_only: bool, keep_content: bool, batches: Iterator[pa.RecordBatch]
+    scene_format: SceneFormat, good_only: bool, kept_columns: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    open_raster = scene_format.opener()
+    open_raster, opener = scene_format.opener(), FileOpener()
 
-    def measure_file(content: pa.Scalar) -> dict:
+    def measure_file(open_file: Callable) -> dict:
         try:
-            with open_raster(content.as_py()) as raster:
+            with open_file() as stream, open_raster(stream) as raster:
                 return _measure(raster, good_only)
-        except MemoryError:
+        except _FAULTS_OF_THE_EXECUTOR:
             raise
         except Exception as error:
             return {"error": ascii(error)}
 
     for batch in batches:
-        measures = pa.RecordBatch.from_pylist(list(map(measure_file, batch["content"])), _MEASURE_TYPES)
-        kept = batch if keep_content else batch.drop_columns("content")
+        measures = pa.RecordBatch.from_pylist(list(map(measure_file, opener.of_rows(batch))), _MEASURE_TYPES)
+        kept = batch.select(kept_columns)
         yield pa.record_batch(kept.columns + measures.columns, kept.schema.names + measures.schema.names)
 
 
@@ -228,7 +235,7 @@ def _measure(raster: Raster, good_only: bool) -> dict:
             total += values.sum()
             lowest, highest = min(lowest, values.min()), max(highest, values.max())
     return {
-        "masked": good_only and raster.flags is not None,
+        "masked": good_only and raster.has_flags,
         "valid_count": valid_count,
         "cell_count": cell_count,
         "total": total,
@@ -241,7 +248,7 @@ def _summarise_batches(
     scene_format: SceneFormat, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pool the cells of small files per band, and thin each pool once it is large."""
-    open_raster = scene_format.opener()
+    open_raster, opener = scene_format.opener(), FileOpener()
     pools, pooled_cells = defaultdict(list), 0
 
     def thin_pools() -> list[pa.RecordBatch]:
@@ -250,12 +257,12 @@ def _summarise_batches(
         return thinned
 
     for batch in batches:
-        for band, content in zip(batch["band"].to_pylist(), batch["content"]):
+        for band, open_file in zip(batch["band"].to_pylist(), opener.of_rows(batch)):
             try:
-                with open_raster(content.as_py()) as raster:
+                with open_file() as stream, open_raster(stream) as raster:
                     blocks = (values for values, _ in raster.valid_cells())
                     first, further = next(blocks), [_thin(band, values) for values in blocks]
-            except MemoryError:
+            except _FAULTS_OF_THE_EXECUTOR:
                 raise
             except Exception:
                 continue

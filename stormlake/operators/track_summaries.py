@@ -103,3 +103,11 @@ def wind_quantiles(tracks: DataFrame, rank_error: float = 1e-3) -> DataFrame:
     return groups.agg(*named(record_count="count(*)", winds=sketch)).selectExpr(
         "status", "decade", "record_count", "winds[0] AS p50", "winds[1] AS p90", "winds[2] AS p99"
     )
+
+
+def drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per status and category of either of two track tables, the records and peak wind in each."""
+    key = ["status", "category"]
+    earlier = records_and_peak(before, *key).toDF(*key, "previous_count", "previous_max_wind")
+    both = records_and_peak(after, *key).join(earlier, key, "full")
+    return both.fillna(0, ["record_count", "previous_count"])

@@ -9,10 +9,11 @@ from stormlake.settings import Settings
 from stormlake.sources.bucket import TableBucket
 from stormlake.sources.inputs import input_path, read_input
 from stormlake.sources.lake import Lake
-from stormlake.sources.network import RecordedNetwork, RetryPolicy, fetch
+from stormlake.sources.network import RecordedNetwork, fetch
 from stormlake.sources.rasters import NPZ
 from stormlake.sources.raw_zone import RawZone
 from stormlake.sources.storage import scratch_folder
+from stormlake.sources.transfer import RetryPolicy
 
 # Keys run product/year/day of the year/hour: one hour to copy, and ten days to list.
 DOWNLOAD_PREFIX = "IMG-L2-CMIPF/2023/240/12/"

@@ -89,6 +89,22 @@ def track_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def track_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the track table with the one old version that its retention keeps, to vet a release.
+
+    The table is built, rebuilt as a scheduled job would, and then rebuilt with the next release. Gives the
+    observations and peak wind per status and category, now and in the kept version.
+    """
+    lines, release = _lines(spark, data_dir), read_input(spark, data_dir, "track_updates")
+    revised = lines.join(track_text.filenames(release), "filename", "left_anti").unionByName(release)
+    table = lake_with_tracks(spark, data_dir).tracks
+    for text in (lines, revised):
+        workflows.build_track_table(text, table)
+    table.expire(keep=1)
+    (kept,) = table.replaced()
+    return track_summaries.drift(TrackTable(spark, kept).read(), table.read())
+
+
 def lake_with_tracks(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake in scratch space whose track table is built from the data folder."""
     lake = Lake(spark, scratch_folder(spark, "lake"))

@@ -1,6 +1,7 @@
 """Filling the raw zone, and building, updating and reporting on the lake."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,12 @@ from stormlake.settings import Settings
 from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket
 from stormlake.sources.inputs import SCHEMAS
 from stormlake.sources.lake import TRACK_VIEW, Lake, TrackTable
-from stormlake.sources.network import LiveNetwork, Network, RecordedNetwork, RetryPolicy, fetch
+from stormlake.sources.network import LiveNetwork, Network, RecordedNetwork, fetch
 from stormlake.sources.rasters import NETCDF, SceneFormat
-from stormlake.sources.raw_zone import RawZone
-from stormlake.sources.storage import full_uri, materialize
+from stormlake.sources.raw_zone import BY_BASE_NAME, BY_WHOLE_KEY, RawZone
+from stormlake.sources.storage import Expiry, full_uri, materialize
 from stormlake.sources.stored import MAX_FILE_ROWS, Table
+from stormlake.sources.transfer import RetryPolicy
 
 logger = logging.getLogger(__name__)
 
@@ -65,13 +67,28 @@ def download_scenes(bucket: Bucket, zone: RawZone, prefix: str, max_files: int)
     No others are transferred. Returns ``object_key, error`` for each transfer; one that fails keeps
     no other from landing.
     """
-    chosen = materialize(
-        zone.not_landed(acquisition.first_objects(bucket.listing(prefix), max_files)), "chosen"
-    )
+    first = zone.with_landed(acquisition.first_objects(bucket.listing(prefix), max_files))
+    chosen = materialize(first.where("NOT is_landed"), "chosen")
     with zone.landing_scenes(bucket.transfer(chosen)) as transferred:
         return transferred.select("object_key", "error")
 
 
+def download_objects(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
+    """Land every object under a prefix by its whole key, however slow or unsteady the link.
+
+    A transfer fails only on a break or a long silence, and the next attempt goes on where it stopped.
+    Objects land whole or not at all. One that has landed and not changed since takes no attempt, so a
+    rerun fetches just what is still missing.
+
+    Returns ``object_key, attempts, outcome, bytes_received, sha256``. The outcome is ``landed``, with the
+    checksum read back from the zone, or that of the last attempt, such as ``timeout`` or ``broken``.
+    """
+    objects = zone.with_landed(acquisition.without_markers(bucket.listing(prefix)), BY_WHOLE_KEY)
+    listing = materialize(objects.drop("attempts"), "listing")
+    transfers = _land(bucket.transfer(listing.where("NOT is_landed")), listing, zone, BY_WHOLE_KEY)
+    return acquisition.transfer_outcomes(transfers, zone.scenes.index().select("path", "sha256"))
+
+
 def mirror_bucket(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
     """Copy every object under a prefix to its base name in the raw zone, and report on each.
 
@@ -80,15 +97,18 @@ def mirror_bucket(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
     and other successes are ``superseded``. Only those wait in scratch space until that is known; all
     others are written once, where they land. A raw zone that cannot be written fails the job.
 
+    An object that has landed, and still has that time and length, is neither transferred nor stored
+    again, and is reported as it was then. So a rerun costs the listing and what has changed.
+
     Returns ``object_key, attempts, outcome, sha256``, the checksum being read back from the zone.
     """
-    listing = materialize(acquisition.with_contested(bucket.listing(prefix)), "listing")
-    contested = materialize(bucket.transfer(listing.where("contested")), "contested")
-    uncontested = bucket.transfer(listing.where("NOT contested"))
-    objects = uncontested.unionByName(acquisition.settle_contests(contested))
-    with zone.landing_scenes(objects, if_changed=True) as stored:
-        transfers = materialize(stored.drop("content"), "transfers")
-    return acquisition.transfer_outcomes(transfers, zone.files())
+    listing = materialize(zone.with_landed(acquisition.with_contested(bucket.listing(prefix))), "listing")
+    due, holders = listing.where("NOT is_landed"), listing.where("is_landed AND contested")
+    contested = materialize(bucket.transfer(due.where("contested")), "contested")
+    uncontested = bucket.transfer(due.where("NOT contested"))
+    objects = uncontested.unionByName(acquisition.settle_contests(contested, holders))
+    transfers = _land(objects, listing, zone, BY_BASE_NAME)
+    return acquisition.contest_outcomes(transfers, zone.checksums(transfers))
 
 
 def pack_folder(
@@ -102,7 +122,8 @@ def pack_folder(
 
     Tasks list and open the entries themselves, since Spark's readers pass over hidden and empty files.
     ``outcome`` is ``readable``, ``unreadable`` with an ``error``, or ``not_a_file`` without content. A
-    file that cannot even be opened is unreadable and has no bytes. Only names are shuffled.
+    file that cannot be opened, or is too large for a row, is unreadable and has no bytes. The folder is
+    listed page by page, and only names are shuffled.
     """
     source = RemoteBucket(spark, full_uri(spark, folder), anonymous=False, retry=retry)
     entries = materialize(source.direct_entries().where(f"endswith(object_key, '{SCENE_SUFFIX}')"), "entries")
@@ -184,15 +205,32 @@ def merge_release(release: DataFrame, table: TrackTable) -> None:
     table.merge(filenames(release), clean_tracks(release))
 
 
-def compact_tracks(table: TrackTable, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
-    """Compact a track table, and count its rows and files per status and category, before and after."""
+def compact_tracks(
+    table: TrackTable, max_file_rows: int = MAX_FILE_ROWS, keep_versions: int | None = None
+) -> DataFrame:
+    """Compact a track table, and count its rows and files per status and category, before and after.
+
+    With ``keep_versions``, the table then expires all that changes have replaced but the newest so many.
+    """
     key = ["status", "category"]
     before = materialize(table.file_rows().groupBy(*key).agg(*named(files_before="count(*)")), "files")
     table.compact(max_file_rows)
+    if keep_versions is not None:
+        table.expire(keep_versions)
     after = table.file_rows().groupBy(*key).agg(*named(files_after="count(*)", largest_file_rows="max(rows)"))
     return records_and_peak(table.read(), *key).join(before, key).join(after, key)
 
 
+def expire(zone: RawZone, lake: Lake, keep_versions: int, min_age: timedelta = timedelta()) -> Expiry:
+    """Give up the old versions of both lake tables, and the downloads that newer ones have replaced.
+
+    Each table keeps its newest ``keep_versions``, and those replaced less than ``min_age`` ago.
+    """
+    tables = [table.expire(keep_versions, min_age) for table in (lake.tracks, lake.imagery)]
+    parts = [*tables, zone.tracks.expire(), zone.scenes.expire()]
+    return Expiry(*([folder for some in kind for folder in some] for kind in zip(*parts)))
+
+
 def sync_imagery(
     bucket: Bucket, zone: RawZone, table: Table, scene_format: SceneFormat = NETCDF, prefix: str = ""
 ) -> None:
@@ -207,11 +245,19 @@ def sync_imagery(
     if due.isEmpty():
         return
     with zone.landing_scenes(bucket.transfer(due)) as transferred:
-        arrived = transferred.where("error IS NULL").drop("attempts", "error")
+        arrived = transferred.where("error IS NULL").select("filename", "content")
         features = scene_features(arrived, scene_format).selectExpr("*", "'bucket' AS origin")
         table.merge(arrived.select("filename"), features)
 
 
+def _land(transferred: DataFrame, listing: DataFrame, zone: RawZone, path: str) -> DataFrame:
+    """Land transfers. Return them without content, along with the listed objects that needed none."""
+    with zone.landing_scenes(transferred, path) as stored:
+        transfers = materialize(stored.drop("content"), "transfers")
+    landed_before = listing.where("is_landed").selectExpr("*", f"{path} AS path")
+    return transfers.unionByName(landed_before, allowMissingColumns=True)
+
+
 def _acquire_tracks(zone: RawZone, settings: Settings) -> None:
     if (manifest := _manifest(zone.spark, settings)) is not None:
         outcomes = download_tracks(manifest, zone, _network(zone.spark, settings), settings.retry)

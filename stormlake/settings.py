@@ -4,8 +4,8 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from stormlake.sources.network import RetryPolicy
 from stormlake.sources.rasters import SceneFormat
+from stormlake.sources.transfer import RetryPolicy
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Settings:
         bucket_table: A Parquet table of objects that stands in for that bucket.
         prefix: The literal key prefix of the scenes to copy.
         max_files: How many of those objects to copy, in key order.
-        retry: Attempts, timeout and pause of the track downloads.
+        retry: Attempts, longest silence and pause of all downloads.
         scene_format: The encoding of the scene files.
     """
 

@@ -1,20 +1,22 @@
-"""Object stores: listing keys without their content, and transferring chosen objects."""
+"""Object stores: listing keys without their content, and transferring chosen objects.
+
+A transfer gives the listed columns and those of ``transfer.TRANSFER``. An object that cannot be read in any
+attempt has an ``error`` instead of content, and stops no other.
+"""
 
 import functools
-import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlake.sources.file_systems import connect
 from stormlake.sources.in_place import join_in_place
-from stormlake.sources.inputs import OBJECTS
-from stormlake.sources.network import RetryPolicy
 from stormlake.sources.storage import materialize
+from stormlake.sources.stores import Store, store_at
+from stormlake.sources.transfer import OK, Attempt, RetryPolicy, Stream, in_simulated_time, transfer_each
 
 _LISTED = ("object_key", "modified_at", "length")
 _ENTRY_COLUMNS = "object_key string, modified_at timestamp, length bigint, is_folder boolean, error string"
@@ -27,9 +29,8 @@ _ENTRY = pa.schema(
         "error": pa.string(),
     }
 )
-_ENTRIES_PER_BATCH = 10_000
-_TRANSFERRED_COLUMNS = f"{OBJECTS}, attempts int, error string"
-_TRANSFER = pa.schema({"content": pa.binary(), "attempts": pa.int32(), "error": pa.string()})
+
+Connection = Callable[[str, int, bytes, int], Iterator[bytes | float]]
 
 
 class ListingError(OSError):
@@ -40,12 +41,13 @@ class ListingError(OSError):
 class TableBucket:
     """A bucket held as a table of ``object_key, modified_at, length, content``.
 
-    To rehearse an unreliable store, ``connection(key, attempt, content)`` stands between the table and
-    each transfer. It yields the pieces that arrive, and raises ``OSError`` where the transfer breaks off.
+    To rehearse an unreliable store, ``connection(key, attempt, content, offset)`` stands between the table
+    and each transfer. It yields the pieces that arrive from ``offset`` on, and a number for so many seconds
+    of silence, and raises ``OSError`` where the transfer breaks off.
     """
 
     objects: DataFrame
-    connection: Callable[[str, int, bytes], Iterator[bytes]] | None = None
+    connection: Connection | None = None
     retry: RetryPolicy = RetryPolicy()
 
     def listing(self, prefix: str = "") -> DataFrame:
@@ -53,70 +55,79 @@ class TableBucket:
         return self.objects.where(F.col("object_key").startswith(prefix)).drop("content")
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with ``content``, which is not shuffled, ``attempts`` and ``error``."""
+        """Transfer the objects of a listing. Their content is not shuffled."""
         keys = chosen.select("object_key")
         # The range of the keys reaches the scan, which then skips the row groups outside it.
         first, last = keys.selectExpr("min(object_key)", "max(object_key)").first()
         in_range = self.objects.where(F.col("object_key").between(first, last))
         objects = join_in_place(in_range, keys, ["object_key"], "left_semi").select(*_LISTED, "content")
-        if self.connection is None:
-            return objects.selectExpr("*", "1 AS attempts", "string(NULL) AS error")
-        relay = functools.partial(_relay, self.connection, self.retry)
-        return objects.mapInArrow(relay, _TRANSFERRED_COLUMNS)
+        if self.connection:
+            return transfer_each(objects, functools.partial(_relay, self.connection), self.retry, _LISTED)
+        return objects.selectExpr(
+            *("*", "1 AS attempts", f"'{OK}' AS outcome", "string(NULL) AS error"),
+            "bigint(octet_length(content)) AS bytes_received",
+        )
 
 
 @dataclass(frozen=True)
 class RemoteBucket:
     """A bucket behind a URI, such as ``s3://name`` or ``file:///folder``, that executors read.
 
-    S3 is read anonymously, as public buckets allow, unless ``anonymous`` is turned off.
+    S3 is read anonymously, as public buckets allow, unless ``anonymous`` is turned off. A ``store`` of
+    your own takes the place of the one that suits the URI.
     """
 
     spark: SparkSession
     uri: str
     anonymous: bool = True
     retry: RetryPolicy = RetryPolicy()
+    page_size: int = 1_000
+    store: Store | None = None
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with a literal prefix, with time and length; content is not read.
 
-        Folders are listed level by level, those of one level in parallel, so no task holds more
-        than one folder's own entries. Raises ``ListingError`` if one cannot be listed.
+        The store is asked for that prefix only. Folders are listed level by level, those of one level in
+        parallel, and a task passes each page on before it asks for the next. Raises ``ListingError`` if
+        a page cannot be had.
         """
-        folders, levels = self._one_folder(prefix.rpartition("/")[0]), []
+        prefixes, levels = self._one_prefix(prefix), []
         while True:
-            wanted = F.col("object_key").startswith(prefix) | F.col("error").isNotNull()
-            entries = materialize(self._entries(folders).where(wanted), "listing")
+            entries = materialize(self._entries(prefixes), "listing")
             error, goes_deeper = entries.selectExpr("min(error)", "any(is_folder)").first()
             if error:
                 raise ListingError(error)
             levels.append(entries.where("NOT is_folder").select(*_LISTED))
             if not goes_deeper:
                 return functools.reduce(DataFrame.union, levels)
-            folders = self._spread(entries.where("is_folder").select("object_key"))
-
-    def top_level(self) -> DataFrame:
-        """The objects outside all folders, listed anew by each action, which fails if that cannot be done."""
-        return self.direct_entries().where("NOT is_folder").drop("is_folder")
+            prefixes = self._spread(entries.where("is_folder").selectExpr("object_key || '/' AS object_key"))
 
     def direct_entries(self) -> DataFrame:
-        """Like ``top_level``, with the entries that are no files too, which ``is_folder`` marks."""
+        """What lies outside all folders, with ``is_folder`` for all that is no file.
+
+        Each action lists it anew, and fails if that cannot be done.
+        """
         checked = "if(error IS NULL, true, raise_error(error))"
-        return self._entries(self._one_folder("")).where(checked).select(*_LISTED, "is_folder")
+        return self._entries(self._one_prefix("")).where(checked).select(*_LISTED, "is_folder")
+
+    def has_direct_file(self, suffix: str) -> bool:
+        """Whether a file outside all folders has a suffix. No page is read after the first that shows one."""
+        entries = (entry for page in self._store().pages("", self.page_size) for entry in page)
+        return any(entry.object_key.endswith(suffix) and not entry.is_folder for entry in entries)
 
     def transfer(self, chosen: DataFrame) -> DataFrame:
-        """The objects of a listing, with their ``content`` and the ``attempts`` made. No other is opened.
+        """Transfer the objects of a listing. No other is opened."""
+        return transfer_each(self._spread(chosen.select(*_LISTED)), self._store().open, self.retry, _LISTED)
 
-        An object that cannot be read in any attempt has an ``error`` instead, and stops no other.
-        """
-        download = functools.partial(_download, self.uri, self.anonymous, self.retry)
-        return self._spread(chosen.select(*_LISTED)).mapInArrow(download, _TRANSFERRED_COLUMNS)
+    def _store(self) -> Store:
+        return self.store or store_at(self.uri, self.anonymous, self.retry)
 
-    def _one_folder(self, key: str) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(F.lit(key).alias("object_key"))
+    def _one_prefix(self, prefix: str) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
 
-    def _entries(self, folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(functools.partial(_list_folders, self.uri, self.anonymous), _ENTRY_COLUMNS)
+    def _entries(self, prefixes: DataFrame) -> DataFrame:
+        paged = functools.partial(list_pages, self._store(), self.page_size)
+        return prefixes.mapInArrow(paged, _ENTRY_COLUMNS)
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
@@ -125,71 +136,18 @@ class RemoteBucket:
 Bucket = TableBucket | RemoteBucket
 
 
-def _list_folders(uri: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its own entries, or by one row that says why it has none."""
-    connection = None
-    for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
+def list_pages(store: Store, page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each prefix by the pages of its entries. One that fails ends with a row that says why."""
+    for prefix in (key for batch in batches for key in batch["object_key"].to_pylist()):
         try:
-            file_system, root = connection = connection or connect(uri, anonymous)
-            selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)
-            found = file_system.get_file_info(selector)
+            for page in store.pages(prefix, page_size):
+                yield pa.RecordBatch.from_pylist([entry._asdict() for entry in page], _ENTRY)
         except (OSError, pa.ArrowException) as failure:
-            yield pa.RecordBatch.from_pylist([{"object_key": folder, "error": repr(failure)}], _ENTRY)
-            continue
-        for start in range(0, len(found), _ENTRIES_PER_BATCH):
-            entries = [
-                {
-                    "object_key": info.path[len(root) + 1 :],
-                    "modified_at": info.mtime,
-                    "length": info.size,
-                    "is_folder": not info.is_file,
-                }
-                for info in found[start : start + _ENTRIES_PER_BATCH]
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-
-def _download(
-    uri: str, anonymous: bool, retry: RetryPolicy, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Yield one object at a time, since a single one may be large."""
-    file_system, root = connect(uri, anonymous)
-
-    def read(key: str, attempt: int) -> bytes:
-        with file_system.open_input_stream(f"{root}/{key}", compression=None) as stream:
-            return stream.read()
-
-    for batch in batches:
-        for row, key in enumerate(batch["object_key"].to_pylist()):
-            yield _with_transfers(batch.slice(row, 1), [_try_reading(functools.partial(read, key), retry)])
-
-
-def _relay(
-    connection: Callable[[str, int, bytes], Iterator[bytes]],
-    retry: RetryPolicy,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    def read(key: str, content: bytes, attempt: int) -> bytes:
-        return b"".join(connection(key, attempt, content))
-
-    for batch in batches:
-        objects = zip(batch["object_key"].to_pylist(), batch["content"].to_pylist())
-        transfers = [_try_reading(functools.partial(read, *stored), retry) for stored in objects]
-        yield _with_transfers(batch.drop_columns("content"), transfers)
-
-
-def _try_reading(read: Callable[[int], bytes], retry: RetryPolicy) -> dict:
-    """The content of the first attempt that ends well, or the last error. Nothing partial is kept."""
-    for attempt in range(1, retry.attempts + 1):
-        if attempt > 1:
-            time.sleep(retry.pause_seconds)
-        try:
-            return {"content": read(attempt), "attempts": attempt}
-        except OSError as failure:
-            error = repr(failure)
-    return {"attempts": retry.attempts, "error": error}
+            yield pa.RecordBatch.from_pylist([{"object_key": prefix, "error": ascii(failure)}], _ENTRY)
 
 
-def _with_transfers(listed: pa.RecordBatch, transfers: list[dict]) -> pa.RecordBatch:
-    added = pa.RecordBatch.from_pylist(transfers, _TRANSFER)
-    return pa.record_batch(listed.columns + added.columns, listed.schema.names + added.schema.names)
+@contextmanager
+def _relay(connection: Connection, request: dict, attempt: Attempt) -> Iterator[Stream]:
+    content = request["content"]
+    events = connection(request["object_key"], attempt.number, content, attempt.offset)
+    yield Stream(in_simulated_time(events, attempt.timeout_seconds), attempt.offset, len(content))

@@ -8,8 +8,9 @@ from stormlake.concurrency import side_by_side
 from stormlake.functions.times import utc_date
 from stormlake.functions.wind import wind_category
 from stormlake.operators.fixes import IS_USABLE, newest_reports, parse_reports, with_observed_at
+from stormlake.sources.batch_log import BatchLog
 from stormlake.sources.inputs import SCHEMAS
-from stormlake.sources.stored import BatchLog, Table
+from stormlake.sources.stored import Table
 
 _FIXES = (
     "storm_id bigint, observed_at timestamp, report_id bigint, status string, lat double, "

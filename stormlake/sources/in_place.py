@@ -1,39 +1,94 @@
 """Joining a table of heavy rows, such as whole files or raster tiles, without shuffling those rows."""
 
-from functools import reduce
+import functools
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from stormlake.sources.storage import materialize
+from stormlake.sources import storage
+from stormlake.sources.file_systems import connect, reachable_from_tasks
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_ROWS_PER_FILE_GROUP = 1_000_000
 
 
 def join_in_place(heavy: DataFrame, light: DataFrame, on: list[str], how: str) -> DataFrame:
-    """An inner, semi or anti join in which each heavy row stays in the task that reads it.
+    """An ``inner``, ``left_semi`` or ``left_anti`` join in which each heavy row stays in its task.
 
-    The light side is counted, and at most about ``MAX_BROADCAST_ROWS`` of it are broadcast in one
-    piece. Beyond that, a join of the key columns alone tells which files each light row concerns.
-    The files are dealt into groups, and each group is read once and receives only its own light rows.
-    Heavy rows that do not come straight from files are then left to Spark's ordinary join.
+    The light side is counted, and broadcast only if it has at most ``MAX_BROADCAST_ROWS``. Beyond that
+    nothing is broadcast. A join of the key columns alone tells which *stretch* of which file each light row
+    concerns, and is stored by stretch. A task then loads the keys of just the stretch that it reads.
+
+    Heavy rows that do not come straight from files are left to Spark's ordinary join then. So are all if
+    Python tasks cannot reach the shared folder.
     """
-    groups = light.count() // MAX_BROADCAST_ROWS + 1
-    if groups == 1:
+    if (size := light.count()) <= MAX_BROADCAST_ROWS:
         return heavy.join(F.broadcast(light), on, how)
+    folder = f"{storage.scratch_folder(heavy.sparkSession, 'keys')}/matches"
+    uri, stretch = storage.full_uri(heavy.sparkSession, folder), _stretch_of(heavy)
+    if stretch is None or not reachable_from_tasks(uri):
+        return heavy.join(light, on, how)
+
+    shelves, key = size // MAX_BROADCAST_ROWS + 1, F.to_json(F.struct(*on))
+    added = [name for name in light.columns if name not in on and how == "inner"]
+    partners = light if how == "inner" else light.select(*on).distinct()
+    matches = (
+        heavy.select(*on, stretch.alias("_stretch"))
+        .distinct()
+        .join(partners.hint("merge"), on)
+        .groupBy("_stretch", key.alias("key"))
+        .agg(F.collect_list(F.struct(F.lit(True), *added)).alias("partners"))
+    )
+    shelved = matches.withColumn("shelf", F.pmod("_stretch", F.lit(shelves))).repartition("shelf")
+    shelved.sortWithinPartitions("shelf", "_stretch").write.partitionBy("shelf").parquet(folder)
+
+    kind = matches.schema["partners"].dataType.toNullable()
+    look_up = F.arrow_udf(_partner_lookup(uri, shelves, to_arrow_type(kind)), kind)
+    found = heavy.withColumn("_partners", look_up(stretch, key))
+    own = [*on, *(name for name in heavy.columns if name not in on)]
+    if how != "inner":
+        return found.where(F.isnull("_partners") == (how == "left_anti")).select(*own)
+    paired = found.select(*own, F.explode_outer("_partners").alias("_partner")).where("_partner IS NOT NULL")
+    return paired.select(*own, *(F.col("_partner")[name].alias(name) for name in added))
+
+
+def _stretch_of(heavy: DataFrame) -> Column | None:
+    """A number for each row's file and, where the format counts rows, for a bounded run of them in it."""
     try:
-        group = F.pmod(F.xxhash64(heavy.metadataColumn("_metadata")["file_path"]), F.lit(groups))
+        origin = heavy.metadataColumn("_metadata")
     except AnalysisException:
-        return heavy.join(light, on, how)
-    placed = materialize(heavy.select(*on, group.alias("file_group")).distinct().join(light, on), "keys")
-    sizes = dict(placed.groupBy("file_group").count().collect())
+        return None
+    counts_rows = "row_index" in heavy.select(origin).schema[0].dataType.names
+    run = F.floor(origin["row_index"] / MAX_BROADCAST_ROWS) if counts_rows else F.lit(0)
+    return F.xxhash64(origin["file_path"], run)
+
+
+def _partner_lookup(uri: str, shelves: int, kind: pa.DataType) -> Callable:
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        file_system, root = connect(uri)
+        if file_system.get_file_info(root).type == pyarrow.fs.FileType.NotFound:
+            raise FileNotFoundError(f"{uri} is not shared with this executor")
+        read = functools.partial(pq.read_table, filesystem=file_system, coerce_int96_timestamp_unit="us")
+
+        @functools.lru_cache(1)
+        def matches_in(stretch: int) -> tuple[pa.Array, pa.Array]:
+            shelf = f"{root}/shelf={stretch % shelves}"
+            if file_system.get_file_info(shelf).type == pyarrow.fs.FileType.NotFound:
+                return pa.array([], pa.string()), pa.array([], kind)
+            table = read(shelf, filters=pc.field("_stretch") == stretch)
+            return table["key"].combine_chunks(), table["partners"].combine_chunks().cast(kind)
 
-    def joined(number: int) -> DataFrame:
-        own = placed.where(f"file_group = {number}").drop("file_group")
-        # Only a single file with very many of the keys can overfill its group.
-        fits = sizes.get(number, 0) <= MAX_ROWS_PER_FILE_GROUP
-        return heavy.where(group == number).join(F.broadcast(own) if fits else own, on, how)
+        for stretches, keys in batches:
+            runs, start = pc.run_end_encode(stretches), 0
+            for stretch, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                known, partners = matches_in(stretch)
+                yield partners.take(pc.index_in(keys[start:end], known))
+                start = end
 
-    return reduce(DataFrame.union, map(joined, range(groups)))
+    return look_up

@@ -1,48 +1,31 @@
-"""Fetching a table of URLs from the executors, with retries."""
+"""Fetching a table of URLs from the executors, with retries that resume."""
 
 import http.client
-import time
+import re
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from http import HTTPStatus
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stormlake.functions import named
-
-OK, HTTP_ERROR, TIMEOUT, NO_CONNECTION = "ok", "http_error", "timeout", "no_connection"
-
-_FETCHED_COLUMNS = "url string, attempts int, outcome string, content binary"
-_FETCHED = pa.schema(
-    {"url": pa.string(), "attempts": pa.int32(), "outcome": pa.string(), "content": pa.binary()}
+from stormlake.sources.transfer import (
+    BROKEN,
+    NO_CONNECTION,
+    Attempt,
+    CannotResume,
+    Refused,
+    RetryPolicy,
+    Stream,
+    transfer_each,
 )
-_READ_BYTES = 1 << 20
-_REQUESTS_PER_BATCH = 64
-
-
-@dataclass(frozen=True)
-class RetryPolicy:
-    """How hard to try each URL, and how many requests one task keeps open at a time."""
-
-    attempts: int = 3
-    timeout_seconds: float = 10
-    pause_seconds: float = 2
-    connections_per_task: int = 8
-
-    def __post_init__(self):
-        if self.attempts < 1:
-            raise ValueError("a request needs at least one attempt")
-
 
-class Answer(NamedTuple):
-    """What a server sent back."""
-
-    status: int
-    body: bytes
+_READ_BYTES = 1 << 20
+_CONTENT_RANGE = re.compile(r"bytes (\d+)-\d+/(?:(\d+)|\*)")
 
 
 class LiveNetwork:
@@ -54,27 +37,29 @@ class LiveNetwork:
         return urls.repartition(4 * urls.sparkSession.sparkContext.defaultParallelism, "url")
 
     @staticmethod
-    def get(request: dict, attempt: int, timeout_seconds: float) -> Answer:
-        """Make one attempt; raises ``TimeoutError``, or another ``OSError`` without a connection."""
-        deadline = time.monotonic() + timeout_seconds
+    @contextmanager
+    def get(request: dict, attempt: Attempt) -> Iterator[Stream]:
+        """Open the body of a request's ``url``. The timeout is the socket's, so it limits each silence.
+
+        A later attempt asks for the missing ``Range``, on condition that the file is the same. A server
+        that cannot resume, or whose file has changed, sends it whole.
+        """
         if not request["url"].lower().startswith(("http://", "https://")):
             raise ConnectionError("not an HTTP URL")
+        resuming = {"Range": f"bytes={attempt.offset}-", "If-Range": attempt.version}
+        headers = {name: value for name, value in resuming.items() if value and attempt.offset}
         try:
-            with urllib.request.urlopen(request["url"], timeout=timeout_seconds) as response:
-                pieces = []
-                while piece := response.read1(_READ_BYTES):
-                    pieces.append(piece)
-                    if time.monotonic() > deadline:
-                        raise TimeoutError
-                if response.length:
-                    raise ConnectionError("the body was cut short")
-                return Answer(response.status, b"".join(pieces))
+            message = urllib.request.Request(request["url"], headers=headers)
+            with urllib.request.urlopen(message, timeout=attempt.timeout_seconds) as response:
+                yield _body_of(response)
         except urllib.error.HTTPError as refusal:
+            if refusal.code == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE and attempt.offset:
+                raise CannotResume("the server has no such range") from refusal
             if not 400 <= refusal.code <= 599:
                 raise ConnectionError("a redirect that leads nowhere") from refusal
-            return Answer(refusal.code, b"")
+            raise Refused(f"status {refusal.code}") from refusal
         except urllib.error.URLError as failure:
-            raise TimeoutError if isinstance(failure.reason, TimeoutError) else failure
+            raise failure.reason if isinstance(failure.reason, TimeoutError) else failure
         except (http.client.HTTPException, ValueError) as failure:
             raise ConnectionError(failure) from failure
 
@@ -98,14 +83,17 @@ class RecordedNetwork:
         return urls.join(answers, "url", "left")
 
     @staticmethod
-    def get(request: dict, attempt: int, timeout_seconds: float) -> Answer:
-        """Make one attempt, failing in the same ways as a real one."""
-        answer = next((a for a in request["answers"] or () if a["attempt"] == attempt), None)
+    @contextmanager
+    def get(request: dict, attempt: Attempt) -> Iterator[Stream]:
+        """Open the recorded body, failing in the same ways as a real request."""
+        answer = next((a for a in request["answers"] or () if a["attempt"] == attempt.number), None)
         if answer is None or answer["http_status"] is None:
             raise ConnectionError
-        if (answer["wait_ms"] or 0) > timeout_seconds * 1000:
+        if (answer["wait_ms"] or 0) > attempt.timeout_seconds * 1000:
             raise TimeoutError
-        return Answer(answer["http_status"], answer["body"] or b"")
+        if 400 <= answer["http_status"] <= 599:
+            raise Refused(f"status {answer['http_status']}")
+        yield Stream([answer["body"] or b""])
 
 
 Network = LiveNetwork | RecordedNetwork
@@ -114,36 +102,21 @@ Network = LiveNetwork | RecordedNetwork
 def fetch(urls: DataFrame, network: Network, policy: RetryPolicy) -> DataFrame:
     """Fetch each distinct ``url`` once, giving ``url, attempts, outcome, content``.
 
-    Every kind of failure is retried. A URL that never succeeds is a row with the outcome of its
-    last attempt and no content, so it stops nothing.
+    Every kind of failure is retried. A URL that never succeeds is a row with the outcome of its last
+    attempt and no content, so it stops nothing. That is ``http_error``, ``timeout``, ``too_large``, or
+    ``no_connection`` for a connection that was never made or was lost.
     """
-    get = network.get
-
-    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(policy.connections_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
-                    requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                    results = pool.map(lambda request: try_url(get, request, policy), requests)
-                    yield pa.RecordBatch.from_pylist(list(results), _FETCHED)
-
     requests = network.requests(urls.select("url").distinct(), policy)
-    return requests.mapInArrow(fetch_batches, _FETCHED_COLUMNS)
-
-
-def try_url(get: Callable[[dict, int, float], Answer], request: dict, policy: RetryPolicy) -> dict:
-    """Attempt one request until it succeeds or the policy gives up, pausing in between."""
-    for attempt in range(1, policy.attempts + 1):
-        if attempt > 1 and policy.pause_seconds:
-            time.sleep(policy.pause_seconds)
-        try:
-            answer = get(request, attempt, policy.timeout_seconds)
-            outcome = HTTP_ERROR if 400 <= answer.status <= 599 else OK
-        except TimeoutError:
-            outcome = TIMEOUT
-        except OSError:
-            outcome = NO_CONNECTION
-        if outcome == OK:
-            break
-    content = answer.body if outcome == OK else None
-    return {"url": request["url"], "attempts": attempt, "outcome": outcome, "content": content}
+    fetched = transfer_each(requests, network.get, policy, kept=("url",))
+    return fetched.replace(BROKEN, NO_CONNECTION, ["outcome"]).select("url", "attempts", "outcome", "content")
+
+
+def _body_of(response: http.client.HTTPResponse) -> Stream:
+    pieces, tag = iter(partial(response.read1, _READ_BYTES), b""), response.headers.get("ETag")
+    # A weak tag does not promise equal bytes, and servers refuse to resume by it.
+    version = tag if tag and not tag.startswith("W/") else response.headers.get("Last-Modified")
+    if response.status != HTTPStatus.PARTIAL_CONTENT:
+        return Stream(pieces, 0, response.length, version)
+    if not (part := _CONTENT_RANGE.fullmatch(response.headers.get("Content-Range", ""))):
+        raise CannotResume("a part of the file that does not say which")
+    return Stream(pieces, int(part[1]), part[2] and int(part[2]), version)

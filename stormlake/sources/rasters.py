@@ -1,42 +1,48 @@
-"""Decoding one satellite file into its cell values. This runs inside Spark tasks."""
+"""Decoding one satellite file from a seekable stream, a block of cells at a time. This runs inside tasks."""
 
 import functools
 import io
+import math
+import os
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # The packing attributes of the NetCDF conventions.
 _ATTRIBUTES = ("_FillValue", "_Unsigned", "scale_factor", "add_offset")
 _NUMERIC_KINDS = "iuf"
+_SKIP_BYTES = 1 << 20
+_MAX_HEADER_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class SceneFormat:
-    """How scene files are encoded and which of their arrays to read.
+    """How scene files are encoded, which of their arrays to read, and how many cells to hold at a time.
 
-    ``container`` is ``netcdf``, which needs the netCDF4 package on the executors, or ``npz``, a
-    NumPy archive that holds the arrays and the packing attributes as members.
+    ``container`` is ``netcdf``, or ``npz`` for a NumPy archive that holds the arrays and the packing
+    attributes as members. NetCDF needs the netCDF4 package on the executors, and h5netcdf as well to read
+    loose files in place from a remote file system.
     """
 
     container: str = "netcdf"
     variable: str = "CMI"
     quality_variable: str = "DQF"
-    block_cells: int = 1 << 22
+    block_cells: int = 1 << 20
 
     def __post_init__(self):
         if self.container not in ("netcdf", "npz"):
             raise ValueError(f"unknown scene container {self.container!r}")
 
-    def opener(self) -> Callable[[bytes], Any]:
-        """A context manager that opens the bytes of one file as a ``Raster``.
+    def opener(self) -> Callable[[BinaryIO], AbstractContextManager["Raster"]]:
+        """A context manager that opens the stream of one file as a ``Raster``.
 
-        A missing library raises here, before any file is tried. It must fail the job, since
-        otherwise every file would count as corrupt and an empty table would replace a good one.
+        A missing library raises ``ImportError``. That must fail the job, since otherwise every file
+        would count as corrupt and an empty table would replace a good one.
         """
         if self.container == "npz":
             return functools.partial(_open_npz, self, functools.lru_cache(1024)(_npy_layout))
@@ -50,52 +56,31 @@ NPZ = SceneFormat("npz")
 
 
 class Raster(NamedTuple):
-    """The stored cells of an open file, their packing, and quality flags if they fit the cells."""
+    """An open file. ``blocks(with_flags)`` reads its stored cells once, and damage may show only then."""
 
-    cells: Any
+    blocks: Callable[[bool], Iterator[tuple[np.ndarray, np.ndarray | None]]]
     packing: Mapping[str, Any]
-    flags: Any
-    block_cells: int
+    has_flags: bool
 
-    def valid_cells(self, with_flags: bool = False) -> Iterator[tuple[np.ndarray, Any]]:
-        """The unpacked values other than fill and NaN, and their flags, in blocks of bounded size."""
+    def valid_cells(self, with_flags: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+        """Per block, the unpacked values other than fill and NaN, and their quality flags if those fit."""
         fill = self.packing.get("_FillValue")
         unsigned = str(self.packing.get("_Unsigned")).lower() in ("true", "1")
         scale = float(self.packing.get("scale_factor", 1))
         offset = float(self.packing.get("add_offset", 0))
-        for block in _blocks(self.cells.shape, self.block_cells):
-            stored = np.asarray(self.cells[block])
+        for stored, flags in self.blocks(with_flags and self.has_flags):
             valid = stored == stored if fill is None else (stored == stored) & (stored != fill)
             if unsigned and stored.dtype.kind == "i":
                 stored = stored.view(stored.dtype.str.replace("i", "u"))
-            flagged = with_flags and self.flags is not None
-            flags = np.asarray(self.flags[block])[valid] if flagged else None
-            yield stored[valid].astype(np.float64) * scale + offset, flags
+            yield stored[valid].astype(np.float64) * scale + offset, None if flags is None else flags[valid]
 
 
-def _blocks(shape: tuple[int, ...], block_cells: int) -> Iterator[tuple]:
-    """Index tuples that cut an array along its leading axes into pieces of bounded size."""
-    if not shape:
-        yield (Ellipsis,)
-        return
-    inner = 1
-    for length in shape[1:]:
-        inner *= length
-    if inner > block_cells:
-        for index in range(shape[0]):
-            yield from ((index, *rest) for rest in _blocks(shape[1:], block_cells))
-        return
-    step = block_cells // inner
-    yield from ((slice(start, start + step),) for start in range(0, shape[0], step))
-
-
-def _raster(scene_format: SceneFormat, cells, packing: Mapping[str, Any], flags) -> Raster:
+def _raster(scene_format: SceneFormat, cells, packing: Mapping[str, Any], flags, blocks: Callable) -> Raster:
     if cells is None:
         raise ValueError(f"no variable {scene_format.variable}")
     if not _is_numeric(cells) or 0 in cells.shape:
         raise ValueError(f"{scene_format.variable} holds no numbers")
-    fitting = flags is not None and _is_numeric(flags) and flags.shape == cells.shape
-    return Raster(cells, packing, flags if fitting else None, scene_format.block_cells)
+    return Raster(blocks, packing, flags is not None and _is_numeric(flags) and flags.shape == cells.shape)
 
 
 def _is_numeric(array) -> bool:
@@ -103,36 +88,107 @@ def _is_numeric(array) -> bool:
 
 
 @contextmanager
-def _open_netcdf(scene_format: SceneFormat, library, content: bytes) -> Iterator[Raster]:
-    with library.Dataset("scene.nc", memory=content) as dataset:
-        dataset.set_auto_maskandscale(False)
-        cells = dataset.variables.get(scene_format.variable)
+def _open_netcdf(scene_format: SceneFormat, library, stream: BinaryIO) -> Iterator[Raster]:
+    with _netcdf_dataset(library, stream) as dataset:
+        cells, flags = map(dataset.variables.get, (scene_format.variable, scene_format.quality_variable))
         present = cells.ncattrs() if cells is not None else ()
         packing = {name: cells.getncattr(name) for name in _ATTRIBUTES if name in present}
-        flags = dataset.variables.get(scene_format.quality_variable)
-        yield _raster(scene_format, cells, packing, flags)
+
+        def blocks(with_flags: bool) -> Iterator[tuple]:
+            for index in _slabs(cells.shape, scene_format.block_cells):
+                yield np.asarray(cells[index]), np.asarray(flags[index]) if with_flags else None
+
+        yield _raster(scene_format, cells, packing, flags, blocks)
+
+
+def _netcdf_dataset(library, stream: BinaryIO):
+    """A dataset that gives cells as they are stored. netCDF4 reads memory and paths, but no other stream."""
+    if isinstance(stream, pa.BufferReader):
+        dataset = library.Dataset("scene.nc", memory=stream.read_buffer())
+    elif isinstance(getattr(stream, "raw", None), io.FileIO):
+        dataset = library.Dataset(os.fsdecode(stream.name))
+    else:
+        from h5netcdf import legacyapi
+
+        return legacyapi.Dataset(stream, "r")
+    dataset.set_auto_maskandscale(False)
+    return dataset
+
+
+def _slabs(shape: tuple[int, ...], block_cells: int) -> Iterator[tuple]:
+    """Index tuples that cut an array along its leading axes into pieces of bounded size."""
+    if not shape:
+        yield (Ellipsis,)
+    elif (inner := math.prod(shape[1:])) > block_cells:
+        for index in range(shape[0]):
+            yield from ((index, *rest) for rest in _slabs(shape[1:], block_cells))
+    else:
+        step = block_cells // inner
+        yield from ((slice(start, start + step),) for start in range(0, shape[0], step))
+
+
+class _Member(NamedTuple):
+    """An array in an archive, whose stream stands after its header."""
+
+    stream: BinaryIO
+    shape: tuple[int, ...]
+    fortran_order: bool
+    dtype: np.dtype
+
+    def blocks(self, size: int) -> Iterator[np.ndarray]:
+        """The values in the order in which they are stored."""
+        total = math.prod(self.shape)
+        for start in range(0, total, size):
+            count = min(size, total - start)
+            yield np.frombuffer(self.stream.read(count * self.dtype.itemsize), self.dtype, count)
+        if self.stream.read(1):
+            raise ValueError("an array is longer than its header says")
+
+    def blocks_beside(self, other: "_Member", size: int) -> Iterator[np.ndarray]:
+        """The values in the order of another array. Only if that is not their own are they held whole."""
+        if self.fortran_order == other.fortran_order:
+            return self.blocks(size)
+        (stored,) = self.blocks(math.prod(self.shape))
+        turned = stored.reshape(self.shape[::-1] if self.fortran_order else self.shape).T
+        return (turned.flat[start : start + size] for start in range(0, turned.size, size))
+
+    def scalar(self) -> Any:
+        """The only value."""
+        ((value,),) = self.blocks(2)
+        return value
 
 
 @contextmanager
-def _open_npz(scene_format: SceneFormat, layout_of, content: bytes) -> Iterator[Raster]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        # Reading a member verifies its checksum, so all are read, also those not needed.
-        members = {i.filename.removesuffix(".npy"): archive.read(i) for i in archive.infolist()}
-
-    def array(name: str) -> np.ndarray | None:
-        if name not in members:
-            return None
-        data = members[name]
-        start = data.index(b"\n", 10) + 1
-        shape, fortran_order, dtype = layout_of(data[:start])
-        if dtype.hasobject:
-            return np.empty(0, object)
-        values = np.frombuffer(data, dtype, offset=start)
-        return values.reshape(shape, order="F" if fortran_order else "C")
-
-    packing = {name: array(name).reshape(())[()] for name in _ATTRIBUTES if name in members}
-    cells, flags = array(scene_format.variable), array(scene_format.quality_variable)
-    yield _raster(scene_format, cells, packing, flags)
+def _open_npz(scene_format: SceneFormat, layout_of: Callable, stream: BinaryIO) -> Iterator[Raster]:
+    with zipfile.ZipFile(stream) as archive:
+        streams = [(info.filename.removesuffix(".npy"), archive.open(info)) for info in archive.infolist()]
+        by_name, size = dict(streams), scene_format.block_cells
+
+        def member(name: str) -> _Member | None:
+            return _Member(by_name[name], *layout_of(_npy_header(by_name[name]))) if name in by_name else None
+
+        def blocks(with_flags: bool) -> Iterator[tuple]:
+            if with_flags:
+                yield from zip(cells.blocks(size), flags.blocks_beside(cells, size))
+            else:
+                yield from ((stored, None) for stored in cells.blocks(size))
+            # A member's checksum is verified at its end, so all are read to theirs.
+            for _, own in streams:
+                while own.read(_SKIP_BYTES):
+                    pass
+
+        cells, flags = member(scene_format.variable), None
+        with suppress(ValueError):
+            flags = member(scene_format.quality_variable)
+        packing = {name: member(name).scalar() for name in _ATTRIBUTES if name in by_name}
+        yield _raster(scene_format, cells, packing, flags, blocks)
+
+
+def _npy_header(stream: BinaryIO) -> bytes:
+    """A magic string, a version, the length of the rest in two bytes or from version 2 four, and that."""
+    start = stream.read(10)
+    start += b"" if start[6:7] == b"\x01" else stream.read(2)
+    return start + stream.read(min(int.from_bytes(start[8:], "little"), _MAX_HEADER_BYTES))
 
 
 def _npy_layout(header: bytes) -> tuple[tuple[int, ...], bool, np.dtype]:

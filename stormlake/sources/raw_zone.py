@@ -4,24 +4,27 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.functions import named
 from stormlake.functions.text import base_name
 from stormlake.operators.scene_names import SCENE_FOLDER, SCENE_SUFFIX
-from stormlake.sources import storage, text_files
+from stormlake.sources import file_rows, storage, text_files
 from stormlake.sources.bucket import RemoteBucket
 from stormlake.sources.file_systems import reachable_from_tasks
 from stormlake.sources.in_place import join_in_place
-from stormlake.sources.inputs import FILES, input_path, read_input
-from stormlake.sources.stored import BatchLog
+from stormlake.sources.inputs import input_path, read_input
+from stormlake.sources.landing import Landing
 
 logger = logging.getLogger(__name__)
 
-_LANDED = f"{FILES}, sha256 string, source string, attempts int, error string"
-_SKIPPED_BY_SPARK = "length = 0 OR object_key RLIKE '^[_.]'"
+# SQL for the path at which an object lands.
+BY_BASE_NAME = f"concat('{SCENE_FOLDER}', {base_name('object_key')})"
+BY_WHOLE_KEY = f"concat('{SCENE_FOLDER}', object_key)"
+
+_LINES = "filename string, value string"
+_LARGEST_BINARY_FILE = "spark.sql.sources.binaryFile.maxLength"
 
 
 @dataclass(frozen=True)
@@ -30,52 +33,63 @@ class RawZone:
 
     Files in ``root`` may be loose (``*.txt`` track text, ``*.nc`` scenes) or packed into the
     tables ``track_lines`` and ``scene_files``, which suits very many small files. Downloads go to
-    append-only tables under ``landing``, by default ``<root>/_landed``, so landing a file costs
-    its own size however large the zone is. The newest landing of a name replaces all other
-    versions of that name, and leaves every other file as it is. Versions are chosen on names
-    alone, so content is not shuffled for it.
+    a ``Landing`` under ``landing``, by default ``<root>/_landed``, so landing a file costs its own
+    size however large the zone is. The newest landing of a name replaces all other versions of
+    that name, and leaves every other file as it is. Versions are chosen on names alone, so content
+    is not shuffled for it.
     """
 
     spark: SparkSession
     root: str
     landing: str | None = None
 
+    @property
+    def tracks(self) -> Landing:
+        """The downloaded track files."""
+        return Landing(self.spark, f"{self.landing or f'{self.root}/_landed'}/tracks")
+
+    @property
+    def scenes(self) -> Landing:
+        """The objects copied from a bucket."""
+        return Landing(self.spark, f"{self.landing or f'{self.root}/_landed'}/scenes")
+
     def track_lines(self) -> DataFrame:
         """One ``filename, value`` row per line of every track file."""
-        lines = storage.no_rows(self.spark, "filename string, value string")
+        parts = []
         if loose := self._loose("text", "value string", "*.txt"):
-            lines = loose.selectExpr(text_files.FILE_NAME, "value")
+            parts.append(loose.selectExpr(text_files.FILE_NAME, "value"))
         if self._is_packed("track_lines"):
-            lines = lines.unionByName(read_input(self.spark, self.root, "track_lines").drop("line_no"))
-        if not self._log("tracks").spans():
-            return lines
-        landed = self.landed_tracks()
-        kept = join_in_place(lines, landed.select("filename"), ["filename"], "left_anti")
-        return kept.unionByName(text_files.spread_lines(landed))
+            parts.append(read_input(self.spark, self.root, "track_lines").select("filename", "value"))
+        parts = _not_replaced(parts, self.tracks, "filename")
+        if self.tracks.exists():
+            parts.append(text_files.spread_lines(self.landed_tracks()))
+        return reduce(DataFrame.unionByName, parts or [storage.no_rows(self.spark, _LINES)])
 
     def landed_tracks(self) -> DataFrame:
         """The downloaded track files: ``filename, length, content, source``."""
-        return self._landed("tracks").selectExpr("path AS filename", "length", "content", "source")
+        return self.tracks.files().selectExpr("path AS filename", "length", "content", "source")
 
     def files(self) -> DataFrame:
-        """The satellite side of the zone: ``path, modified_at, length, content, source``.
+        """The satellite side of the zone: ``path, modified_at, length, content, source, location``.
 
-        Paths start with ``raw/``. ``source`` is the object that a download took a file from. A loose
-        file counts even if it is empty or its name starts with ``_`` or ``.``.
+        Paths start with ``raw/``. ``source`` is the object that a download took a file from. A loose file
+        is only listed, and has a ``location`` in place of content (see ``file_rows``). It counts whatever
+        its size, and even if its name starts with ``_`` or ``.``.
         """
-        delivered = self._loose_scenes()
-        if self._is_packed("scene_files"):
-            delivered.append(read_input(self.spark, self.root, "scene_files"))
-        landed = self._landed("scenes").select("path", "modified_at", "length", "content", "source")
-        if self._log("scenes").spans():
-            delivered = [
-                join_in_place(files, landed.select("path"), ["path"], "left_anti") for files in delivered
-            ]
-        return reduce(
-            DataFrame.unionByName,
-            (files.selectExpr("*", "string(NULL) AS source") for files in delivered),
-            landed,
-        )
+        landed = self.scenes.files().selectExpr("*", "string(NULL) AS location")
+        delivered = _not_replaced(self._delivered_scenes(), self.scenes, "path")
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), delivered, landed)
+
+    def checksums(self, paths: DataFrame) -> DataFrame:
+        """``path, source, sha256`` of the files at some paths. Downloads were read for it as they landed."""
+        landed, paths = self.scenes.index().select("path", "source", "sha256"), paths.select("path")
+        found = landed.join(paths, "path", "left_semi")
+        if delivered := self._delivered_scenes():
+            paths = storage.materialize(paths.distinct().join(landed, "path", "left_anti"), "paths")
+        for files in delivered:
+            summed = file_rows.with_checksums(join_in_place(files, paths, ["path"], "left_semi"))
+            found = found.union(summed.selectExpr("path", "string(NULL) AS source", "sha256"))
+        return found
 
     def land_tracks(self, names: DataFrame, bodies: DataFrame) -> None:
         """Store under each ``filename`` of ``names`` the ``content`` that ``bodies`` has for its ``url``.
@@ -83,83 +97,68 @@ class RawZone:
         A file that is landed already is left out, so that a rerun stores nothing twice.
         """
         wanted = names.selectExpr("filename AS path", "url")
-        if self._log("tracks").spans():
-            present = self._landed("tracks").selectExpr("path", "source AS url", "sha256")
+        if self.tracks.exists():
+            present = self.tracks.index().selectExpr("path", "source AS url", "sha256")
             checksums = bodies.selectExpr("url", "sha2(content, 256) AS sha256")
             wanted = wanted.join(checksums, "url").join(present, present.columns, "left_anti").drop("sha256")
         files = join_in_place(bodies, storage.materialize(wanted, "wanted"), ["url"], "inner").selectExpr(
-            "path", "timestamp(NULL) AS modified_at", "content", "url AS source", "string(NULL) AS error"
+            *("path", "timestamp(NULL) AS modified_at", "content"),
+            *("url AS source", "int(NULL) AS attempts", "string(NULL) AS error"),
         )
-        with self._landing("tracks", files):
+        with self.tracks.adding(files):
             pass
 
-    def not_landed(self, listing: DataFrame) -> DataFrame:
-        """The objects of a listing, without those that are already the landed file of their name."""
-        landed = self._landed("scenes").selectExpr("source AS object_key", "modified_at", "length")
-        return listing.join(landed, landed.columns, "left_anti")
+    def with_landed(self, listing: DataFrame, path: str = BY_BASE_NAME) -> DataFrame:
+        """Add ``is_landed``: whether an object, with this time and length, is the file at its path.
+
+        If so, ``attempts`` are those that its transfer took. Only the index is read.
+        """
+        version = ["path", "object_key", "modified_at", "length"]
+        landed = self.scenes.index().withColumnRenamed("source", "object_key").select(*version, "attempts")
+        compared = listing.selectExpr("*", f"{path} AS path").join(landed, version, "left")
+        return compared.selectExpr(*listing.columns, "attempts", "attempts IS NOT NULL AS is_landed")
 
     @contextmanager
-    def landing_scenes(self, objects: DataFrame, if_changed: bool = False) -> Iterator[DataFrame]:
-        """Store transferred objects under their base names, one per name, unchanged.
+    def landing_scenes(self, objects: DataFrame, path: str = BY_BASE_NAME) -> Iterator[DataFrame]:
+        """Store transferred objects unchanged, no two at one path.
 
-        The block receives them as stored, with ``object_key, filename, content, attempts, error``. The
-        zone holds those without an error once the block has succeeded. With ``if_changed``, a zone that
-        holds them all already stays as it is, and its next landing takes the place of this one.
+        The block receives them as stored, with ``object_key, path, filename`` and the columns of the
+        transfer. The zone holds those without an error once the block has succeeded.
         """
-        path = f"concat('{SCENE_FOLDER}', {base_name('object_key')}) AS path"
-        transfer = ("content", "attempts", "error")
-        files = objects.selectExpr(path, "modified_at", "object_key AS source", *transfer)
-        with self._landing("scenes", files, if_changed) as stored:
-            yield stored.selectExpr("source AS object_key", f"{base_name('path')} AS filename", *transfer)
+        transfer = ("content", "attempts", "outcome", "error", "bytes_received")
+        files = objects.selectExpr(f"{path} AS path", "modified_at", "object_key AS source", *transfer)
+        with self.scenes.adding(files) as stored:
+            names = ("source AS object_key", "path", f"{base_name('path')} AS filename")
+            yield stored.selectExpr(*names, *transfer)
 
-    @contextmanager
-    def _landing(self, kind: str, files: DataFrame, if_changed: bool = False) -> Iterator[DataFrame]:
-        log = self._log(kind)
-        batch = max((last for _, last in log.spans()), default=-1) + 1
-        measured = files.selectExpr(
-            "*", "bigint(octet_length(content)) AS length", "sha2(content, 256) AS sha256"
-        )
-        yield (stored := log.stage(batch, measured))
-        if if_changed and batch > 0:
-            version = ["path", "source", "modified_at", "sha256"]
-            present = self._landed(kind).select(*version)
-            if stored.where("error IS NULL").select(*version).join(present, version, "left_anti").isEmpty():
-                return
-        log.publish(batch)
-
-    def _landed(self, kind: str) -> DataFrame:
-        log = self._log(kind)
-        landed = log.read().where("error IS NULL")
-        if len(log.spans()) > 1:
-            newest = landed.groupBy("path").agg(*named(newest="max(batch)"))
-            outdated = (
-                landed.select("path", "batch").join(newest, "path").where("batch < newest").drop("newest")
-            )
-            landed = join_in_place(landed, outdated, ["path", "batch"], "left_anti")
-        return landed
+    def _delivered_scenes(self) -> list[DataFrame]:
+        packed = [read_input(self.spark, self.root, "scene_files")] if self._is_packed("scene_files") else []
+        return self._loose_scenes() + packed
 
     def _loose_scenes(self) -> list[DataFrame]:
-        """The loose files that Spark's reader sees, and those that tasks must list and open themselves."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        if not (seen := self._loose("binaryFile", schema, f"*{SCENE_SUFFIX}")):
+        if not storage.exists(self.spark, self.root):
             return []
-        path = f"concat('{SCENE_FOLDER}', {base_name('path')}) AS path"
-        parts = [
-            seen.selectExpr(path, "modificationTime AS modified_at", "length", "content").where("length > 0")
-        ]
         if not reachable_from_tasks(uri := storage.full_uri(self.spark, self.root)):
             logger.warning("empty and hidden scene files cannot be found under %s", uri)
-            return parts
+            return self._scenes_read_by_spark()
         folder = RemoteBucket(self.spark, uri, anonymous=False)
-        skipped = folder.top_level().where(
-            f"endswith(object_key, '{SCENE_SUFFIX}') AND ({_SKIPPED_BY_SPARK})"
-        )
-        if not skipped.isEmpty():
-            opened = folder.transfer(skipped).withColumnRenamed("object_key", "path")
-            parts.append(
-                opened.selectExpr(path, "modified_at", "length", "coalesce(content, X'') AS content")
-            )
-        return parts
+        if not folder.has_direct_file(SCENE_SUFFIX):
+            return []
+        scenes = folder.direct_entries().where(f"NOT is_folder AND endswith(object_key, '{SCENE_SUFFIX}')")
+        rows = file_rows.located(storage.materialize(scenes, "loose"), uri)
+        return [rows.selectExpr(f"{BY_WHOLE_KEY} AS path", "modified_at", "length", "content", "location")]
+
+    def _scenes_read_by_spark(self) -> list[DataFrame]:
+        """Spark's reader would fail the job on a file above its limit. Such a file is only named here."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        seen = self._loose("binaryFile", schema, f"*{SCENE_SUFFIX}").withColumnRenamed("path", "object_key")
+        limit = int(self.spark.conf.get(_LARGEST_BINARY_FILE))
+        listed = (f"{BY_BASE_NAME} AS path", "modificationTime AS modified_at", "length")
+        unread = ("binary(NULL) AS content", "object_key AS location")
+        return [
+            seen.where(f"length <= {limit}").selectExpr(*listed, "content"),
+            seen.where(f"length > {limit}").selectExpr(*listed, *unread),
+        ]
 
     def _loose(self, file_format: str, schema: str, pattern: str) -> DataFrame | None:
         if not storage.exists(self.spark, self.root):
@@ -168,9 +167,13 @@ class RawZone:
             self.spark.read.format(file_format).schema(schema), self.spark, self.root, pattern
         )
 
-    def _log(self, kind: str) -> BatchLog:
-        # Compacting would copy whole files, which are large enough as they are.
-        return BatchLog(self.spark, f"{self.landing or f'{self.root}/_landed'}/{kind}", _LANDED, fan_in=None)
-
     def _is_packed(self, table: str) -> bool:
         return storage.exists(self.spark, input_path(self.root, table))
+
+
+def _not_replaced(delivered: list[DataFrame], downloads: Landing, name: str) -> list[DataFrame]:
+    """Each part without the rows whose ``name`` a download has taken."""
+    if not downloads.exists():
+        return delivered
+    taken = downloads.index().selectExpr(f"path AS {name}")
+    return [join_in_place(rows, taken, [name], "left_anti") for rows in delivered]

@@ -1,19 +1,40 @@
-"""Folders on the cluster's shared file system, and scratch space within it."""
+"""Folders on the cluster's shared file system, and scratch space within it.
+
+Only what this run has written itself is ever removed. Anything else that is no longer needed is kept, and
+named to its owner.
+"""
 
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from functools import cache
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import BinaryType
 
+from stormlake.sources.ledger import Ledger, Tree, covers
+
+UNUSED = "_unused"
+
 # Parquet checks the size of a row group only every 100 rows or more. A row that holds a whole file
 # can be hundreds of megabytes, and a row group is what both writer and reader keep in memory.
 _CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
+_written = Ledger()
+
+
+class Expiry(NamedTuple):
+    """Folders that nothing needs: those ``removed``, and those ``left`` for their owner to delete."""
+
+    removed: list[str]
+    left: list[str]
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -21,12 +42,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file that appears whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this text. A job that stops meanwhile may leave it cut short."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     stream.write(text.encode())
     stream.close()
+    _written.record(path, {})
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
     move(spark, f"{path}.draft", path)
 
 
@@ -46,6 +73,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
+    if (content := _written.withdraw(source)) is not None:
+        _written.record(target, content)
+
+
+def write_folder(rows: DataFrame, path: str, unused: str, **options) -> None:
+    """Write rows to a new Parquet folder. What an earlier attempt left at its path is ``set_aside``."""
+    spark = rows.sparkSession
+    set_aside(spark, path, unused)
+    parquet_writer(rows).save(path, **options)
+    _written.record(path, _tree(*_locate(spark, path)))
+
+
+def set_aside(spark: SparkSession, folder: str, unused: str) -> None:
+    """Free a path. A folder there is removed if this run wrote all of it, and else kept under ``unused``."""
+    if exists(spark, folder) and not _remove_if_own(spark, folder):
+        move(spark, folder, f"{unused}/{dated_name()}")
+
+
+def expire(spark: SparkSession, folders: list[str], unused: str) -> Expiry:
+    """Remove the folders of which this run wrote every file. Name the others, and those under ``unused``."""
+    expiry = Expiry([], [f"{unused}/{name}" for name in matching(spark, unused, "*")])
+    for folder in folders:
+        (expiry.removed if _remove_if_own(spark, folder) else expiry.left).append(folder)
+    return expiry
+
+
+def time_stamp(time: datetime) -> str:
+    """A time as text that sorts like it and can name a folder."""
+    return f"{time:%Y%m%dT%H%M%S%f}"
+
+
+def dated_name() -> str:
+    """A name that no other has, and that starts with the ``time_stamp`` of now."""
+    return f"{time_stamp(datetime.now(UTC))}-{uuid.uuid4().hex[:8]}"
 
 
 def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
@@ -123,6 +184,24 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _remove_if_own(spark: SparkSession, folder: str) -> bool:
+    file_system, location = _locate(spark, folder)
+    recorded = _written.withdraw(folder)
+    is_own = recorded is not None and covers(recorded, _tree(file_system, location))
+    return is_own and file_system.delete(location, True)
+
+
+def _tree(file_system, folder) -> Tree:
+    entries = ((entry.getPath(), entry.isDirectory()) for entry in file_system.listStatus(folder))
+    return {path.getName(): _tree(file_system, path) if is_folder else {} for path, is_folder in entries}
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

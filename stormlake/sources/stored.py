@@ -1,10 +1,12 @@
-"""Parquet tables that jobs replace, update or extend, and that survive a stopped job."""
+"""Parquet tables that batch jobs and streams replace, update or extend, and that survive a stopped job."""
 
 import json
-import uuid
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,19 +17,32 @@ from stormlake.sources import storage
 
 MAX_FILE_ROWS = 1_000_000
 
-_PLAN, _RETIRED, _COMPLETE = "_SWITCH", "_RETIRED", "_COMPLETE"
+_PLAN, _RETIRED, _FINISHED = "_SWITCH", "_RETIRED", "_FINISHED"
+_FILE_SINK_LOG = "_spark_metadata"
+
+_writing: dict[str, threading.RLock] = {}
+
+
+class Batch(NamedTuple):
+    """One of the batches that a writer, such as a stream, numbers in rising order and may repeat."""
+
+    writer: str
+    number: int
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Snappy Parquet table with a declared schema and one writer at a time.
+    """A Snappy Parquet table with a declared schema. The files in its folder are its rows, without a log.
 
-    Every change is written once, beside the table in ``<path>.next``, so a write that fails leaves
-    the table as it was. Folders are then switched by renaming. If the job stops among those few
-    renames, ``read`` already gives the changed table, and the next change finishes them first. What
-    a change replaces is kept under ``<path>.replaced/<time>``, for the owner to restore or expire.
+    Every change, from a batch job or a stream, commits in the same way. It is written once, beside the
+    table in ``<path>.next``, so a write that fails leaves the table as it was. A note then commits it, and
+    files are switched by renaming. If the job stops among those renames, ``read`` already gives the changed
+    table, and the next change finishes them first. The note also holds each writer's last ``Batch``, so a
+    repeated batch is skipped whatever has happened to its rows since.
 
-    Rows are shuffled into files of even size, unless ``rebalance`` is off because they come so.
+    What a change replaces is kept under ``<path>.replaced`` until ``expire`` gives it up. Threads of one
+    application take turns to change a table, but only one application may do so at a time. Rows are
+    shuffled into files of even size, unless ``rebalance`` is off because they come so.
     """
 
     spark: SparkSession
@@ -38,17 +53,18 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if empty."""
-        return storage.exists(self.spark, self.path) or self._noted_switch() is not None
+        return storage.exists(self.spark, self.path) or self._note_in(self.staging) is not None
 
     def read(self) -> DataFrame:
         """The rows with their declared types, partition columns last; none without a table."""
-        if (plan := self._noted_switch()) is None:
+        if (plan := self._note_in(self.staging)) is None:
             return self._scan()
         staged = self._reader().parquet(self.staging)
         if plan["partitions"] is None:
             return staged
-        superseded = () if self._has_retired() else plan["partitions"]
-        if not (names := [name for name in self._partition_folders(self.path) if name not in superseded]):
+        if not plan["partitions"] or self._has_retired():
+            return self._scan().unionByName(staged)
+        if not (names := set(self._partition_folders(self.path)).difference(plan["partitions"])):
             return staged
         kept = self._reader().option("basePath", self.path).parquet(*(f"{self.path}/{n}" for n in names))
         return kept.unionByName(staged)
@@ -57,11 +73,17 @@ class Table:
         """The ``rows`` of each data ``file``, after its partition columns. For the table's one writer."""
         return self._rows_per_file(*self.partition_by)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files, beside those that their partitions have. ``compact`` joins them later."""
-        self._finish_switch()
-        writer = storage.parquet_writer(self.balanced(self.to_stored(rows)))
-        writer.save(self.path, mode="append", partitionBy=list(self.partition_by))
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        """Add rows in new files, all or none, unless the table has that batch. Say whether it did.
+
+        The files lie beside those that their partitions have, until ``compact`` joins them.
+        """
+        with self._turn():
+            if batch and batch.number <= self._last_batches().get(batch.writer, -1):
+                return False
+            self._write(self.to_stored(rows))
+            self._switch((), batch)
+            return True
 
     def compact(self, max_file_rows: int = MAX_FILE_ROWS) -> int:
         """Rewrite the partitions whose files are too many or too large, and return how many those were.
@@ -72,65 +94,80 @@ class Table:
         """
         if max_file_rows < 1:
             raise ValueError("a file must be allowed a row")
-        self._finish_switch()
-        if not self.exists():
-            return 0
-        partition = self._partition_id if self.partition_by else "0L"
-        files = self._rows_per_file(*self.partition_by)
-        sizes = files.groupBy(*named(partition=partition)).agg(
-            *named(needed=f"ceil(sum(rows) / {max_file_rows})", files="count(*)", fullest="max(rows)")
-        )
-        untidy = sizes.where(f"files >= 2 * needed OR fullest > {max_file_rows}")
-        if not (needed := dict(untidy.select("partition", "needed").collect())):
-            return 0
-        writers = f"element_at(map({', '.join(f'{key}L, {n}' for key, n in needed.items())}), {partition})"
-        # A row's place in its file deals even identical rows evenly, and alike in a repeated task.
-        writer = f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {writers})"
-        dealt = (
-            self._scan()
-            .where(f"{partition} IN ({', '.join(map(str, needed))})")
-            .selectExpr("*", f"{writer} AS _writer")
-            .repartition(*self.partition_by, "_writer")
-        )
-        self._save(dealt.drop("_writer"), maxRecordsPerFile=max_file_rows)
-        self._switch([] if self.partition_by else None)
-        return len(needed)
+        with self._turn():
+            if not (needed := self._files_needed(max_file_rows)):
+                return 0
+            counts = ", ".join(f"{partition}L, {files}" for partition, files in needed.items())
+            writers = f"element_at(map({counts}), {self._partition_id})"
+            # A row's place in its file deals even identical rows evenly, and alike in a repeated task.
+            writer = f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {writers})"
+            dealt = (
+                self._scan()
+                .where(self._is_partition(needed))
+                .selectExpr("*", f"{writer} AS _writer")
+                .repartition(*self.partition_by, "_writer")
+            )
+            self._save(dealt.drop("_writer"), maxRecordsPerFile=max_file_rows)
+            self._switch(self._staged_partitions())
+            return len(needed)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table whole, including partitions that ``rows`` does not fill."""
-        self.stage(rows)
-        self._switch()
+        with self._turn(whole=True):
+            self.stage(rows)
+            self._switch(None)
 
     def stage(self, rows: DataFrame) -> None:
-        """Write rows beside the table, over what an earlier attempt left there. Readers see no change."""
-        self._finish_switch()
-        self._write(self.to_stored(rows))
+        """Write rows beside the table, in place of what an earlier attempt left. Readers see no change."""
+        with self._turn(whole=True):
+            self._write(self.to_stored(rows))
 
     def merge(self, withdrawn: DataFrame, added: DataFrame) -> None:
         """Delete the rows that match ``withdrawn`` on all its columns, and insert ``added``.
 
-        Only the partitions that change are rewritten, and one that becomes empty is gone.
+        Only the partitions that lose a row are rewritten, and one that becomes empty is gone. Others
+        just gain files, so ``added`` is computed once.
         """
-        self._finish_switch()
-        key, withdrawn, added = withdrawn.columns, withdrawn.distinct(), self.to_stored(added)
-        kept, shrinking = self._scan(), None
-        if self.partition_by and self.exists():
-            shrinking = self._partitions_holding(withdrawn)
-            kept = kept.where(self._is_partition({*shrinking, *self._partitions_of(added)}))
-        self._write(kept.join(withdrawn, key, "left_anti").unionByName(added))
-        self._switch(None if shrinking is None else list(shrinking.values()))
+        with self._turn():
+            withdrawn, kept, shrinking = withdrawn.distinct(), self._scan(), None
+            if self.partition_by and self.exists():
+                shrinking = self._partitions_holding(withdrawn)
+                kept = kept.where(self._is_partition(shrinking))
+            kept = kept.join(withdrawn, withdrawn.columns, "left_anti")
+            self._write(kept.unionByName(self.to_stored(added)))
+            self._switch(None if shrinking is None else shrinking.values())
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Pool ``rows`` with the stored rows of their partitions and keep what ``resolve`` keeps of each.
 
         All other partitions are not even read.
         """
-        self._finish_switch()
-        rows = self.to_stored(rows)
-        if self.exists():
-            rows = self._scan().where(self._is_partition(self._partitions_of(rows))).unionByName(rows)
-        self._write(resolve(rows))
-        self._switch([] if self.exists() else None)
+        with self._turn():
+            rows = self.to_stored(rows)
+            if self.exists():
+                rows = self._scan().where(self._is_partition(self._partitions_of(rows))).unionByName(rows)
+            self._write(resolve(rows))
+            self._switch(self._staged_partitions())
+
+    def replaced(self) -> list[str]:
+        """The folders that hold what each change replaced, newest first.
+
+        Each reads as a table of this schema: the whole one after ``replace``, else the rewritten partitions.
+        """
+        names = storage.matching(self.spark, self._archive, "[0-9]*")
+        return [f"{self._archive}/{name}" for name in reversed(names)]
+
+    def expire(self, keep: int = 0, min_age: timedelta = timedelta()) -> storage.Expiry:
+        """Give up all ``replaced`` but the newest ``keep`` and those replaced less than ``min_age`` ago.
+
+        What stopped jobs left behind goes too. The table's own rows are never touched.
+        """
+        if keep < 0:
+            raise ValueError("the number of versions to keep cannot be negative")
+        with self._turn(whole=True):
+            too_young = f"{self._archive}/{storage.time_stamp(datetime.now(UTC) - min_age)}"
+            old = [folder for folder in self.replaced()[keep:] if folder < too_young]
+            return storage.expire(self.spark, old, self._unused)
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """The rows as the files hold them."""
@@ -145,6 +182,14 @@ class Table:
         """The folder into which the next change is written."""
         return f"{self.path}.next"
 
+    @property
+    def _archive(self) -> str:
+        return f"{self.path}.replaced"
+
+    @property
+    def _unused(self) -> str:
+        return f"{self._archive}/{storage.UNUSED}"
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return storage.no_rows(self.spark, self.schema)
@@ -154,21 +199,27 @@ class Table:
         return self.spark.read.schema(self.schema)
 
     def _rows_per_file(self, *groups: str) -> DataFrame:
-        self._finish_switch()
-        file = "_metadata.file_path" if self.exists() else "string(NULL)"
-        placed = self._scan().selectExpr(*groups, f"{file} AS file")
+        with self._turn(whole=True):
+            file = "_metadata.file_path" if self.exists() else "string(NULL)"
+            placed = self._scan().selectExpr(*groups, f"{file} AS file")
         return placed.groupBy(*placed.columns).agg(*named(rows="count(*)"))
 
+    def _files_needed(self, max_file_rows: int) -> dict[int, int]:
+        """The files that the rows of each untidy partition need, by partition id."""
+        sizes = self._rows_per_file(*self.partition_by).groupBy(*named(partition=self._partition_id))
+        measures = named(needed=f"ceil(sum(rows) / {max_file_rows})", files="count(*)", fullest="max(rows)")
+        untidy = sizes.agg(*measures).where(f"files >= 2 * needed OR fullest > {max_file_rows}")
+        return dict(untidy.select("partition", "needed").collect())
+
     def _write(self, stored: DataFrame) -> None:
         self._save(self.balanced(stored))
 
     def _save(self, stored: DataFrame, **options) -> None:
-        writer = storage.parquet_writer(stored).options(partitionOverwriteMode="static", **options)
-        writer.save(self.staging, mode="overwrite", partitionBy=list(self.partition_by))
+        storage.write_folder(stored, self.staging, self._unused, partitionBy=self.partition_by, **options)
 
     @property
     def _partition_id(self) -> str:
-        return f"xxhash64(to_json(struct({', '.join(self.partition_by)})))"
+        return f"xxhash64(to_json(struct({', '.join(self.partition_by)})))" if self.partition_by else "0L"
 
     def _is_partition(self, partition_ids) -> str:
         return f"{self._partition_id} IN ({', '.join(map(str, partition_ids))})" if partition_ids else "false"
@@ -187,26 +238,41 @@ class Table:
         files = holding.selectExpr(self._partition_id, "`min(file)`").collect()
         return {partition_id: unquote(file.rpartition("/")[0]) for partition_id, file in files}
 
-    def _partition_folders(self, parent: str) -> list[str]:
-        return storage.matching(self.spark, parent, "/".join(f"{name}=*" for name in self.partition_by))
-
-    def _staged_partitions(self) -> list[str]:
-        return self._partition_folders(self.staging)
-
-    def _noted_switch(self) -> dict | None:
-        """The plan of a switch that was begun and not finished."""
-        note = f"{self.staging}/{_PLAN}"
+    def _partition_folders(self, parent: str, *inside: str) -> list[str]:
+        levels = (f"{name}=*" for name in self.partition_by)
+        return storage.matching(self.spark, parent, "/".join((*levels, *inside)))
+
+    def _staged_partitions(self) -> list[str] | None:
+        return self._partition_folders(self.staging) if self.partition_by else None
+
+    @contextmanager
+    def _turn(self, whole: bool = False) -> Iterator[None]:
+        """Be the only writer, of a table in which no switch is under way."""
+        with _writing.setdefault(self.path, threading.RLock()):
+            self._finish_switch()
+            # Spark would go on reading by such a log, and so miss new files and look for replaced ones.
+            if not whole and storage.exists(self.spark, f"{self.path}/{_FILE_SINK_LOG}"):
+                raise ValueError(f"Spark's file sink owns {self.path}; take it over by replace(read())")
+            yield
+
+    def _note_in(self, folder: str) -> dict | None:
+        """The plan of the table's last switch, or in the staging folder that of an unfinished one."""
+        note = f"{folder}/{_PLAN}"
         return json.loads(storage.read_note(self.spark, note)) if storage.exists(self.spark, note) else None
 
+    def _last_batches(self) -> dict[str, int]:
+        return (self._note_in(self.path) or {}).get("batches", {})
+
     def _has_retired(self) -> bool:
         """Whether the partitions that the noted switch replaces have all left the table."""
         return storage.exists(self.spark, f"{self.staging}/{_RETIRED}")
 
-    def _switch(self, emptied: list[str] | None = None) -> None:
-        """Switch the staged rows in for the whole table, or for their partitions and the ``emptied``."""
+    def _switch(self, replaced: Iterable[str] | None, batch: Batch | None = None) -> None:
+        """Commit the staged rows in place of some partition folders, or for ``None`` of the whole table."""
         plan = {
-            "archive": f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}",
-            "partitions": None if emptied is None else sorted({*emptied, *self._staged_partitions()}),
+            "archive": storage.dated_name(),
+            "partitions": sorted(replaced) if replaced is not None and self.exists() else None,
+            "batches": self._last_batches() | dict([batch] if batch else []),
         }
         storage.write_note(self.spark, f"{self.staging}/{_PLAN}", json.dumps(plan))
         self._finish_switch()
@@ -214,96 +280,23 @@ class Table:
     def _finish_switch(self) -> None:
         """Carry out the noted switch, if any. Every step can be repeated."""
         spark, staging = self.spark, self.staging
-        if (plan := self._noted_switch()) is None:
+        if (plan := self._note_in(staging)) is None:
             return
-        archive = f"{self.path}.replaced/{plan['archive']}"
+        archive = f"{self._archive}/{plan['archive']}"
         if plan["partitions"] is None:
             if storage.exists(spark, self.path):
                 storage.move(spark, self.path, archive)
             storage.move(spark, staging, self.path)
             return
-        if not self._has_retired():
-            for folder in plan["partitions"]:
-                if storage.exists(spark, f"{self.path}/{folder}"):
-                    storage.move(spark, f"{self.path}/{folder}", f"{archive}/{folder}")
+        if plan["partitions"] and not self._has_retired():
+            for folder in set(self._partition_folders(self.path)).intersection(plan["partitions"]):
+                storage.move(spark, f"{self.path}/{folder}", f"{archive}/{folder}")
             storage.write_note(spark, f"{staging}/{_RETIRED}")
-        for folder in self._staged_partitions():
-            storage.move(spark, f"{staging}/{folder}", f"{self.path}/{folder}")
-        storage.move(spark, staging, f"{archive}/_notes")
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table of numbered batches, in folders named ``<first>-<last>``.
-
-    Readers see complete batches only, and writing the latest number again replaces that batch. A
-    job that stops and repeats its last batch therefore neither loses nor doubles rows.
-
-    Each ``fan_in`` batches are compacted into one folder, each ``fan_in`` of those again, and so on,
-    with ``fold`` dropping what later rows make obsolete. After n batches, a row has been written
-    and a reader opens on the order of log n folders. Without ``fan_in`` nothing is compacted.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    fan_in: int | None = 16
-    fold: Callable[[DataFrame], DataFrame] | None = None
-
-    def spans(self) -> list[tuple[int, int]]:
-        """The first and last batch of the fewest folders that hold all complete batches, rising."""
-        names = (
-            name.partition("/")[0] for name in storage.matching(self.spark, self.path, f"*-*/{_COMPLETE}")
-        )
-        stored = sorted(
-            (tuple(map(int, name.split("-"))) for name in names), key=lambda span: (span[0], -span[1])
-        )
-        spans = []
-        for first, last in stored:
-            if not spans or first > spans[-1][1]:
-                spans.append((first, last))
-        return spans
-
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store one batch."""
-        self.stage(batch, rows)
-        self.publish(batch)
-
-    def stage(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch that readers do not see yet, and read it back."""
-        self._write(batch, batch, rows.selectExpr("*", f"{batch}L AS batch"))
-        return self._read([(batch, batch)])
-
-    def publish(self, batch: int) -> None:
-        """Let readers see a staged batch, and compact the runs of batches that it completes."""
-        self._mark(batch, batch)
-        part = 1
-        while self.fan_in and (batch + 1) % (part * self.fan_in) == 0:
-            first = batch + 1 - part * self.fan_in
-            parts = [(start, start + part - 1) for start in range(first, batch + 1, part)]
-            if not all(storage.exists(self.spark, f"{self._folder(*span)}/{_COMPLETE}") for span in parts):
-                return
-            rows = self._read(parts)
-            self._write(first, batch, (self.fold(rows) if self.fold else rows).hint("rebalance"))
-            self._mark(first, batch)
-            part *= self.fan_in
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those before a number, with a ``batch`` column."""
-        rows = self._read(self.spans())
-        return rows if before is None else rows.where(f"batch < {before}")
-
-    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
-        schema = f"{self.schema}, batch bigint"
-        if not spans:
-            return storage.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(*span) for span in spans))
-
-    def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        storage.parquet_writer(rows).save(self._folder(first, last), mode="overwrite")
-
-    def _mark(self, first: int, last: int) -> None:
-        storage.write_note(self.spark, f"{self._folder(first, last)}/{_COMPLETE}")
-
-    def _folder(self, first: int, last: int) -> str:
-        return f"{self.path}/{first}-{last}"
+        if self.partition_by:
+            for folder in set(self._staged_partitions()).difference(self._partition_folders(self.path)):
+                storage.move(spark, f"{staging}/{folder}", f"{self.path}/{folder}")
+        for file in self._partition_folders(staging, "*.parquet"):
+            storage.move(spark, f"{staging}/{file}", f"{self.path}/{file}")
+        storage.write_text(spark, f"{self.path}/{_PLAN}", json.dumps(plan))
+        storage.move(spark, f"{staging}/{_PLAN}", f"{staging}/{_FINISHED}")
+        storage.set_aside(spark, staging, self._unused)

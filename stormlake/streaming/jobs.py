@@ -12,14 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from stormlake.functions import named
 from stormlake.functions.times import period_number, shifted, utc_date
 from stormlake.functions.wind import CATEGORY_FLOORS
-from stormlake.operators.fixes import FIX_KEY, IS_USABLE, current_fixes, newest_reports, parse_reports
+from stormlake.operators.fixes import FIX_KEY, IS_USABLE, parse_reports
 from stormlake.operators.scene_names import scene_files
 from stormlake.operators.scene_statistics import scene_features
 from stormlake.operators.track_summaries import records_and_peak
 from stormlake.operators.track_text import clean_tracks
+from stormlake.sources.batch_log import BatchLog
 from stormlake.sources.lake import TrackTable
 from stormlake.sources.rasters import SceneFormat
-from stormlake.sources.stored import BatchLog, Table
+from stormlake.sources.stored import Table
+from stormlake.streaming.storm_months import SUMMARY, changed_months
+from stormlake.streaming.table_sink import Upkeep, append_to
 
 LATE_AFTER = timedelta(hours=48)
 PAIR_WITHIN = timedelta(minutes=60)
@@ -33,21 +36,31 @@ PAIRS_SCHEMA = (
 _LATEST_FIX = ("observed_at", "report_id", "status", "lat", "lon", "max_wind_knots")
 
 
-def append_tracks(lines: DataFrame, table: TrackTable) -> DataStreamWriter:
+def append_tracks(lines: DataFrame, table: TrackTable, upkeep: Upkeep | None = None) -> DataStreamWriter:
     """Clean track lines as they arrive and append them to the partitioned track table."""
-    return _append(table.balanced(table.to_stored(clean_tracks(lines))), table)
+    return append_to(clean_tracks(lines), table, upkeep)
 
 
-def append_imagery(files: DataFrame, table: Table, scene_format: SceneFormat) -> DataStreamWriter:
+def append_imagery(
+    files: DataFrame, table: Table, scene_format: SceneFormat, upkeep: Upkeep | None = None
+) -> DataStreamWriter:
     """Summarise scene files as they land and append the readable ones to an imagery table."""
     scenes = scene_files(files).withColumnRenamed("modified_at", "landed_at")
-    return _append(table.balanced(scene_features(scenes, scene_format, "landed_at")), table)
+    return append_to(scene_features(scenes, scene_format, "landed_at"), table, upkeep)
+
 
+def maintain_status_summary(lines: DataFrame, table: Table, keep_versions: int = 2) -> DataStreamWriter:
+    """Keep the record count and peak wind per status current. The state is one row per status.
+
+    Each batch replaces the table, and expires all of its old versions but the newest ``keep_versions``.
+    """
 
-def maintain_status_summary(lines: DataFrame, table: Table) -> DataStreamWriter:
-    """Keep the record count and peak wind per status current. The state is one row per status."""
-    summary = records_and_peak(clean_tracks(lines), "status")
-    return summary.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+    def publish(summary: DataFrame, batch_no: int) -> None:
+        table.replace(summary)
+        table.expire(keep_versions)
+
+    totals = records_and_peak(clean_tracks(lines), "status")
+    return totals.writeStream.outputMode("complete").foreachBatch(publish)
 
 
 def append_report_scene_pairs(
@@ -89,15 +102,16 @@ def append_report_scene_pairs(
     pairs = timely_reports.join(timely_scenes, paired).selectExpr(
         "*", "greatest(received_at, scene_received_at) AS ready_at"
     )
-    return _append(table.to_stored(pairs), table)
+    return append_to(table.to_stored(pairs), table)
 
 
 @dataclass(frozen=True)
 class StormState:
     """Each storm's latest fix, number of fixes and peak wind, from a feed in any order.
 
-    A correction can lower a peak, so all fixes are kept. A batch appends its own and reads nothing;
-    compaction drops the superseded ones, and reading resolves the rest.
+    The stream remembers all fixes, which wants a session with ``inbox.LARGE_STATE``. A batch stores the new
+    summary of each storm and month that it changes, and compaction drops the older ones. So a batch costs
+    the storms that it touches, and a read costs the storms, not their fixes.
     """
 
     spark: SparkSession
@@ -106,26 +120,24 @@ class StormState:
 
     def maintain(self, reports: DataFrame) -> DataStreamWriter:
         """Apply every batch of a stream of reports."""
-
-        def append(batch: DataFrame, batch_no: int) -> None:
-            self._log.write(batch_no, current_fixes(batch).select("storm_id", *_LATEST_FIX))
-
-        return reports.writeStream.foreachBatch(append)
+        writer = changed_months(reports).writeStream.outputMode("update")
+        return writer.foreachBatch(lambda rows, batch_no: self._log.write(batch_no, rows))
 
     def read(self) -> DataFrame:
         """One row per storm."""
         latest = f"max_by(struct({', '.join(_LATEST_FIX)}), observed_at)"
-        measures = named(latest=latest, fix_count="count(*)", peak_wind="max(max_wind_knots)")
-        states = newest_reports(self._log.read()).groupBy("storm_id").agg(*measures)
+        measures = named(latest=latest, fix_count="sum(fix_count)", peak_wind="max(peak_wind)")
+        states = self._newest(self._log.read()).groupBy("storm_id").agg(*measures)
         return states.select("storm_id", "latest.*", "fix_count", "peak_wind")
 
+    @staticmethod
+    def _newest(summaries: DataFrame) -> DataFrame:
+        newest = named(newest=f"max_by(struct({', '.join(summaries.columns)}), batch)")
+        return summaries.groupBy("storm_id", "month").agg(*newest).select("newest.*")
+
     @property
     def _log(self) -> BatchLog:
-        schema = (
-            "storm_id bigint, observed_at timestamp, report_id bigint, status string, "
-            "lat double, lon double, max_wind_knots int"
-        )
-        return BatchLog(self.spark, self.root, schema, self.fan_in, fold=newest_reports)
+        return BatchLog(self.spark, self.root, SUMMARY, self.fan_in, fold=self._newest)
 
 
 @dataclass(frozen=True)
@@ -229,12 +241,6 @@ class CategoryAlerts:
         return BatchLog(self.spark, self.root, schema, self.fan_in)
 
 
-def _append(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """The file sink logs the files of each finished batch, and readers see no others."""
-    writer = rows.writeStream.format("parquet").options(path=table.path, compression="snappy")
-    return writer.partitionBy(*table.partition_by) if table.partition_by else writer
-
-
 def _fewer_copies(rows: DataFrame) -> DataFrame:
     """Drop repeated rows within each task. A stream's own deduplication sends every copy to one task."""
 

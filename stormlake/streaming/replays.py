@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stormlake.operators.batches import cut_points, split_at, split_by_hash
+from stormlake.plans.workflows import merge_release
 from stormlake.sources.inputs import SCHEMAS, read_input
 from stormlake.sources.lake import TrackTable
 from stormlake.sources.rasters import NPZ
@@ -17,6 +18,7 @@ from stormlake.sources.storage import scratch_folder
 from stormlake.sources.stored import Table
 from stormlake.streaming import jobs
 from stormlake.streaming.inbox import Inbox, catch_up, catch_up_session
+from stormlake.streaming.table_sink import Upkeep
 
 BATCHES = 3
 
@@ -32,6 +34,21 @@ def stream_track_etl(spark: SparkSession, data_dir: str, batches: int = BATCHES)
     return table.read()
 
 
+def stream_track_upkeep(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Keep one track table under a stream, its compactions and a batch update, as a live archive is kept.
+
+    The stream compacts the table after every second batch, and removes the small files. The next release
+    is then merged into the same table.
+    """
+    work, upkeep = scratch_folder(spark, "stream"), Upkeep(every=2, keep_versions=0)
+    table = TrackTable(spark, f"{work}/tracks", "filename string, line_no bigint")
+    deliveries = _line_batches(spark, data_dir, batches)
+    _replay(work, lambda lines: jobs.append_tracks(lines, table, upkeep), track_lines=deliveries)
+    merge_release(read_input(spark, data_dir, "track_updates"), table)
+    upkeep.apply(table)
+    return table.read()
+
+
 def stream_status_summary(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the record count and peak wind per status current while track lines arrive."""
     work = scratch_folder(spark, "stream")
@@ -55,7 +72,7 @@ def stream_storm_state(spark: SparkSession, data_dir: str, batches: int = BATCHE
     work = scratch_folder(spark, "stream")
     state = jobs.StormState(spark, f"{work}/storms")
     deliveries = _in_order(spark, data_dir, "storm_reports", _ARRIVAL, batches)
-    _replay(work, state.maintain, storm_reports=deliveries)
+    _replay(work, state.maintain, large_state=True, storm_reports=deliveries)
     return state.read()
 
 

@@ -1,12 +1,8 @@
 """Fetching URLs, reading buckets, landing files, and the run that does all of it. No socket opens."""
 
 import hashlib
-import io
 import random
 import re
-import urllib.error
-import urllib.request
-from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -21,8 +17,9 @@ from stormlake.plans.equivalent_sql import statements
 from stormlake.sources import network
 from stormlake.sources.bucket import ListingError, RemoteBucket, TableBucket
 from stormlake.sources.inputs import OBJECTS, input_path
-from stormlake.sources.network import LiveNetwork, RecordedNetwork, RetryPolicy, try_url
+from stormlake.sources.network import LiveNetwork, RecordedNetwork
 from stormlake.sources.rasters import NPZ
+from stormlake.sources.transfer import RetryPolicy
 from tests.brute_force import features, raw_files, scenes_in, sql_rows
 from tests.builders import archive, frame, numbered, observation, stored_file, write_inputs
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
@@ -32,36 +29,6 @@ NO_PAUSE = RetryPolicy(pause_seconds=0)
 KEYS = ("p/2023/240/12/b.nc", "p/2023/240/12/deep/a.gz", "p/2023/240/13/c.nc", "p/2023/25/d.nc", "top")
 
 
-def answer(body: bytes, bytes_missing: int = 0):
-    return nullcontext(SimpleNamespace(status=200, read1=io.BytesIO(body).read1, length=bytes_missing))
-
-
-@pytest.mark.parametrize(
-    ("answers", "outcome", "content"),
-    [
-        ([answer(b"text")], "ok", b"text"),
-        ([urllib.error.HTTPError(URL, 404, "", None, None), TimeoutError(), answer(b"")], "ok", b""),
-        ([OSError(), OSError(), urllib.error.HTTPError(URL, 503, "", None, None)], "http_error", None),
-        ([OSError(), OSError(), urllib.error.URLError(TimeoutError())], "timeout", None),
-        ([ValueError(), urllib.error.URLError("no host"), answer(b"cut", 9)], "no_connection", None),
-    ],
-)
-def test_every_kind_of_failure_is_retried_after_a_pause(monkeypatch, answers, outcome, content):
-    remaining, pauses = iter(answers), []
-
-    def urlopen(url, timeout):
-        assert (url, timeout) == (URL, 10)
-        if isinstance(result := next(remaining), Exception):
-            raise result
-        return result
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    monkeypatch.setattr(network.time, "sleep", pauses.append)
-    result = try_url(LiveNetwork.get, {"url": URL}, RetryPolicy())
-    assert result == {"url": URL, "attempts": len(answers), "outcome": outcome, "content": content}
-    assert pauses == [2] * (len(answers) - 1)
-
-
 def test_a_manifest_cannot_read_the_files_of_an_executor(spark, tmp_path):
     (tmp_path / "private").write_text("made up")
     url = (tmp_path / "private").as_uri()
@@ -167,7 +134,7 @@ def test_large_files_land_in_small_row_groups(spark, configure, tmp_path):
     noise = random.Random(0)
     objects = frame(spark, OBJECTS, [stored_file(f"{n}.nc", noise.randbytes(60_000)) for n in range(12)])
     workflows.download_scenes(TableBucket(objects.coalesce(1)), RawZone(spark, str(tmp_path)), "", 12)
-    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("content/*/*.parquet")]
     sizes = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
     assert sum(sizes) == 12 and max(sizes) <= 2
 

@@ -10,9 +10,9 @@ import pytest
 from stormlake.models.forecast_inputs import inputs_as_known
 from stormlake.plans import workflows
 from stormlake.sources.bucket import RemoteBucket, TableBucket
-from stormlake.sources.network import RetryPolicy
 from stormlake.sources.rasters import NPZ
 from stormlake.sources.raw_zone import RawZone
+from stormlake.sources.transfer import RetryPolicy
 from tests.builders import HOUR, START, archive, frame, report, stored_file, tiles_of
 from tests.comparison import assert_same_rows, rows_of
 
@@ -34,11 +34,11 @@ def write_files(folder: Path, files: dict[str, bytes]) -> str:
 def test_a_mirror_lands_whole_objects_and_a_rerun_changes_nothing(spark, tmp_path):
     breaks = {"1/a.nc": 0, "2/a.nc": 2, "3/a.nc": 3, "b.nc": 3, "c.nc": 1, "d.nc": 3, "1/": 0}
 
-    def connection(key, attempt, content):
-        yield content[:1]
+    def connection(key, attempt, content, offset):
+        yield content[offset : offset + 1]
         if attempt <= breaks[key]:
             raise ConnectionResetError
-        yield content[1:]
+        yield content[offset + 1 :]
 
     objects = frame(spark, "bucket_objects", [stored_file(key, key.encode()) for key in breaks])
     zone = RawZone(spark, write_files(tmp_path, {"b.nc": b"earlier", "c.nc": b"earlier"}))

@@ -2,14 +2,18 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from stormlake.concurrency import side_by_side
 from stormlake.sources import storage
+from stormlake.sources.batch_log import BatchLog
 from stormlake.sources.fix_store import FixStore
-from stormlake.sources.stored import BatchLog, Table
+from stormlake.sources.ledger import Ledger
+from stormlake.sources.stored import Batch, Table
 from tests.builders import HOUR, START, frame, report
 from tests.comparison import assert_same_rows, rows_of
 
@@ -80,7 +84,7 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, table):
 
 @pytest.mark.parametrize("renames", range(6))
 def test_a_merge_that_stops_while_it_switches_loses_no_row(spark, table, monkeypatch, renames):
-    withdrawn, added = frame(spark, "id int", [(3,)]), frame(spark, ROWS, [(3, "a")])
+    withdrawn, added = frame(spark, "id int", [(2,), (3,)]), frame(spark, ROWS, [(2, "a"), (3, "a")])
     with stopping_after(renames, monkeypatch):
         table.merge(withdrawn, added)
     assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "a" if renames else "b")])
@@ -130,6 +134,84 @@ def test_a_compaction_that_stops_leaves_every_row_readable_once(spark, table, mo
     assert sorted(rows for *_, rows in rows_of(table.file_rows())) == [1, 2, 3]
 
 
+def test_a_merge_only_adds_files_to_a_partition_that_loses_no_row(spark, table):
+    untouched = part_files(table, "part=b")
+    table.merge(frame(spark, "id int", [(1,)]), frame(spark, ROWS, [(4, "b")]))
+    assert_same_rows(table.read(), [(2, "a"), (3, "b"), (4, "b")])
+    assert part_files(table, "part=b") > untouched
+
+
+@pytest.mark.parametrize("partition_by", [("part",), ()])
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stopped_and_repeated_batch_is_appended_once(spark, tmp_path, monkeypatch, partition_by, renames):
+    table = Table(spark, str(tmp_path / "table"), ROWS, partition_by, rebalance=False)
+    table.append(frame(spark, ROWS, [(1, "a")]), Batch("feed", 0))
+    added = [(2, "a"), (3, "c")]
+    rows = spark.range(2, 4, 1, 2).selectExpr("int(id)", "if(id = 2, 'a', 'c') AS part")
+    with stopping_after(renames, monkeypatch):
+        table.append(rows, Batch("feed", 1))
+    assert_same_rows(table.read(), [(1, "a"), *(added if renames else [])])
+    monkeypatch.setattr(storage, "_written", Ledger())
+    assert table.append(rows, Batch("feed", 1)) == (renames == 0)
+    assert_same_rows(spark.read.parquet(table.path), [(1, "a"), *added])
+
+
+def test_a_batch_stays_known_through_every_other_change(spark, table):
+    rows = frame(spark, ROWS, [(4, "a")])
+    assert table.append(rows, Batch("feed", 7))
+    for change in (table.compact, partial(table.merge, rows, rows), partial(table.replace, rows)):
+        change()
+        assert not table.append(rows, Batch("feed", 7))
+    assert table.append(rows, Batch("other feed", 0)) and table.read().count() == 2
+
+
+def test_threads_take_turns_at_a_table(spark, table):
+    appends = [partial(table.append, frame(spark, ROWS, [(n, "a")])) for n in (4, 5, 6)]
+    side_by_side(spark, appends[0], table.compact, *appends[1:], table.compact)
+    assert sorted(row_id for row_id, _ in rows_of(table.read())) == [1, 2, 3, 4, 5, 6]
+
+
+def test_retention_leaves_only_the_chosen_versions(spark, table):
+    for version in range(4):
+        table.replace(frame(spark, ROWS, [(version, "a")]))
+    assert len(table.replaced()) == 4 and table.expire(min_age=HOUR) == ([], [])
+    expiry = table.expire(keep=2)
+    assert len(expiry.removed) == 2 and not expiry.left
+    assert not any(Path(folder).exists() for folder in expiry.removed)
+    versions = [replace(table, path=folder) for folder in (table.path, *table.replaced())]
+    assert [rows_of(version.read()) for version in versions] == [[(3, "a")], [(2, "a")], [(1, "a")]]
+    with pytest.raises(ValueError, match="negative"):
+        table.expire(keep=-1)
+
+
+def test_retention_names_what_others_wrote_and_removes_none_of_it(spark, table, monkeypatch, tmp_path):
+    rows = frame(spark, ROWS, [(4, "a")])
+    table.stage(rows)
+    earlier = {file.name for file in tmp_path.rglob("*.parquet")}
+    monkeypatch.setattr(storage, "_written", Ledger())
+    table.replace(rows)
+    Path(table.path, "part=a", "_notes.txt").write_text("put here by hand")
+    table.replace(rows)
+    table.replace(rows)
+    own, annotated, inherited = table.replaced()
+    expiry = table.expire()
+    assert expiry.removed == [own] and expiry.left[1:] == [annotated, inherited]
+    assert Path(expiry.left[0]).parent.name == storage.UNUSED
+    assert earlier | {"_notes.txt"} <= {file.name for file in tmp_path.rglob("*")}
+
+
+def test_a_batch_log_lists_a_few_folders_however_many_batches_it_had(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path), "id bigint", fan_in=3)
+    for batch in range(15):
+        if batch == 2:
+            monkeypatch.setattr(storage, "_written", Ledger())
+        log.write(batch, spark.range(batch, batch + 1, 1, 1))
+    listed = {folder.name for folder in tmp_path.iterdir()}
+    assert listed == {"0-8", "9-11", "12-14", "12-12", "13-13", "14-14", "_unused"}
+    assert len(list(Path(log.unused).iterdir())) == 2
+    assert_same_rows(log.read(), [(batch, batch) for batch in range(15)])
+
+
 def test_a_batch_log_shows_each_complete_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), ROWS)
     assert rows_of(log.read()) == []
