@@ -86,6 +86,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all elements of parts with these sizes, the index of their part and their place within it."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null binary values end to end, and their offsets."""
     _, offsets, data = (values := values.cast(pa.large_binary())).buffers()

@@ -4,40 +4,31 @@ If an item occurs with at most k edits and is cut into k + 1 pieces, one piece o
 exact search for all pieces misses no occurrence, and only the text around a hit needs verifying.
 """
 
-from collections import defaultdict
-from functools import cached_property, reduce
-from itertools import islice
+from functools import reduce
 
-import ahocorasick
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stormlake.functions import named
-from stormlake.llm.columns import DOCUMENT_KEY, annotate_arrow, offsets_of
-from stormlake.llm.edit_distance import best_distance, character_bits, distances
+from stormlake.llm.columns import DOCUMENT_KEY, annotate_arrow
+from stormlake.llm.piece_index import PieceIndex, normalize
 from stormlake.sources.storage import materialize
 
-_WORD_BITS = 64
-_HITS_AT_ONCE = 16_384
-
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     max_error_percent: int = 10,
-    min_item_length: int = 20,
-    block_length: int = 1_000_000,
+    block_length: int = 16_000_000,
 ) -> DataFrame:
     """``document, item_id, distance`` for each benchmark item ``item_id, text`` that a document holds.
 
     Both are compared in lower case, with each run of white space as one blank. An item is held if
     at most ``max_error_percent`` of its length in edits turn it into some stretch of the text, and
-    ``distance`` is the fewest edits. Null items, and those shorter than ``min_item_length``, which
-    any text might hold by chance, are not searched for. Repeated rows give one result.
+    ``distance`` is the fewest edits. Every item with a word is searched for, however short, so leave out
+    those that any text holds by chance. A very long text is searched whole. Repeated rows give one result.
 
-    Texts are never shuffled. The items are searched in blocks of about ``block_length`` characters,
-    one pass over the corpus each, so what is collected and sent to tasks does not grow with either.
+    Texts are never shuffled. They are read once, against an index of about four bytes per character of the
+    benchmark. So that the index stays bounded, each further ``block_length`` characters take another pass.
     """
     if not 0 <= max_error_percent < 50:
         raise ValueError("max_error_percent must be from 0 to 49")
@@ -49,8 +40,7 @@ def find_leaks(
     for block in range(blocks):
         rows = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect()
         plain = [(item_id, normalize(text)) for item_id, text in rows]
-        long_enough = [item for item in plain if len(item[1]) >= max(min_item_length, 1)]
-        index = PieceIndex(long_enough, max_error_percent)
+        index = PieceIndex([(item_id, text) for item_id, text in plain if text], max_error_percent)
         held = annotate_arrow(keyed, f"leaks array<struct<item_id: {id_type}, distance: int>>", index.search)
         found.append(materialize(held.selectExpr("document", "inline(leaks)"), "leaks"))
     return reduce(DataFrame.union, found).groupBy("document", "item_id").agg(*named(distance="min(distance)"))
@@ -78,103 +68,3 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     leaks = find_leaks(docs, benchmark, **options).select("document")
     keyed = docs.selectExpr("struct(*) AS row", f"{DOCUMENT_KEY} AS document")
     return keyed.join(leaks, "document", "left_anti").select("row.*")
-
-
-def normalize(text: str) -> str:
-    """A text in lower case, with single blanks between its words."""
-    return " ".join(text.lower().split())
-
-
-class PieceIndex:
-    """The pieces of a block of items, and the two steps that verify a hit.
-
-    Short pieces also occur by chance. So neighbouring pieces form groups of at most 64 characters,
-    and a hit is first verified on its group, for thousands of hits at once. No occurrence is lost: with
-    fewer edits than pieces in all, some group has fewer edits than pieces, and so an untouched piece.
-    """
-
-    def __init__(self, items: list[tuple[object, str]], max_error_percent: int):
-        self.items = items
-        self.budgets = [len(text) * max_error_percent // 100 for _, text in items]
-
-    def search(self, texts: pa.Array) -> dict:
-        """For each text, the items it holds and their distances."""
-        plain = [normalize(text.decode(errors="replace")) for text in texts.to_pylist()]
-        leaks = [[] for _ in plain]
-        for (owner, item), starts in self._candidates(plain).items():
-            item_id, pattern = self.items[item]
-            distance = self._verify(pattern, self.budgets[item], plain[owner], sorted(starts))
-            if distance <= self.budgets[item]:
-                leaks[owner].append((item_id, distance))
-        return {"leaks": leaks}
-
-    def _candidates(self, texts: list[str]) -> dict[tuple[int, int], set[int]]:
-        """Per text and item, where the item would start if there were no edit before a confirmed hit."""
-        starts = defaultdict(set)
-        if not self.items:
-            return starts
-        automaton, pieces, symbol_of, bits = self._tables
-        # No normalized text or piece holds a line break, so no hit spans two texts.
-        joined, offsets = "\n".join(texts), offsets_of([len(text) + 1 for text in texts])
-        symbols = symbol_of.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
-        hits = ((end, piece) for end, same_text in automaton.iter(joined) for piece in same_text)
-        while some := list(islice(hits, _HITS_AT_ONCE)):
-            ends, piece = np.array(some).T
-            item, piece_end, group, group_start, length, budget = pieces[piece].T
-            item_start = ends + 1 - piece_end
-            window = item_start + group_start - budget
-            steps = range((length + 2 * budget).max())
-            equal = (bits[group, symbols.take(window + step, mode="clip")] for step in steps)
-            all_bits = ~np.zeros(len(some), np.uint64)
-            best = reduce(np.minimum, distances(equal, length.astype(np.uint64), all_bits))
-            owner = np.searchsorted(offsets, ends, side="right") - 1
-            confirmed = np.stack([owner, item, item_start - offsets[owner]])[:, best <= budget]
-            for text, found, start in confirmed.T.tolist():
-                starts[text, found].add(start)
-        return starts
-
-    @staticmethod
-    def _verify(pattern: str, budget: int, text: str, starts: list[int]) -> int:
-        """The least distance near any of the starts. Windows that overlap are read as one."""
-        if any(start >= 0 and text.startswith(pattern, start) for start in starts):
-            return 0
-        windows = []
-        for start in starts:
-            low, high = max(start - budget, 0), start + len(pattern) + budget
-            if windows and low <= windows[-1][1]:
-                low = windows.pop()[0]
-            windows.append((low, high))
-        return min(best_distance(pattern, text[low:high]) for low, high in windows)
-
-    @cached_property
-    def _tables(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray, np.ndarray]:
-        """Built in the task: the piece search, facts per piece, a code per character, and bits per group.
-
-        The rarest characters share a code beyond the first 254, and a longer piece is confirmed on its
-        first 64 characters. Both can only let more hits through to the exact verification.
-        """
-        numbers, pieces, groups = defaultdict(list), [], []
-        for item, ((_, text), budget) in enumerate(zip(self.items, self.budgets)):
-            cuts = [len(text) * n // (budget + 1) for n in range(budget + 2)]
-            most = max(_WORD_BITS // -(-len(text) // (budget + 1)), 1)
-            for group in np.array_split(np.arange(budget + 1), -(-(budget + 1) // most)):
-                start = cuts[group[0]]
-                pattern = text[start : cuts[group[-1] + 1]][:_WORD_BITS]
-                for n in group:
-                    numbers[text[cuts[n] : cuts[n + 1]]].append(len(pieces))
-                    pieces.append((item, cuts[n + 1], len(groups), start, len(pattern), len(group) - 1))
-                groups.append(pattern)
-        automaton = ahocorasick.Automaton()
-        for piece, same_text in numbers.items():
-            automaton.add_word(piece, same_text)
-        automaton.make_automaton()
-
-        counts = np.bincount(np.frombuffer("".join(groups).encode("utf-32-le"), np.uint32))
-        by_frequency = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-        symbol_of = np.zeros(len(counts) + 1, np.uint8)
-        symbol_of[by_frequency] = np.minimum(np.arange(len(by_frequency)) + 1, 255)
-        bits = np.zeros((len(groups), int(symbol_of.max()) + 1), np.uint64)
-        for row, pattern in zip(bits, groups):
-            for char, positions in character_bits(pattern).items():
-                row[symbol_of[ord(char)]] |= np.uint64(positions)
-        return automaton, np.array(pieces), symbol_of, bits

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from stormlake.llm.columns import offsets_of, run_starts
+from stormlake.llm.columns import offsets_of, run_starts, spread
 from stormlake.llm.words import combine
 
 UNSPENT, SURPLUS_SPENT, BOTH_SPENT = range(3)
@@ -33,7 +33,7 @@ class Words:
 
     def halves(self, shorter_by: int) -> np.ndarray:
         """Hashes of as much of each word's start, and of its end, as half of a word that much shorter."""
-        owners, places = _spread(self.lengths)
+        owners, places = spread(self.lengths)
         target = (self.lengths - shorter_by)[owners]
         sides = ((places, target // 2), (self.lengths[owners] - 1 - places, target - target // 2))
         letters = self.points.astype(np.uint64)
@@ -43,7 +43,7 @@ class Words:
     def one_edit_apart(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """For pairs of words whose lengths differ by 0 or 1, whether exactly one edit parts them."""
         sizes = self.lengths[shorter]
-        pairs, places = _spread(sizes)
+        pairs, places = spread(sizes)
         starts, shift = offsets_of(sizes)[:-1], self.lengths[longer] - sizes
         letters, at = self.points[self.starts[shorter][pairs] + places], self.starts[longer][pairs] + places
         prefix = np.minimum.reduceat(np.where(letters != self.points[at], places, sizes[pairs]), starts)
@@ -111,7 +111,7 @@ def near_pairs(
             own, low, sizes = searchers[hits], low[hits], keys.searchsorted(wanted[hits], "right") - low[hits]
             parts = run_starts(np.cumsum(sizes * words.lengths[own]) // (8 * _AT_ONCE))
             for part in map(slice, parts, [*parts[1:], None]):
-                pairs, places = _spread(sizes[part])
+                pairs, places = spread(sizes[part])
                 longer, shorter = own[part][pairs], filed[low[part][pairs] + places]
                 near = words.one_edit_apart(longer, shorter)
                 yield longer[near], shorter[near]
@@ -119,9 +119,3 @@ def near_pairs(
 
 def _shelf_key(leaves: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return leaves << 32 | (hashes >> np.uint64(32)).view(np.int64)
-
-
-def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all elements of parts with these sizes, the index of their part and their place within it."""
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]

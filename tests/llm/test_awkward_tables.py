@@ -72,6 +72,16 @@ def test_near_duplicates_of_odd_rows(docs):
     assert rows_and_kept(classes) == (docs.count(), docs.count())
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert not near_dedup.drop_near_duplicates(docs.limit(0)).collect()
+    nothing = near_dedup.near_duplicate_classes(docs.limit(0))
+    assert nothing.dtypes == classes.dtypes and not nothing.collect()
+
+
+def test_contamination_flags_of_odd_rows(docs):
+    docs = docs.selectExpr("*", "'mine' AS n_items", "'mine' AS contaminated", "'mine' AS leaks")
+    items = benchmark(docs).union(docs.where("doc_id = 100").limit(1).select("doc_id", "text"))
+    flags, nothing = (decontamination.flag_contaminated(rows, items) for rows in (docs, docs.limit(0)))
+    assert tuple(flags.selectExpr("count(*)", "count_if(contaminated)").first()) == (docs.count(), 2)
+    assert nothing.dtypes == flags.dtypes and not nothing.collect()
 
 
 @pytest.mark.parametrize("name", ["rules", "boilerplate", "secrets"])

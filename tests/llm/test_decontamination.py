@@ -8,17 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stormlake.llm import queries
-from stormlake.llm.decontamination import (
-    PieceIndex,
-    drop_contaminated,
-    find_leaks,
-    flag_contaminated,
-    normalize,
-)
+from stormlake.llm import decontamination, queries
+from stormlake.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from stormlake.llm.edit_distance import best_distance, character_bits, distances
+from stormlake.llm.piece_index import PieceIndex, normalize
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, read_column
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, read_column, write_corpus
 
 
 def damaged(text: str, edits: int, draw: random.Random) -> str:
@@ -42,9 +37,8 @@ def test_bit_vectors_give_the_distance_of_the_full_table(pattern, text):
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh", "".join(map(chr, range(0x4E00, 0x5200)))], ids=len)
 def test_the_search_finds_all_and_only_what_is_within_the_budget(percent, alphabet):
     draw = random.Random(percent)
-    items = [
-        (n, "".join(draw.choices(alphabet, k=length))) for n, length in enumerate((20, 63, 64, 65, 150, 210))
-    ]
+    lengths = (4, 9, 11, 20, 63, 64, 65, 150, 210)
+    items = [(n, "".join(draw.choices(alphabet, k=length))) for n, length in enumerate(lengths)]
     texts = []
     for _, item in items * 3:
         before, after = ("".join(draw.choices(alphabet, k=draw.choice((0, 15)))) for _ in range(2))
@@ -60,7 +54,7 @@ def test_the_search_finds_all_and_only_what_is_within_the_budget(percent, alphab
 
 def test_leaks_in_any_block_case_and_spacing_are_found_once(spark):
     first, second, long = prose(1, 40), prose(2, 40), prose(3, 2_000)
-    items = [(1, first), (1, first), (None, second), (3, long), (4, "two words"), (5, None), (6, "")]
+    items = [(1, first), (1, first), (None, second), (3, long), (4, " \n"), (5, None), (6, "")]
     texts = [
         f"{prose(4, 30_000)} {first.upper()}",
         second.replace(" ", " \n") + first[:-3] + "qqq",
@@ -84,6 +78,37 @@ def test_a_leak_takes_no_other_text_of_its_id_with_it(spark):
     assert sorted(row.text for row in drop_contaminated(docs, benchmark).collect()) == ["also clean", "clean"]
 
 
+def test_the_corpus_is_read_once_for_a_small_and_for_a_large_benchmark(spark, monkeypatch):
+    passes, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda *given: passes.append(1) or store(*given))
+    for items in (200, 20_000):
+        text = "concat_ws(' ', transform(sequence(1, 4), n -> sha2(concat(id, ':', n), 256)))"
+        benchmark = spark.range(items).selectExpr("id AS item_id", f"{text} AS text")
+        docs = benchmark.where("item_id % 100 = 7").selectExpr("item_id AS doc_id", "substr(text, 4) AS text")
+        found = in_order(flag_contaminated(docs, benchmark), "n_items", "min_distance")
+        assert found == [(1, 3)] * (items // 100)
+    assert len(passes) == 2
+
+
+def test_the_query_equals_the_full_edit_table_also_for_short_items(spark, tmp_path):
+    draw = random.Random(2)
+    items = ["What is 17 * 23?", "十七乘以二十三等于多少呢请写出过程", "2+2=?", *(prose(n, 8 + n) for n in range(9))]
+    texts = [
+        f"{prose(100 + n, 12)} {damaged(item, edits * (len(item) // 10 + 1) // 2, draw)} {prose(n + 200, 5)}"
+        for n, item in enumerate(items)
+        for edits in range(4)
+    ]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    folder, expected = write_corpus(tmp_path, documents=rows, benchmark=list(enumerate(items))), []
+    for text in texts:
+        apart = ((item, brute_force.substring_distance(item.lower(), normalize(text))) for item in items)
+        held = [distance for item, distance in apart if 10 * distance <= len(item)]
+        expected.append((bool(held), len(held), min(held, default=None)))
+    found = queries.benchmark_contamination(spark, folder)
+    assert in_order(found, "contaminated", "n_items", "min_distance") == expected
+    assert expected[0] == expected[4] == (True, 1, 0) and len({row[2] for row in expected}) > 5
+
+
 def test_the_query_flags_every_verbatim_passage(spark, sample_dir):
     texts, items = read_column(sample_dir, "documents", "doc_id", "text"), read_column(
         sample_dir, "benchmark", "item_id", "text"
