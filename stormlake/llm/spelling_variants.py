@@ -96,7 +96,7 @@ def _balanced_groups(words: DataFrame, groups: int) -> list[str]:
         lightest = uses.index(min(uses))
         members[lightest] += letter
         uses[lightest] += used
-    return [letters for letters in members if letters]
+    return [letters for letters in members if letters] or [""]
 
 
 def _near_words(words: DataFrame, groups: list[str], task_words: int, work: Workspace) -> DataFrame:
@@ -105,18 +105,18 @@ def _near_words(words: DataFrame, groups: list[str], task_words: int, work: Work
     A *visit* is a word's search standing at a node, and one that has spent nothing also files the
     word there. Visits of a node without filed words end. Those of a crowded node go one level down.
     """
-    visits = words.selectExpr("*", "0L AS node", f"{UNSPENT} AS spent", "0 AS head", "0 AS tail")
+    crowds = words.selectExpr("*", "0L AS node", f"{UNSPENT} AS spent", "0 AS head", "0 AS tail")
     subtrees = []
     for level in count():
+        visits = _by_count(crowds, groups[level]) if level < len(groups) else _by_halves(crowds)
         measures = named(filed=f"any(spent = {UNSPENT})", crowded=f"count(*) > {task_words}")
         nodes = work.store(visits.groupBy("node").agg(*measures).where("filed").drop("filed"))
         visits = work.store(visits.join(nodes, "node"))
-        divisible = "crowded" if level < len(groups) else f"crowded AND {_OPEN_LETTERS} > 1"
+        divisible = "crowded" if level + 1 < len(groups) else f"crowded AND {_OPEN_LETTERS} > 1"
         subtrees.append(visits.where(f"NOT ({divisible})").select("node", "word", "n", "spent"))
         crowds = visits.where(divisible).drop("crowded")
         if crowds.isEmpty():
             break
-        visits = _by_count(crowds, groups[level]) if level < len(groups) else _by_halves(crowds)
     schema = "first string, first_n bigint, second string, second_n bigint"
     found = map_groups(reduce(DataFrame.union, subtrees), "node", partial(_search, groups), schema)
     swapped = "struct(second AS first, second_n AS first_n, first AS second, first_n AS second_n)"
