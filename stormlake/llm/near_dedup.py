@@ -4,8 +4,10 @@
    the same set go on as one node.
 2. Nodes enter the inverted lists of their rarest sketch values, enough of them that any two similar
    nodes meet in one. Boilerplate is common, so it rarely opens a list.
-3. Within a list, pairs whose union sketch makes them look similar join one candidate group.
-4. Each group's texts are compared exactly, and the links are joined into components.
+3. Within a list, pairs whose union sketch makes them look similar join one candidate family.
+4. A list or family too large for a task is first split by the rarest shingles of its full sets, which
+   parts pages that only share a template. What still hangs together is estimated in blocks.
+5. Each family's texts are compared exactly, and the links are joined into components.
 
 Tasks emit spanning forests instead of pairs, so a group of n copies gives fewer than n rows.
 """
@@ -30,7 +32,7 @@ from stormlake.llm.columns import (
     offsets_of,
 )
 from stormlake.llm.graph import EDGES, connected_components, edge_batch, spanning_edges
-from stormlake.llm.groups import map_groups, per_key
+from stormlake.llm.groups import GroupFunction, map_groups, per_key
 from stormlake.llm.shingles import assured_overlap, estimated_jaccard, overlaps, shingle_sets
 from stormlake.llm.workspace import Workspace, workspace
 
@@ -76,6 +78,11 @@ class MinHash:
             "sketch": list_array([len(own) for own in sketches], np.concatenate(sketches)),
         }
 
+    def full_sets(self, texts: pa.Array) -> dict:
+        """All hashed shingles of each text."""
+        sets = shingle_sets(texts, self.shingle_words)
+        return {"shingles": list_array([len(own) for own in sets], np.concatenate(sets))}
+
     def likely_links(self, rows: pa.RecordBatch, lists: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Edges that connect, within each list, the nodes whose sketches may be those of a link."""
         nodes = rows["node"].to_numpy()
@@ -107,7 +114,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     ``component_id`` is the least id that links reach from a document, and ``kept`` says that it is
     its own. A text that is null or has no word is linked with nothing. A null id counts as greater
-    than all others, so it names only a component that has no other.
+    than all others, so it names only a component that has no other. A very long text is compared whole,
+    and repeated rows each get their row.
     """
     return _with_keepers(docs, minhash).selectExpr(
         "document.doc_id",
@@ -144,9 +152,8 @@ def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
             .agg(*named(document=_FIRST_DOCUMENT, n_bytes="max(n_bytes)", sketch="first(sketch)"))
             .selectExpr("*", "monotonically_increasing_id() AS node")
         )
-        groups = connected_components(_candidate_edges(nodes, minhash, work), work, minhash.edges_per_task)
-        members = groups.withColumnRenamed("component", "family").join(nodes.drop("digest", "sketch"), "node")
-        labels = _confirmed_components(members, texts, minhash, work)
+        members = _candidate_families(nodes, texts, minhash, work)
+        labels = _linked_components(members, "data", minhash.true_links, minhash, work)
         placed = nodes.join(labels, "node", "left").selectExpr(
             "digest", "document", "coalesce(component, node) AS component"
         )
@@ -158,19 +165,58 @@ def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
         )
 
 
-def _candidate_edges(nodes: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
-    """Stored edges that connect every linked pair of nodes, and few others."""
-    values = nodes.selectExpr("node", "size(sketch) AS size", "explode(sketch) AS value")
+def _candidate_families(nodes: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+    """``node, family, n_bytes, data`` of the nodes that may have a link, which lies within their family."""
+
+    def families(edges: DataFrame) -> DataFrame:
+        return connected_components(edges, work, minhash.edges_per_task).toDF("node", "family")
+
+    listed = families(_candidate_edges(nodes, minhash, work)).join(nodes.drop("digest", "sketch"), "node")
+    listed = listed.join(_blocks(listed, "blocks", minhash), "family")
+    members = work.store(texts.dropDuplicates(["document"]).join(listed, "document").drop("document"))
+    small, large = (members.where(size).drop("blocks") for size in ("blocks = 1", "blocks > 1"))
+    if large.isEmpty():
+        return small
+    parted = families(_rare_shingle_edges(large, minhash, work))
+    sketches = work.store(parted.join(nodes.select("node", "n_bytes", "sketch"), "node"))
+    likely = _linked_components(sketches, "sketch", minhash.likely_links, minhash, work)
+    return small.unionByName(work.store(large.drop("family").join(likely.toDF("node", "family"), "node")))
+
+
+def _by_commonness(sets: DataFrame, column: str, work: Workspace) -> DataFrame:
+    """``node, size, value`` for the values that nodes share, and their ``commonness`` in a node's set from 1.
+
+    Two sets that share n values meet even if each leaves out its n - 1 most common ones.
+    """
+    values = sets.selectExpr("node", f"size({column}) AS size", f"explode({column}) AS value")
     shared = work.store(values.groupBy("value").agg(*named(holders="count(*)")).where("holders > 1"))
-    # Two sketches that share n values meet even if each leaves out its n - 1 most common ones.
-    assured = f"least(ceil(size * {minhash.min_percent} / 100), {minhash.min_overlap})"
     commonness = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, value) AS commonness"
+    return values.join(shared, "value").selectExpr("*", commonness)
+
+
+def _rare_shingle_edges(members: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+    """Stored edges that connect every linked pair for certain, by the rarest shingle that it shares.
+
+    At a similarity of t, the shared shingles are t of the larger set and 2t / (1 + t) of the smaller
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    percent = minhash.min_percent
+    sets = annotate_arrow(members, "shingles array<bigint>", minhash.full_sets, "data")
     postings = work.store(
-        values.join(shared, "value")
-        .selectExpr("*", commonness)
-        .where(f"commonness >= {assured}")
-        .select("value", "node")
+        _by_commonness(work.store(sets.select("node", "shingles")), "shingles", work)
+        .where(f"100L * commonness >= {percent}L * size")
+        .selectExpr("value", "node", f"{100 + percent}L * commonness >= {2 * percent}L * size AS as_smaller")
     )
+    hubs = per_key(postings.where("as_smaller"), "value", *named(hub="min(node)"))
+    edges = postings.join(hubs, "value").where("node != hub").selectExpr("node AS left", "hub AS right")
+    return work.store(edges.distinct())
+
+
+def _candidate_edges(nodes: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+    """Stored edges that connect every linked pair of nodes, and few others."""
+    assured = f"least(ceil(size * {minhash.min_percent} / 100), {minhash.min_overlap})"
+    rare = _by_commonness(nodes, "sketch", work).where(f"commonness >= {assured}")
+    postings = work.store(rare.select("value", "node"))
     # Two near copies meet in many lists, so of the lists with the same members only one is kept.
     lists = (
         postings.groupBy("value")
@@ -182,42 +228,42 @@ def _candidate_edges(nodes: DataFrame, minhash: MinHash, work: Workspace) -> Dat
     listed = work.store(postings.join(lists.drop("signature"), "value"))
     fits = f"members <= {minhash.block_documents}"
     with_sketches = listed.where(fits).join(nodes, "node").select("value", "node", "sketch")
-    # A list too long for one task skips the estimate: all its members go on to the exact comparison.
-    unfiltered = listed.where(f"NOT {fits} AND node != hub").select("node", "hub")
-    filtered = map_groups(with_sketches, "value", minhash.likely_links, EDGES)
-    return work.store(filtered.union(unfiltered).distinct())
+    # A list too long for one task makes a large family, and is estimated with that.
+    too_long = listed.where(f"NOT {fits} AND node != hub").select("node", "hub")
+    estimated = map_groups(with_sketches, "value", minhash.likely_links, EDGES)
+    return work.store(estimated.union(too_long).distinct())
+
 
+def _blocks(members: DataFrame, name: str, minhash: MinHash) -> DataFrame:
+    """Per family, how many blocks its members need."""
+    needed = f"ceil(greatest(count(*) / {minhash.block_documents}, sum(n_bytes) / {minhash.block_bytes}))"
+    return per_key(members, "family", *named(**{name: f"int({needed})"}))
 
-def _confirmed_components(
-    members: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace
+
+def _linked_components(
+    members: DataFrame, compared: str, compare: GroupFunction, minhash: MinHash, work: Workspace
 ) -> DataFrame:
-    """``node, component`` by the exact links within each ``family`` of candidates.
+    """``node, component`` by the links that comparing one column finds within each ``family``.
 
     A family is dealt into blocks that are compared within. If there are several it is dealt a
     second time, which unites a family of true copies in linear time. Whatever then lies outside the
     family's largest component is still compared with every block, so no link is lost.
     """
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        needed = f"ceil(greatest(count(*) / {minhash.block_documents}, sum(n_bytes) / {minhash.block_bytes}))"
-        return per_key(rows, "family", *named(**{name: f"int({needed})"}))
-
     def links(cells: DataFrame) -> DataFrame:
-        cells = cells.select("cell", "probe", "node", "data")
-        return work.store(
-            map_groups(cells, "cell", minhash.true_links, EDGES, order=(cells["probe"].desc(),))
-        )
+        cells = cells.select("cell", "probe", "node", compared)
+        return work.store(map_groups(cells, "cell", compare, EDGES, order=(cells["probe"].desc(),)))
 
-    sized = members.join(blocks(members, "blocks"), "family")
-    members = work.store(texts.dropDuplicates(["document"]).join(sized, "document").drop("document"))
+    several = work.store(_blocks(members, "blocks", minhash).where("blocks > 1"))
+    members = members.join(several, "family", "left").fillna({"blocks": 1})
     dealt = members.selectExpr("*", "explode(sequence(0, int(blocks > 1))) AS deal")
     cell = "xxhash64(family, deal, pmod(xxhash64(node, deal), blocks)) AS cell"
     edges = links(dealt.selectExpr("*", cell, "true AS probe"))
     labels = connected_components(edges, work, minhash.edges_per_task)
-    large = members.where("blocks > 1")
-    if large.isEmpty():
+    if several.isEmpty():
         return labels
 
+    large = members.where("blocks > 1")
     placed = large.join(labels, "node", "left").selectExpr(
         "family", "node", "n_bytes", "coalesce(component, node) AS component"
     )
@@ -226,7 +272,9 @@ def _confirmed_components(
     outside = work.store(
         placed.join(largest, "family").where("component != largest").select("family", "node", "n_bytes")
     )
-    large = large.join(blocks(outside, "probe_blocks"), "family")
+    if outside.isEmpty():
+        return labels
+    large = large.join(_blocks(outside, "probe_blocks", minhash), "family")
     probes = large.join(outside, "node", "left_semi").selectExpr(
         "*",
         "true AS probe",

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stormlake.llm import queries
+from stormlake.llm import near_dedup, queries
 from stormlake.llm.graph import EDGES, connected_components
 from stormlake.llm.groups import per_key
 from stormlake.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_classes
@@ -88,6 +88,23 @@ def test_large_families_and_common_passages_lose_no_link(spark, minhash):
     assert classes(documents(spark, texts).repartition(5), minhash) == expected
 
 
+def test_pages_that_only_share_a_template_cost_in_proportion(spark, monkeypatch):
+    compared, run, template = [], near_dedup.map_groups, prose(0, 160)
+
+    def counted(rows, *arguments, **options):
+        compared[-1] += rows.count()
+        return run(rows, *arguments, **options)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counted)
+    for pages in (200, 400):
+        texts = [f"{template} {prose(n + 1, 40 - n % 2 * 20)}" for n in range(pages)]
+        texts += [f"{text} again" for text in texts[::4]]
+        compared.append(0)
+        found = classes(documents(spark, texts).coalesce(2), MinHash(3, 85, block_documents=20))
+        assert found == brute_force.near_duplicate_classes(dict(enumerate(texts)), 3, 85)
+    assert compared[1] < 2.3 * compared[0] and compared[1] < 3 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     first, second, third = prose(1, 150), prose(2, 150), prose(3, 150)
     texts = [first, first, edited(first, 0, 1), first, second, third, third, "", ""]
