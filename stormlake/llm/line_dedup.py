@@ -6,68 +6,52 @@ from pyspark.sql import functions as F
 from stormlake.functions import named
 from stormlake.llm.columns import WORD, annotate_sql, bind
 from stormlake.llm.groups import per_key
-from stormlake.sources.storage import materialize
+from stormlake.llm.workspace import Workspace, workspace
 
 HOST_OF_URL = "lower(try_parse_url(url, 'HOST'))"
 SALTS = 32
+COPIED_PERCENT = 90
 
 _LINES = r"split(text, '\n')"
-_LINE_HASH = r"xxhash64(btrim(line, ' \t\r'))"
-
-
-def find_boilerplate(
-    pages: DataFrame, host: str, max_ratio: float, min_pages: int, count_copies: bool = True
-) -> DataFrame:
-    """``host, line_hash, ratio`` of the lines that too large a share of their host's pages contains.
-
-    Only hashes are shuffled, after each task has added up its own, so neither a host nor a line
-    that a third of all pages share lands in one task.
-    """
-    hosted = pages.selectExpr(f"{host} AS host", "text").where("host IS NOT NULL")
-    hashes = f"array_distinct(transform(filter({_LINES}, line -> line RLIKE {WORD}), line -> {_LINE_HASH}))"
-    hashed = hosted.selectExpr("host", "xxhash64(text) AS page", f"{hashes} AS hashes")
-    counted = hashed if count_copies else hashed.distinct()
-    return (
-        # The outer form keeps Spark from hashing every page twice, first to learn whether it has a line.
-        counted.selectExpr("host", "explode_outer(hashes) AS line_hash")
-        .where("line_hash IS NOT NULL")
-        .groupBy("host", "line_hash")
-        .agg(*named(containing="count(*)"))
-        .where(F.col("containing") >= min_pages)
-        .join(per_key(counted, "host", *named(total="count(*)")), "host")
-        .selectExpr("host", "line_hash", "containing / total AS ratio")
-        .where(F.col("ratio") > max_ratio)
-    )
+_BARE_LINE = r"btrim(line, ' \t\r')"
+_LINE_HASH = f"xxhash64({_BARE_LINE})"
 
 
 def remove_boilerplate(
     pages: DataFrame,
     host: str = "source",
-    max_ratio: float = 0.01,
-    min_pages: int = 3,
+    max_ratio: float = 0.05,
+    min_pages: int = 2,
     count_copies: bool = True,
 ) -> DataFrame:
     """Add ``clean_text`` without its site's boilerplate lines, ``n_lines`` and ``n_removed_lines``.
 
     ``host`` is a SQL expression, such as ``HOST_OF_URL``. A line is boilerplate if more than
-    ``max_ratio`` of its host's pages contain it, and at least ``min_pages``; the latter protects
-    small sites. Lines are compared without surrounding blanks, and those without a word stay.
+    ``max_ratio`` of its host's pages contain it, and at least ``min_pages``, so that by default it must
+    occur on a second page. Lines are compared without surrounding blanks, and those without a word stay.
+
+    Every row is a page of its host, also a repeated one or one without text. A page without a host is left
+    as it is, a null text stays null, with no lines, and every line of a very long text counts.
 
-    Every row is a page of its host, also a repeated one or one without text. Without ``count_copies``,
-    a host's rows with the same text are one page, so that a much-copied article keeps its lines. A page
-    without a host is left as it is, and a null text stays null, with no lines.
+    Without ``count_copies``, copies are one page, so that a much-copied article keeps its lines. Those are
+    a host's rows with the same text, and its pages that share ``COPIED_PERCENT`` of their characters, by
+    lines, with other pages and have the same longest such line.
 
     A host has fewer boilerplate lines than its mean lines per page divided by ``max_ratio``, so
     they fit one row. Spark broadcasts those rows if their stored size allows it. Otherwise the
     pages are shuffled once, and a salt spreads each host over many tasks.
     """
-    lists = (
-        find_boilerplate(pages, host, max_ratio, min_pages, count_copies)
-        .groupBy("host")
-        .agg(*named(hashes="sort_array(collect_list(line_hash))"))
-        .selectExpr("host", "hashes", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    )
-    lists = materialize(lists, "boilerplate").alias("site")
+    if min_pages < 2:
+        raise ValueError("a line on a single page is no boilerplate")
+    with workspace(pages.sparkSession, "boilerplate") as work:
+        lines = _lines_of_pages(pages, host)
+        lists = (
+            _common_lines(lines if count_copies else _without_copies(lines, work), max_ratio, min_pages)
+            .groupBy("host")
+            .agg(*named(hashes="sort_array(collect_list(line_hash))"))
+            .selectExpr("host", "hashes", f"explode(sequence(0, {SALTS - 1})) AS salt")
+        )
+        lists = work.result(lists).alias("site")
     keyed = pages.selectExpr("struct(*) AS page", f"{host} AS host", f"pmod(hash(text), {SALTS}) AS salt")
     joined = keyed.join(lists, ["host", "salt"], "left").select("page", "page.text", "hashes")
     values = {
@@ -84,6 +68,42 @@ def remove_boilerplate(
     return cleaned.select(page.alias("page"), *results).select("page.*", *results)
 
 
+def _lines_of_pages(pages: DataFrame, host: str) -> DataFrame:
+    """``host, page, line_hash, chars`` of each page's distinct lines, and one row without a line per page."""
+    line = f"named_struct('line_hash', {_LINE_HASH}, 'chars', length({_BARE_LINE}))"
+    lines = f"transform(filter({_LINES}, line -> line RLIKE {WORD}), line -> {line})"
+    # Sorted, equal lines are neighbours. ``array_distinct`` would compare all pairs of structs.
+    once = bind("filter(lines, (line, n) -> NOT line <=> get(lines, n - 1))", lines=f"sort_array({lines})")
+    hosted = pages.selectExpr(f"{host} AS host", "coalesce(text, '') AS text").where("host IS NOT NULL")
+    return hosted.selectExpr("host", "xxhash64(text) AS page", f"inline_outer(array_append({once}, NULL))")
+
+
+def _without_copies(lines: DataFrame, work: Workspace) -> DataFrame:
+    """The rows of lines that several texts hold, and of the pages, with each group of copies as one page."""
+    lines = work.store(lines.distinct())
+    repeated = work.store(lines.groupBy("host", "line_hash").count().where("count > 1").drop("count"))
+    shared = work.store(lines.join(repeated, ["host", "line_hash"]))
+    longest = named(shared_chars="sum(chars)", longest="max_by(line_hash, struct(chars, line_hash))")
+    sizes = lines.groupBy("host", "page").agg(*named(chars="sum(chars)"))
+    groups = sizes.join(shared.groupBy("host", "page").agg(*longest), ["host", "page"], "left").selectExpr(
+        "host", "page", f"if(100 * shared_chars >= {COPIED_PERCENT} * chars, longest, page) AS copies"
+    )
+    counted = shared.unionByName(lines.where("line_hash IS NULL")).join(groups, ["host", "page"])
+    return work.store(counted.select("host", "copies", "line_hash").distinct())
+
+
+def _common_lines(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """``host, line_hash`` of the lines that too large a share of their host's pages contains.
+
+    Only hashes are shuffled, after each task has added up its own, so neither a host nor a line
+    that a third of all pages share lands in one task.
+    """
+    totals = per_key(lines.where("line_hash IS NULL"), "host", *named(total="count(*)"))
+    containing = lines.where("line_hash IS NOT NULL").groupBy("host", "line_hash").count()
+    common = containing.where(F.col("count") >= min_pages).join(totals, "host")
+    return common.where(F.col("count") / F.col("total") > max_ratio).select("host", "line_hash")
+
+
 def _in_sorted(values: str, wanted: str) -> str:
     """Binary search, so that a long page on a site with much boilerplate is not quadratic."""
     steps = f"sequence(int(log2(size({values}))), 0)"

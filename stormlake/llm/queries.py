@@ -69,9 +69,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that more than one in a hundred documents of its source contain."""
+    """Each document without the lines that over one in twenty documents of its source hold, copies aside."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    cleaned = line_dedup.remove_boilerplate(docs, host="source")
+    cleaned = line_dedup.remove_boilerplate(docs, host="source", count_copies=False)
     return cleaned.selectExpr("doc_id", "source", "clean_text AS text", "n_lines", "n_removed_lines")
 
 

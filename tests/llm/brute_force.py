@@ -21,14 +21,30 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def without_boilerplate(pages: list[tuple], max_ratio: float, min_pages: int) -> list[str | None]:
+def pages_of_copies(pages: list[tuple]) -> dict[tuple, tuple]:
+    """For each ``host, text``, what it has in common with its copies and with no other page."""
+    lines = {page: bare_lines(page[1]) for page in pages}
+    holders, names = Counter((host, line) for (host, _), own in lines.items() for line in own), {}
+    for (host, text), own in lines.items():
+        shared = [line for line in own if holders[host, line] > 1]
+        is_copy = shared and 10 * len("".join(shared)) >= 9 * len("".join(own))
+        names[host, text] = ("line", max(sorted(shared), key=len)) if is_copy else ("text", text or "")
+    return names
+
+
+def bare_lines(text: str | None) -> set[str]:
+    """The distinct lines with a word, without surrounding blanks."""
+    return {line.strip(" \t\r") for line in (text or "").split("\n") if WORD.search(line)}
+
+
+def without_boilerplate(pages: list[tuple], max_ratio: float, min_pages: int, count_copies=True) -> list:
     """The cleaned text of each ``host, text``."""
-    totals = Counter(host for host, _ in pages)
-    containing = Counter(
-        (host, line)
-        for host, text in pages
-        for line in {line.strip(" \t\r") for line in (text or "").split("\n") if WORD.search(line)}
-    )
+    names = range(len(pages)) if count_copies else map(pages_of_copies(pages).get, pages)
+    counted = defaultdict(set)
+    for name, (host, text) in zip(names, pages):
+        counted[host, name] |= bare_lines(text)
+    totals = Counter(host for host, _ in counted)
+    containing = Counter((host, line) for (host, _), lines in counted.items() for line in lines)
 
     def stays(host, line: str) -> bool:
         count = containing[host, line.strip(" \t\r")]

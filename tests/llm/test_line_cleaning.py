@@ -108,7 +108,18 @@ def test_the_host_may_come_from_a_url(spark):
     ]
 
 
-def test_the_boilerplate_query_matches_brute_force(spark, sample_dir):
+def test_near_copies_keep_their_article_and_lose_their_footer(spark):
+    article, footer = "\n".join(prose(n, 20) for n in range(10)), "Follow our footer."
+    bodies = [prose(100 + n, 30) for n in range(200)] + [f"{article}\nViewed {n} times." for n in range(100)]
+    pages = documents(spark, [f"{body}\n{footer}" for body in bodies])
+    assert in_order(remove_boilerplate(pages, count_copies=False), "clean_text") == bodies
+
+
+def test_the_boilerplate_query_matches_brute_force_on_hosts_where_the_ratio_decides(spark, sample_dir):
     hosts, texts = (read_column(sample_dir, "documents", "doc_id", column) for column in ("source", "text"))
-    expected = brute_force.without_boilerplate([(hosts[n], texts[n]) for n in sorted(texts)], 0.01, 3)
+    pages = [(hosts[n], texts[n]) for n in sorted(texts)]
+    lower, expected, higher = (
+        brute_force.without_boilerplate(pages, ratio, 2, count_copies=False) for ratio in (0.03, 0.05, 0.07)
+    )
     assert in_order(queries.texts_without_boilerplate(spark, sample_dir), "text") == expected
+    assert lower != expected != higher

@@ -34,6 +34,16 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     )
 
 
+def test_one_whole_copy_of_an_article_with_a_view_counter_stays(spark, tmp_path):
+    article = "\n".join(prose(500 + n, 20) for n in range(10))
+    bodies = [prose(n, 60) for n in range(20)] + [f"{article}\nViewed {n} times." for n in range(3)]
+    rows = [(n, f"{body}\nFollow our footer.", "xx", "site", 0) for n, body in enumerate(bodies)]
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
+    library = Tokenizer.from_file(TOKENIZER_PATH)
+    decoded = {row.doc_id: library.decode(row.token_ids) for row in result.collect()}
+    assert decoded == dict(enumerate(bodies[:21]))
+
+
 def test_each_stage_takes_odd_rows_and_gives_the_columns_of_documents(spark, tmp_path):
     folder, docs = write_corpus(tmp_path), odd_documents(spark).coalesce(2)
     schema, counts = docs.dtypes, [docs.count()]
