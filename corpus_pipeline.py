@@ -1,71 +1,16 @@
-"""From raw documents to the token ids that a language model trains on.
-
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the
-benchmark. All but the last return the columns of ``documents``, and leave out any others. Null texts
-count as empty, and an empty table passes through all stages.
-"""
+"""From raw documents to the token ids that a language model trains on, by ``stormlake.llm.stages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlake.llm import decontamination, line_dedup, near_dedup, queries, tokenization
-from stormlake.llm.columns import WORD
-from stormlake.llm.quality_classifier import score_quality
+from stormlake.llm import queries, stages
 from stormlake.llm.workspace import workspace
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
-
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without any labels it rejects nothing."""
-    labelled, labels = (queries.read_table(spark, sf_dir, table) for table in ("documents", "labels"))
-    scored = score_quality(docs.select(*COLUMNS), queries.quality_model(labelled, labels))
-    return scored.where(scored["score"] >= queries.MIN_QUALITY_SCORE).select(*COLUMNS)
-
-
-def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that consisted of nothing else.
-
-    Copies count as one page. Otherwise a much-copied text would be taken for boilerplate, and would be
-    gone before the next stage could keep one of it.
-    """
-    cleaned = line_dedup.remove_boilerplate(docs.select(*COLUMNS), host="source", count_copies=False)
-    return cleaned.where(f"n_removed_lines = 0 OR clean_text RLIKE {WORD}").selectExpr(
-        "doc_id",
-        "clean_text AS text",
-        "lang",
-        "source",
-        "if(n_removed_lines = 0, n_chars, length(clean_text)) AS n_chars",
-    )
-
-
-def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 between five-word shingles."""
-    minhash = near_dedup.MinHash(shingle_words=5, min_percent=80)
-    return near_dedup.drop_near_duplicates(docs.select(*COLUMNS), minhash)
-
-
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, exactly or lightly edited."""
-    benchmark = queries.read_table(spark, sf_dir, "benchmark")
-    return decontamination.drop_contaminated(docs.select(*COLUMNS), benchmark)
-
-
-def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, and say whether its ids decode to it again."""
-    encoded = tokenization.encode(docs.select(*COLUMNS), queries.default_vocabulary(), also_decode=True)
-    return encoded.selectExpr(
-        *("doc_id", "lang", "source", "token_ids"),
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded_text = coalesce(text, '') AS round_trips",
-    )
-
-
 STAGES = [
-    ("quality_classifier", keep_good_documents),
-    ("line_dedup", strip_boilerplate),
-    ("minhash_near_dedup", keep_one_of_each_copy),
-    ("benchmark_decontamination", drop_benchmark_leaks),
-    ("bpe_encoding", encode_documents),
+    ("quality_classifier", stages.keep_good_documents),
+    ("line_dedup", stages.strip_boilerplate),
+    ("minhash_near_dedup", stages.keep_one_of_each_copy),
+    ("benchmark_decontamination", stages.drop_benchmark_leaks),
+    ("bpe_encoding", stages.encode_documents),
 ]
 
 
