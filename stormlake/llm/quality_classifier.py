@@ -5,7 +5,6 @@ n-grams, and a softmax layer turns that into class probabilities (Joulin et al.,
 Efficient Text Classification", 2017).
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,15 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stormlake.llm.columns import annotate_arrow, chunks, offsets_of
-from stormlake.llm.sampling import first_examples, thin
+from stormlake.llm.columns import annotate_arrow, chunks, list_array
+from stormlake.llm.sampling import thin
 from stormlake.llm.words import combine, split_words, word_hashes
+from stormlake.llm.workspace import workspace
 
 BUCKET_BITS = 18
 LONGEST_NGRAM = 4
 
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
+_ORDER = "xxhash64(doc_id, text, label)"
 
 # A bucket has a tiny share in a mean, whereas the output layer feels every document in full.
 _OUTPUT_RATE_SHARE = 0.005
@@ -39,25 +40,28 @@ class QualityModel:
 def train_quality_model(
     labelled: DataFrame,
     max_documents: int = 4_000,
-    features_per_document: int = 1_024,
+    max_counts: int = 4_000_000,
     dimensions: int = 8,
     updates: int = 16_000,
     learning_rate: float = 8.0,
 ) -> QualityModel:
     """Fit the model to ``doc_id, text, label`` by stochastic gradient descent, with a fixed seed.
 
-    Rows whose label is not 0 or 1 are left out; without any, the model scores all texts 0.5. At most
-    ``max_documents`` rows are collected, each as at most ``features_per_document`` features drawn
-    evenly from its whole text.
+    Rows whose label is not 0 or 1 are left out; without any, the model scores all texts 0.5. An example
+    is every feature of a whole text, as a count per bucket. Examples are collected in the order of their
+    hashes, until there are ``max_documents`` of them or the next would exceed ``max_counts`` in all.
     """
-
-    def draw(texts: pa.Array) -> dict:
-        return {"features": _drawn_features(texts, features_per_document)}
-
+    if max_counts < 1 << BUCKET_BITS:
+        raise ValueError("max_counts must have room for a text that fills every bucket")
     sample = thin(labelled.select("doc_id", "text", "label").where("label IN (0, 1)"), max_documents)
-    drawn = annotate_arrow(sample, "features array<int>", draw).selectExpr("int(label)", "features")
-    examples = first_examples(drawn, max_documents).toArrow()
-    bags = [np.unique(row.values.to_numpy(), return_counts=True) for row in examples["features"]]
+    counted = annotate_arrow(sample, "buckets array<int>, counts array<int>", _counted_features)
+    with workspace(labelled.sparkSession, "examples") as work:
+        stored = work.store(counted.selectExpr("int(label)", "buckets", "counts", f"{_ORDER} AS rank"))
+        firsts = stored.selectExpr("rank", "size(buckets)").orderBy("rank").limit(max_documents).collect()
+        fitting = int((np.cumsum([size for _, size in firsts]) <= max_counts).sum())
+        chosen = stored.where(stored["rank"] <= firsts[fitting - 1].rank) if fitting else stored
+        examples = chosen.orderBy("rank").limit(fitting).toArrow()
+    bags = [[own.values.to_numpy() for own in row] for row in zip(examples["buckets"], examples["counts"])]
     return _descend(bags, examples["label"].to_pylist(), dimensions, updates, learning_rate)
 
 
@@ -107,14 +111,12 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (8 * hashes.itemsize - BUCKET_BITS)).astype(np.int32)
 
 
-def _drawn_features(texts: pa.Array, limit: int) -> list[np.ndarray]:
-    buckets, owners = map(np.concatenate, zip(*features(texts)))
-    ends = offsets_of(np.bincount(owners, minlength=len(texts)))[1:-1]
-    by_text = np.split(buckets[np.argsort(owners, kind="stable")], ends)
-    return [
-        own if len(own) <= limit else np.random.default_rng(zlib.crc32(own)).choice(own, limit)
-        for own in map(np.sort, by_text)
-    ]
+def _counted_features(texts: pa.Array) -> dict:
+    keys = np.concatenate([owners << BUCKET_BITS | buckets for buckets, owners in features(texts)])
+    keys, counts = np.unique(keys, return_counts=True)
+    owners, buckets = np.divmod(keys, 1 << BUCKET_BITS)
+    sizes = np.bincount(owners, minlength=len(texts))
+    return {"buckets": list_array(sizes, buckets), "counts": list_array(sizes, counts)}
 
 
 def _descend(bags: list, labels: list[int], dimensions: int, updates: int, rate: float) -> QualityModel:

@@ -2,16 +2,19 @@
 
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from stormlake.llm import queries, recurrent
-from stormlake.llm.language_id import identify_languages, train_language_model
+from stormlake.llm import quality_classifier, queries, recurrent
+from stormlake.llm.language_id import LanguageModel, identify_languages, train_language_model
 from stormlake.llm.quality_classifier import features, score_quality, train_quality_model
 from stormlake.llm.sampling import thin, thin_each_label
-from tests.llm.corpus import documents, in_order, prose, read_column, write_corpus
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, read_column, write_corpus
 
 CYRILLIC = str.maketrans("abcdefghijklmnop", "абвгдежзиклмнопр")
 
@@ -20,6 +23,36 @@ def remainder(doc_id: int, modulus: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % modulus
 
 
+def byte_probabilities(network: recurrent.Network, window: bytes) -> np.ndarray:
+    """The textbook recurrence, one byte and one direction at a time."""
+    scores = np.tile(network.bias.astype(float), (len(window), 1))
+    for direction, order in enumerate((range(len(window)), reversed(range(len(window))))):
+        state = np.zeros(network.inputs.shape[-1])
+        for at in order:
+            seen = network.inputs[:, 257 * direction + window[at]]
+            recalled = [state @ network.recurrent[gate, direction] for gate in range(3)]
+            keep, reset = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+            state = keep * state + (1 - keep) * np.tanh(seen[2] + reset * recalled[2])
+            scores[at] += network.outputs[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def plain_features(text: str) -> Counter:
+    """The buckets of a text's words, word pairs and character n-grams, with Python's own integers."""
+    words = brute_force.WORD.findall(text)
+    hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words]
+    buckets = Counter(value >> 46 for value in hashes)
+    for first, second in zip(hashes, hashes[1:]):
+        mixed = (first * 0x94D049BB133111EB + second) % 2**64
+        for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            mixed = (mixed ^ mixed >> 31) * multiplier % 2**64
+        buckets[0 if first == second else mixed >> 46] += 1
+    for spaced in (f" {word} " for word in words):
+        for ngram in (spaced[at : at + size] for size in (2, 3, 4) for at in range(len(spaced) - size + 1)):
+            buckets[reduce(lambda value, char: (value + ord(char)) * 0x9E3779B1 % 2**32, ngram, 0) >> 14] += 1
+    return buckets
+
+
 def test_backpropagation_through_time_matches_numerical_slopes():
     random = np.random.default_rng(0)
     network = recurrent.Network(*(part.astype(float) for part in recurrent.new_network(3, 2, random)))
@@ -46,6 +79,18 @@ def test_a_position_sees_both_sides_but_no_padding():
     )
 
 
+def test_languages_match_plain_loops_and_a_tie_goes_to_the_first(spark):
+    names, network = ["de", "en", "fr"], recurrent.new_network(5, 3, np.random.default_rng(3))
+    texts, expected = ["a", "x" * 128, prose(1, 80), prose(2, 50).translate(CYRILLIC), ODD_TEXTS[8]], []
+    for data in map(str.encode, texts):
+        windows = (data[at : at + 128] for at in range(0, len(data), 128))
+        pooled = np.concatenate([byte_probabilities(network, window) for window in windows]).mean(axis=0)
+        expected.append((names[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-5)))
+    docs, undecided = documents(spark, texts), network._replace(outputs=0 * network.outputs)
+    assert in_order(identify_languages(docs, LanguageModel(names, network)), "lang_pred", "score") == expected
+    assert set(in_order(identify_languages(docs, LanguageModel(names, undecided)), "lang_pred")) == {"de"}
+
+
 def test_the_whole_text_decides_its_language(spark):
     rows = [
         (n, prose(n, 60).translate(CYRILLIC if n % 2 else {}), "ru" if n % 2 else "la") for n in range(20)
@@ -113,16 +158,26 @@ def test_a_quality_score_is_the_softmax_of_the_mean_embedding_under_any_layout(s
         train_quality_model(labelled.repartition(5), updates=500).embeddings, model.embeddings
     )
 
-    mean = model.embeddings[
-        np.concatenate([buckets for buckets, _ in features(pa.array([b"Odd!! mix"]))])
-    ].mean(axis=0)
-    expected = [
-        odds[1] / odds.sum() for odds in np.exp([model.outputs @ mean + model.bias, model.bias, model.bias])
-    ]
-    scores = in_order(score_quality(documents(spark, ["Odd!! mix", "", None]), model), "score")
+    texts, expected = ["Odd!! mix mix", *texts[:2], *ODD_TEXTS], []
+    for text in texts:
+        buckets = list(plain_features(text or "").elements())
+        mean = model.embeddings[buckets].sum(axis=0) / max(len(buckets), 1)
+        odds = np.exp(model.outputs @ mean + model.bias)
+        expected.append(odds[1] / odds.sum())
+    scores = in_order(score_quality(documents(spark, texts), model), "score")
     assert scores == pytest.approx(expected, rel=1e-3)
 
 
+def test_examples_are_whole_texts_and_only_their_number_is_bounded(spark, monkeypatch):
+    bags = []
+    monkeypatch.setattr(quality_classifier, "_descend", lambda given, *_: bags.extend(given))
+    texts = [prose(n, 12_000) for n in range(7)]
+    train_quality_model(documents(spark, texts).selectExpr("*", "1 AS label"), max_counts=1 << 18)
+    whole = [plain_features(text) for text in texts]
+    assert all(dict(zip(buckets.tolist(), counts.tolist())) in whole for buckets, counts in bags)
+    assert 0 < len(bags) < len(texts) and sum(len(buckets) for buckets, _ in bags) <= 1 << 18
+
+
 def test_samples_are_bounded_and_give_rare_labels_their_quota(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 50, 'rare', 'common') AS label")
     assert thin(rows, 400).count() == pytest.approx(400, rel=0.2)
