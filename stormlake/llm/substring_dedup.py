@@ -5,10 +5,10 @@ windows have equal anchors (see ``minimizers``), so the order is only needed amo
 
 1. Texts are cut into pieces, of which only hashes and places are shuffled. A piece that is alone
    with its anchor repeats nowhere.
-2. Pieces that agree in both their 64-bit hashes are counted and go on as one, so a thousand copies
-   cost no more than two.
-3. The differing pieces of an anchor meet in a task. It builds the Burrows-Wheeler transform of each
+2. The differing pieces of an anchor meet in a task. It builds the Burrows-Wheeler transform of each
    shard of the corpus, merges them by interleave refinement, and reads off the repeated intervals.
+3. Pieces that agree in both their 64-bit hashes send two of their number through the same merge, and
+   all take the intervals that it finds. So a thousand copies cost no more than two.
 4. An anchor with too many differing pieces for one task is split exactly, by treating its pieces
    as a corpus of their own with longer anchors.
 """
@@ -38,6 +38,10 @@ from stormlake.llm.minimizers import PIECE, cut_pieces
 from stormlake.llm.workspace import Workspace, workspace
 
 _MERGED_AT_ONCE = 1 << 16
+_PASSAGE_BYTES = 1 << 11
+# Pieces overlap. Neighbours whose two occurrences lie in the same texts are merged as one passage.
+_PASSAGE = f"xxhash64(example.key, twin.key, twin.start - example.start, example.start div {_PASSAGE_BYTES})"
+_IN_TEXT = ("place.start + start AS start", "place.start + end AS end")
 
 
 def remove_repeats(
@@ -46,7 +50,8 @@ def remove_repeats(
     """Remove each byte within a string of ``min_bytes`` that also starts anywhere else in the input.
 
     No occurrence is spared. The other one may overlap it or lie in the same document, but no match
-    crosses documents; a repeated row is another document. A null text counts as empty.
+    crosses documents; a repeated row is another document. A null text counts as empty, and a very long
+    one is searched whole.
 
     Adds ``removed_spans``, the maximal removed runs as ``start, end`` in UTF-8 bytes with the end
     exclusive, and ``kept_bytes``. A cut may fall inside a character, which ``clean_text`` shows as
@@ -92,26 +97,42 @@ class _Search:
         Anchors are ``slack`` bytes shorter than a window. Without slack, they are the windows.
         """
         pieces = self._pieces_with_company(texts, self.window - slack)
-        example = "min(struct(key, start, windows))"
-        measures = named(copies="count(*)", periodic="any(periodic)", example=example)
-        variants = self.work.store(pieces.groupBy("anchor", "digest").agg(*measures))
-        crowded = f"sum(example.windows + {self.window}) > {self.max_anchor_bytes} AND {slack} > 0"
-        flags = named(contested="count(*) > 1 OR any(periodic)", crowded=crowded)
-        anchors = per_key(variants, "anchor", *flags).where("contested")
-        contested = self.work.store(self._with_bytes(variants.join(anchors, "anchor"), texts))
-
-        sharded = contested.where("NOT crowded").selectExpr(
-            "anchor", "place", "data", f"pmod(hash(place.key), {self.shards}) AS shard"
-        )
-        schema = f"place {contested.schema['place'].dataType.simpleString()}, start int, end int"
-        found = map_groups(sharded, "anchor", partial(_merge_shards, self.window), schema)
-        if not (in_crowds := contested.where("crowded").selectExpr("place AS key", "data")).isEmpty():
+        occurrence = "struct(key, start, windows)"
+        ends = named(example=f"min({occurrence})", twin=f"max({occurrence})")
+        measures = named(copied="count(*) > 1", periodic="any(periodic)")
+        variants = self.work.store(pieces.groupBy("anchor", "digest").agg(*measures, *ends))
+        copies = variants.where("copied").selectExpr("*", f"{_PASSAGE} AS passage")
+        wanted = self._differing(variants, slack).unionByName(_both_sides(copies))
+        strings = self.work.store(self._with_bytes(wanted, texts))
+
+        found = self._merged(strings.where("route = 'differing'"))
+        if not (in_crowds := strings.where("route = 'crowded'").selectExpr("place AS key", "data")).isEmpty():
             found = found.union(self.repeated_windows(in_crowds, slack // 8))
-        partly = self.work.store(found).where("NOT place.copied").selectExpr(
-            "place.key", "place.start + start AS start", "place.start + end AS end"
+        unique = found.where("NOT place.copied").selectExpr("place.key", *_IN_TEXT)
+
+        in_passages = self._merged(strings.where("route = 'copied'")).where("place.shard = 0")
+        intervals = in_passages.selectExpr("place.unit AS passage", *_IN_TEXT)
+        within = copies.join(intervals, "passage").selectExpr(
+            *("anchor", "digest", "greatest(start - example.start, 0) AS low"),
+            "least(end - example.start, example.windows) AS high",
         )
-        wholly = pieces.join(variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
-        return partly.union(wholly.selectExpr("key", "start", "start + windows"))
+        members = pieces.join(self.work.store(within.where("low < high")), ["anchor", "digest"])
+        return self.work.store(unique).union(members.selectExpr("key", "start + low", "start + high"))
+
+    def _differing(self, variants: DataFrame, slack: int) -> DataFrame:
+        """One example of each variant whose anchor has another, or occurs twice within it."""
+        crowded = f"sum(example.windows + {self.window}) > {self.max_anchor_bytes} AND {slack} > 0"
+        route = f"if({crowded}, 'crowded', 'differing')"
+        anchors = per_key(variants, "anchor", *named(contested="count(*) > 1 OR any(periodic)", route=route))
+        contested = variants.join(anchors.where("contested"), "anchor")
+        shard = f"pmod(hash(example.key), {self.shards}) AS shard"
+        return contested.selectExpr("route", "anchor AS unit", shard, "copied", "example.*")
+
+    def _merged(self, strings: DataFrame) -> DataFrame:
+        """``place, start, end`` of the windows that merging the shards of each unit shows to repeat."""
+        schema = f"place {strings.schema['place'].dataType.simpleString()}, start int, end int"
+        units = strings.select("place.unit", "place.shard", "place", "data")
+        return map_groups(units, "unit", partial(_merge_shards, self.window), schema)
 
     def _pieces_with_company(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """The pieces whose anchor occurs again, in another piece or in the same."""
@@ -127,24 +148,31 @@ class _Search:
             uses = pieces.groupBy("anchor").agg(*named(uses="sum(1 + int(periodic))"))
             return self.work.store(pieces.join(work.store(uses.where("uses > 1")), "anchor", "left_semi"))
 
-    def _with_bytes(self, variants: DataFrame, texts: DataFrame) -> DataFrame:
-        """``anchor, crowded, place, data`` of one example of each variant."""
-        wanted = variants.groupBy("example.key").agg(
-            *named(wanted="collect_list(struct(anchor, crowded, copies, example.start, example.windows))")
-        )
-        piece = f"""named_struct(
-            'anchor', piece.anchor,
-            'crowded', piece.crowded,
-            'place', named_struct('key', key, 'start', piece.start, 'copied', piece.copies > 1),
-            'data', substring(whole, piece.start + 1, piece.windows + {self.window - 1}))"""
-        cut = bind(f"transform(wanted, piece -> {piece})", whole="data")
-        return texts.dropDuplicates(["key"]).join(wanted, "key").selectExpr(f"inline({cut})")
-
-
-def _merge_shards(window: int, pieces: pa.RecordBatch, anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The repeated windows of whole anchors, as many at a time as fit the processor's cache."""
-    bytes_before = offsets_of(lengths(pieces["data"]))[anchors[:-1]]
-    bounds = [*anchors[run_starts(bytes_before // _MERGED_AT_ONCE)], len(pieces)]
+    def _with_bytes(self, wanted: DataFrame, texts: DataFrame) -> DataFrame:
+        """``route, place, data`` of each wanted stretch of a text."""
+        stretches = named(wanted="collect_list(struct(route, unit, shard, copied, start, windows))")
+        stretch = f"""named_struct(
+            'route', part.route,
+            'place', struct(key, part.start, part.unit, part.shard, part.copied),
+            'data', substring(whole, part.start + 1, part.windows + {self.window - 1}))"""
+        cut = bind(f"transform(wanted, part -> {stretch})", whole="data")
+        by_text = wanted.groupBy("key").agg(*stretches)
+        return texts.dropDuplicates(["key"]).join(by_text, "key").selectExpr(f"inline({cut})")
+
+
+def _both_sides(copies: DataFrame) -> DataFrame:
+    """The two occurrences of each passage of copied pieces, as the two shards of a unit."""
+    windows = "max(example.start + example.windows) - min(example.start)"
+    starts = named(first="min(example)", second="min(twin)")
+    passages = copies.groupBy("passage").agg(*starts, *named(windows=windows))
+    sides = "stack(2, 0, first.key, first.start, 1, second.key, second.start) AS (shard, key, start)"
+    return passages.selectExpr("'copied' AS route", "passage AS unit", "true AS copied", "windows", sides)
+
+
+def _merge_shards(window: int, pieces: pa.RecordBatch, units: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The repeated windows of whole units, as many at a time as fit the processor's cache."""
+    bytes_before = offsets_of(lengths(pieces["data"]))[units[:-1]]
+    bounds = [*units[run_starts(bytes_before // _MERGED_AT_ONCE)], len(pieces)]
     for low, high in zip(bounds, bounds[1:]):
         some = pieces[low:high].sort_by("shard")
         strings, cuts = some["data"].to_pylist(), [*run_starts(some["shard"].to_numpy()), len(some)]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stormlake.llm import burrows_wheeler, queries
+from stormlake.llm import burrows_wheeler, queries, substring_dedup
 from stormlake.llm.minimizers import cut_pieces
 from stormlake.llm.substring_dedup import remove_repeats
 from tests.llm import brute_force
@@ -93,6 +93,12 @@ def test_a_repeated_row_is_a_repeat_but_a_repeated_id_is_not(spark):
     assert sorted(row.clean_text for row in result.collect()) == sorted(["", "", *texts[2:]])
 
 
+def test_no_byte_goes_unless_the_merge_finds_it_repeated(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_merge_shards", lambda *batch: iter(()))
+    texts = [prose(1, 200)] * 5 + [f"{prose(2, 50)} {prose(1, 200)}", "z" * 900]
+    assert removed(documents(spark, texts)) == [([], text.encode()) for text in texts]
+
+
 def test_the_query_matches_brute_force(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     texts = [text for _, text in sorted(read_column(folder, "documents", "doc_id", "text").items())]
