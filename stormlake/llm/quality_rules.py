@@ -11,33 +11,30 @@ from stormlake.llm.columns import WORD, annotate_sql, bind
 
 SYMBOL = r"r'[#*$%&|<>]'"
 
-# Lower-case wording of legal notices, cookie banners and placeholders.
+# Lower-case wording of legal notices, cookie banners and placeholders: English, French, German, Spanish.
 BOILERPLATE_PHRASES = (
-    "all rights reserved",
-    "licensed under",
-    "released under",
-    "privacy policy",
-    "cookie policy",
-    "uses cookies",
-    "terms of use",
-    "terms of service",
-    "enable javascript",
-    "lorem ipsum",
+    *("all rights reserved", "licensed under", "released under", "privacy policy", "cookie policy"),
+    *("use cookies", "uses cookies", "terms of use", "terms of service", "enable javascript", "lorem ipsum"),
+    *("tous droits réservés", "sous licence", "politique de confidentialité", "mentions légales"),
+    *("utilise des cookies", "utilisons des cookies", "conditions d'utilisation", "activer javascript"),
+    *("alle rechte vorbehalten", "lizenziert unter", "datenschutzerklärung", "nutzungsbedingungen"),
+    *("verwendet cookies", "verwenden cookies", "aktivieren sie javascript"),
+    *("todos los derechos reservados", "bajo licencia", "política de privacidad", "aviso legal"),
+    *("utiliza cookies", "utilizamos cookies", "usamos cookies", "términos de uso", "condiciones de uso"),
 )
 
-# Lower-case wording with which links and buttons begin.
+# Lower-case wording with which links and buttons begin, in the same languages.
 NAVIGATION_PHRASES = (
-    "skip to content",
-    "back to top",
-    "click here",
-    "read more",
-    "next page",
-    "previous page",
-    "sign in",
-    "log in",
-    "share this",
+    *("skip to content", "back to top", "click here", "read more", "next page", "previous page"),
+    *("sign in", "log in", "share this"),
+    *("aller au contenu", "cliquez ici", "lire la suite", "page suivante", "page précédente", "se connecter"),
+    *("zum inhalt", "hier klicken", "weiterlesen", "nächste seite", "vorherige seite", "anmelden"),
+    *("saltar al contenido", "haz clic aquí", "leer más", "página siguiente", "iniciar sesión"),
 )
 
+_DATED_COPYRIGHT = r"r'(?i)(?:©|\(c\)|copyright)\D{0,30}(?:19|20)\d\d(?!\d)'"
+_LINK = r"r'(?:https?://|www\.)\S++'"
+_DIGITS, _CAPITALS = "'[0-9]++'", r"r'\p{Lu}++'"
 _SENTENCE_END = r"""r'[.!?…。！？؟।]["\x27”’»)\]]*+(?:\s|$)'"""
 _FINAL_MARK = r"""r'[.!?…。！？؟।:]["\x27”’»)\]]*+\s*+$'"""
 _PUNCTUATION_NOISE = r"r'[#*$%&<>!?]{2,}+'"
@@ -52,6 +49,10 @@ class LineRules:
     min_chars_per_separator: int = 40
     max_notice_chars: int = 200
     max_link_chars: int = 40
+    max_link_share: float = 0.5
+    min_shaped_chars: int = 12
+    max_digit_share: float = 0.5
+    max_capital_share: float = 0.5
     max_lost_share: float = 0.5
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     navigation_phrases: tuple[str, ...] = NAVIGATION_PHRASES
@@ -62,12 +63,14 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     A line counts for the first rule that it breaks; lines without a word always stay.
 
-    - ``boilerplate``: a short line with the wording of a legal notice or banner.
-    - ``navigation``: a menu of separated items, or a very short line that starts like a link.
+    - ``boilerplate``: a short line with a dated copyright mark, or the wording of a legal notice or banner.
+    - ``navigation``: a menu of separated items, mostly addresses, or very short and worded like a link.
     - ``punctuation``: many runs of symbols, or no closing mark and no complete sentence within.
+    - ``shape``: mostly digits or mostly capitals, unless the line is too short to tell.
 
     Adds ``clean_text``, ``n_<rule>_lines``, ``lost_share`` of the characters within lines, and
-    ``passed``. A null text counts as empty, and a text that has no word left does not pass.
+    ``passed``. A null text counts as empty, and a text that has no word left does not pass. Every
+    line of a very long text is judged, in time linear in its length.
     """
     lines = r"split(coalesce(text, ''), '\n')"
     values = {
@@ -77,7 +80,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     }
     counts = {
         f"n_{rule}_lines": f"bigint(size(filter(judged, row -> row.broken = '{rule}')))"
-        for rule in ("boilerplate", "navigation", "punctuation")
+        for rule in ("boilerplate", "navigation", "punctuation", "shape")
     }
     passed = f"lost <= {rules.max_lost_share}D AND cleaned RLIKE {WORD}"
     return annotate_sql(docs, values, clean_text="cleaned", **counts, lost_share="lost", passed=passed)
@@ -124,16 +127,25 @@ def _broken_rule(rules: LineRules) -> str:
     link = _any_phrase("startswith", rules.navigation_phrases)
     rule = f"""CASE
         WHEN NOT line RLIKE {WORD} THEN NULL
-        WHEN chars <= {rules.max_notice_chars} AND {notice} THEN 'boilerplate'
+        WHEN chars <= {rules.max_notice_chars} AND (line RLIKE {_DATED_COPYRIGHT} OR {notice})
+          THEN 'boilerplate'
         WHEN chars <= {rules.max_link_chars} AND {link}
           OR regexp_count(line, {_MENU_SEPARATOR}) > 1 + chars div {rules.min_chars_per_separator}
+          OR (contains(line, '://') OR contains(line, 'www.')) AND {_share(_LINK)} > {rules.max_link_share}D
           THEN 'navigation'
         WHEN regexp_count(line, {_PUNCTUATION_NOISE}) > 1 + chars div {rules.min_chars_per_noise}
           OR NOT (line RLIKE {_SENTENCE_END} OR line RLIKE {_FINAL_MARK}) THEN 'punctuation'
+        WHEN chars < {rules.min_shaped_chars} THEN NULL
+        WHEN {_share(_DIGITS)} > {rules.max_digit_share}D OR {_share(_CAPITALS)} > {rules.max_capital_share}D
+          THEN 'shape'
     END"""
     return bind(rule, chars="length(line)")
 
 
+def _share(pattern: str) -> str:
+    return f"length(array_join(regexp_extract_all(line, {pattern}, 0), '')) / chars"
+
+
 def _any_phrase(test: str, phrases: tuple[str, ...]) -> str:
     quoted = ("'" + phrase.replace("\\", "\\\\").replace("'", "\\'") + "'" for phrase in phrases)
     tests = " OR ".join(["false", *(f"{test}(plain, {phrase})" for phrase in quoted)])

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -21,6 +22,38 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def broken_rule(line: str, rules) -> str | None:
+    """The first of the line rules that a line breaks."""
+    plain, size = line.strip(" ").lower(), len(line)
+
+    def share(pattern: str) -> float:
+        return len("".join(re.findall(pattern, line))) / size
+
+    if not WORD.search(line):
+        return None
+    dated_mark = re.search(r"(©|\(c\)|copyright)\D{0,30}(19|20)\d\d(?!\d)", plain)
+    if size <= rules.max_notice_chars and (dated_mark or any(p in plain for p in rules.boilerplate_phrases)):
+        return "boilerplate"
+    separators = re.findall(r"(?a)(?<=\s)[|»›>·•](?=\s|$)", line)
+    is_menu = len(separators) > 1 + size // rules.min_chars_per_separator
+    is_link = size <= rules.max_link_chars and plain.startswith(rules.navigation_phrases)
+    if is_menu or is_link or share(r"(?a)(?:https?://|www\.)\S+") > rules.max_link_share:
+        return "navigation"
+    is_noisy = len(re.findall("[#*$%&<>!?]{2,}", line)) > 1 + size // rules.min_chars_per_noise
+    if is_noisy or not re.search(r"""(?a)[.!?…。！？؟।]["'”’»)\]]*(\s|$)|:["'”’»)\]]*\s*$""", line):
+        return "punctuation"
+    capitals = sum(unicodedata.category(char) == "Lu" for char in line) / size
+    is_odd = share("[0-9]") > rules.max_digit_share or capitals > rules.max_capital_share
+    return "shape" if is_odd and size >= rules.min_shaped_chars else None
+
+
+def passes_line_rules(text: str, rules) -> bool:
+    """Whether a word stays, and no more is lost with the broken lines than the rules allow."""
+    kept = "".join(line for line in text.split("\n") if not broken_rule(line, rules))
+    total = len(text.replace("\n", ""))
+    return bool(WORD.search(kept)) and total - len(kept) <= rules.max_lost_share * total
+
+
 def pages_of_copies(pages: list[tuple]) -> dict[tuple, tuple]:
     """For each ``host, text``, what it has in common with its copies and with no other page."""
     lines = {page: bare_lines(page[1]) for page in pages}
@@ -86,6 +119,17 @@ def pattern_secrets(text: str | None) -> list[tuple[int, str, int]]:
     return [(start, kind, end) for start, _, kind, end in sorted(found)]
 
 
+def random_tokens(text: str, alphabet: str, log_ratios: list[float], threshold: float) -> list[tuple]:
+    """The spans of the long tokens whose mean log-likelihood ratio is above a threshold."""
+    spans = []
+    for token in re.finditer(f"[{re.escape(alphabet)}]{{16,}}", text):
+        states = [0, *(alphabet.index(char) + 1 for char in token[0])]
+        steps = [log_ratios[before * (len(alphabet) + 1) + now] for before, now in zip(states, states[1:])]
+        if sum(steps) / len(steps) > threshold:
+            spans.append(token.span())
+    return spans
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The least edit distance of a pattern to a stretch of the text, by the full table."""
     row = [0] * (len(text) + 1)

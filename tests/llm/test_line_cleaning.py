@@ -24,6 +24,18 @@ LINES = {
     f"Read more of it, she said. {prose(0, 9)}": None,
     "Copyright 2020. All Rights Reserved.": "boilerplate",
     f"{prose(1, 60)} It was licensed under protest.": None,
+    "© 2024 Acme Inc.": "boilerplate",
+    "We use cookies.": "boilerplate",
+    "Alle Rechte vorbehalten.": "boilerplate",
+    "TOUS DROITS RÉSERVÉS.": "boilerplate",
+    "Consulta nuestra política de privacidad.": "boilerplate",
+    "Copyright lasts 70 years.": None,
+    "Nächste Seite.": "navigation",
+    "See https://site.example/a/long/address.": "navigation",
+    f"{prose(2, 12)} See www.site.example.": None,
+    "12.08.2023 14:05 1234 5678.": "shape",
+    "THE BEST OFFER OF ÉVERY YEAR.": "shape",
+    "OK.": None,
 }
 
 
@@ -38,7 +50,8 @@ def test_statistics_match_brute_force(spark):
 
 
 def test_each_line_counts_for_the_first_rule_that_it_breaks(spark):
-    rules = ("boilerplate", "navigation", "punctuation")
+    rules = ("boilerplate", "navigation", "punctuation", "shape")
+    assert {line: brute_force.broken_rule(line, LineRules()) for line in LINES} == LINES
     found = in_order(
         clean_lines(documents(spark, list(LINES))), "clean_text", *(f"n_{rule}_lines" for rule in rules)
     )
@@ -68,6 +81,8 @@ def test_the_verdicts_follow_the_statistics_and_agree_with_the_labels(spark, sam
     for row in queries.quality_verdicts(spark, sample_dir).collect():
         assert tuple(row[name] for name in STATISTICS) == brute_force.text_statistics(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
+        passes = brute_force.passes_line_rules(texts[row.doc_id], LineRules())
+        assert row.kept == (passes and not row.base_failed)
         if row.base_failed or row.doc_id in labels:
             assert row.kept == (not row.base_failed and labels[row.doc_id] == 1)
 
