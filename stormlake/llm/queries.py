@@ -10,6 +10,7 @@ from stormlake.llm.columns import TEXT_BYTES
 from stormlake.llm.language_id import identify_languages, train_language_model
 from stormlake.llm.near_dedup import MinHash, near_duplicate_classes
 from stormlake.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from stormlake.llm.secret_samples import labelled_samples
 from stormlake.llm.substring_dedup import remove_repeats
 from stormlake.llm.token_counts import count_tokens
 from stormlake.llm.vocabulary import Vocabulary
@@ -97,7 +98,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end``; the digest covers the fixed patterns."""
     docs = read_table(spark, data_dir, "documents")
-    model = secret_scan.train_secret_model(secret_scan.labelled_samples(docs))
+    model = secret_scan.train_secret_model(labelled_samples(docs))
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, hit -> concat_ws(':', hit.kind, hit.start, hit.end)), ',')"

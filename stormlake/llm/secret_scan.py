@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 
 from stormlake.functions import named
 from stormlake.llm.columns import annotate_sql, bind
-from stormlake.llm.sampling import thin
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 MODEL_KIND = "random"
+MIN_TOKEN_LENGTH = 16
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
-_TWO_WORDS = r"r'(?<![\p{L}\p{N}])[A-Za-z]++ [A-Za-z]++(?![\p{L}\p{N}])'"
 _STATES = len(ALPHABET) + 1
 
 
@@ -47,9 +46,13 @@ PATTERNS = (
 
 @dataclass(frozen=True)
 class SecretModel:
-    """For each state and next character, the log of its probability if random over that if ordinary."""
+    """For each state and next character, the log of its probability if random over that if ordinary.
+
+    A token counts as random if its score is above the ``threshold``.
+    """
 
     log_ratios: list[float]
+    threshold: float = 0.0
 
     def score(self, token: str) -> str:
         """SQL for the log-likelihood ratio of a token, in nats per character."""
@@ -58,14 +61,18 @@ class SecretModel:
         return f"{total} / length({token})"
 
 
-def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
+def train_secret_model(samples: DataFrame, smoothing: float = 0.5, false_alarms: float = 1e-3) -> SecretModel:
     """Count both first-order chains in ``sample, is_random`` rows; null in either leaves a row out.
 
     Characters outside ``ALPHABET`` restart a chain. At most two counts per pair of characters are
     collected. Unless both labels occur, the model scores every token 0 and so reports none.
+
+    A fifth of the ordinary samples that are long enough to be scanned is held out. The threshold is the
+    score that only the share ``false_alarms`` of those exceeds, and never less than 0.
     """
+    held_out = f"NOT is_random AND length(sample) >= {MIN_TOKEN_LENGTH} AND pmod(hash(sample), 5) = 0"
     rows = (
-        samples.where("is_random IS NOT NULL AND sample != ''")
+        samples.where(f"is_random IS NOT NULL AND sample != '' AND NOT ({held_out})")
         .selectExpr("is_random", f"explode({_transitions('sample')}) AS step")
         .groupBy("is_random", "step")
         .agg(*named(n="count(*)"))
@@ -77,42 +84,25 @@ def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretMode
     for is_random, step, n in rows:
         counts[is_random][step] += n
     random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
-    return SecretModel([round(first - second, 4) for first, second in zip(random, ordinary)])
-
-
-def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
-    """Training rows ``sample, is_random`` for a corpus that nobody has labelled.
-
-    They come from about ``max_documents`` documents. Ordinary samples are their words, also joined
-    as in snake and camel case, and numbered. Random samples are digests of their words in the
-    usual notations of keys.
-    """
-    sample = thin(docs.select("doc_id", "text"), max_documents)
-    words = sample.selectExpr(f"explode(regexp_extract_all(text, {_TWO_WORDS}, 0)) AS pair")
-    ordinary = """element_at(array(
-        replace(pair, ' '), replace(pair, ' ', '_'), replace(pair, ' ', '-'), replace(pair, ' ', '/'),
-        replace(initcap(pair), ' '), upper(replace(pair, ' ', '_')), upper(replace(pair, ' ')),
-        replace(pair, ' ', string(pmod(hash(pair), 100)))), pmod(hash(pair, 1), 8) + 1)"""
-    digest = "base64(unhex(md5(pair)))"
-    random = f"""rtrim('=', element_at(array(
-        md5(pair), {digest}, translate({digest}, '+/', '-_'), upper(translate({digest}, '+/', '27'))),
-        pmod(hash(pair, 2), 4) + 1))"""
-    return words.selectExpr(f"stack(2, {ordinary}, false, {random}, true) AS (sample, is_random)")
+    model = SecretModel([round(first - second, 4) for first, second in zip(random, ordinary)])
+    scores = samples.where(held_out).distinct().selectExpr(f"round({model.score('sample')}, 2) AS score")
+    (threshold,) = scores.selectExpr(f"greatest(percentile(score, {1 - false_alarms}D), 0D)").first()
+    return SecretModel(model.log_ratios, threshold)
 
 
 def scan_secrets(
     docs: DataFrame,
     model: SecretModel,
     patterns: tuple[Pattern, ...] = PATTERNS,
-    min_token_length: int = 16,
-    min_log_ratio: float = 0.6,
+    min_token_length: int = MIN_TOKEN_LENGTH,
 ) -> DataFrame:
     """Add ``secrets``, a list of ``start, kind, end, score`` in code points, the end exclusive.
 
     Each pattern gives its leftmost matches that do not overlap each other. The kind ``random``
     marks each whole token of ``ALPHABET`` with at least ``min_token_length`` characters whose score
-    reaches ``min_log_ratio``. Kinds may overlap. The list is ordered by start, then as the patterns
-    are, with ``random`` last; it is empty for a null text. There is no shuffle.
+    is above the model's threshold. Kinds may overlap. The list is ordered by start, then as the patterns
+    are, with ``random`` last; it is empty for a null text. A very long text or token is scanned whole.
+    There is no shuffle.
     """
     tokens = Pattern(MODEL_KIND, f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_token_length},}}")
     found = ", ".join(_matches(pattern, order) for order, pattern in enumerate((*patterns, tokens)))
@@ -121,7 +111,7 @@ def scan_secrets(
         "whole": "coalesce(text, '')",
         "scored": f"transform(sort_array(concat({found})), hit -> named_struct({fields}))",
     }
-    secrets = f"filter(scored, hit -> hit.kind != '{MODEL_KIND}' OR hit.score >= {min_log_ratio}D)"
+    secrets = f"filter(scored, hit -> hit.kind != '{MODEL_KIND}' OR hit.score > {model.threshold}D)"
     return annotate_sql(docs, values, secrets=secrets)
 
 

@@ -8,6 +8,7 @@ from stormlake.llm import decontamination, line_dedup, near_dedup, quality_rules
 from stormlake.llm.language_id import identify_languages, train_language_model
 from stormlake.llm.quality_classifier import score_quality, train_quality_model
 from stormlake.llm.queries import SCHEMAS, default_vocabulary
+from stormlake.llm.secret_samples import labelled_samples
 from stormlake.llm.substring_dedup import remove_repeats
 from stormlake.llm.token_counts import count_tokens
 from tests.llm.corpus import CLASHING, odd_documents, plan_of, prose, with_clashing_columns
@@ -28,7 +29,7 @@ def quality(docs):
 
 
 def secrets(docs):
-    return secret_scan.scan_secrets(docs, secret_scan.train_secret_model(secret_scan.labelled_samples(docs)))
+    return secret_scan.scan_secrets(docs, secret_scan.train_secret_model(labelled_samples(docs)))
 
 
 # Operators that return each row with all its columns, and the clashing names that they replace.

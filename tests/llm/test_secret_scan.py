@@ -4,11 +4,15 @@ import base64
 import hashlib
 import math
 import random
+import re
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from stormlake.llm import queries
-from stormlake.llm.secret_scan import ALPHABET, labelled_samples, scan_secrets, train_secret_model
+from stormlake.llm.secret_samples import labelled_samples
+from stormlake.llm.secret_scan import ALPHABET, scan_secrets, train_secret_model
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, read_column
 
@@ -19,6 +23,9 @@ IDENTIFIERS = [
     "internationalization",
     "source/main/resources",
     "TEST_DATA_DIRECTORY",
+    "CapturedException",
+    "0000-1111-2222-3333",
+    "reports/2023-08-28",
 ]
 
 
@@ -29,6 +36,11 @@ def silent_model(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def model(spark, sample_dir):
+    return train_secret_model(labelled_samples(queries.read_table(spark, sample_dir, "documents")))
+
+
 def test_patterns_are_placed_in_code_points_and_in_order(spark, silent_model):
     parts = [
         "token",
@@ -68,8 +80,7 @@ def test_the_score_is_the_mean_log_likelihood_ratio(spark):
     assert score == pytest.approx(math.log(first * second) / 2, abs=1e-4)
 
 
-def test_unseen_keys_are_found_and_identifiers_are_not(spark, sample_dir):
-    model = train_secret_model(labelled_samples(queries.read_table(spark, sample_dir, "documents")))
+def test_unseen_keys_are_found_and_identifiers_are_not(spark, model):
     draw = random.Random(1)
     keys = [
         encode(draw.randbytes(30)).decode()
@@ -83,7 +94,14 @@ def test_unseen_keys_are_found_and_identifiers_are_not(spark, sample_dir):
     assert sum(own == [(2, "random", 2 + len(key))] for own, key in zip(places, keys)) >= 0.97 * len(keys)
 
 
-def test_the_query_matches_brute_force_and_takes_no_word_for_a_key(spark, sample_dir):
+def test_real_names_that_the_model_never_saw_raise_few_alarms(spark, model):
+    code = (file.read_text() for file in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = sorted({name for text in code for name in re.findall(r"(?:def|class) (\w{16,})", text)})
+    found = in_order(scan_secrets(documents(spark, names), model), "secrets")
+    assert len(names) > 1_000 and sum(map(bool, found)) < 0.01 * len(names)
+
+
+def test_the_query_matches_brute_force_and_takes_no_word_for_a_key(spark, sample_dir, model):
     texts = read_column(sample_dir, "documents", "doc_id", "text")
     for row in queries.document_secrets(spark, sample_dir).collect():
         expected = brute_force.pattern_secrets(texts[row.doc_id])
@@ -95,5 +113,7 @@ def test_the_query_matches_brute_force_and_takes_no_word_for_a_key(spark, sample
         )
         added = [span.split(":") for span in row.spans.split(",") if span and span not in listed]
         assert len(added) == row.n_random and all(span in row.spans for span in listed)
+        by_model = brute_force.random_tokens(texts[row.doc_id], ALPHABET, model.log_ratios, model.threshold)
+        assert [(int(start), int(end)) for _, start, end in added] == by_model
         tokens = [texts[row.doc_id][int(start) : int(end)] for _, start, end in added]
-        assert not any(token.isalpha() and token.islower() for token in tokens)
+        assert not any(re.fullmatch("[a-z]+|[0-9-]+", token) for token in tokens)
