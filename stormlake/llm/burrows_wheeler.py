@@ -15,9 +15,10 @@ from stormlake.llm.columns import offsets_of, run_starts
 
 END = 0
 
-# A pass refines by as many symbols as fit one 64-bit word.
 _SYMBOL_BITS = 9
-_STRIDE = 63 // _SYMBOL_BITS
+_SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
+# The first pass goes by as many symbols as fit one 64-bit word.
+_HEAD = 63 // _SYMBOL_BITS
 
 
 class Transform(NamedTuple):
@@ -37,66 +38,59 @@ def to_symbols(strings: list[bytes]) -> np.ndarray:
 
 def transform(symbols: np.ndarray, depth: int) -> Transform:
     """The transform of one shard by prefix doubling, with common prefixes counted up to ``depth``."""
-    size = len(symbols)
-    positions, ranks, tied = np.arange(size), np.empty(size, np.int64), np.arange(size)
-    keys, length, levels = np.where(symbols == END, positions, symbols + np.int64(size)), 1, []
+    size, heads = len(symbols), _heads(symbols)
+    positions, ranks, tied = np.argsort(heads, kind="stable"), np.empty(size, np.int64), np.arange(size)
+    begins, moved, length, levels = _first_blocks(heads.take(positions)), positions, _HEAD, []
     while len(tied):
-        order = _stable_order(keys)
-        positions[tied] = moved = positions[tied[order]]
-        begins = _changes(keys[order])
         ranks[moved] = np.maximum.accumulate(tied * begins)
         if length <= depth:
             levels.append((length, ranks.astype(np.int32)))
         tied = tied[~(begins & np.append(begins[1:], True))]
-        keys = ranks[positions[tied]] * size + ranks[positions[tied] + length]
-        length *= 2
-    common = np.zeros(size, np.int64)
-    for length, level in reversed(levels):
-        common[1:] += length * (level[positions[1:] + common[1:]] == level[positions[:-1] + common[1:]])
+        moved = positions.take(tied)
+        keys = ranks.take(moved) * size + ranks.take(moved + length)
+        order = np.argsort(keys, kind="stable")
+        positions[tied] = moved = moved.take(order)
+        begins, length = _changes(keys.take(order)), 2 * length
+    common = np.append(0, _common_prefixes(positions[:-1], positions[1:], levels, heads))
     return Transform(positions, symbols[positions - 1], np.minimum(common, depth))
 
 
 def merge(shards: list[Transform], depth: int) -> Transform:
     """The transform of all shards as one text, sorted by ``depth`` symbols at least.
 
-    The *interleave* gives each row a slot, and always keeps each shard's own order. If it is right
-    for prefixes of n symbols, then grouping it stably by the s symbols before each row makes it right
-    for n + s. The pass that first parts two neighbours tells the length of their common prefix.
+    The *interleave* gives each row a slot, and always keeps each shard's own order. Its *blocks* hold the
+    rows that agree in n symbols, and one with rows of a single shard is settled. A pass regroups each other
+    block by the blocks of the rows n symbols further on, which doubles n. The passes in which two neighbours
+    share a block tell the length of their common prefix.
     """
     offsets = offsets_of([len(shard.positions) for shard in shards])
     shard_of = np.repeat(np.arange(len(shards), dtype=np.int16), np.diff(offsets))
-    earlier, heads = map(np.concatenate, zip(*map(_stride_back, shards, offsets)))
-
-    rows = np.argsort(heads, kind="stable")
-    begins = _changes(heads[rows]) | (_symbol(heads[rows], _STRIDE - 1) == END)
-    slot_of, head_of = np.empty((2, len(rows)), np.int64)
-    slot_of[rows], head_of[rows] = np.arange(len(rows)), np.cumsum(begins)
-    common = np.where(begins, 0, depth)
-    for known in range(_STRIDE, depth, _STRIDE):
-        rows = earlier.take(rows)
-        inside = np.flatnonzero(rows >= 0)
-        if not len(inside):
-            break
-        order = inside.take(_stable_order(head_of.take(rows.take(inside))))
-        rows = rows.take(order)
-        begins = _changes(np.cumsum(begins).take(order)) | _changes(head_of.take(rows))
-        slot_of[rows] = slots = np.sort(slot_of.take(rows))
-        shared = common.take(slots)
-        common[slots[begins & (shared == depth)]] = known
-        unsettled = _in_mixed_block(shard_of.take(rows), shared < known)
-        rows, begins = rows[unsettled], begins[unsettled]
-
-    interleave = np.empty_like(slot_of)
-    interleave[slot_of] = np.arange(len(slot_of))
     own = Transform(*map(np.concatenate, zip(*shards)))
-    positions = own.positions + offsets[shard_of]
-    head_at = np.empty_like(heads)
-    head_at[positions] = heads
-    positions, merged_common = positions[interleave], own.common[interleave]
-    seams = np.flatnonzero(_changes(shard_of[interleave]))[1:]
-    above, below = (head_at.take(positions[seams - n] + common[seams], mode="clip") for n in (1, 0))
-    merged_common[seams] = np.minimum(common[seams] + _equal_symbols(above, below), depth)
-    return Transform(positions, own.preceding[interleave], merged_common)
+    # From here on a row goes by its position, so that the row n symbols further on is n higher.
+    positions, size = own.positions + offsets[shard_of], len(shard_of)
+    row_at, symbols = np.empty(size, np.int64), np.empty(size, np.int64)
+    row_at[positions], symbols[positions - 1] = np.arange(size), own.preceding
+
+    heads = _heads(symbols)
+    interleave = positions.take(np.argsort(heads.take(positions), kind="stable"))
+    begins = _first_blocks(heads.take(interleave))
+    blocks, slots, rows, known, passes = np.empty(size, np.int64), np.arange(size), interleave, _HEAD, []
+    while len(slots):
+        blocks[rows] = np.maximum.accumulate(slots * begins)
+        passes.append((known, blocks.astype(np.int32)))
+        if known >= depth:
+            break
+        slots = slots[_in_mixed_block(shard_of.take(rows), begins)]
+        rows = interleave.take(slots)
+        keys = blocks.take(rows) * size + blocks.take(rows + known)
+        order = np.argsort(keys, kind="stable")
+        interleave[slots] = rows = rows.take(order)
+        begins, known = _changes(keys.take(order)), 2 * known
+
+    common = own.common.take(row_at.take(interleave))
+    seams = np.flatnonzero(_changes(shard_of.take(interleave)))[1:]
+    common[seams] = _common_prefixes(interleave.take(seams - 1), interleave.take(seams), passes, heads)
+    return Transform(interleave, own.preceding.take(row_at.take(interleave)), np.minimum(common, depth))
 
 
 def repeated_ranges(merged: Transform, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,42 +105,33 @@ def repeated_ranges(merged: Transform, depth: int) -> tuple[np.ndarray, np.ndarr
     return starts[repeated[starts]], starts[1:][repeated[starts[:-1]]]
 
 
-def _stride_back(shard: Transform, offset: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row: the row that starts a stride earlier in its string or else -1, and its own first symbols.
-
-    Both follow from the transform alone, whose stable sort leads from each row to the next suffix.
-    """
-    following = np.argsort(shard.preceding, kind="stable")
-    first = shard.preceding[following].astype(np.int64)
-    rows, heads, inside = np.arange(len(first)), np.zeros_like(first), np.ones(len(first), bool)
-    for _ in range(_STRIDE):
-        symbols = first.take(rows)
-        inside &= symbols != END
-        heads, rows = heads << _SYMBOL_BITS | symbols * inside, following.take(rows)
-    earlier = np.full_like(first, -1)
-    earlier[rows[inside]] = np.flatnonzero(inside) + offset
-    return earlier, heads
-
-
-def _symbol(heads: np.ndarray, n: int) -> np.ndarray:
-    return heads >> _SYMBOL_BITS * (_STRIDE - 1 - n) & (1 << _SYMBOL_BITS) - 1
-
-
-def _equal_symbols(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How many leading symbols of two heads match."""
-    count, equal = np.zeros(len(first), np.int64), np.ones(len(first), bool)
-    for n in range(_STRIDE):
-        equal &= (_symbol(first ^ second, n) == 0) & (_symbol(first, n) != END)
-        count += equal
-    return count
-
-
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """Sorting keys that carry their own index is several times faster than sorting indexes by keys."""
-    bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+def _heads(symbols: np.ndarray) -> np.ndarray:
+    """The first symbols from each position on as one number, with nothing after an ``END``."""
+    padded = np.append(symbols, [END] * _HEAD)
+    heads, inside = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
+    for step in range(_HEAD):
+        following = padded[step : step + len(symbols)]
+        inside &= following != END
+        heads = heads << _SYMBOL_BITS | following * inside
+    return heads
+
+
+def _first_blocks(heads: np.ndarray) -> np.ndarray:
+    """Where a block begins among sorted heads. One that holds an ``END`` equals no other."""
+    return _changes(heads) | (heads & _SYMBOL_MASK == END)
+
+
+def _common_prefixes(above: np.ndarray, below: np.ndarray, passes: list, heads: np.ndarray) -> np.ndarray:
+    """What pairs of suffixes share, from each pass's length and blocks, and then from their heads."""
+    common = np.zeros(len(above), np.int64)
+    for length, blocks in reversed(passes):
+        common += length * (blocks.take(above + common) == blocks.take(below + common))
+    head, equal = heads.take(above + common), np.ones(len(above), bool)
+    difference = head ^ heads.take(below + common)
+    for shift in range(_SYMBOL_BITS * (_HEAD - 1), -1, -_SYMBOL_BITS):
+        equal &= (difference < 1 << shift) & (head & _SYMBOL_MASK << shift != END)
+        common += equal
+    return common
 
 
 def _in_mixed_block(shards: np.ndarray, begins: np.ndarray) -> np.ndarray:
