@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.operators.scene_names import SCENE_SUFFIX, scene_files, with_filename
+from stormlake.sources.file_rows import with_checksums
 from stormlake.sources.in_place import join_in_place
+from stormlake.sources.network import HOST
 from stormlake.sources.storage import materialize
 from stormlake.sources.transfer import HTTP_ERROR, NO_CONNECTION, OK, TIMEOUT
 
@@ -30,9 +32,8 @@ def request_outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
 
 def host_outcomes(fetched: DataFrame) -> DataFrame:
     """Per host: how its URLs ended, their mean attempts and bytes. A URL without a host has ``''``."""
-    host = "lower(regexp_extract(url, '^[A-Za-z]+://([^/?#@]*@)?([^/?#]*)', 2))"
     outcomes = (OK, HTTP_ERROR, TIMEOUT, NO_CONNECTION)
-    return fetched.groupBy(*named(host=host)).agg(
+    return fetched.groupBy(*named(host=HOST)).agg(
         *named(
             url_count="count(*)",
             **{f"{outcome}_count": f"count_if(outcome = '{outcome}')" for outcome in outcomes},
@@ -129,7 +130,7 @@ def duplicate_files(scenes: DataFrame) -> DataFrame:
 
     Content is read once, for its checksum, and is never shuffled.
     """
-    checksums = scenes.selectExpr("filename", "modified_at", "length", "sha2(content, 256) AS sha256")
+    checksums = with_checksums(scenes).select("filename", "modified_at", "length", "sha256")
     checksums = materialize(checksums, "checksums")
     originals = checksums.groupBy("sha256").agg(
         *named(original="min_by(filename, struct(modified_at, filename))", copies="count(*)")

@@ -14,9 +14,11 @@ from stormlake.operators.track_summaries import records_and_peak
 from stormlake.operators.track_text import clean_tracks, filenames
 from stormlake.settings import Settings
 from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket
+from stormlake.sources.file_rows import byte_columns
 from stormlake.sources.inputs import SCHEMAS
 from stormlake.sources.lake import TRACK_VIEW, Lake, TrackTable
 from stormlake.sources.network import LiveNetwork, Network, RecordedNetwork, fetch
+from stormlake.sources.parts import PartedBucket, PartStore
 from stormlake.sources.rasters import NETCDF, SceneFormat
 from stormlake.sources.raw_zone import BY_BASE_NAME, BY_WHOLE_KEY, RawZone
 from stormlake.sources.storage import Expiry, full_uri, materialize
@@ -105,8 +107,8 @@ def mirror_bucket(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
     listing = materialize(zone.with_landed(acquisition.with_contested(bucket.listing(prefix))), "listing")
     due, holders = listing.where("NOT is_landed"), listing.where("is_landed AND contested")
     contested = materialize(bucket.transfer(due.where("contested")), "contested")
-    uncontested = bucket.transfer(due.where("NOT contested"))
-    objects = uncontested.unionByName(acquisition.settle_contests(contested, holders))
+    settled = acquisition.settle_contests(contested, holders)
+    objects = bucket.transfer(due.where("NOT contested")).unionByName(settled, allowMissingColumns=True)
     transfers = _land(objects, listing, zone, BY_BASE_NAME)
     return acquisition.contest_outcomes(transfers, zone.checksums(transfers))
 
@@ -224,11 +226,12 @@ def compact_tracks(
 def expire(zone: RawZone, lake: Lake, keep_versions: int, min_age: timedelta = timedelta()) -> Expiry:
     """Give up the old versions of both lake tables, and the downloads that newer ones have replaced.
 
-    Each table keeps its newest ``keep_versions``, and those replaced less than ``min_age`` ago.
+    Each table keeps its newest ``keep_versions``, and those replaced less than ``min_age`` ago. The parts
+    of an object go once it has landed, or after a week without that.
     """
     tables = [table.expire(keep_versions, min_age) for table in (lake.tracks, lake.imagery)]
-    parts = [*tables, zone.tracks.expire(), zone.scenes.expire()]
-    return Expiry(*([folder for some in kind for folder in some] for kind in zip(*parts)))
+    expiries = [*tables, zone.tracks.expire(), zone.scenes.expire(), PartStore(zone.scenes).expire()]
+    return Expiry(*([folder for some in kind for folder in some] for kind in zip(*expiries)))
 
 
 def sync_imagery(
@@ -245,7 +248,7 @@ def sync_imagery(
     if due.isEmpty():
         return
     with zone.landing_scenes(bucket.transfer(due)) as transferred:
-        arrived = transferred.where("error IS NULL").select("filename", "content")
+        arrived = transferred.where("error IS NULL").select("filename", *byte_columns(transferred))
         features = scene_features(arrived, scene_format).selectExpr("*", "'bucket' AS origin")
         table.merge(arrived.select("filename"), features)
 
@@ -267,11 +270,13 @@ def _acquire_tracks(zone: RawZone, settings: Settings) -> None:
 
 def _acquire_scenes(zone: RawZone, settings: Settings) -> None:
     if (bucket := _bucket(zone.spark, settings)) is not None:
+        parted = PartedBucket(bucket, zone.scenes, settings.part_bytes)
         try:
-            transfers = download_scenes(bucket, zone, settings.prefix, settings.max_files)
+            transfers = download_scenes(parted, zone, settings.prefix, settings.max_files)
         except ListingError as failure:
             logger.warning("the bucket cannot be listed (%s); using the scenes at hand", failure)
             return
+        PartStore(zone.scenes).expire()
         failed, example = transfers.selectExpr("count(error)", "min(concat(object_key, ': ', error))").first()
         if failed:
             logger.warning("%d scenes could not be copied, such as %s", failed, example)
@@ -292,7 +297,7 @@ def _network(spark: SparkSession, settings: Settings) -> Network:
     return RecordedNetwork(responses)
 
 
-def _bucket(spark: SparkSession, settings: Settings) -> Bucket | None:
+def _bucket(spark: SparkSession, settings: Settings) -> TableBucket | RemoteBucket | None:
     if settings.bucket_table:
         return TableBucket(spark.read.schema(SCHEMAS["bucket_objects"]).parquet(settings.bucket_table))
     return RemoteBucket(spark, settings.bucket, retry=settings.retry) if settings.bucket else None

@@ -4,6 +4,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from stormlake.sources.parts import PART_BYTES
 from stormlake.sources.rasters import SceneFormat
 from stormlake.sources.transfer import RetryPolicy
 
@@ -23,6 +24,7 @@ class Settings:
         bucket_table: A Parquet table of objects that stands in for that bucket.
         prefix: The literal key prefix of the scenes to copy.
         max_files: How many of those objects to copy, in key order.
+        part_bytes: A larger object is copied in parts of this size, which a later run does not fetch again.
         retry: Attempts, longest silence and pause of all downloads.
         scene_format: The encoding of the scene files.
     """
@@ -37,6 +39,7 @@ class Settings:
     bucket_table: str | None = None
     prefix: str = ""
     max_files: int = 10
+    part_bytes: int = PART_BYTES
     retry: RetryPolicy = RetryPolicy()
     scene_format: SceneFormat = SceneFormat()
 

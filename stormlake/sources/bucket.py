@@ -8,6 +8,7 @@ import functools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from stormlake.sources.in_place import join_in_place
 from stormlake.sources.storage import materialize
 from stormlake.sources.stores import Store, store_at
-from stormlake.sources.transfer import OK, Attempt, RetryPolicy, Stream, in_simulated_time, transfer_each
+from stormlake.sources.transfer import (
+    OK,
+    Attempt,
+    RetryPolicy,
+    Stream,
+    in_simulated_time,
+    part_of,
+    transfer_each,
+)
 
 _LISTED = ("object_key", "modified_at", "length")
 _ENTRY_COLUMNS = "object_key string, modified_at timestamp, length bigint, is_folder boolean, error string"
@@ -37,13 +46,24 @@ class ListingError(OSError):
     """A folder of a bucket could not be listed, so the listing would be incomplete."""
 
 
+class Bucket(Protocol):
+    """What the download jobs need of a source of objects."""
+
+    def listing(self, prefix: str = "") -> DataFrame:
+        """``object_key, modified_at, length`` of the keys that start with a literal prefix."""
+
+    def transfer(self, chosen: DataFrame) -> DataFrame:
+        """Transfer the objects of a listing."""
+
+
 @dataclass(frozen=True)
 class TableBucket:
     """A bucket held as a table of ``object_key, modified_at, length, content``.
 
     To rehearse an unreliable store, ``connection(key, attempt, content, offset)`` stands between the table
     and each transfer. It yields the pieces that arrive from ``offset`` on, and a number for so many seconds
-    of silence, and raises ``OSError`` where the transfer breaks off.
+    of silence, and raises ``OSError`` where the transfer breaks off. It sees a part of an object as a file
+    with the key ``<key>@<start>``.
     """
 
     objects: DataFrame
@@ -65,9 +85,16 @@ class TableBucket:
             return transfer_each(objects, functools.partial(_relay, self.connection), self.retry, _LISTED)
         return objects.selectExpr(
             *("*", "1 AS attempts", f"'{OK}' AS outcome", "string(NULL) AS error"),
-            "bigint(octet_length(content)) AS bytes_received",
+            *("bigint(octet_length(content)) AS bytes_received", "string(NULL) AS version"),
         )
 
+    def transfer_parts(self, parts: DataFrame) -> DataFrame:
+        """Transfer ``length`` bytes from ``start`` of each ``object_key``, if it has its ``file_length``."""
+        objects = join_in_place(self.objects.select("object_key", "content"), parts, ["object_key"], "inner")
+        cut = ("substring(content, int(start) + 1, int(length)) AS content", "octet_length(content) AS size")
+        link = functools.partial(part_of, functools.partial(_relay_part, self.connection or _steady))
+        return transfer_each(objects.selectExpr(*parts.columns, *cut), link, self.retry, tuple(parts.columns))
+
 
 @dataclass(frozen=True)
 class RemoteBucket:
@@ -119,6 +146,11 @@ class RemoteBucket:
         """Transfer the objects of a listing. No other is opened."""
         return transfer_each(self._spread(chosen.select(*_LISTED)), self._store().open, self.retry, _LISTED)
 
+    def transfer_parts(self, parts: DataFrame) -> DataFrame:
+        """Transfer ``length`` bytes from ``start`` of each ``object_key``, if it has its ``file_length``."""
+        link = functools.partial(part_of, self._store().open)
+        return transfer_each(self._spread(parts, "start"), link, self.retry, tuple(parts.columns))
+
     def _store(self) -> Store:
         return self.store or store_at(self.uri, self.anonymous, self.retry)
 
@@ -129,11 +161,8 @@ class RemoteBucket:
         paged = functools.partial(list_pages, self._store(), self.page_size)
         return prefixes.mapInArrow(paged, _ENTRY_COLUMNS)
 
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
-
-
-Bucket = TableBucket | RemoteBucket
+    def _spread(self, entries: DataFrame, *also_by: str) -> DataFrame:
+        return entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key", *also_by)
 
 
 def list_pages(store: Store, page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,3 +180,14 @@ def _relay(connection: Connection, request: dict, attempt: Attempt) -> Iterator[
     content = request["content"]
     events = connection(request["object_key"], attempt.number, content, attempt.offset)
     yield Stream(in_simulated_time(events, attempt.timeout_seconds), attempt.offset, len(content))
+
+
+@contextmanager
+def _relay_part(connection: Connection, request: dict, attempt: Attempt) -> Iterator[Stream]:
+    key, offset = f"{request['object_key']}@{request['start']}", attempt.offset - request["start"]
+    events = connection(key, attempt.number, request["content"], offset)
+    yield Stream(in_simulated_time(events, attempt.timeout_seconds), attempt.offset, request["size"])
+
+
+def _steady(key: str, attempt: int, content: bytes, offset: int) -> Iterator[bytes]:
+    yield content[offset:]

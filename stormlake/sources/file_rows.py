@@ -33,7 +33,12 @@ def located(listing: DataFrame, folder_uri: str) -> DataFrame:
     """A stored listing of one folder as located rows, dealt to as many tasks as their bytes ask for."""
     work = listing.selectExpr(f"coalesce(sum(length), 0) + count(*) * {_OPENING_BYTES}").first()[0]
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-    return listing.repartition(tasks).withColumns(
+    return with_locations(listing.repartition(tasks), folder_uri)
+
+
+def with_locations(listing: DataFrame, folder_uri: str) -> DataFrame:
+    """The rows or the stream of a folder's listing as located rows, each by its ``object_key``."""
+    return listing.withColumns(
         {"content": F.lit(None).cast("binary"), "location": F.concat(F.lit(f"{folder_uri}/"), "object_key")}
     )
 

@@ -1,5 +1,7 @@
 """Reaching a folder from Python tasks, for the few things that Spark's readers and writers cannot do."""
 
+import uuid
+from collections.abc import Iterable
 from urllib.parse import urlparse
 
 import pyarrow.fs
@@ -25,3 +27,12 @@ def connect(uri: str, anonymous: bool = False) -> tuple[pyarrow.fs.FileSystem, s
         return pyarrow.fs.S3FileSystem(anonymous=True, region=region), root
     file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
     return file_system, root.rstrip("/")
+
+
+def write_whole(file_system: pyarrow.fs.FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
+    """Stream pieces into a file that gets its name only when it is whole, so a repeated task does no harm."""
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    file_system.move(draft, f"{folder}/{name}")

@@ -5,14 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.sources import storage
 from stormlake.sources.batch_log import BatchLog
+from stormlake.sources.file_rows import with_checksums
 from stormlake.sources.in_place import join_in_place
 from stormlake.sources.inputs import FILES
 
-_CONTENT = f"{FILES}, source string, error string, batch bigint"
+_CONTENT = f"{FILES}, source string, own_file string, attempts int, error string, batch bigint"
 _INDEX = (
     "path string, source string, modified_at timestamp, length bigint, attempts int, "
     "sha256 string, data_file string"
@@ -23,9 +25,11 @@ _INDEX = (
 class Landing:
     """Files stored in numbered batches, and an index from each name to the batch that has it last.
 
-    Content is written once and never copied. The index holds no content, and is compacted every
-    ``fan_in`` batches to one row per name. A read opens only the data files that the index names, so its
-    cost follows the current files, however often they were replaced. It takes one writer at a time.
+    Content is written once, and only ``repack`` copies it. The index holds no content, and is compacted
+    every ``fan_in`` batches to one row per name. A read opens only the data files that the index names, so
+    its cost follows the current files, however often they were replaced. It takes one writer at a time.
+
+    A file that is too large for a row lies in a ``new_file_folder``, and its row only names it.
     """
 
     spark: SparkSession
@@ -42,15 +46,16 @@ class Landing:
         return _newest(entries) if len(self._log.spans()) > 1 else entries
 
     def files(self) -> DataFrame:
-        """The current files: ``path, modified_at, length, content, source``."""
-        reader, batches = self.spark.read.schema(_CONTENT), self._batches()
-        stored = reader.parquet(self._folder(0)) if batches == 1 else storage.no_rows(self.spark, _CONTENT)
-        if batches > 1:
-            current = storage.materialize(self.index().select("path", "batch", "data_file"), "index")
-            holders = current.select("batch", "data_file").distinct().collect()
-            stored = reader.parquet(*(f"{self._folder(batch)}/{name}" for batch, name in holders))
-            stored = join_in_place(stored, current.drop("data_file"), ["path", "batch"], "left_semi")
-        return stored.where("error IS NULL").drop("error", "batch")
+        """The current files: ``path, modified_at, length, content, source, location``."""
+        if (batches := self._batches()) > 1:
+            stored = self._named_by(self.index())
+        else:
+            stored = self._read([self._folder(0)] * batches)
+        return stored.drop("attempts", "error", "batch")
+
+    def new_file_folder(self) -> str:
+        """The URI of a folder, yet to be created, for the files of a batch that come with a ``location``."""
+        return f"{self._own_files_uri}/{storage.dated_name()}"
 
     @contextmanager
     def adding(self, files: DataFrame) -> Iterator[DataFrame]:
@@ -59,38 +64,90 @@ class Landing:
         The block receives them as stored. Once it has succeeded, those without an error become current,
         all at once, with checksums of the stored bytes. No two of those may share a path. A later batch
         without any leaves the index as it is, and the next one takes its place.
+
+        Rows may also have ``location`` and ``length``, for a file that lies in a ``new_file_folder``.
         """
-        batch = self._batches()
-        sized = files.selectExpr("*", "bigint(octet_length(content)) AS length", f"{batch}L AS batch")
+        batch, length = self._batches(), F.octet_length("content").cast("bigint")
+        if "location" in files.columns:
+            # Named from within the landing, a file is still found when the whole zone has been moved.
+            files = files.withColumn("own_file", F.substring_index("location", "/", -2))
+            length = F.coalesce(length, "length")
+        sized = files.withColumns({"length": length, "batch": F.lit(batch).cast("bigint")})
         storage.write_folder(sized, self._folder(batch), self._log.unused)
         yield (stored := self.spark.read.schema(sized.schema).parquet(self._folder(batch)))
         landed = stored.where("error IS NULL")
         if batch == 0 or not landed.isEmpty():
-            entries = landed.selectExpr(
-                *("path", "source", "modified_at", "length", "attempts"),
-                "sha2(content, 256) AS sha256",
-                "_metadata.file_name AS data_file",
+            entries = with_checksums(landed.selectExpr("*", "_metadata.file_name AS data_file")).select(
+                "path", "source", "modified_at", "length", "attempts", "sha256", "data_file"
             )
             self._log.write(batch, entries.hint("rebalance"))
 
+    def repack(self, min_live_share: float = 0.5) -> int:
+        """Land the current files of sparse batches anew, and return how many batches ``expire`` then frees.
+
+        A batch is sparse if current files have less than ``min_live_share`` of its bytes. At one half, a
+        repack copies fewer bytes than it frees, and leaves at most as many replaced bytes as current ones.
+        Nothing is shuffled but names, and readers see the same files throughout.
+        """
+        if not 0 <= min_live_share <= 1:
+            raise ValueError("a share lies between 0 and 1")
+        index = storage.materialize(self.index().select("path", "batch", "data_file"), "index")
+        stored = self._read([self._folder(batch) for batch in _distinct(index, "batch")])
+        in_rows = stored.where("location IS NULL").select("path", "batch", "length")
+        sizes = named(live="sum(if(data_file IS NULL, 0, length))", total="sum(length)")
+        batches = in_rows.join(index, ["path", "batch"], "left").groupBy("batch").agg(*sizes)
+        if sparse := _distinct(batches.where(F.col("live") < min_live_share * F.col("total")), "batch"):
+            with self.adding(self._named_by(index.where(F.col("batch").isin(sparse)))):
+                pass
+        return len(sparse)
+
     def expire(self) -> storage.Expiry:
         """Give up the batches in which every file has been replaced, and what stopped jobs left behind."""
-        needed = {str(batch) for (batch,) in self.index().select("batch").distinct().collect()}
+        needed = set(map(str, _distinct(self.index(), "batch")))
         stored = storage.matching(self.spark, f"{self.path}/content", "*")
         outdated = [self._folder(name) for name in stored if name.isdigit() and name not in needed]
+        if folders := storage.matching(self.spark, self._own_files, "[0-9]*"):
+            in_use = _distinct(self.files(), "element_at(split(location, '/'), -2)")
+            outdated += [f"{self._own_files}/{name}" for name in folders if name not in in_use]
         return storage.expire(self.spark, outdated, self._log.unused)
 
+    def _named_by(self, entries: DataFrame) -> DataFrame:
+        """The stored rows of some index entries. No other data file is opened."""
+        entries = storage.materialize(entries.select("path", "batch", "data_file"), "index")
+        holders = _distinct(entries, "concat(batch, '/', data_file)")
+        stored = self._read([self._folder(holder) for holder in holders])
+        return join_in_place(stored, entries.drop("data_file"), ["path", "batch"], "left_semi")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(_CONTENT)
+        stored = reader.parquet(*paths) if paths else storage.no_rows(self.spark, _CONTENT)
+        location = F.concat(F.lit(f"{self._own_files_uri}/"), "own_file")
+        return stored.where("error IS NULL").withColumn("location", location).drop("own_file")
+
     def _batches(self) -> int:
         return max((last for _, last in self._log.spans()), default=-1) + 1
 
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/content/{batch}"
 
+    @property
+    def _own_files(self) -> str:
+        return f"{self.path}/files"
+
+    @property
+    def _own_files_uri(self) -> str:
+        return storage.full_uri(self.spark, self._own_files)
+
     @property
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/index", _INDEX, self.fan_in, fold=_newest)
 
 
+def _distinct(rows: DataFrame, name: str) -> set:
+    """The values of an expression that names batches, folders or data files, of which Spark lists as many."""
+    return {value for (value,) in rows.selectExpr(name).distinct().collect()}
+
+
 def _newest(entries: DataFrame) -> DataFrame:
     others = ", ".join(name for name in entries.columns if name != "path")
     newest = named(newest=f"max_by(struct({others}), batch)")

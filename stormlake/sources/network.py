@@ -7,10 +7,13 @@ import urllib.request
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from functools import partial
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.sources.transfer import (
@@ -24,6 +27,9 @@ from stormlake.sources.transfer import (
     transfer_each,
 )
 
+# SQL for the host of a ``url``, which is empty if it has none.
+HOST = "lower(regexp_extract(url, '^[A-Za-z]+://([^/?#@]*@)?([^/?#]*)', 2))"
+
 _READ_BYTES = 1 << 20
 _CONTENT_RANGE = re.compile(r"bytes (\d+)-\d+/(?:(\d+)|\*)")
 
@@ -32,9 +38,14 @@ class LiveNetwork:
     """Sends real HTTP requests."""
 
     def requests(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """One row per URL with all that ``get`` needs, in partitions fit for fetching."""
+        """One row per URL with all that ``get`` needs, in partitions fit for fetching.
+
+        The URLs of a host are spread over just as many tasks as may be connected to it together.
+        """
+        lane = f"pmod(xxhash64(url), {policy.connections_per_host // policy.connections_per_task})"
         # A URL is small but slow, so the partitions must not follow from the size of the rows.
-        return urls.repartition(4 * urls.sparkSession.sparkContext.defaultParallelism, "url")
+        tasks = 4 * urls.sparkSession.sparkContext.defaultParallelism
+        return urls.repartition(tasks, F.expr(HOST), F.expr(lane))
 
     @staticmethod
     @contextmanager
@@ -46,8 +57,9 @@ class LiveNetwork:
         """
         if not request["url"].lower().startswith(("http://", "https://")):
             raise ConnectionError("not an HTTP URL")
-        resuming = {"Range": f"bytes={attempt.offset}-", "If-Range": attempt.version}
-        headers = {name: value for name, value in resuming.items() if value and attempt.offset}
+        last = attempt.end - 1 if attempt.end else ""
+        ranged = {"Range": f"bytes={attempt.offset}-{last}", "If-Range": attempt.version}
+        headers = {name: value for name, value in ranged.items() if value and (attempt.offset or attempt.end)}
         try:
             message = urllib.request.Request(request["url"], headers=headers)
             with urllib.request.urlopen(message, timeout=attempt.timeout_seconds) as response:
@@ -57,7 +69,7 @@ class LiveNetwork:
                 raise CannotResume("the server has no such range") from refusal
             if not 400 <= refusal.code <= 599:
                 raise ConnectionError("a redirect that leads nowhere") from refusal
-            raise Refused(f"status {refusal.code}") from refusal
+            raise Refused(f"status {refusal.code}", _pause_asked(refusal)) from refusal
         except urllib.error.URLError as failure:
             raise failure.reason if isinstance(failure.reason, TimeoutError) else failure
         except (http.client.HTTPException, ValueError) as failure:
@@ -111,6 +123,17 @@ def fetch(urls: DataFrame, network: Network, policy: RetryPolicy) -> DataFrame:
     return fetched.replace(BROKEN, NO_CONNECTION, ["outcome"]).select("url", "attempts", "outcome", "content")
 
 
+def _pause_asked(refusal: urllib.error.HTTPError) -> float:
+    """The seconds of a ``Retry-After`` header, which holds a number or a date; 0 without a usable one."""
+    asked = (refusal.headers or {}).get("Retry-After", "").strip()
+    if asked.isdecimal():
+        return float(asked)
+    try:
+        return (parsedate_to_datetime(asked) - datetime.now(UTC)).total_seconds()
+    except (OverflowError, TypeError, ValueError):
+        return 0
+
+
 def _body_of(response: http.client.HTTPResponse) -> Stream:
     pieces, tag = iter(partial(response.read1, _READ_BYTES), b""), response.headers.get("ETag")
     # A weak tag does not promise equal bytes, and servers refuse to resume by it.

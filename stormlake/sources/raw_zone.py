@@ -24,6 +24,8 @@ BY_BASE_NAME = f"concat('{SCENE_FOLDER}', {base_name('object_key')})"
 BY_WHOLE_KEY = f"concat('{SCENE_FOLDER}', object_key)"
 
 _LINES = "filename string, value string"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LOOSE_FILE = (f"{BY_WHOLE_KEY} AS path", "modified_at", "length", "content", "location")
 _LARGEST_BINARY_FILE = "spark.sql.sources.binaryFile.maxLength"
 
 
@@ -73,13 +75,27 @@ class RawZone:
         """The satellite side of the zone: ``path, modified_at, length, content, source, location``.
 
         Paths start with ``raw/``. ``source`` is the object that a download took a file from. A loose file
-        is only listed, and has a ``location`` in place of content (see ``file_rows``). It counts whatever
-        its size, and even if its name starts with ``_`` or ``.``.
+        is only listed, and has a ``location`` in place of content (see ``file_rows``), as has one that came
+        in parts. It counts whatever its size, and even if its name starts with ``_`` or ``.``.
         """
-        landed = self.scenes.files().selectExpr("*", "string(NULL) AS location")
+        landed = self.scenes.files()
         delivered = _not_replaced(self._delivered_scenes(), self.scenes, "path")
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), delivered, landed)
 
+    def arriving_files(self, **options) -> DataFrame:
+        """A stream of ``path, modified_at, length, content, location`` for the loose scenes as they appear.
+
+        Spark's file source, which takes the ``options``, only lists them, so their size has no limit. It
+        passes over empty files and names that start with ``_`` or ``.``: deliver a file under such a name,
+        and rename it when it is whole.
+        """
+        if not reachable_from_tasks(uri := storage.full_uri(self.spark, self.root)):
+            raise ValueError(f"tasks cannot open the files under {uri}")
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
+        seen = storage.read_direct_files(reader, self.spark, self.root, f"*{SCENE_SUFFIX}")
+        listed = (f"{base_name('path')} AS object_key", "modificationTime AS modified_at", "length")
+        return file_rows.with_locations(seen.selectExpr(*listed), uri).selectExpr(*_LOOSE_FILE)
+
     def checksums(self, paths: DataFrame) -> DataFrame:
         """``path, source, sha256`` of the files at some paths. Downloads were read for it as they landed."""
         landed, paths = self.scenes.index().select("path", "source", "sha256"), paths.select("path")
@@ -125,7 +141,8 @@ class RawZone:
         The block receives them as stored, with ``object_key, path, filename`` and the columns of the
         transfer. The zone holds those without an error once the block has succeeded.
         """
-        transfer = ("content", "attempts", "outcome", "error", "bytes_received")
+        received = ("length", *file_rows.byte_columns(objects))
+        transfer = (*received, "attempts", "outcome", "error", "bytes_received")
         files = objects.selectExpr(f"{path} AS path", "modified_at", "object_key AS source", *transfer)
         with self.scenes.adding(files) as stored:
             names = ("source AS object_key", "path", f"{base_name('path')} AS filename")
@@ -145,13 +162,12 @@ class RawZone:
         if not folder.has_direct_file(SCENE_SUFFIX):
             return []
         scenes = folder.direct_entries().where(f"NOT is_folder AND endswith(object_key, '{SCENE_SUFFIX}')")
-        rows = file_rows.located(storage.materialize(scenes, "loose"), uri)
-        return [rows.selectExpr(f"{BY_WHOLE_KEY} AS path", "modified_at", "length", "content", "location")]
+        return [file_rows.located(storage.materialize(scenes, "loose"), uri).selectExpr(*_LOOSE_FILE)]
 
     def _scenes_read_by_spark(self) -> list[DataFrame]:
         """Spark's reader would fail the job on a file above its limit. Such a file is only named here."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        seen = self._loose("binaryFile", schema, f"*{SCENE_SUFFIX}").withColumnRenamed("path", "object_key")
+        seen = self._loose("binaryFile", _BINARY_FILE, f"*{SCENE_SUFFIX}")
+        seen = seen.withColumnRenamed("path", "object_key")
         limit = int(self.spark.conf.get(_LARGEST_BINARY_FILE))
         listed = (f"{BY_BASE_NAME} AS path", "modificationTime AS modified_at", "length")
         unread = ("binary(NULL) AS content", "object_key AS location")

@@ -16,6 +16,7 @@ from urllib.parse import urlparse
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType
 
 from stormlake.sources.ledger import Ledger, Tree, covers
@@ -123,7 +124,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def read_direct_files(reader: DataFrameReader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_direct_files(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str, pattern: str
+) -> DataFrame:
     """What a reader makes of the matching files directly in a folder, which Spark lists once.
 
     Spark would take some subfolders for partitions and then skip the files beside them. So it is told

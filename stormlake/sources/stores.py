@@ -70,7 +70,8 @@ class ArrowStore:
         path = f"{root}/{request['object_key']}"
         with file_system.open_input_file(path) as file:
             version = f"{file_system.get_file_info(path).mtime_ns}:{file.size()}"
-            start = file.seek(attempt.offset if version == attempt.version else 0)
+            resumable = attempt.version in (None, version) and attempt.offset <= file.size()
+            start = file.seek(attempt.offset if resumable else 0)
             pieces = iter(partial(file.read, min(file.size() + 1, _READ_BYTES)), b"")
             yield Stream(pieces, start, file.size(), version)
 

@@ -1,7 +1,6 @@
 """Track text as files: reading, numbering and writing lines."""
 
 import functools
-import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlake.functions import evaluated_once, named
 from stormlake.operators.ordered import Series
-from stormlake.sources.file_systems import connect
+from stormlake.sources.file_systems import connect, write_whole
 from stormlake.sources.storage import full_uri
 
 # Spark reports file names URL-encoded, but leaves a plus sign as it is.
@@ -99,9 +98,5 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for name, own in groupby(lines, itemgetter(0)):
         if "/" in name:
             raise ValueError(f"{name!r} is not a file name")
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            for _, value in own:
-                stream.write(f"{value}\n".encode())
-        file_system.move(draft, f"{folder}/{name}")
+        write_whole(file_system, folder, name, (f"{value}\n".encode() for _, value in own))
         yield pa.record_batch({"filename": [name]})

@@ -8,7 +8,7 @@ failure. No clock runs over a whole transfer, so a slow one may take as long as
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 OK, HTTP_ERROR, TIMEOUT, NO_CONNECTION = "ok", "http_error", "timeout", "no_connection"
 BROKEN, TOO_LARGE = "broken", "too_large"
 
-TRANSFER = "content binary, attempts int, outcome string, error string, bytes_received bigint"
+TRANSFER = "content binary, attempts int, outcome string, error string, bytes_received bigint, version string"
 
 _BYTES_PER_BATCH = 32 << 20
 _BYTES_IN_FLIGHT = 256 << 20
@@ -30,10 +30,12 @@ _REQUESTS_AT_HAND = 64
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How hard to try each file, and how many transfers one task keeps open at a time.
+    """How hard to try each file, and how many transfers are open at a time.
 
-    ``timeout_seconds`` limits connecting and each silence. ``max_bytes`` keeps a file within what a row of
-    a table can hold, and an endless answer from filling an executor.
+    ``timeout_seconds`` limits connecting and each silence. A server may ask for a longer pause than
+    ``pause_seconds``, and gets up to ``max_pause_seconds``. ``connections_per_host`` holds for the URLs of
+    a whole job, however large the cluster. ``max_bytes`` keeps a file within what a row of a table can
+    hold, and an endless answer from filling an executor.
     """
 
     attempts: int = 3
@@ -41,19 +43,27 @@ class RetryPolicy:
     pause_seconds: float = 2
     connections_per_task: int = 8
     max_bytes: int = 2_000_000_000
+    connections_per_host: int = 256
+    max_pause_seconds: float = 60
 
     def __post_init__(self):
         if self.attempts < 1:
             raise ValueError("a request needs at least one attempt")
+        if not 1 <= self.connections_per_task <= self.connections_per_host:
+            raise ValueError("a task needs a connection, and cannot have more than a host allows")
 
 
 class Attempt(NamedTuple):
-    """What a link is asked for: a file from ``offset`` on, if it is still of this ``version``."""
+    """What a link is asked for: a file from ``offset`` on, if it is still of this ``version``.
+
+    With an ``end``, the bytes from there on are not needed.
+    """
 
     number: int
     offset: int
     version: str | None
     timeout_seconds: float
+    end: int | None = None
 
 
 class Stream(NamedTuple):
@@ -66,7 +76,11 @@ class Stream(NamedTuple):
 
 
 class Refused(OSError):
-    """A server answered with an error status."""
+    """A server answered with an error status, and may have said how long to stay away."""
+
+    def __init__(self, reason: str, pause_seconds: float = 0):
+        super().__init__(reason)
+        self.pause_seconds = pause_seconds
 
 
 class CannotResume(OSError):
@@ -96,16 +110,18 @@ def receive(link: Link, request: dict, policy: RetryPolicy) -> dict:
     Every kind of failure is retried after a pause, from the first byte not yet received. ``outcome`` is
     that of the last attempt, and only a whole file is given as ``content``.
     """
-    file = _PartialFile(policy.max_bytes)
+    file, pause = _PartialFile(policy.max_bytes), 0
     for number in range(1, policy.attempts + 1):
-        if number > 1 and policy.pause_seconds:
-            time.sleep(policy.pause_seconds)
+        if pause:
+            time.sleep(pause)
         attempt, stream = Attempt(number, len(file.content), file.version, policy.timeout_seconds), None
         try:
             with link(request, attempt) as stream:
                 file.complete_from(stream)
-            result = {"outcome": OK, "content": file.content}
+            result = {"outcome": OK, "content": file.content, "version": file.version}
         except OSError as failure:
+            asked = failure.pause_seconds if isinstance(failure, Refused) else 0
+            pause = max(policy.pause_seconds, min(asked, policy.max_pause_seconds))
             if isinstance(failure, CannotResume):
                 file.content.clear()
             result = {"outcome": _outcome_of(failure, connected=stream is not None), "error": ascii(failure)}
@@ -114,6 +130,20 @@ def receive(link: Link, request: dict, policy: RetryPolicy) -> dict:
     return {**result, "attempts": number, "bytes_received": file.bytes_received}
 
 
+@contextmanager
+def part_of(link: Link, request: dict, attempt: Attempt) -> Iterator[Stream]:
+    """A link on which a request's ``length`` bytes from ``start`` on are a file of their own.
+
+    It fails if the whole file is not of the request's ``file_length``, or is sent from another byte on.
+    """
+    offset, end = request["start"] + attempt.offset, request["start"] + request["length"]
+    version = attempt.version if attempt.offset else None
+    with link(request, attempt._replace(offset=offset, version=version, end=end)) as stream:
+        if stream.start != offset or stream.length not in (None, request["file_length"]):
+            raise CannotResume("the file has changed, or its source sends no parts")
+        yield Stream(_first(end - offset, stream.pieces), attempt.offset, request["length"], stream.version)
+
+
 def in_simulated_time(events: Iterable[bytes | float], timeout_seconds: float) -> Iterator[bytes]:
     """The pieces among scripted events, in which a number is so many seconds of silence. Nobody waits."""
     silence = 0
@@ -155,8 +185,16 @@ class _PartialFile:
             raise TooLarge(f"the file has more than {self.max_bytes} bytes")
 
 
+def _first(size: int, pieces: Iterable[bytes]) -> Iterator[bytes]:
+    for piece in pieces:
+        yield piece[:size]
+        if (size := size - len(piece)) <= 0:
+            return
+
+
 def _outcome_of(failure: OSError, connected: bool) -> str:
-    for kind, outcome in ((TimeoutError, TIMEOUT), (Refused, HTTP_ERROR), (TooLarge, TOO_LARGE)):
+    outcomes = {TimeoutError: TIMEOUT, Refused: HTTP_ERROR, TooLarge: TOO_LARGE, CannotResume: BROKEN}
+    for kind, outcome in outcomes.items():
         if isinstance(failure, kind):
             return outcome
     return BROKEN if connected else NO_CONNECTION

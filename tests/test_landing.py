@@ -69,6 +69,22 @@ def test_a_landing_that_stops_changes_nothing_and_the_next_takes_its_place(spark
     assert [Path(folder).parent.name for folder in expiry.left] == ["_unused", "content"]
 
 
+def test_a_repack_frees_the_batches_that_hold_mostly_replaced_bytes(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    assert landing.repack() == 0
+    add(landing, a=b"a long first version", b=b"b", lost=None)
+    add(landing, c=b"c", d=b"a long and lasting one")
+    add(landing, a=b"A", c=b"C")
+    before, entries = current(landing), rows_of(landing.index().drop("batch", "data_file"))
+    assert not landing.expire().removed
+
+    assert (landing.repack(), len(landing.expire().removed), landing.repack()) == (1, 1, 0)
+    assert stored_contents(tmp_path) == sorted([*before.values(), b"c"])
+    assert (landing.repack(min_live_share=1), len(landing.expire().removed)) == (1, 1)
+    assert stored_contents(tmp_path) == sorted(before.values()) and current(landing) == before
+    assert_same_rows(landing.index().drop("batch", "data_file"), entries)
+
+
 def test_a_mirror_rerun_transfers_and_stores_only_what_changed(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
 

@@ -13,10 +13,13 @@ import pyarrow.fs
 import pytest
 
 from stormlake import RawZone
-from stormlake.operators import scene_statistics
+from stormlake.operators import acquisition, scene_statistics
 from stormlake.operators.scene_names import scene_files
 from stormlake.sources import file_systems
 from stormlake.sources.rasters import NETCDF, NPZ, SceneFormat
+from stormlake.sources.stored import Table
+from stormlake.streaming import jobs
+from stormlake.streaming.inbox import catch_up
 from tests.builders import archive
 from tests.comparison import assert_same_rows, rows_of
 
@@ -55,6 +58,30 @@ def test_a_file_above_the_limit_of_sparks_reader_is_decoded_like_any_other(spark
     assert_same_rows(found, [("junk.nc", 0.0, "ERROR: BadZipF"), *((*row, "VALID") for row in expected)])
 
 
+def test_a_stream_decodes_each_arriving_file_once_whatever_its_size(spark, configure, tmp_path):
+    configure("spark.sql.sources.binaryFile.maxLength", 1_000)
+    (raw := tmp_path / "raw zone").joinpath("day=1").mkdir(parents=True)
+    table = Table(spark, f"{tmp_path}/imagery", jobs.LANDED_IMAGERY_SCHEMA)
+    deliveries = (
+        {"small é+%20.nc": SMALL, "day=1/nested.nc": SMALL, "notes.txt": SMALL},
+        {"large.nc": LARGE, "junk.nc": bytes(5_000), ".draft.nc": SMALL},
+    )
+    for files in deliveries:
+        for name, content in files.items():
+            (raw / name).write_bytes(content)
+        writer = jobs.append_imagery(RawZone(spark, str(raw)).arriving_files(), table, NPZ)
+        catch_up(writer, f"{tmp_path}/checkpoint")
+    expected = [("small é+%20.nc", 2.0), ("large.nc", 500.0)]
+    assert_same_rows(table.read().select("filename", "mean_radiance"), expected)
+
+
+def test_copies_are_found_among_loose_files(spark, tmp_path):
+    for name, content in {"a.nc": SMALL, "b.nc": SMALL, "c.nc": LARGE}.items():
+        (tmp_path / name).write_bytes(content)
+    copies = acquisition.duplicate_files(scene_files(RawZone(spark, str(tmp_path)).files()))
+    assert rows_of(copies) == [("b.nc", "a.nc", len(SMALL))]
+
+
 def test_where_only_spark_can_read_an_oversize_file_gets_an_error_row(spark, configure, tmp_path):
     configure("spark.sql.sources.binaryFile.maxLength", 1_000)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.zone.link./raw", tmp_path.as_uri())

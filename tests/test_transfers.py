@@ -6,6 +6,9 @@ import time
 import urllib.error
 import urllib.request
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from email.utils import format_datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -14,9 +17,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stormlake.sources import transfer
-from stormlake.sources.network import LiveNetwork
+from stormlake.sources.network import HOST, LiveNetwork
 from stormlake.sources.stores import LocalStore
-from stormlake.sources.transfer import RetryPolicy, Stream, in_simulated_time, receive
+from stormlake.sources.transfer import RetryPolicy, Stream, in_simulated_time, part_of, receive
+from tests.comparison import rows_of
 
 URL = "https://tracks.example/atlantic"
 BODY = b"0123456789"
@@ -48,11 +52,16 @@ def rest_from(start: int, *events, body: bytes = BODY, **headers) -> list:
     return answer(*(events or [body[start:]]), status=206, Content_Length=len(body) - start, **headers)
 
 
-def refusal(status: int) -> Exception:
-    return urllib.error.HTTPError(URL, status, "", None, None)
+def part(start: int, end: int, *events, size: int = len(BODY), **headers) -> list:
+    headers.update(Content_Range=f"bytes {start}-{end - 1}/{size}")
+    return answer(*(events or [BODY[start:end]]), status=206, Content_Length=end - start, **headers)
 
 
-def download(*answers, **policy) -> SimpleNamespace:
+def refusal(status: int, retry_after: str | None = None) -> Exception:
+    return urllib.error.HTTPError(URL, status, "", retry_after and {"Retry-After": retry_after}, None)
+
+
+def download(*answers, only: range | None = None, **policy) -> SimpleNamespace:
     """Fetch from a server that gives these answers in turn, which the real HTTP client parses."""
     remaining, asked, pauses = iter(answers), [], []
 
@@ -66,10 +75,14 @@ def download(*answers, **policy) -> SimpleNamespace:
         response.begin()
         return response
 
+    link, request = LiveNetwork.get, {"url": URL}
+    if only:
+        link = partial(part_of, link)
+        request.update(start=only.start, length=len(only), file_length=len(BODY))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(urllib.request, "urlopen", urlopen)
         patch.setattr(transfer, "time", SimpleNamespace(sleep=pauses.append))
-        result = receive(LiveNetwork.get, {"url": URL}, RetryPolicy(**policy))
+        result = receive(link, request, RetryPolicy(**policy))
     return SimpleNamespace(**{"content": None} | result, asked=asked, pauses=pauses)
 
 
@@ -90,6 +103,24 @@ def test_every_kind_of_failure_is_retried_after_a_pause(answers, outcome, conten
     assert result.pauses == [2] * (len(answers) - 1)
 
 
+@pytest.mark.parametrize(
+    ("retry_after", "pause"),
+    [("30", 30), ("1", 2), ("9" * 400, 60), (timedelta(seconds=40), 40), (MONDAY, 2), ("soon", 2), ("-5", 2)],
+)
+def test_a_busy_server_gets_the_pause_that_it_asks_for_within_bounds(retry_after, pause):
+    if isinstance(retry_after, timedelta):
+        retry_after = format_datetime(datetime.now(UTC) + retry_after, usegmt=True)
+    result = download(refusal(429, retry_after), OSError(), answer(b"text"))
+    assert result.content == b"text" and result.pauses == [pytest.approx(pause, rel=0.1), 2]
+
+
+def test_a_host_is_spread_over_no_more_tasks_than_may_connect_to_it(spark):
+    urls = spark.range(3_000).selectExpr("concat('https://h', if(id % 3 = 0, 0, id), '.example/', id) AS url")
+    requests = LiveNetwork().requests(urls, RetryPolicy(connections_per_task=4, connections_per_host=12))
+    tasks = rows_of(requests.selectExpr(f"{HOST} = 'h0.example'", "spark_partition_id()").distinct())
+    assert 1 < sum(is_busiest for is_busiest, _ in tasks) <= 3 < len({task for _, task in tasks})
+
+
 def test_a_slow_steady_body_lands_however_long_it_takes():
     def trickle():
         yield from answer(Content_Length=len(BODY))
@@ -137,6 +168,25 @@ def test_bytes_of_two_versions_or_of_a_wrong_range_are_never_joined(second):
     assert result.content == b"new" and result.asked[2:] in ([], [(None, None)])
 
 
+def test_a_part_is_asked_for_by_its_range_and_resumes_within_it():
+    result = download(part(2, 8, b"23", ETag='"a"'), part(4, 8), only=range(2, 8))
+    assert result.asked == [("bytes=2-7", None), ("bytes=4-7", '"a"')]
+    assert (result.content, result.bytes_received, result.version) == (BODY[2:8], 6, '"a"')
+
+
+def test_a_part_starts_afresh_when_its_file_has_changed():
+    changed = answer(b"abcdefghij", Content_Length=10, ETag='"b"')
+    answers = part(2, 6, b"23", ETag='"a"'), changed, part(2, 6, b"cdef", ETag='"b"')
+    result = download(*answers, only=range(2, 6))
+    assert (result.content, result.version, result.asked[2]) == (b"cdef", '"b"', ("bytes=2-5", None))
+
+
+@pytest.mark.parametrize("wrong", [answer(BODY, Content_Length=10), part(3, 8), part(2, 8, size=11)])
+def test_other_bytes_than_those_asked_for_are_no_part(wrong):
+    result = download(wrong, only=range(2, 8), attempts=1)
+    assert (result.outcome, result.content) == ("broken", None)
+
+
 @pytest.mark.parametrize("endless", [answer(Content_Length=10**12), answer(*[BODY] * 100)])
 def test_a_file_too_large_for_a_row_is_given_up_at_once(endless):
     result = download(endless, max_bytes=25)
