@@ -80,7 +80,7 @@ class ArrowStore:
         selector = pyarrow.fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)
         for info in file_system.get_file_info(selector):
             if info.base_name.startswith(name_start):
-                yield Entry(folder + info.base_name, info.mtime, info.size, not info.is_file)
+                yield Entry(folder + info.base_name, _time_of(info.mtime_ns), info.size, not info.is_file)
 
     @cached_property
     def _connection(self) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -156,4 +156,9 @@ def _local_entry(key: str, entry: os.DirEntry) -> Entry:
         facts = entry.stat()
     except OSError:
         return Entry(key, None, None, False)
-    return Entry(key, _EPOCH + timedelta(microseconds=facts.st_mtime_ns // 1000), facts.st_size, False)
+    return Entry(key, _time_of(facts.st_mtime_ns), facts.st_size, False)
+
+
+def _time_of(nanoseconds: int | None) -> datetime | None:
+    """Cut to microseconds alike by all stores, since an object with another time counts as changed."""
+    return None if nanoseconds is None else _EPOCH + timedelta(microseconds=nanoseconds // 1000)
