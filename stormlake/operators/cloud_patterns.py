@@ -23,6 +23,7 @@ from stormlake.operators.storm_imagery import (
 )
 from stormlake.operators.tiles import (
     CELL_DEGREES,
+    INFRARED,
     TILE_SIDE,
     TileStack,
     column_longitude,
@@ -44,6 +45,17 @@ _TILE_MIDDLE = (TILE_SIDE - 1) / 2
 _SHIELD_WIDTH, _CORE_WIDTH = 4, 2
 _FEWEST_CLOUD_CELLS, _LEAST_OVERLAP = 32, 0.75
 
+_PLACE = ("tile_row", "tile_col")
+_PAIR = ("scene_id", "previous_id", *SCAN_KEY, "seconds / 60 AS gap_minutes")
+_WIND = (
+    "u_ms",
+    "v_ms",
+    "hypot(u_ms, v_ms) AS speed_ms",
+    "(degrees(atan2(u_ms, v_ms)) + 180) % 360 AS direction_deg",
+    "cloud_top_kelvin",
+    "correlation",
+)
+
 
 def centre_fixes(scenes: DataFrame, tiles: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per infrared scene with cloud, the storm's centre from the image alone, beside its track.
@@ -88,6 +100,60 @@ def motion_vectors(
     As is usual for winds, ``direction_deg`` is where the wind comes from. ``cloud_top_kelvin``, the
     tile's coldest cell, stands for the height.
     """
+    lat = row_latitude(f"tile_row * {TILE_SIDE} + {_TILE_MIDDLE}D")
+    winds = _tile_shifts(scenes, tiles, longest_gap, fastest_ms, least_correlation).selectExpr(
+        "*",
+        f"{lat} AS lat",
+        f"{column_longitude(f'tile_col * {TILE_SIDE} + {_TILE_MIDDLE}D')} AS lon",
+        f"across * {_CELL_METRES}D * cos(radians({lat})) / seconds AS u_ms",
+        f"-down * {_CELL_METRES}D / seconds AS v_ms",
+    )
+    return winds.selectExpr(*_PAIR, "lat", "lon", *_WIND)
+
+
+def rapid_winds(
+    scenes: DataFrame,
+    tiles: DataFrame,
+    cell_metres: float = 2_000,
+    longest_gap: timedelta = timedelta(minutes=10),
+    fastest_ms: float = 75,
+    least_correlation: float = 0.8,
+    tolerance_ms: float = 5,
+) -> DataFrame:
+    """``motion_vectors`` by ``tile_row, tile_col`` for infrared close-ups minutes apart, each cross-checked.
+
+    The grid is flat, does not wrap, and stays fixed to the ground. Wind hardly changes within minutes, but
+    a false match is seldom made twice. So ``change_ms`` is how far a vector lies from the more alike of its
+    tile's vectors just before and after, null without one, and within ``tolerance_ms`` it is ``confirmed``.
+    """
+    infrared = scenes.selectExpr("scene_id", *SCAN_KEY, f"{INFRARED} AS band")
+    shifts = _tile_shifts(infrared, tiles, longest_gap, fastest_ms, least_correlation, cell_metres)
+    speeds = (f"across * {cell_metres}D / seconds AS u_ms", f"-down * {cell_metres}D / seconds AS v_ms")
+    winds = materialize(shifts.selectExpr("*", *speeds), "winds")
+    # At most two vectors of a tile meet at a scan: the one that ends there and the one that starts there.
+    meetings = winds.selectExpr("*", "explode(array(previous_id, scene_id)) AS scan").groupBy("scan", *_PLACE)
+    change = "hypot(max(u_ms) - min(u_ms), max(v_ms) - min(v_ms))"
+    changes = (
+        meetings.agg(*named(met="collect_list(scene_id)", change=change))
+        .where("size(met) = 2")
+        .selectExpr("explode(met) AS scene_id", *_PLACE, "change")
+        .groupBy("scene_id", *_PLACE)
+        .agg(*named(change_ms="min(change)"))
+    )
+    return winds.join(changes, ["scene_id", *_PLACE], "left").selectExpr(
+        *_PAIR, *_PLACE, *_WIND, "change_ms", f"coalesce(change_ms <= {tolerance_ms}D, false) AS confirmed"
+    )
+
+
+def _tile_shifts(
+    scenes: DataFrame,
+    tiles: DataFrame,
+    longest_gap: timedelta,
+    fastest_ms: float,
+    least_correlation: float,
+    flat_cell_metres: float | None = None,
+) -> DataFrame:
+    """Per pair of successive scans and well matched tile, the cells that it moved ``down`` and ``across``."""
     pairs = successive_scans(scenes, longest_gap).selectExpr(
         "*", f"{hours_between('previous_at', 'scanned_at')} * 3600 AS seconds"
     )
@@ -100,33 +166,12 @@ def motion_vectors(
         .join(earlier, "previous_id")
         .join(gathered, "scene_id")
         .mapInArrow(
-            functools.partial(_follow_tiles, fastest_ms),
+            functools.partial(_follow_tiles, fastest_ms, flat_cell_metres),
             "scene_id bigint, tile_row int, tile_col int, down double, across double, "
             "correlation double, cloud_top_kelvin double",
         )
     )
-    lat = row_latitude(f"tile_row * {TILE_SIDE} + {_TILE_MIDDLE}D")
-    winds = shifts.where(f"correlation >= {least_correlation}").join(pairs, "scene_id").selectExpr(
-        "*",
-        f"{lat} AS lat",
-        f"{column_longitude(f'tile_col * {TILE_SIDE} + {_TILE_MIDDLE}D')} AS lon",
-        f"across * {_CELL_METRES}D * cos(radians({lat})) / seconds AS u_ms",
-        f"-down * {_CELL_METRES}D / seconds AS v_ms",
-    )
-    return winds.selectExpr(
-        "scene_id",
-        "previous_id",
-        *SCAN_KEY,
-        "seconds / 60 AS gap_minutes",
-        "lat",
-        "lon",
-        "u_ms",
-        "v_ms",
-        "hypot(u_ms, v_ms) AS speed_ms",
-        "(degrees(atan2(u_ms, v_ms)) + 180) % 360 AS direction_deg",
-        "cloud_top_kelvin",
-        "correlation",
-    )
+    return shifts.where(f"correlation >= {least_correlation}").join(pairs, "scene_id")
 
 
 def _track_at_scans(scenes: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -187,17 +232,21 @@ def _centre_of_symmetry(squares: np.ndarray, guess: np.ndarray) -> tuple[np.ndar
     return centre, np.clip(1 - 2 * missed, 0, 1)
 
 
-def _follow_tiles(fastest_ms: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow_tiles(
+    fastest_ms: float, flat_cell_metres: float | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     steps = np.abs(np.arange(-TILE_SIDE, TILE_SIDE + 1))
+    is_global, cell_metres = flat_cell_metres is None, flat_cell_metres or _CELL_METRES
     for chunk in in_chunks(batches, "earlier_tiles", tiles_per_chunk=256):
         earlier, later = TileStack.of(chunk["earlier_tiles"]), TileStack.of(chunk["tiles"])
         cloudy = (earlier.values < CLOUD_KELVIN).sum(axis=(1, 2)) >= _FEWEST_CLOUD_CELLS
         pair, row, col, targets = (column[cloudy] for column in earlier)
-        correlation = _correlate(targets, later.surroundings(pair, row, col))
+        correlation = _correlate(targets, later.surroundings(pair, row, col, wraps=is_global))
 
         # Cells narrow toward the poles, so the same speed crosses more of them east to west.
-        reach = (fastest_ms * chunk["seconds"].to_numpy()[pair] / _CELL_METRES)[:, None, None]
-        narrowing = np.sin(np.radians((row + 0.5) * TILE_SIDE * CELL_DEGREES))[:, None, None]
+        reach = (fastest_ms * chunk["seconds"].to_numpy()[pair] / cell_metres)[:, None, None]
+        from_pole = np.radians((row + 0.5) * TILE_SIDE * CELL_DEGREES)
+        narrowing = np.sin(from_pole)[:, None, None] if is_global else 1
         allowed = np.hypot(steps[:, None], steps * narrowing) <= reach + 0.5
         peak, down, across, clear = _peaks(correlation, allowed)
         yield pa.record_batch(

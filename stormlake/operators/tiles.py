@@ -209,16 +209,19 @@ class TileStack(NamedTuple):
         values[~np.isfinite(values)] = np.nan
         return cls(scene[once], row[once], col[once], values)
 
-    def surroundings(self, scene: np.ndarray, tile_row: np.ndarray, tile_col: np.ndarray) -> np.ndarray:
+    def surroundings(
+        self, scene: np.ndarray, tile_row: np.ndarray, tile_col: np.ndarray, wraps: bool = True
+    ) -> np.ndarray:
         """For each given place, its tile and the eight around it as one square of cells."""
         steps = np.arange(-1, 2)
         rows = tile_row[:, None, None] + steps[:, None]
-        cols = (tile_col[:, None, None] + steps) % TILE_COLS
+        laps, cols = np.divmod(tile_col[:, None, None] + steps, TILE_COLS)
+        off_grid = (rows < 0) | (rows >= TILE_ROWS) | ((laps != 0) & (not wraps))
         wanted = (scene[:, None, None] * TILE_ROWS + rows) * TILE_COLS + cols
         places = (self.scene * TILE_ROWS + self.tile_row) * TILE_COLS + self.tile_col
         found = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
         squares = self.values[found]
-        squares[(places[found] != wanted) | (rows < 0) | (rows >= TILE_ROWS)] = np.nan
+        squares[(places[found] != wanted) | off_grid] = np.nan
         return squares.transpose(0, 1, 3, 2, 4).reshape(-1, 3 * TILE_SIDE, 3 * TILE_SIDE)
 
 

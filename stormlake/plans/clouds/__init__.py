@@ -87,6 +87,12 @@ def cloud_motion_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cloud_patterns.motion_vectors(*read_scenes(spark, data_dir))
 
 
+def rapid_scan_winds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind vectors from close-up scans minutes apart, each checked against the one before or after it."""
+    scenes, cells = (read_input(spark, data_dir, table) for table in ("rapid_scenes", "rapid_tiles"))
+    return cloud_patterns.rapid_winds(scenes, cells)
+
+
 def imagery_centre_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storm's centre as its cloud pattern shows it, and how far that is from the reported track."""
     return cloud_patterns.centre_fixes(*read_scenes(spark, data_dir), read_fixes(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 LINES = "filename string, line_no bigint, value string"
 FILES = "path string, modified_at timestamp, length bigint, content binary"
 OBJECTS = "object_key string, modified_at timestamp, length bigint, content binary"
+TILES = "scene_id bigint, tile_row int, tile_col int, cmi array<float>"
 
 SCHEMAS = {
     "track_lines": LINES,
@@ -21,7 +22,9 @@ SCHEMAS = {
     "sector_scenes": (
         "scene_id bigint, storm_id bigint, band int, scanned_at timestamp, received_at timestamp"
     ),
-    "scene_tiles": "scene_id bigint, tile_row int, tile_col int, cmi array<float>",
+    "scene_tiles": TILES,
+    "rapid_scenes": "scene_id bigint, storm_id bigint, scanned_at timestamp",
+    "rapid_tiles": TILES,
     "url_manifest": "request_id bigint, url string, filename string",
     "url_responses": "url string, attempt int, http_status int, wait_ms int, body binary",
 }

@@ -107,6 +107,28 @@ def test_motion_vectors_recover_a_known_shift(spark):
     assert vectors.direction_deg.between(230, 250).all()
 
 
+def test_rapid_winds_recover_a_known_wind_and_confirm_only_what_recurs(spark):
+    places = [(0, 0), (-1.5, 2.25), (-3, 4.5), (0, 4.5)]
+    scenes, cells = scenes_and_tiles(spark, [cloud_field(*at) for at in places], 0, 0, step=HOUR / 20)
+    winds = cloud_patterns.rapid_winds(scenes, cells.union(cells)).where("tile_row = 1 AND tile_col = 1")
+    found = winds.orderBy("scene_id").toPandas()
+    cell_speed, expected = 2_000 / 180, np.array([(2.25, 1.5), (2.25, 1.5), (0, -3)])
+    assert np.allclose(found[["u_ms", "v_ms"]], expected * cell_speed, atol=0.25 * cell_speed)
+    assert found.confirmed.tolist() == [True, True, False]
+
+
+def test_the_grid_of_rapid_scans_does_not_wrap(spark):
+    scans = scenes_and_tiles(spark, [cloud_field(), cloud_field(0, 8)], left=89, step=HOUR / 12)
+    winds = cloud_patterns.rapid_winds(*scans).where("abs(u_ms - 8 * 2000 / 300) < 2 AND abs(v_ms) < 2")
+    assert set(rows_of(winds.select("tile_col", "change_ms", "confirmed"))) == {(0, None, False)}
+
+
+def test_most_rapid_winds_agree_with_the_next_ones(spark, sample_dir):
+    checked = clouds.rapid_scan_winds(spark, sample_dir).where("change_ms IS NOT NULL")
+    count, share, typical = checked.selectExpr("count(*)", "avg(int(confirmed))", "median(change_ms)").first()
+    assert count > 200 and share > 0.9 and typical < 1.5
+
+
 def test_centre_fixes_find_the_eye_and_skip_clear_sky(spark):
     radius = np.hypot(*(np.indices((48, 48)) - np.array([21.3, 16.6])[:, None, None]))
     storm = 290 - 85 * np.exp(-(radius**2) / 90) + 60 * np.exp(-(radius**2) / 2)
