@@ -58,6 +58,20 @@ def scene_download(
     )
 
 
+def raw_zone_repack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the delivered files into a raw zone, mirror the bucket over them, and keep no replaced byte.
+
+    Lists the zone's files afterwards, each with the ``source`` that it was copied from.
+    """
+    zone = RawZone(spark, scratch_folder(spark, "raw"))
+    delivered = read_input(spark, data_dir, "scene_files").withColumnRenamed("path", "object_key")
+    for bucket in (TableBucket(delivered), _bucket(spark, data_dir)):
+        workflows.mirror_bucket(bucket, zone)
+    zone.scenes.repack(min_live_share=1)
+    zone.scenes.expire()
+    return zone.files().selectExpr("path", "source", "length", "sha2(content, 256) AS sha256")
+
+
 def object_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = LISTING_PREFIX) -> DataFrame:
     """Every object under a key prefix, at any depth, without reading any content."""
     return _bucket(spark, data_dir).listing(prefix).selectExpr(
