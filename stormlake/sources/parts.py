@@ -2,14 +2,16 @@
 
 import hashlib
 import logging
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
-from itertools import groupby
+from functools import lru_cache, partial
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from stormlake.functions import named
 from stormlake.sources import storage
 from stormlake.sources.bucket import RemoteBucket, TableBucket
 from stormlake.sources.file_systems import connect, reachable_from_tasks, write_whole
-from stormlake.sources.in_place import join_in_place
 from stormlake.sources.landing import Landing
 from stormlake.sources.transfer import BROKEN, OK, TRANSFER
 
@@ -30,6 +31,9 @@ _LISTED_AS = "concat_ws(':', unix_micros(modified_at), length) AS listed_as"
 _OBJECT = ["object_key", "listed_as"]
 _PART = [*_OBJECT, "start", "length"]
 _STORED = f"object_key string, listed_as string, start bigint, length bigint, {TRANSFER}, wave string"
+_PLACE = "place struct<wave: string, file_name: string, row_index: bigint>"
+# Parts are read back one by one, so each gets a row group of its own unless it is tiny.
+_ROW_GROUPS = {"parquet.block.size": 1 << 20}
 
 
 @dataclass(frozen=True)
@@ -41,24 +45,36 @@ class PartStore:
     def add(self, transferred: DataFrame) -> str:
         """Store the transfers of some parts, good or failed, and return the name of that wave."""
         wave = storage.dated_name()
-        storage.write_folder(transferred, f"{self._path}/wave={wave}", self._unused)
+        storage.write_folder(transferred, f"{self._path}/wave={wave}", self._unused, **_ROW_GROUPS)
         return wave
 
     def read(self) -> DataFrame:
-        """``object_key, listed_as, start, length``, the columns of the transfer, and its ``wave``."""
+        """``object_key, listed_as, start, length``, the transfer's columns, ``wave`` and ``place``."""
         if not self._waves():
-            return storage.no_rows(self.landing.spark, _STORED)
-        return self.landing.spark.read.schema(_STORED).parquet(self._path)
+            return storage.no_rows(self.landing.spark, f"{_STORED}, {_PLACE}")
+        stored = self.landing.spark.read.schema(_STORED).parquet(self._path)
+        return stored.selectExpr("*", "struct(wave, _metadata.file_name, _metadata.row_index) AS place")
 
     def at_hand(self) -> DataFrame:
-        """The parts that need no transfer, each with the ``wave`` that has it. No content is read.
+        """The parts that need no transfer, each with its ``place``. No content is read.
 
         Of an object that changed without its listing showing it, only the version received last counts.
         """
-        good = self.read().where("error IS NULL").select(*_PART, "version", "wave")
-        latest = good.groupBy(*_OBJECT).agg(*named(latest="max(struct(wave, version)).version"))
+        good = self.read().where("error IS NULL").select(*_PART, "version", "place")
+        latest = good.groupBy(*_OBJECT).agg(*named(latest="max(struct(place.wave, version)).version"))
         current = good.join(latest, _OBJECT).where("version <=> latest")
-        return current.groupBy(*_PART).agg(*named(wave="max(wave)"))
+        return current.groupBy(*_PART).agg(*named(place="max(place)"))
+
+    def assemble(self, parts: DataFrame, folder_uri: str) -> DataFrame:
+        """Write the parts of each object as one file, and return ``object_key, location``.
+
+        Only their places are shuffled and sorted. The task that writes a file holds one part at a time.
+        """
+        spark, places = self.landing.spark, parts.select("object_key", "start", "place.*")
+        dealt = places.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        write = partial(_write_objects, storage.full_uri(spark, self._path), folder_uri)
+        ordered = dealt.sortWithinPartitions("object_key", "start")
+        return storage.materialize(ordered.mapInArrow(write, "object_key string, location string"), "files")
 
     def expire(self, resume_within: timedelta = timedelta(days=7)) -> storage.Expiry:
         """Give up all waves but the recent ones that hold a part of an object which has not landed."""
@@ -123,8 +139,7 @@ class PartedBucket:
             return self.bucket.transfer(chosen)
         parts = self._receive(storage.materialize(self._cut(large), "planned"))
         objects = storage.materialize(_tally(parts), "objects")
-        complete = parts.join(objects.where("error IS NULL"), "object_key", "semi").select(*_PART, "wave")
-        files = self._assemble(storage.materialize(complete, "complete"), folder)
+        files = self._store.assemble(parts.join(objects.where("error IS NULL"), "object_key", "semi"), folder)
         small = self.bucket.transfer(chosen.where(f"NOT {is_large}"))
         return small.unionByName(objects.join(files, "object_key", "left"), allowMissingColumns=True)
 
@@ -138,25 +153,15 @@ class PartedBucket:
         return parts.selectExpr("*", f"least(file_length - start, {self.part_bytes}L) AS length")
 
     def _receive(self, planned: DataFrame) -> DataFrame:
-        """Fetch the missing parts. Return all, with the ``wave`` that has each and how its transfer went."""
+        """Fetch the missing parts. Return all, with their ``place`` if any and how each transfer went."""
         due = storage.materialize(planned.join(self._store.at_hand(), _PART, "anti"), "due")
         count = due.selectExpr(f"coalesce(ceil(sum(length) / {self.wave_bytes}), 0)").first()[0]
         shares = (due.where(f"pmod(xxhash64(object_key, start), {count}) = {n}") for n in range(count))
         waves = [self._store.add(self.bucket.transfer_parts(share)) for share in shares]
-        tried = self._store.read().where(F.col("wave").isin(waves)).drop("content", "version", "wave")
+        tried = self._store.read().where(F.col("wave").isin(waves)).drop("content", "place")
         parts = planned.join(self._store.at_hand(), _PART, "left").join(tried, _PART, "left")
         return storage.materialize(parts, "parts")
 
-    def _assemble(self, parts: DataFrame, folder: str) -> DataFrame:
-        """Write each object's parts as one file. Return ``object_key, location``."""
-        stored = join_in_place(self._store.read(), parts, parts.columns, "left_semi")
-        tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = stored.select("object_key", "start", "content").repartition(tasks, "object_key")
-        written = dealt.sortWithinPartitions("object_key", "start").mapInArrow(
-            partial(_write_objects, folder), "object_key string, location string"
-        )
-        return storage.materialize(written, "files")
-
 
 def _tally(parts: DataFrame) -> DataFrame:
     """The transfer of each object. A part that is missing without having failed is of an older version."""
@@ -166,7 +171,7 @@ def _tally(parts: DataFrame) -> DataFrame:
     measures = named(
         attempts="coalesce(max(attempts), 0)",
         bytes_received="coalesce(sum(bytes_received), 0)",
-        failure=f"min_by({failure}, start) FILTER (WHERE wave IS NULL)",
+        failure=f"min_by({failure}, start) FILTER (WHERE place IS NULL)",
     )
     return parts.groupBy("object_key", "modified_at", "file_length").agg(*measures).selectExpr(
         *("object_key", "modified_at", "file_length AS length", "attempts", "bytes_received"),
@@ -174,12 +179,24 @@ def _tally(parts: DataFrame) -> DataFrame:
     )
 
 
-def _write_objects(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key may hold anything, so its file goes by its digest."""
-    file_system, folder = connect(uri)
-    parts = (part for batch in batches for part in zip(batch["object_key"].to_pylist(), batch["content"]))
-    for key, own in groupby(parts, itemgetter(0)):
+def _write_objects(parts_uri: str, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (file_system, folder), (_, waves) = connect(uri), connect(parts_uri)
+
+    @lru_cache(256)
+    def layout_of(path: str) -> tuple[pq.FileMetaData, list[int]]:
+        footer = pq.read_metadata(path, filesystem=file_system)
+        return footer, [0, *accumulate(footer.row_group(n).num_rows for n in range(footer.num_row_groups))]
+
+    def content_of(part: dict) -> pa.Buffer:
+        footer, starts = layout_of(path := f"{waves}/wave={part['wave']}/{part['file_name']}")
+        group = bisect_right(starts, part["row_index"]) - 1
+        with pq.ParquetFile(path, metadata=footer, filesystem=file_system) as file:
+            return file.read_row_group(group, ["content"])[0][part["row_index"] - starts[group]].as_buffer()
+
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for key, own in groupby(parts, itemgetter("object_key")):
+        # A key may hold anything, so its file goes by its digest.
         name = hashlib.sha256(key.encode()).hexdigest()
         file_system.create_dir(folder)
-        write_whole(file_system, folder, name, (content.as_buffer() for _, content in own))
+        write_whole(file_system, folder, name, map(content_of, own))
         yield pa.record_batch({"object_key": [key], "location": [f"{uri}/{name}"]})

@@ -26,6 +26,8 @@ UNUSED = "_unused"
 # Parquet checks the size of a row group only every 100 rows or more. A row that holds a whole file
 # can be hundreds of megabytes, and a row group is what both writer and reader keep in memory.
 _CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+# For its statistics, a writer would also keep two files of every row group in memory until it closes.
+_NOT_FOR_FILES = ("parquet.column.statistics.enabled", "parquet.enable.dictionary")
 
 _written = Ledger()
 
@@ -138,10 +140,11 @@ def read_direct_files(
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of Snappy Parquet whose row groups stay bounded even if rows hold whole files."""
+    """A writer of Snappy Parquet whose memory and row groups stay bounded even if rows hold whole files."""
     writer = rows.write.format("parquet").option("compression", "snappy")
-    holds_files = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
-    return writer.options(**_CHECK_EVERY_ROW) if holds_files else writer
+    files = [field.name for field in rows.schema if isinstance(field.dataType, BinaryType)]
+    turned_off = {f"{setting}#{column}": "false" for setting in _NOT_FOR_FILES for column in files}
+    return writer.options(**_CHECK_EVERY_ROW, **turned_off) if files else writer
 
 
 @contextmanager

@@ -55,6 +55,13 @@ def test_a_read_opens_only_the_files_of_current_names(spark, tmp_path):
     assert stored_contents(tmp_path) == [b"day 7", b"first", b"once"] and len(current(landing)) == 2
 
 
+def test_the_writer_keeps_no_file_in_memory_as_a_statistic(spark, tmp_path):
+    add(Landing(spark, str(tmp_path)), a=b"least", b=b"most")
+    (footer,) = map(pq.read_metadata, tmp_path.glob("content/0/*.parquet"))
+    columns = {name: footer.row_group(0).column(n) for n, name in enumerate(footer.schema.names)}
+    assert columns["path"].is_stats_set and not columns["content"].is_stats_set
+
+
 def test_a_landing_that_stops_changes_nothing_and_the_next_takes_its_place(spark, tmp_path, monkeypatch):
     landing = Landing(spark, str(tmp_path))
     add(landing, a=b"first")

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from stormlake import RawZone, Settings, run
@@ -51,11 +52,20 @@ def test_objects_of_any_size_land_unchanged_and_are_found_in_a_moved_zone(spark,
     assert_same_rows(found, [(name, 1, "landed", len(body), checksum(body)) for name, body in bodies.items()])
 
     largest = PartStore(zone.scenes).read().where("startswith(object_key, '95')")
-    assert largest.count() == 10 and largest.select("_metadata.file_name").distinct().count() > 1
+    assert largest.count() == 10 and largest.select("place.file_name").distinct().count() > 1
     moved = RawZone(spark, shutil.move(zone.root, str(tmp_path / "moved")))
     assert held_by(moved) == {f"raw/{name}": checksum(body) for name, body in bodies.items()}
 
 
+def test_neither_the_writer_nor_a_reader_of_parts_must_hold_more_than_one(spark, tmp_path):
+    zone, body = RawZone(spark, str(tmp_path)), random.Random(2).randbytes(5_000_000)
+    found = workflows.download_objects(in_tens(zone, [stored_file("a", body)], part_bytes=1 << 20), zone)
+    assert rows_of(found.select("sha256")) == [(checksum(body),)]
+    (footer,) = map(pq.read_metadata, tmp_path.rglob("wave=*/*.parquet"))
+    contents = [footer.row_group(n).column(footer.schema.names.index("content")) for n in range(5)]
+    assert [(content.num_values, content.is_stats_set) for content in contents] == [(1, False)] * 5
+
+
 def test_a_failed_part_lands_nothing_and_is_all_that_the_next_run_fetches(spark, tmp_path):
     def stalling(key, attempt, content, offset):
         yield from (content[offset : offset + 2], 11 if key == "a@30" else 1, content[offset + 2 :])
