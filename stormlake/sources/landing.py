@@ -102,8 +102,8 @@ class Landing:
         return len(sparse)
 
     def expire(self) -> storage.Expiry:
-        """Give up the batches in which every file has been replaced, and what stopped jobs left behind."""
-        needed = set(map(str, _distinct(self.index(), "batch")))
+        """Give up the earlier batches in which every file has been replaced, and what stopped jobs left."""
+        needed = set(map(str, _distinct(self.index(), "batch") | {self._batches() - 1}))
         stored = storage.matching(self.spark, f"{self.path}/content", "*")
         outdated = [self._folder(name) for name in stored if name.isdigit() and name not in needed]
         if folders := storage.matching(self.spark, self._own_files, "[0-9]*"):

@@ -76,6 +76,12 @@ def test_a_landing_that_stops_changes_nothing_and_the_next_takes_its_place(spark
     assert [Path(folder).parent.name for folder in expiry.left] == ["_unused", "content"]
 
 
+def test_a_landing_in_which_every_transfer_failed_stays_readable_after_expiry(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    add(landing, lost=None)
+    assert landing.expire() == ([], []) and current(landing) == {}
+
+
 def test_a_repack_frees_the_batches_that_hold_mostly_replaced_bytes(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert landing.repack() == 0
