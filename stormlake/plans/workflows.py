@@ -1,6 +1,7 @@
 """Filling the raw zone, and building, updating and reporting on the lake."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from stormlake.operators.scene_statistics import measure_files, scene_features
 from stormlake.operators.track_summaries import records_and_peak
 from stormlake.operators.track_text import clean_tracks, filenames
 from stormlake.settings import Settings
-from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket
+from stormlake.sources.bucket import Bucket, ListingError, RemoteBucket, TableBucket, in_waves
 from stormlake.sources.file_rows import byte_columns
 from stormlake.sources.inputs import SCHEMAS
 from stormlake.sources.lake import TRACK_VIEW, Lake, TrackTable
@@ -87,7 +88,7 @@ def download_objects(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFra
     """
     objects = zone.with_landed(acquisition.without_markers(bucket.listing(prefix)), BY_WHOLE_KEY)
     listing = materialize(objects.drop("attempts"), "listing")
-    transfers = _land(bucket.transfer(listing.where("NOT is_landed")), listing, zone, BY_WHOLE_KEY)
+    transfers = _land(bucket, bucket.transfer, listing, zone, BY_WHOLE_KEY)
     return acquisition.transfer_outcomes(transfers, zone.scenes.index().select("path", "sha256"))
 
 
@@ -100,16 +101,19 @@ def mirror_bucket(bucket: Bucket, zone: RawZone, prefix: str = "") -> DataFrame:
     others are written once, where they land. A raw zone that cannot be written fails the job.
 
     An object that has landed, and still has that time and length, is neither transferred nor stored
-    again, and is reported as it was then. So a rerun costs the listing and what has changed.
+    again, and is reported as it was then. So a rerun costs the listing and what has changed, or after a
+    stop the waves that had not landed.
 
     Returns ``object_key, attempts, outcome, sha256``, the checksum being read back from the zone.
     """
     listing = materialize(zone.with_landed(acquisition.with_contested(bucket.listing(prefix))), "listing")
-    due, holders = listing.where("NOT is_landed"), listing.where("is_landed AND contested")
-    contested = materialize(bucket.transfer(due.where("contested")), "contested")
-    settled = acquisition.settle_contests(contested, holders)
-    objects = bucket.transfer(due.where("NOT contested")).unionByName(settled, allowMissingColumns=True)
-    transfers = _land(objects, listing, zone, BY_BASE_NAME)
+
+    def transfer(due: DataFrame) -> DataFrame:
+        contested = materialize(bucket.transfer(due.where("contested")), "contested")
+        settled = acquisition.settle_contests(contested, listing.where("is_landed AND contested"))
+        return bucket.transfer(due.where("NOT contested")).unionByName(settled, allowMissingColumns=True)
+
+    transfers = _land(bucket, transfer, listing, zone, BY_BASE_NAME)
     return acquisition.contest_outcomes(transfers, zone.checksums(transfers))
 
 
@@ -253,12 +257,16 @@ def sync_imagery(
         table.merge(arrived.select("filename"), features)
 
 
-def _land(transferred: DataFrame, listing: DataFrame, zone: RawZone, path: str) -> DataFrame:
-    """Land transfers. Return them without content, along with the listed objects that needed none."""
-    with zone.landing_scenes(transferred, path) as stored:
-        transfers = materialize(stored.drop("content"), "transfers")
-    landed_before = listing.where("is_landed").selectExpr("*", f"{path} AS path")
-    return transfers.unionByName(landed_before, allowMissingColumns=True)
+def _land(
+    bucket: Bucket, transfer: Callable[[DataFrame], DataFrame], listing: DataFrame, zone: RawZone, path: str
+) -> DataFrame:
+    """Land what is due, wave by wave. Return the transfers without content, and the objects landed before."""
+    transfers = listing.where("is_landed").selectExpr("*", f"{path} AS path")
+    for due in in_waves(bucket, listing.where("NOT is_landed"), path):
+        with zone.landing_scenes(transfer(due), path) as stored:
+            wave = materialize(stored.drop("content"), "transfers")
+        transfers = wave.unionByName(transfers, allowMissingColumns=True)
+    return transfers
 
 
 def _acquire_tracks(zone: RawZone, settings: Settings) -> None:

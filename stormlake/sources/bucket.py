@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.operators.batches import split_by_hash
 from stormlake.sources.in_place import join_in_place
 from stormlake.sources.storage import materialize
 from stormlake.sources.stores import Store, store_at
@@ -47,7 +48,12 @@ class ListingError(OSError):
 
 
 class Bucket(Protocol):
-    """What the download jobs need of a source of objects."""
+    """What the download jobs need of a source of objects.
+
+    They commit what has arrived after each *wave* of about ``wave_bytes``, so a stop loses one wave at most.
+    """
+
+    wave_bytes: int | None
 
     def listing(self, prefix: str = "") -> DataFrame:
         """``object_key, modified_at, length`` of the keys that start with a literal prefix."""
@@ -63,12 +69,13 @@ class TableBucket:
     To rehearse an unreliable store, ``connection(key, attempt, content, offset)`` stands between the table
     and each transfer. It yields the pieces that arrive from ``offset`` on, and a number for so many seconds
     of silence, and raises ``OSError`` where the transfer breaks off. It sees a part of an object as a file
-    with the key ``<key>@<start>``.
+    with the key ``<key>@<start>``. Each wave scans the table, so by default there is only one.
     """
 
     objects: DataFrame
     connection: Connection | None = None
     retry: RetryPolicy = RetryPolicy()
+    wave_bytes: int | None = None
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with a literal prefix, with time and length; content is not read."""
@@ -110,6 +117,7 @@ class RemoteBucket:
     retry: RetryPolicy = RetryPolicy()
     page_size: int = 1_000
     store: Store | None = None
+    wave_bytes: int | None = 1 << 40
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with a literal prefix, with time and length; content is not read.
@@ -165,6 +173,14 @@ class RemoteBucket:
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key", *also_by)
 
 
+def in_waves(bucket: Bucket, due: DataFrame, together: str) -> list[DataFrame]:
+    """Stored rows with a ``length`` as one wave or more. Those that agree in ``together`` share a wave."""
+    if not bucket.wave_bytes:
+        return [due]
+    size = due.selectExpr("coalesce(sum(length), 0)").first()[0]
+    return split_by_hash(due, together, size // bucket.wave_bytes + 1)
+
+
 def list_pages(store: Store, page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each prefix by the pages of its entries. One that fails ends with a row that says why."""
     for prefix in (key for batch in batches for key in batch["object_key"].to_pylist()):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.sources import storage
-from stormlake.sources.bucket import RemoteBucket, TableBucket
+from stormlake.sources.bucket import RemoteBucket, TableBucket, in_waves
 from stormlake.sources.file_systems import connect, reachable_from_tasks, write_whole
 from stormlake.sources.landing import Landing
 from stormlake.sources.transfer import BROKEN, OK, TRANSFER
@@ -103,9 +103,9 @@ class PartStore:
 class PartedBucket:
     """A bucket whose objects of more than ``part_bytes`` come in parts, for any job that fills ``landing``.
 
-    The parts of an object are fetched by different tasks, each with its own attempts, and are stored in
-    waves of about ``wave_bytes``. A later transfer asks only for those still missing, so a part that fails
-    costs that part again, and a job that stops costs one wave.
+    The parts of an object are fetched by different tasks, each with its own attempts, and are stored wave
+    by wave. A later transfer asks only for those still missing, so a part that fails costs that part
+    again, and a job that stops costs one wave.
 
     Once all parts are at hand, and of one version, they stream through a task into a file of their own, and
     the object has a ``location`` in place of content. No row is larger than a part, so an object's size has
@@ -115,11 +115,15 @@ class PartedBucket:
     bucket: TableBucket | RemoteBucket
     landing: Landing
     part_bytes: int = PART_BYTES
-    wave_bytes: int = 1 << 40
 
     def __post_init__(self):
-        if not 1 <= self.part_bytes <= self.wave_bytes:
-            raise ValueError("a part needs a byte, and a wave must hold a part")
+        if not 1 <= self.part_bytes <= self.bucket.retry.max_bytes:
+            raise ValueError("a part needs a byte, and must be within the policy's max_bytes")
+
+    @property
+    def wave_bytes(self) -> int | None:
+        """Those of the bucket."""
+        return self.bucket.wave_bytes
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The listing of the bucket."""
@@ -155,8 +159,7 @@ class PartedBucket:
     def _receive(self, planned: DataFrame) -> DataFrame:
         """Fetch the missing parts. Return all, with their ``place`` if any and how each transfer went."""
         due = storage.materialize(planned.join(self._store.at_hand(), _PART, "anti"), "due")
-        count = due.selectExpr(f"coalesce(ceil(sum(length) / {self.wave_bytes}), 0)").first()[0]
-        shares = (due.where(f"pmod(xxhash64(object_key, start), {count}) = {n}") for n in range(count))
+        shares = in_waves(self.bucket, due, "object_key, start")
         waves = [self._store.add(self.bucket.transfer_parts(share)) for share in shares]
         tried = self._store.read().where(F.col("wave").isin(waves)).drop("content", "place")
         parts = planned.join(self._store.at_hand(), _PART, "left").join(tried, _PART, "left")

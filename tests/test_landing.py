@@ -120,6 +120,25 @@ def test_a_mirror_rerun_transfers_and_stores_only_what_changed(spark, tmp_path):
     assert stored_contents(tmp_path) == [b"a", b"b2", b"c1", b"c2", b"d1", b"d2"]
 
 
+def test_a_mirror_that_stops_keeps_its_earlier_waves(spark, tmp_path, monkeypatch):
+    objects = [stored_file(f"{n % 2}/{n // 2}.nc", b"%2d" % n) for n in range(16)]
+    bucket = TableBucket(frame(spark, "bucket_objects", objects).coalesce(1), wave_bytes=12)
+    zone = RawZone(spark, str(tmp_path))
+
+    def stopping_in_the_second(landing, files, add_batch=Landing.adding):
+        if landing.exists():
+            raise KeyboardInterrupt
+        return add_batch(landing, files)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Landing, "adding", stopping_in_the_second)
+        workflows.mirror_bucket(bucket, zone)
+    assert 0 < len(current(zone.scenes)) < 8
+    outcomes = workflows.mirror_bucket(bucket, zone).select("object_key", "outcome")
+    assert_same_rows(outcomes, [(key, "landed" if key > "1" else "superseded") for key, *_ in objects])
+    assert stored_contents(tmp_path) == [content for *_, content in objects[1::2]]
+
+
 def test_objects_land_by_their_whole_keys_and_a_rerun_fetches_only_the_missing(spark, tmp_path):
     def stalling(key, attempt, content, offset):
         yield from (9, content[offset : offset + 1], 11 if key == "2/a.nc" else 9, content[offset + 1 :])

@@ -36,9 +36,9 @@ def held_by(zone: RawZone) -> dict[str, str]:
     return dict(rows_of(with_checksums(zone.files()).select("path", "sha256")))
 
 
-def in_tens(zone: RawZone, objects: list[tuple], connection=None, **options) -> PartedBucket:
-    bucket = TableBucket(frame(zone.spark, "bucket_objects", objects).coalesce(1), connection, NO_PAUSE)
-    return PartedBucket(bucket, zone.scenes, **{"part_bytes": 10} | options)
+def in_parts(zone: RawZone, objects: list, connection=None, part_bytes=10, wave_bytes=None) -> PartedBucket:
+    table = frame(zone.spark, "bucket_objects", objects).coalesce(1)
+    return PartedBucket(TableBucket(table, connection, NO_PAUSE, wave_bytes), zone.scenes, part_bytes)
 
 
 def test_objects_of_any_size_land_unchanged_and_are_found_in_a_moved_zone(spark, tmp_path):
@@ -59,7 +59,7 @@ def test_objects_of_any_size_land_unchanged_and_are_found_in_a_moved_zone(spark,
 
 def test_neither_the_writer_nor_a_reader_of_parts_must_hold_more_than_one(spark, tmp_path):
     zone, body = RawZone(spark, str(tmp_path)), random.Random(2).randbytes(5_000_000)
-    found = workflows.download_objects(in_tens(zone, [stored_file("a", body)], part_bytes=1 << 20), zone)
+    found = workflows.download_objects(in_parts(zone, [stored_file("a", body)], part_bytes=1 << 20), zone)
     assert rows_of(found.select("sha256")) == [(checksum(body),)]
     (footer,) = map(pq.read_metadata, tmp_path.rglob("wave=*/*.parquet"))
     contents = [footer.row_group(n).column(footer.schema.names.index("content")) for n in range(5)]
@@ -71,11 +71,11 @@ def test_a_failed_part_lands_nothing_and_is_all_that_the_next_run_fetches(spark,
         yield from (content[offset : offset + 2], 11 if key == "a@30" else 1, content[offset + 2 :])
 
     zone, objects = RawZone(spark, str(tmp_path)), [stored_file("a", BODY), stored_file("b", BODY)]
-    first = workflows.download_objects(in_tens(zone, objects, stalling), zone)
+    first = workflows.download_objects(in_parts(zone, objects, stalling), zone)
     assert_same_rows(first, [("a", 3, "timeout", 91, None), ("b", 1, "landed", 95, checksum(BODY))])
     assert list(held_by(zone)) == ["raw/b"] and PartStore(zone.scenes).expire() == ([], [])
 
-    second = workflows.download_objects(in_tens(zone, objects), zone)
+    second = workflows.download_objects(in_parts(zone, objects), zone)
     assert_same_rows(second, [("a", 1, "landed", 10, checksum(BODY)), ("b", 0, "landed", 0, checksum(BODY))])
     assert len(PartStore(zone.scenes).expire().removed) == 2
     assert held_by(zone) == dict.fromkeys(("raw/a", "raw/b"), checksum(BODY))
@@ -88,7 +88,7 @@ def test_a_job_that_stops_loses_only_the_wave_under_way(spark, tmp_path, monkeyp
         waves.append(add(store, transferred.where(f"assert_true({not waves}) IS NULL")))
         return waves[-1]
 
-    bucket = in_tens(zone, [stored_file("a", BODY)], wave_bytes=50)
+    bucket = in_parts(zone, [stored_file("a", BODY)], wave_bytes=50)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
         patch.setattr(PartStore, "add", stopping_in_the_second)
         workflows.download_objects(bucket, zone)
@@ -105,8 +105,8 @@ def test_the_parts_of_a_replaced_object_are_not_used_and_expire_in_time(spark, t
         yield content
 
     zone = RawZone(spark, str(tmp_path))
-    workflows.download_objects(in_tens(zone, [stored_file("a", BODY)], breaking), zone)
-    found = workflows.download_objects(in_tens(zone, [stored_file("a", BODY[::-1], START + HOUR)]), zone)
+    workflows.download_objects(in_parts(zone, [stored_file("a", BODY)], breaking), zone)
+    found = workflows.download_objects(in_parts(zone, [stored_file("a", BODY[::-1], START + HOUR)]), zone)
     assert rows_of(found) == [("a", 1, "landed", 95, checksum(BODY[::-1]))]
     removed = [len(PartStore(zone.scenes).expire(age).removed) for age in (HOUR, timedelta())]
     assert removed == [1, 1] and not list(tmp_path.rglob("wave=*"))
@@ -131,7 +131,7 @@ def test_parts_of_two_versions_are_never_joined_even_if_the_listing_hides_the_ch
 
 def test_a_mirror_settles_contested_names_among_parted_objects(spark, tmp_path):
     zone, bodies = RawZone(spark, str(tmp_path)), {"1/a": BODY, "2/a": BODY[:40], "1/b": BODY, "2/b": b"b"}
-    found = workflows.mirror_bucket(in_tens(zone, [stored_file(*pair) for pair in bodies.items()]), zone)
+    found = workflows.mirror_bucket(in_parts(zone, [stored_file(*pair) for pair in bodies.items()]), zone)
     winners = {"raw/a": checksum(BODY[:40]), "raw/b": checksum(b"b")}
     outcomes = {"1": "superseded", "2": "landed"}
     assert_same_rows(found, [(key, 1, outcomes[key[0]], winners[f"raw/{key[-1]}"]) for key in bodies])
@@ -143,7 +143,7 @@ def test_parted_scenes_reach_the_imagery_table_and_replaced_ones_expire(spark, t
     table = Table(spark, f"{tmp_path}/imagery", f"{IMAGERY_SCHEMA}, origin string")
     for hours in (0, 1):
         scene = stored_file("a.nc", archive(CMI=[hours, 5]), START + hours * HOUR)
-        workflows.sync_imagery(in_tens(zone, [scene], part_bytes=100), zone, table, NPZ)
+        workflows.sync_imagery(in_parts(zone, [scene], part_bytes=100), zone, table, NPZ)
     assert rows_of(table.read()) == [("a.nc", 3.0, 5.0, "bucket")]
     older, _ = sorted(Path(zone.scenes.path, "files").iterdir())
     assert zone.scenes.expire().left == [str(older)]
