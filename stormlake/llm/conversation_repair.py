@@ -61,8 +61,9 @@ def repair_conversations(
     ``repair_report`` read it.
 
     A null role or text counts as empty, rows without ``conv_id`` are one conversation, and a repeated row
-    is a duplicate. Other columns are ignored, and no rows give no rows. A conversation with more than
-    ``block_rows`` or ``block_bytes`` is spread over tasks, which changes none of its edits.
+    is a duplicate. A very long text is compared and kept whole. Other columns are ignored, and no rows give
+    no rows. A conversation with more than ``block_rows`` or ``block_bytes`` is spread over tasks, which
+    changes none of its edits.
     """
     rows = turns.selectExpr(
         "conv_id", "bigint(turn) AS turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
