@@ -38,5 +38,9 @@ def map_groups(rows: DataFrame, key: str, compute: GroupFunction, schema, order:
         for batch in unfinished:
             yield from compute(batch, np.array([0, len(batch)]))
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+    return rows.repartition(task_count(rows), key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Among how many tasks the session deals out a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,10 +1,12 @@
 """Grouping rare spellings under the common word that they probably stand for.
 
 Words one edit apart are found in a trie over their letter counts (see ``frequency_trie``). The vocabulary
-is never collected or broadcast. Spark walks the top of the trie, a shuffle per level, until a subtree and
-the words that search it fit a task, which then searches it depth first.
+is never collected or broadcast. Spark walks down the trie until there is a subtree for every task, and on
+from there, a shuffle per level, until a subtree and the words that search it fit one. That task then
+searches it depth first.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
@@ -16,12 +18,14 @@ from pyspark.sql import functions as F
 
 from stormlake.functions import named
 from stormlake.llm.frequency_trie import BOTH_SPENT, SURPLUS_SPENT, UNSPENT, Words, near_pairs
-from stormlake.llm.groups import map_groups
+from stormlake.llm.groups import map_groups, task_count
 from stormlake.llm.workspace import Workspace, workspace
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Most words have none, one or two of a group's letters.
+_BUSY_BRANCHES = 3
 # At a leaf, the letters of its words that lie between the start and the end on which they all agree.
 _OPEN_LETTERS = f"(length(word) - int(spent = {SURPLUS_SPENT}) - head - tail)"
 
@@ -105,9 +109,10 @@ def _near_words(words: DataFrame, groups: list[str], task_words: int, work: Work
     A *visit* is a word's search standing at a node, and one that has spent nothing also files the
     word there. Visits of a node without filed words end. Those of a crowded node go one level down.
     """
-    crowds = words.selectExpr("*", "0L AS node", f"{UNSPENT} AS spent", "0 AS head", "0 AS tail")
-    subtrees = []
-    for level in count():
+    at_root = words.selectExpr("*", "0L AS node", f"{UNSPENT} AS spent", "0 AS head", "0 AS tail")
+    top = min(int(math.log(task_count(words), _BUSY_BRANCHES)), len(groups) - 1)
+    crowds, subtrees = reduce(_by_count, groups[:top], at_root), []
+    for level in count(top):
         visits = _by_count(crowds, groups[level]) if level < len(groups) else _by_halves(crowds)
         measures = named(filed=f"any(spent = {UNSPENT})", crowded=f"count(*) > {task_words}")
         nodes = work.store(visits.groupBy("node").agg(*measures).where("filed").drop("filed"))

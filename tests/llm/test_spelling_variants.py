@@ -84,6 +84,22 @@ def test_crowded_subtrees_and_leaves_of_anagrams_are_split_without_losing_a_pair
     assert found == brute_force.spelling_variants(counts) and largest[0] <= 40
 
 
+@pytest.mark.parametrize("tasks", [30, 100_000])
+def test_a_larger_cluster_gets_more_subtrees_and_the_same_result(spark, monkeypatch, tasks):
+    draw, subtrees, run = random.Random(1), [], spelling_variants.map_groups
+
+    def watched(visits, key, *arguments):
+        subtrees.append(visits.select(key).distinct().count())
+        return run(visits, key, *arguments)
+
+    words = ["".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(150)]
+    counts = dict.fromkeys(words, 5) | {word[:4] + draw.choice(("", "q")) + word[5:]: 1 for word in words}
+    monkeypatch.setattr(spelling_variants, "map_groups", watched)
+    monkeypatch.setattr(spelling_variants, "task_count", lambda rows: tasks)
+    assert variants(spark, counts, min_count=1) == brute_force.spelling_variants(counts)
+    assert subtrees[0] >= min(tasks, 0.9 * len(counts))
+
+
 def test_odd_rows_very_long_words_and_no_rows(spark):
     long = "ab" * 20_000
     docs = odd_documents(spark).where("n_chars IS NULL OR n_chars < 1000").coalesce(2)
