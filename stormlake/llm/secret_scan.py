@@ -23,7 +23,7 @@ _STATES = len(ALPHABET) + 1
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret: the group that ends each match of a regular expression, if it is long enough."""
+    """A kind of secret: each match of a regular expression whose value, a closing group, is long enough."""
 
     kind: str
     regex: str
@@ -31,7 +31,7 @@ class Pattern:
     min_length: int = 1
 
 
-# The value assigned to a telling name, an access key id, and a long hexadecimal string.
+# An assignment to a telling name, an access key id, and a long hexadecimal string.
 PATTERNS = (
     Pattern(
         "assign",
@@ -96,7 +96,10 @@ def scan_secrets(
     patterns: tuple[Pattern, ...] = PATTERNS,
     min_token_length: int = MIN_TOKEN_LENGTH,
 ) -> DataFrame:
-    """Add ``secrets``, a list of ``start, kind, end, score`` in code points, the end exclusive.
+    """Add ``secrets``, a list of ``start, kind, end, score, value_start`` in code points, the end exclusive.
+
+    A span is the whole match, so that of an assignment includes the name. The secret itself, which is
+    what gets the score, runs from ``value_start`` to the end.
 
     Each pattern gives its leftmost matches that do not overlap each other. The kind ``random``
     marks each whole token of ``ALPHABET`` with at least ``min_token_length`` characters whose score
@@ -106,7 +109,8 @@ def scan_secrets(
     """
     tokens = Pattern(MODEL_KIND, f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_token_length},}}")
     found = ", ".join(_matches(pattern, order) for order, pattern in enumerate((*patterns, tokens)))
-    fields = f"'start', hit.start, 'kind', hit.kind, 'end', hit.end, 'score', {model.score('hit.value')}"
+    fields = f"""'start', hit.start, 'kind', hit.kind, 'end', hit.end,
+        'score', {model.score('hit.value')}, 'value_start', hit.end - length(hit.value)"""
     values = {
         "whole": "coalesce(text, '')",
         "scored": f"transform(sort_array(concat({found})), hit -> named_struct({fields}))",
@@ -119,7 +123,7 @@ def _matches(pattern: Pattern, order: int) -> str:
     """SQL for the matches in ``whole``. Each ends where the gaps and matches up to it add up to."""
     regex = f"r'{pattern.regex}'"
     hit = f"""named_struct(
-        'start', ends[n] - length(value), 'order', {order},
+        'start', ends[n] - length(matches[n]), 'order', {order},
         'kind', '{pattern.kind}', 'end', ends[n], 'value', value)"""
     located = bind(
         f"filter(transform(groups, (value, n) -> {hit}), hit -> length(hit.value) >= {pattern.min_length})",

@@ -111,7 +111,7 @@ def pattern_secrets(text: str | None) -> list[tuple[int, str, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

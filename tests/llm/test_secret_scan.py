@@ -12,9 +12,9 @@ import pytest
 
 from stormlake.llm import queries
 from stormlake.llm.secret_samples import labelled_samples
-from stormlake.llm.secret_scan import ALPHABET, scan_secrets, train_secret_model
+from stormlake.llm.secret_scan import ALPHABET, PATTERNS, Pattern, scan_secrets, train_secret_model
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, read_column
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, read_column, write_corpus
 
 SAMPLES = "sample string, is_random boolean"
 IDENTIFIERS = [
@@ -67,7 +67,31 @@ def test_patterns_are_placed_in_code_points_and_in_order(spark, silent_model):
     found = in_order(scan_secrets(documents(spark, texts), silent_model), "secrets")
     found = [[(hit.start, hit.kind, hit.end) for hit in own] for own in found]
     assert found == [brute_force.pattern_secrets(text) for text in texts]
-    assert found[-4:-2] == [[], [(11, "assign", 35), (11, "hex", 35)]]
+    assert found[-4:-2] == [[], [(3, "assign", 35), (11, "hex", 35)]]
+
+
+def test_the_span_and_digest_of_an_assignment_cover_its_name(spark, tmp_path):
+    expected = {
+        "é😀 Password = 'hunter2'": (1, 0, 0, "assign:3:22"),
+        "token=short token=longer": (1, 0, 0, "assign:12:24"),
+        f"api_key: AKIA{'Z' * 16}": (1, 1, 0, "assign:0:29,access:9:29"),
+        f"token={'0' * 24}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        None: (0, 0, 0, ""),
+    }
+    folder = write_corpus(tmp_path, documents=[(n, text, None, None, 0) for n, text in enumerate(expected)])
+    rows = queries.document_secrets(spark, folder).orderBy("doc_id").collect()
+    for row, (*counts, listed) in zip(rows, expected.values(), strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+
+
+def test_a_value_is_placed_within_its_match_and_equal_starts_go_by_pattern(spark, silent_model):
+    patterns = (*PATTERNS, Pattern("a name", "secret"))
+    scanned = scan_secrets(documents(spark, [f"é😀 secret='{'a' * 24}'"]), silent_model, patterns)
+    (found,) = in_order(scanned, "secrets")
+    places = [(hit.kind, hit.start, hit.value_start, hit.end) for hit in found]
+    assert places == [("assign", 3, 11, 35), ("a name", 3, 3, 9), ("hex", 11, 11, 35)]
 
 
 def test_the_score_is_the_mean_log_likelihood_ratio(spark):
