@@ -17,6 +17,10 @@ from stormlake.sources.file_systems import connect, reachable_from_tasks
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A task holds the keys of one stretch, and decodes the row groups in which they lie.
+_STRETCH_ROWS = 10_000
+_ROW_GROUPS = {"parquet.block.size": 1 << 18}
+
 
 def join_in_place(heavy: DataFrame, light: DataFrame, on: list[str], how: str) -> DataFrame:
     """An ``inner``, ``left_semi`` or ``left_anti`` join in which each heavy row stays in its task.
@@ -46,7 +50,8 @@ def join_in_place(heavy: DataFrame, light: DataFrame, on: list[str], how: str) -
         .agg(F.collect_list(F.struct(F.lit(True), *added)).alias("partners"))
     )
     shelved = matches.withColumn("shelf", F.pmod("_stretch", F.lit(shelves))).repartition("shelf")
-    shelved.sortWithinPartitions("shelf", "_stretch").write.partitionBy("shelf").parquet(folder)
+    writer = shelved.sortWithinPartitions("shelf", "_stretch").write.options(**_ROW_GROUPS)
+    writer.partitionBy("shelf").parquet(folder)
 
     kind = matches.schema["partners"].dataType.toNullable()
     look_up = F.arrow_udf(_partner_lookup(uri, shelves, to_arrow_type(kind)), kind)
@@ -65,7 +70,7 @@ def _stretch_of(heavy: DataFrame) -> Column | None:
     except AnalysisException:
         return None
     counts_rows = "row_index" in heavy.select(origin).schema[0].dataType.names
-    run = F.floor(origin["row_index"] / MAX_BROADCAST_ROWS) if counts_rows else F.lit(0)
+    run = F.floor(origin["row_index"] / min(_STRETCH_ROWS, MAX_BROADCAST_ROWS)) if counts_rows else F.lit(0)
     return F.xxhash64(origin["file_path"], run)
 
 
@@ -74,15 +79,13 @@ def _partner_lookup(uri: str, shelves: int, kind: pa.DataType) -> Callable:
         file_system, root = connect(uri)
         if file_system.get_file_info(root).type == pyarrow.fs.FileType.NotFound:
             raise FileNotFoundError(f"{uri} is not shared with this executor")
-        read = functools.partial(pq.read_table, filesystem=file_system, coerce_int96_timestamp_unit="us")
+        none = pa.record_batch({"key": pa.nulls(0, pa.string()), "partners": pa.nulls(0, kind)})
 
         @functools.lru_cache(1)
         def matches_in(stretch: int) -> tuple[pa.Array, pa.Array]:
-            shelf = f"{root}/shelf={stretch % shelves}"
-            if file_system.get_file_info(shelf).type == pyarrow.fs.FileType.NotFound:
-                return pa.array([], pa.string()), pa.array([], kind)
-            table = read(shelf, filters=pc.field("_stretch") == stretch)
-            return table["key"].combine_chunks(), table["partners"].combine_chunks().cast(kind)
+            stored = _read_stretch(file_system, f"{root}/shelf={stretch % shelves}", stretch)
+            matches = pa.concat_batches([none, *(some.cast(none.schema) for some in stored)])
+            return matches["key"], matches["partners"]
 
         for stretches, keys in batches:
             runs, start = pc.run_end_encode(stretches), 0
@@ -92,3 +95,15 @@ def _partner_lookup(uri: str, shelves: int, kind: pa.DataType) -> Callable:
                 start = end
 
     return look_up
+
+
+def _read_stretch(file_system: pyarrow.fs.FileSystem, shelf: str, stretch: int) -> Iterator[pa.RecordBatch]:
+    """``key, partners`` of one stretch. A shelf is sorted by stretch, so most row groups are passed over."""
+    entries = file_system.get_file_info(pyarrow.fs.FileSelector(shelf, allow_not_found=True))
+    for path in (entry.path for entry in entries if entry.extension == "parquet"):
+        with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
+            for group in range(file.num_row_groups):
+                held = file.metadata.row_group(group).column(0).statistics
+                if not (held and held.has_min_max) or held.min <= stretch <= held.max:
+                    for rows in file.iter_batches(_STRETCH_ROWS, [group], use_threads=False):
+                        yield rows.select(["key", "partners"]).filter(pc.equal(rows["_stretch"], stretch))

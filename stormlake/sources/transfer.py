@@ -24,6 +24,7 @@ BROKEN, TOO_LARGE = "broken", "too_large"
 TRANSFER = "content binary, attempts int, outcome string, error string, bytes_received bigint, version string"
 
 _BYTES_PER_BATCH = 32 << 20
+_FILES_PER_BATCH = 500
 _BYTES_IN_FLIGHT = 256 << 20
 _REQUESTS_AT_HAND = 64
 
@@ -203,14 +204,14 @@ def _outcome_of(failure: OSError, connected: bool) -> str:
 def _transfer_batches(
     link: Link, policy: RetryPolicy, kept: list[str], added: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pass results on whenever they hold enough bytes, so that a task never holds many large files."""
+    """Pass results on whenever there are enough bytes or files, so that a task never holds many."""
     with ThreadPoolExecutor(policy.connections_per_task) as pool:
         for batch in batches:
             results, held = {}, 0
             for finished, (row, result) in enumerate(_as_they_end(pool, link, policy, batch), start=1):
                 results[row] = result
                 held += len(result.get("content", b""))
-                if held >= _BYTES_PER_BATCH or finished == batch.num_rows:
+                if held >= _BYTES_PER_BATCH or len(results) >= _FILES_PER_BATCH or finished == batch.num_rows:
                     own = batch.select(kept).take(list(results))
                     new = pa.RecordBatch.from_pylist(list(results.values()), added)
                     results, held = {}, 0

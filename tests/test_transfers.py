@@ -236,3 +236,14 @@ def test_a_task_holds_only_a_few_large_files_at_a_time(monkeypatch):
         assert len(opened) - len(passed_on) <= 5
         passed_on += [(row["n"], int(row["content"])) for row in batch.to_pylist()]
     assert sorted(passed_on) == [(n, n) for n in range(100)]
+
+
+def test_a_task_passes_small_files_on_before_thousands_pile_up():
+    @contextmanager
+    def link(request, attempt):
+        yield Stream([b"%d" % request["n"]])
+
+    requests, added = pa.record_batch({"n": range(3_210)}), pa.schema({"content": pa.binary()})
+    batches = list(transfer._transfer_batches(link, RetryPolicy(), ["n"], added, iter([requests])))
+    passed_on = [(row["n"], int(row["content"])) for batch in batches for row in batch.to_pylist()]
+    assert max(map(len, batches)) <= 500 and sorted(passed_on) == [(n, n) for n in range(3_210)]
