@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from stormlake.llm.columns import annotate_arrow, chunks, list_array
 from stormlake.llm.sampling import thin
@@ -24,6 +24,9 @@ _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _ORDER = "xxhash64(doc_id, text, label)"
 
+# Spark's driver copies a task's result several times over, so examples arrive in many small results.
+_COUNTS_PER_TASK = 1 << 16
+
 # A bucket has a tiny share in a mean, whereas the output layer feels every document in full.
 _OUTPUT_RATE_SHARE = 0.005
 
@@ -59,10 +62,8 @@ def train_quality_model(
         stored = work.store(counted.selectExpr("int(label)", "buckets", "counts", f"{_ORDER} AS rank"))
         firsts = stored.selectExpr("rank", "size(buckets)").orderBy("rank").limit(max_documents).collect()
         fitting = int((np.cumsum([size for _, size in firsts]) <= max_counts).sum())
-        chosen = stored.where(stored["rank"] <= firsts[fitting - 1].rank) if fitting else stored
-        examples = chosen.orderBy("rank").limit(fitting).toArrow()
-    bags = [[own.values.to_numpy() for own in row] for row in zip(examples["buckets"], examples["counts"])]
-    return _descend(bags, examples["label"].to_pylist(), dimensions, updates, learning_rate)
+        bags, labels = _collect_examples(stored, firsts[:fitting])
+    return _descend(bags, labels, dimensions, updates, learning_rate)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -119,6 +120,19 @@ def _counted_features(texts: pa.Array) -> dict:
     return {"buckets": list_array(sizes, buckets), "counts": list_array(sizes, counts)}
 
 
+def _collect_examples(stored: DataFrame, firsts: list[Row]) -> tuple[list, list[int]]:
+    """The bag and the label for each of the first ``rank, size`` rows. A repeated example travels once."""
+    if not firsts:
+        return [], []
+    tasks = sum(size for _, size in firsts) // _COUNTS_PER_TASK + 1
+    chosen = stored.where(stored["rank"] <= firsts[-1].rank).repartition(tasks, "rank")
+    examples = chosen.dropDuplicates(["rank"]).toArrow()
+    row_of = {rank: row for row, rank in enumerate(examples["rank"].to_pylist())}
+    rows = [row_of[rank] for rank, _ in firsts]
+    bags = [[examples[name][row].values.to_numpy() for name in ("buckets", "counts")] for row in rows]
+    return bags, [examples["label"][row].as_py() for row in rows]
+
+
 def _descend(bags: list, labels: list[int], dimensions: int, updates: int, rate: float) -> QualityModel:
     """Update on one random document at a time, with a step that falls linearly to zero."""
     random = np.random.default_rng(0)

@@ -23,12 +23,14 @@ _PAGE = 1 << _PAGE_BITS
 
 
 class TokenAutomaton:
-    """The compiled automaton, and a trie of its arc labels that proposes arcs for the bytes ahead."""
+    """The compiled automaton, and a trie of its arc labels that proposes arcs for the bytes ahead.
+
+    The trie is larger than the automaton and quick to build, so it is built where the first word is encoded.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.labels = vocabulary.tokens
+        self.labels, self.trie = vocabulary.tokens, None
         self._add_gadgets(vocabulary)
-        self._index_labels()
 
     def step(self, state: int, token: int) -> int:
         """The state that a token's arc leads to, or ``NONE`` if this state has no such arc."""
@@ -42,6 +44,8 @@ class TokenAutomaton:
         Longer labels are tried first. Only one path leads to each position, so a position that
         proved a dead end is never entered again, and the time is linear in the word's length.
         """
+        if self.trie is None:
+            self._index_labels()
         labels, shorter, step, longest_label = self.labels, self.shorter, self.step, self._longest_label
         tokens, states, dead_ends, position = [], [START], set(), 0
         token = longest_label(word, 0)

@@ -92,7 +92,9 @@ class WordReader(dict):
 
 def _letters_unknown_to_tokenizers() -> list[int]:
     """Letters and numbers of so recent a Unicode version that ``tokenizers`` takes them for symbols."""
-    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # Block by block, since a string object for every code point at once takes about 80 MB.
+    blocks = ("".join(map(chr, range(start, start + 4096))) for start in range(0, sys.maxunicode, 4096))
+    known = (char for block in blocks for char in regex.findall(r"[\p{L}\p{N}]", block))
     recent = [char for char in known if unicodedata.category(char) == "Cn"]
     cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
     return [ord(char) for char in recent if len(cut(f"#{char}")) == 1]

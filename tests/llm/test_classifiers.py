@@ -7,6 +7,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 from stormlake.llm import quality_classifier, queries, recurrent
@@ -178,6 +179,22 @@ def test_examples_are_whole_texts_and_only_their_number_is_bounded(spark, monkey
     assert 0 < len(bags) < len(texts) and sum(len(buckets) for buckets, _ in bags) <= 1 << 18
 
 
+def test_examples_arrive_in_small_results_and_in_order_with_their_repeats(spark, monkeypatch):
+    texts = [prose(n, 400) for n in range(200)]
+    once = documents(spark, texts).selectExpr("*", "doc_id % 2 AS label")
+    labelled = once.union(once.where("doc_id < 20"))
+    first = labelled.orderBy(F.xxhash64("doc_id", "text", "label")).collect()
+
+    tables, to_arrow = [], type(labelled).toArrow
+    monkeypatch.setattr(type(labelled), "toArrow", lambda rows: tables.append(to_arrow(rows)) or tables[-1])
+    monkeypatch.setattr(quality_classifier, "_descend", lambda bags, labels, *_: (bags, labels))
+    bags, labels = train_quality_model(labelled)
+    assert labels == [row.label for row in first]
+    assert [dict(zip(*map(list, bag))) for bag in bags] == [plain_features(row.text) for row in first]
+    sizes = [batch.nbytes for table in tables for batch in table.to_batches()]
+    assert max(sizes) < 1 << 20 < sum(sizes)
+
+
 def test_samples_are_bounded_and_give_rare_labels_their_quota(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 50, 'rare', 'common') AS label")
     assert thin(rows, 400).count() == pytest.approx(400, rel=0.2)

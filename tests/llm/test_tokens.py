@@ -3,6 +3,7 @@
 import hashlib
 import json
 import sys
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
@@ -133,3 +134,14 @@ def test_the_queries_match_the_library(spark, sample_dir):
     assert trips == [
         (len(own), digest(",".join(map(str, own))), digest(LIBRARY.decode(own, False))) for own in ids
     ]
+
+
+def test_preparing_an_encoding_takes_little_memory(spark):
+    docs = documents(spark, ["a few words"])
+    tracemalloc.start()
+    try:
+        encoded = tokenization.encode(docs, VOCABULARY)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20 and in_order(encoded, "token_ids") == [LIBRARY.encode("a few words").ids]
