stream_storm_state: hand the state function two columns instead of six

Symptom: Keeping the storm state took 4,346 CPU seconds per GB of reports, over three quarters of it in Python.
Evidence: The three stateful stages took 53 of 61 task seconds. A profile puts most of that in PySpark building one pandas Series per column for every storm-month, not in applying the reports.
Fix: Each group now arrives as two text columns, its key and its reports. The state still holds one entry per fix of a month. Its key has a new type, so an existing stream must be replayed into a new checkpoint and folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 941 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4122 -> 2378 s, shuffle 1.07 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1113 -> 808 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 70 -> 69 MB.

@@ -37,15 +37,20 @@ def changed_months(reports: DataFrame) -> DataFrame:
         "unix_seconds(observed_at) AS second",
         "report_id",
         f"coalesce(max_wind_knots, {_NO_WIND}) AS wind",
-        "to_json(struct(status, lat, lon)) AS details",
+        "to_json(array(status, string(lat), string(lon))) AS details",
     )
-    newest = narrow.mapInArrow(_drop_superseded, narrow.schema)
-    changes = newest.groupBy("storm_id", "month").applyInPandasWithState(
+    # Spark builds a pandas Series for each column of each group, which costs far more than applying a
+    # month's reports. So the state function gets just two columns, as text, which needs no conversion.
+    newest = narrow.mapInArrow(_drop_superseded, narrow.schema).selectExpr(
+        "concat_ws(' ', storm_id, month) AS storm_month",
+        "concat_ws(' ', second, report_id, wind, details) AS report",
+    )
+    changes = newest.groupBy("storm_month").applyInPandasWithState(
         _apply_reports, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout
     )
-    return changes.selectExpr(
+    return changes.selectExpr("*", "from_json(details, 'array<string>') AS fields").selectExpr(
         *("storm_id", "month", "timestamp_seconds(second) AS observed_at", "report_id"),
-        "inline(array(from_json(details, 'status string, lat double, lon double')))",
+        *("fields[0] AS status", "double(fields[1]) AS lat", "double(fields[2]) AS lon"),
         f"nullif(wind, {_NO_WIND}) AS max_wind_knots",
         "fix_count",
         f"nullif(peak, {_NO_WIND}) AS peak_wind",
@@ -64,7 +69,9 @@ def _apply_reports(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     seconds, report_ids, winds, latest_details = state.get if state.exists else ([], [], [], None)
     fixes, latest, changed = dict(zip(seconds, zip(report_ids, winds))), max(seconds, default=None), False
     for batch in batches:
-        for *_, second, report_id, wind, details in batch.to_numpy(object).tolist():
+        for _, report in batch.to_numpy().tolist():
+            second, report_id, wind, details = report.split(" ", 3)
+            second, report_id, wind = int(second), int(report_id), int(wind)
             if second not in fixes or report_id > fixes[second][0]:
                 fixes[second], changed = (report_id, wind), True
                 if latest is None or second >= latest:
@@ -72,5 +79,6 @@ def _apply_reports(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if changed:
         report_ids, winds = map(list, zip(*fixes.values()))
         state.update((list(fixes), report_ids, winds, latest_details))
-        change = (*key, latest, *fixes[latest], latest_details, len(fixes), max(winds))
+        storm_id, month = map(int, key[0].split())
+        change = (storm_id, month, latest, *fixes[latest], latest_details, len(fixes), max(winds))
         yield pd.DataFrame([change], columns=_CHANGE_COLUMNS, dtype=object)
