@@ -259,5 +259,8 @@ def _in_time(rows: DataFrame, time: str, late_after: timedelta) -> DataFrame:
     """
     timely = rows.where(f"received_at <= {shifted(time, late_after)}")
     delay = f"{int(late_after.total_seconds()) + 1} seconds"
-    past = timely.where(f"{time} <= received_at").withWatermark(time, delay)
-    return past.unionByName(timely.where(f"{time} > received_at"))
+    # A watermark starts at the epoch, so that time never moves it.
+    clock = f"if({time} <= received_at, {time}, timestamp_seconds(0)) AS clock"
+    marked = timely.selectExpr("*", clock).withWatermark("clock", delay)
+    # State expires by the column whose metadata names it as the event time, and that must be the true time.
+    return marked.withMetadata(time, marked.schema["clock"].metadata).drop("clock")
