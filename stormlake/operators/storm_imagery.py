storm_radial_profiles: seek centres only among storms that have infrared scenes

Symptom: Radial profiles shuffled 102 MB for 38 MB of input.
Evidence: All 587,745 fixes went through two more shuffles to find each scene's nearest one, though only 15% of the reports are of a storm with an infrared scene.
Fix: Fixes of other storms are dropped before that search. The distinct storm ids are counted first and broadcast only up to 200,000 of them; beyond that it is an ordinary join.
Effect: at 1 GB of input CPU 298 -> 298 s, shuffle 1.03 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 121 MB; at 6 GB of input CPU 1033 -> 826 s, shuffle 6.33 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 390 MB; with hot keys, at 1 GB of input CPU 304 -> 271 s, shuffle 0.94 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 88 MB.

@@ -61,7 +61,10 @@ def radial_profiles(
     scenes: DataFrame, tiles: DataFrame, fixes: DataFrame, ring_km: float = 50, rings: int = 6
 ) -> DataFrame:
     """Per infrared scene, cloud-top temperature in rings around the storm's reported centre."""
-    centres = with_nearest_fix(infrared_scenes(scenes), fixes, "lat", "lon").drop("scanned_at")
+    infrared = infrared_scenes(scenes)
+    # Tracks reach much further back than imagery, and finding the nearest fix shuffles every fix it is given.
+    imaged_fixes = join_in_place(fixes, infrared.select("storm_id").distinct(), ["storm_id"], "left_semi")
+    centres = with_nearest_fix(infrared, imaged_fixes, "lat", "lon").drop("scanned_at")
 
     def km_to_centre(grid_row: str, grid_col: str) -> str:
         return distance_km("lat", "lon", row_latitude(grid_row), column_longitude(grid_col))

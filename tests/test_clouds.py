@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from stormlake.functions.geo import KM_PER_DEGREE
-from stormlake.operators import cloud_objects, cloud_patterns, tiles
+from stormlake.operators import cloud_objects, cloud_patterns, storm_imagery, tiles
 from stormlake.operators.fixes import current_fixes
 from stormlake.plans import clouds
+from stormlake.sources import in_place
 from tests.brute_force import cold_objects, connected, sql_rows
-from tests.builders import HOUR, START, frame, report, tiles_of
+from tests.builders import HOUR, START, frame, report, tiles_of, write_inputs
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -37,6 +38,42 @@ def test_copies_of_a_tile_in_other_tasks_change_nothing(spark, awkward_dir, job)
     assert_same_rows(job(scenes, redelivered), rows_of(job(scenes, delivered)))
 
 
+def test_ring_centres_are_sought_only_among_storms_with_infrared_scenes(spark, monkeypatch):
+    searched, nearest_in_time = [], storm_imagery.nearest_in_time
+
+    def recording(scenes, scene_time, fixes, *rest):
+        searched.extend(rows_of(fixes.select("storm_id")))
+        return nearest_in_time(scenes, scene_time, fixes, *rest)
+
+    monkeypatch.setattr(storm_imagery, "nearest_in_time", recording)
+    scenes = frame(spark, "sector_scenes", [(1, 1, 13, START, START), (2, 2, 8, START, START)])
+    fixes = current_fixes(frame(spark, "storm_reports", [report(n, n, START) for n in (1, 2, 3)]))
+    storm_imagery.radial_profiles(scenes, frame(spark, "scene_tiles", []), fixes)
+    assert searched == [(1,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_radial_profiles_of_odd_and_repeated_rows(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(in_place, "MAX_BROADCAST_ROWS", broadcast_rows)
+    storms_and_times = [(1, START), (1, START), (None, START), (1, None), (2, START), (3, START)]
+    scenes = [(n, storm, 13, time, START) for n, (storm, time) in enumerate(storms_and_times)]
+    cells = [tile for n, *_ in scenes for tile in tiles_of(n, np.full((16, 16), 200.0), 17, 30)]
+    reports = [report(n, storm, START, 20.0, -58.0) for n, storm in enumerate([1, None, 2, 4])]
+    reports.append(report(9, 2, START, latitude=None))
+    data_dir = write_inputs(
+        tmp_path, sector_scenes=scenes + scenes[1:2], scene_tiles=cells * 2, storm_reports=reports * 2
+    )
+    assert_same_rows(
+        clouds.storm_radial_profiles(spark, data_dir).where("ring = 0"),
+        [(0, 0, 1, START, 12, 200.0, 200.0), (1, 0, 1, START, 24, 200.0, 200.0)],
+    )
+
+
+def test_radial_profiles_without_scenes_are_empty(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, storm_reports=[report(1, 1, START)])
+    assert rows_of(clouds.storm_radial_profiles(spark, data_dir)) == []
+
+
 def test_objects_equal_a_flood_fill(spark, data_dir):
     expected = [
         (scene_id, *next(iter(cells)), len(cells), min(cells.values()), np.mean(list(cells.values())))
